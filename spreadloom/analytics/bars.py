@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.spreads import scale_by_contract
-from spreadloom.functions.times import DAY, HOUR, MINUTE, floor_minute, shift, utc_date
+from spreadloom.functions.times import DAY, HOUR, MINUTE, shift, utc_date
 from spreadloom.operators.joins import join_contracts
+from spreadloom.operators.minutes import by_minute
 from spreadloom.operators.ordered import tick_series, with_position
 
 FRAME_MINUTES = (5, 15, 60, 240, 1440)
@@ -24,7 +25,7 @@ def merged_prices(order: str = "minute") -> list[Column]:
 def bars_from_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """One-minute spread bars of the bids, with ``vwap``, the mid weighted by the quoted amounts."""
     amount = F.when(all_positive("vol"), F.col("vol"))
-    minutes = quotes.groupBy("symbol", floor_minute("time").alias("minute")).agg(
+    minutes = by_minute(quotes).agg(
         *_prices("struct(time, seq)", "bid", "bid", "bid", "bid"),
         F.expr("count(*) AS tick_volume"),
         F.expr("avg(ask - bid) AS spread"),

@@ -12,7 +12,7 @@ from spreadloom.operators.dedupe import latest_per_minute
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.ordered import BAR_BLOCK, Series, with_earlier_sum
 from spreadloom.operators.runs import merge_runs
-from spreadloom.schemas import MINUTE_KEY
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY
 from spreadloom.session import materialize
 
 ALL = -1
@@ -35,7 +35,7 @@ def time_weighted_spread(quotes: DataFrame, instruments: DataFrame) -> DataFrame
         "seq",
         F.expr("ask - bid AS width"),
     )
-    following = F.lead("since").over(Window.partitionBy(*MINUTE_KEY).orderBy("since", "seq"))
+    following = F.lead("since").over(Window.partitionBy(BY_MINUTE).orderBy("since", "seq"))
     minutes = (
         timed.withColumn("until", following)
         .groupBy(*MINUTE_KEY)

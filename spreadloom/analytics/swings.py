@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import MINUTE, period_no, period_start
-from spreadloom.operators.ordered import BAR_BLOCK, bar_series, with_position
+from spreadloom.operators.ordered import BAR_BLOCK, bar_series, join_block_summaries, with_position
 from spreadloom.session import materialize
 
 # Whether the price is rising, and the minute number and close of the extreme so far.
@@ -111,7 +111,7 @@ def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int =
     starts = digests.groupBy("symbol").applyInPandas(
         chain_blocks, "symbol string, block long, rising boolean, extreme_minute long, extreme double"
     )
-    points = blocks.join(starts, ["symbol", "block"]).mapInPandas(
+    points = join_block_summaries(blocks, starts, ["symbol", "block"]).mapInPandas(
         walk_blocks, "symbol string, kind string, minute long, close double, confirmed_minute long"
     )
     timed = points.withColumns({name: period_start(name, MINUTE) for name in ("minute", "confirmed_minute")})

@@ -21,6 +21,8 @@ from spreadloom.store.datasets import write_report
 BAR_INPUTS = (*SHAPE_INPUTS, *TREND_INPUTS)
 # No prediction is ever certain, which keeps the log loss finite.
 _DOUBT = 1e-6
+# Precision of the normal prior on each weight: it takes a good many examples to move one far from zero.
+_PRIOR_PRECISION = 25.0
 
 
 def direction_examples(bars: DataFrame, inputs: Sequence[str] = BAR_INPUTS) -> DataFrame:
@@ -34,7 +36,10 @@ def fit_classifier(examples: DataFrame, inputs: Sequence[str], classifier: Estim
     One neutral example of each class is added as a prior, so that an empty or one-sided history still
     gives a model, and a cautious one.
     """
-    classifier = classifier or LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4)
+    if classifier is None:
+        # The inputs share one scale. Standardising them would exempt a rare one, such as is_flat, from the penalty.
+        penalty = _PRIOR_PRECISION / (examples.count() + 2)
+        classifier = LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-4)
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*["0D"] * len(inputs), "int(id)")
     stages = [VectorAssembler(inputCols=list(inputs), outputCol="features"), classifier.copy({classifier.labelCol: "up"})]
     return Pipeline(stages=stages).fit(examples.select(*inputs, "up").union(prior))

@@ -21,7 +21,7 @@ from spreadloom.operators.minutes import minute_quote_width
 from spreadloom.operators.ordered import bar_series, with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.ranges import as_utc
-from spreadloom.schemas import MINUTE_KEY
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY
 from spreadloom.session import materialize, run_together
 from spreadloom.store.datasets import write_report
 
@@ -89,7 +89,7 @@ def estimate_spreads(
     The model is saved in ``<output>/model``. ``<output>/reports/holdout`` gets its error beside that of
     high minus low.
     """
-    matched = join_contracts(bars.join(minute_quote_width(quotes), list(MINUTE_KEY), "left"), instruments)
+    matched = join_contracts(bars.join(minute_quote_width(quotes), BY_MINUTE, "left"), instruments)
     minutes = materialize(matched.select(*MINUTE_KEY, "high", "low", "close", "contract", scale_by_contract("quote_width").alias("tick_spread")))
     is_history = F.col("minute") < as_utc(holdout_start)
     model = SpreadModel.fit(minutes.where(is_history))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import floor_minute
-from spreadloom.schemas import MINUTE_KEY
+from spreadloom.schemas import BY_MINUTE
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,4 +25,4 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def latest_per_minute(bars: DataFrame) -> DataFrame:
     """Each symbol's last bar of every ``minute``: the latest in time, then the last to arrive."""
-    return keep_greatest(bars.withColumn("minute", floor_minute("time")), MINUTE_KEY, ("time", "seq"))
+    return keep_greatest(bars.withColumn("minute", floor_minute("time")), BY_MINUTE, ("time", "seq"))

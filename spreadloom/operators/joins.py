@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.spreads import spread_with_fallback
 from spreadloom.functions.times import floor_minute, format_time
 from spreadloom.operators.keys import fail_on_repeated_key
-from spreadloom.schemas import MINUTE_KEY, PRICES
+from spreadloom.schemas import BY_MINUTE, PRICES
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -60,8 +60,8 @@ def join_bars_ticks(bars: DataFrame, summary: DataFrame, one_to_one: bool = Fals
     """
     if "minute" not in bars.columns:
         bars = bars.withColumn("minute", floor_minute("time"))
-    joined = bars.join(summary, list(MINUTE_KEY), "left")
-    return fail_on_repeated_key(joined, MINUTE_KEY) if one_to_one else joined
+    joined = bars.join(summary, BY_MINUTE, "left")
+    return fail_on_repeated_key(joined, BY_MINUTE) if one_to_one else joined
 
 
 def project_spread_bars(joined: DataFrame, volume: Column, *extra: Column | str) -> DataFrame:

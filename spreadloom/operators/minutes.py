@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import floor_minute
+from spreadloom.schemas import BY_MINUTE
 
 TICK_TOTALS = ("bid_sum", "bid_count", "ask_sum", "ask_count", "tick_count")
 
 
+def by_minute(ticks: DataFrame) -> GroupedData:
+    return ticks.withColumn("minute", floor_minute("time")).groupBy(BY_MINUTE)
+
+
 def minute_totals(ticks: DataFrame) -> DataFrame:
     """Sums and counts per symbol and minute. Unlike means, those of several batches can be added up.
 
@@ -17,7 +22,7 @@ def minute_totals(ticks: DataFrame) -> DataFrame:
     ``tick_vol_sum``.
     """
     volume = "coalesce(sum(vol), 0D)" if "vol" in ticks.columns else "double(count(*))"
-    return ticks.groupBy("symbol", floor_minute("time").alias("minute")).agg(
+    return by_minute(ticks).agg(
         F.expr("sum(bid) AS bid_sum"),
         F.expr("count(bid) AS bid_count"),
         F.expr("sum(ask) AS ask_sum"),
@@ -44,4 +49,4 @@ def minute_summary(ticks: DataFrame) -> DataFrame:
 
 def minute_quote_width(quotes: DataFrame) -> DataFrame:
     """``quote_width``, the mean of ask minus bid over each symbol and minute's quotes."""
-    return quotes.groupBy("symbol", floor_minute("time").alias("minute")).agg(F.expr("avg(ask - bid) AS quote_width"))
+    return by_minute(quotes).agg(F.expr("avg(ask - bid) AS quote_width"))

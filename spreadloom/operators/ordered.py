@@ -33,7 +33,8 @@ class Series:
     block: Column
 
     def with_block(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_block", self.block)
+        # A join on a nullable block would add a filter to one of its sides only, and so keep them from sharing a scan.
+        return rows.withColumn("_block", F.coalesce(self.block, F.lit(0)))
 
     def within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
@@ -76,6 +77,15 @@ def with_position(rows: DataFrame, series: Series) -> DataFrame:
     return with_earlier_sum(rows, series, position=F.lit(1))
 
 
+def join_block_summaries(rows: DataFrame, summaries: DataFrame, block_key: list[str]) -> DataFrame:
+    """Give each row its block's one summary, and leave the rows partitioned by block.
+
+    Spark guesses that the summaries are as large as the rows. Left to itself it may broadcast the rows,
+    which then end up in the few tasks that hold the summaries.
+    """
+    return rows.join(summaries.hint("shuffle_hash"), block_key)
+
+
 def _with_earlier(
     rows: DataFrame,
     series: Series,
@@ -92,4 +102,4 @@ def _with_earlier(
     totals = blocked.groupBy(*block_key).agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
     carries = totals.withColumns({total: aggregate(total).over(earlier_blocks) for total in carried.values()})
     results = {name: combine(F.col(carried[name]), aggregate(value).over(earlier_rows)) for name, value in values.items()}
-    return blocked.join(carries, block_key).withColumns(results).drop("_block", *carried.values())
+    return join_block_summaries(blocked, carries, block_key).withColumns(results).drop("_block", *carried.values())

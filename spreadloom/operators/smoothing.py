@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spreadloom.operators.ordered import join_block_summaries
 from spreadloom.operators.pages import Pages
 
 # Natural logarithms of the largest factor that a page may build up, and of the whole range of a double.
@@ -76,7 +77,7 @@ def with_smoothed(paged: DataFrame, pages: Pages, **smoothings: Smoothing) -> Da
         scale = F.expr(f"if(position >= {smoothing.start}, pow({smoothing.decay!r}D, position % {pages.size}), NULL)")
         return scale * (F.col(f"_carried_{name}") + F.sum(name).over(so_far))
 
-    smoothed = terms.join(carries, ["symbol", "page"]).withColumns({name: result(name, one) for name, one in smoothings.items()})
+    smoothed = join_block_summaries(terms, carries, ["symbol", "page"]).withColumns({name: result(name, one) for name, one in smoothings.items()})
     return smoothed.drop(*[f"_carried_{name}" for name in smoothings])
 
 

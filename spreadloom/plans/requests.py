@@ -11,6 +11,7 @@ from spreadloom.operators.joins import union_all
 from spreadloom.operators.ordered import Series, with_earlier_sum
 from spreadloom.operators.runs import merge_intervals
 from spreadloom.ranges import DEFAULT_CHUNK_DAYS
+from spreadloom.session import materialize
 
 
 def chunk_plan(requests: DataFrame, chunk_days: int = DEFAULT_CHUNK_DAYS) -> DataFrame:
@@ -42,8 +43,9 @@ def chunk_coverage(requests: DataFrame, bars: DataFrame, ticks: DataFrame) -> Da
     signed = F.stack(F.lit(2), F.lit(-1), _first_second_from("chunk_start"), F.lit(1), _first_second_from(beyond))
     borders = chunks.select(*identity, signed.alias("sign", "second"))
 
+    # Spark sizes the borders by the requests that they come from, so it must not get to broadcast them.
     totals = (
-        borders.join(_rows_before(borders, bars, ticks), ["symbol", "second"])
+        borders.join(_rows_before(borders, bars, ticks).hint("shuffle_hash"), ["symbol", "second"])
         .groupBy(*identity)
         .agg(F.expr("sum(sign * bars_before) AS bars"), F.expr("sum(sign * ticks_before) AS ticks"))
     )
@@ -67,5 +69,5 @@ def _rows_before(borders: DataFrame, bars: DataFrame, ticks: DataFrame) -> DataF
         F.expr("count(is_bar) AS bars"), F.expr("count(is_tick) AS ticks"), F.expr("count(is_border) AS borders")
     )
     series = Series(("symbol",), ("second",), F.expr(f"floor(second / {DAY // SECOND})"))
-    counted = with_earlier_sum(seconds, series, bars_before=F.col("bars"), ticks_before=F.col("ticks"))
+    counted = with_earlier_sum(materialize(seconds), series, bars_before=F.col("bars"), ticks_before=F.col("ticks"))
     return counted.where("borders > 0").select("symbol", "second", "bars_before", "ticks_before")

@@ -1,2 +1,2 @@
-SELECT symbol, minute, * EXCLUDE (symbol, minute, feed)
+SELECT minute, symbol, * EXCLUDE (symbol, minute, feed)
 FROM range_latest_bars LEFT JOIN (FROM tick_minutes WHERE feed = 'primary') USING (symbol, minute)

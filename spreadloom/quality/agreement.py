@@ -13,7 +13,7 @@ from spreadloom.operators.asof import asof_join
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.minutes import minute_quote_width
 from spreadloom.operators.pages import Pages
-from spreadloom.schemas import MINUTE_KEY, PRICES
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES
 
 # The world's time zones lie between these offsets from UTC, in hours.
 EARLIEST_ZONE, LATEST_ZONE = -12, 14
@@ -28,7 +28,7 @@ def consolidate_bars(public: DataFrame, terminal: DataFrame, tolerance: float =
     def packed(bars: DataFrame, name: str) -> DataFrame:
         return bars.select(*MINUTE_KEY, F.struct(*PRICES).alias(name))
 
-    both = packed(public, "public").join(packed(terminal, "terminal"), list(MINUTE_KEY), "full")
+    both = packed(public, "public").join(packed(terminal, "terminal"), BY_MINUTE, "full")
     return both.selectExpr(
         *MINUTE_KEY,
         *[f"coalesce(public.{price}, terminal.{price}) AS {price}" for price in PRICES],
@@ -68,7 +68,7 @@ def clock_offsets(public: DataFrame, terminal: DataFrame, fewest_pairs: int = 5)
 
 def proxy_error(bars: DataFrame, quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per symbol, how far high minus low lies from the tick spread in the minutes that have both."""
-    minutes = join_contracts(bars.join(minute_quote_width(quotes), list(MINUTE_KEY)), instruments)
+    minutes = join_contracts(bars.join(minute_quote_width(quotes), BY_MINUTE), instruments)
     spreads = minutes.select("symbol", scale_by_contract("quote_width").alias("tick_spread"), spread_proxy().alias("proxy"))
     return spreads.groupBy("symbol").agg(
         F.expr("count(*) AS minutes"),

@@ -10,7 +10,7 @@ from spreadloom.functions.times import MILLISECOND, MINUTE, floor_minute, period
 from spreadloom.operators.joins import union_all
 from spreadloom.operators.ordered import bar_series, with_earlier_max
 from spreadloom.operators.pages import Pages
-from spreadloom.schemas import MINUTE_KEY, PRICES
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES
 from spreadloom.session import materialize, run_together
 from spreadloom.store.datasets import set_aside
 from spreadloom.store.tables import by_symbol, publish
@@ -53,7 +53,7 @@ def version_history(bars: DataFrame) -> DataFrame:
 
     An unchanged resend is no new version, but a return to earlier values is.
     """
-    deliveries = Window.partitionBy(*MINUTE_KEY).orderBy("time", "seq")
+    deliveries = Window.partitionBy(BY_MINUTE).orderBy("time", "seq")
     values = F.struct(*PRICES, "tick_volume")
     versions = (
         bars.withColumn("minute", floor_minute("time"))

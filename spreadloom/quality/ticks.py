@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import is_finite
 from spreadloom.functions.times import MILLISECOND, MINUTE, utc_date
-from spreadloom.operators.ordered import Series, tick_series, with_earlier_max, with_position, with_quantile_block
-from spreadloom.operators.pages import Pages
+from spreadloom.operators.neighbours import filter_by_neighbours
+from spreadloom.operators.ordered import Series, tick_series, with_earlier_max, with_quantile_block
 from spreadloom.operators.runs import merge_runs
 from spreadloom.sources.feeds import Feed
 
@@ -37,13 +37,9 @@ def daily_quote_quality(graded: DataFrame) -> DataFrame:
 def find_spikes(quotes: DataFrame, reach: int = 5, threshold: float = 0.01) -> DataFrame:
     """The quotes whose mid is more than ``threshold`` off the median of itself and ``reach`` quotes each way."""
     mids = quotes.selectExpr("seq", "symbol", "time", "(bid + ask) / 2 AS mid")
-    pages = Pages(before=reach, after=reach)
-    window = pages.window()
-    nearby = F.array(*[F.lag("mid", offset).over(window) for offset in range(-reach, reach + 1)])
-    rows = pages.own(pages.split(with_position(mids, tick_series())).withColumn("nearby", nearby))
-
     # The median lies between the extremes, so only the few quotes far from those need a sort.
-    suspects = rows.where(f"mid / array_min(nearby) - 1 > {threshold} OR 1 - mid / array_max(nearby) > {threshold}")
+    stands_out = F.expr(f"mid / array_min(nearby) - 1 > {threshold} OR 1 - mid / array_max(nearby) > {threshold}")
+    suspects = filter_by_neighbours(mids, tick_series(), "mid", reach, stands_out)
     ranked = suspects.withColumn("nearby", F.expr("sort_array(array_compact(nearby))"))
     median = "(nearby[(size(nearby) - 1) div 2] + nearby[size(nearby) div 2]) / 2"
     measured = ranked.selectExpr(*mids.columns, f"{median} AS local_median", f"mid / ({median}) - 1 AS deviation")

@@ -35,3 +35,6 @@ SPREAD_BAR_KEY = ("symbol", "time")
 SPREAD_BAR_VALUES = (*PRICES, "tick_volume", "spread")
 
 MINUTE_KEY = ("symbol", "minute")
+# The same key for grouping and joining. Spark sorts fastest when the first column tells most rows apart,
+# and two sides need no new shuffle for a join only if both were grouped in the same order.
+BY_MINUTE = ["minute", "symbol"]

@@ -8,7 +8,7 @@ from spreadloom.functions.numbers import all_positive, is_finite
 from spreadloom.functions.spreads import is_quote, is_sound_bar
 from spreadloom.functions.times import floor_minute, parse_store_time
 from spreadloom.operators.dedupe import keep_greatest, latest_per_minute
-from spreadloom.schemas import MINUTE_KEY, PRICES, SPREAD_BAR_VALUES
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES, SPREAD_BAR_VALUES
 from spreadloom.sources.columns import with_column_once
 
 
@@ -30,4 +30,4 @@ def usable_spread_bars(stored: DataFrame) -> DataFrame:
     priced = stored.where(all_positive(*PRICES) & is_finite("spread"))
     timed = with_column_once(priced, "time", parse_store_time("time")).where("time IS NOT NULL")
     rows = timed.withColumn("minute", floor_minute("time"))
-    return keep_greatest(rows, MINUTE_KEY, ("time", *SPREAD_BAR_VALUES)).select(*MINUTE_KEY, *SPREAD_BAR_VALUES)
+    return keep_greatest(rows, BY_MINUTE, ("time", *SPREAD_BAR_VALUES)).select(*MINUTE_KEY, *SPREAD_BAR_VALUES)
