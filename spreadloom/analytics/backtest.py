@@ -8,8 +8,9 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.joins import join_contracts, only_listed, symbols_of
-from spreadloom.operators.ordered import bar_series, with_earlier_max, with_position
+from spreadloom.operators.ordered import with_earlier_max, with_position
 from spreadloom.operators.pages import Pages, with_moving_means
 from spreadloom.session import materialize
 
@@ -31,7 +32,9 @@ def crossover_trades(spread_bars: DataFrame, instruments: DataFrame, settings: S
     followed = with_earlier_max(signals, series, previous=F.struct("minute", "side"))
     flips = followed.where("NOT side <=> previous.side").drop("previous")
 
-    trades = with_earlier_max(flips, series, entry=F.struct("minute", "side", "close", "spread")).where("entry IS NOT NULL")
+    trades = with_earlier_max(
+        flips, series, entry=F.struct("minute", "side", "close", "spread")
+    ).where("entry IS NOT NULL")
     return (
         join_contracts(trades, instruments)
         .selectExpr(
@@ -46,16 +49,25 @@ def crossover_trades(spread_bars: DataFrame, instruments: DataFrame, settings: S
     )
 
 
-def parameter_sweep(spread_bars: DataFrame, instruments: DataFrame, settings: Sequence[Setting] = SWEEP_SETTINGS) -> DataFrame:
+def parameter_sweep(
+    spread_bars: DataFrame, instruments: DataFrame, settings: Sequence[Setting] = SWEEP_SETTINGS
+) -> DataFrame:
     """The number of finished trades and their total result for each listed symbol and setting."""
     trades = crossover_trades(spread_bars, instruments, settings).select("symbol", "fast", "slow", "net")
     grid = ", ".join(f"{fast}, {slow}, double(NULL)" for fast, slow in settings)
-    placeholders = only_listed(symbols_of(spread_bars), instruments).selectExpr("symbol", f"stack({len(settings)}, {grid})")
+    placeholders = only_listed(symbols_of(spread_bars), instruments).selectExpr(
+        "symbol", f"stack({len(settings)}, {grid})"
+    )
     return trades.union(placeholders).groupBy("symbol", "fast", "slow").agg(
         F.expr("count(net) AS trades"), F.expr("coalesce(sum(net), 0) AS net")
     )
 
 
+def _signal(fast: int, slow: int) -> str:
+    ratio = f"mean_{fast} / mean_{slow}"
+    return f"CASE WHEN {ratio} > {LONG_ABOVE}D THEN 1 WHEN {ratio} < {SHORT_BELOW}D THEN -1 END"
+
+
 def _signal_changes(spread_bars: DataFrame, settings: Sequence[Setting]) -> DataFrame:
     """The bars whose clear signal differs from the bar before. All settings share one pass over the bars."""
     lengths = sorted({length for setting in settings for length in setting})
@@ -64,14 +76,10 @@ def _signal_changes(spread_bars: DataFrame, settings: Sequence[Setting]) -> Data
     means = with_moving_means(pages.split(numbered), pages, "close", lengths)
 
     names = {setting: "side_{}_{}".format(*setting) for setting in settings}
-    signals = means.selectExpr(
-        "*",
-        *[
-            f"CASE WHEN mean_{fast} / mean_{slow} > {LONG_ABOVE}D THEN 1 WHEN mean_{fast} / mean_{slow} < {SHORT_BELOW}D THEN -1 END AS {name}"
-            for (fast, slow), name in names.items()
-        ],
-    )
+    signals = means.selectExpr("*", *[f"{_signal(*setting)} AS {name}" for setting, name in names.items()])
     compared = pages.own(signals.withColumn("before", F.lag(F.struct(*names.values())).over(pages.window())))
     rows = ", ".join(f"{fast}, {slow}, nullif({name}, before.{name})" for (fast, slow), name in names.items())
-    changes = compared.selectExpr("symbol", "minute", "close", "spread", f"stack({len(names)}, {rows}) AS (fast, slow, side)")
+    changes = compared.selectExpr(
+        "symbol", "minute", "close", "spread", f"stack({len(names)}, {rows}) AS (fast, slow, side)"
+    )
     return changes.where("side IS NOT NULL")

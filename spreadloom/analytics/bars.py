@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.spreads import scale_by_contract
 from spreadloom.functions.times import DAY, HOUR, MINUTE, shift, utc_date
+from spreadloom.operators.blocks import balanced, tick_series
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.minutes import by_minute
-from spreadloom.operators.ordered import tick_series, with_position
+from spreadloom.operators.ordered import with_position
 
 FRAME_MINUTES = (5, 15, 60, 240, 1440)
 
@@ -36,7 +37,7 @@ def bars_from_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def tick_count_bars(quotes: DataFrame, size: int = 100) -> DataFrame:
     """Bars of ``size`` consecutive quotes each over a symbol's whole history; the last may be shorter."""
-    numbered = with_position(quotes, tick_series())
+    numbered = with_position(*balanced(quotes, tick_series()))
     return numbered.groupBy("symbol", F.expr(f"position div {size} + 1 AS bar_no")).agg(
         F.expr("min(time) AS start_time"),
         F.expr("max(time) AS end_time"),
@@ -55,7 +56,9 @@ def resample(spread_bars: DataFrame, frames: Sequence[int] = FRAME_MINUTES) -> D
         raise ValueError(f"every frame must divide a day, unlike some of {list(frames)}")
     days = spread_bars.withColumn("day", utc_date("minute")).repartition("symbol", "day")
     framed = days.withColumn("frame_minutes", F.explode(F.lit(sorted(set(frames)))))
-    start = F.expr("timestamp_seconds(unix_seconds(minute) - pmod(unix_seconds(minute), 60 * frame_minutes)) AS period_start")
+    start = F.expr(
+        "timestamp_seconds(unix_seconds(minute) - pmod(unix_seconds(minute), 60 * frame_minutes)) AS period_start"
+    )
     periods = framed.groupBy("symbol", "day", "frame_minutes", start).agg(
         *merged_prices(),
         F.expr("count(*) AS bars"),

@@ -6,11 +6,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadloom.functions.spreads import quote_width_bps, scale_by_contract
-from spreadloom.functions.times import DAY, MILLISECOND, MINUTE, floor_minute, period_no, shift, utc_date, utc_hour, utc_month
-from spreadloom.operators.asof import asof_join
-from spreadloom.operators.dedupe import latest_per_minute
+from spreadloom.functions.times import (
+    DAY,
+    MILLISECOND,
+    MINUTE,
+    period_no,
+    period_start,
+    shift,
+    utc_date,
+    utc_hour,
+    utc_month,
+)
+from spreadloom.operators.blocks import Series, balanced, bar_series
 from spreadloom.operators.joins import join_contracts
-from spreadloom.operators.ordered import BAR_BLOCK, Series, with_earlier_sum
+from spreadloom.operators.minutes import by_minute
+from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum
+from spreadloom.operators.pages import Pages
 from spreadloom.operators.runs import merge_runs
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY
 from spreadloom.session import materialize
@@ -25,56 +36,57 @@ _MINUTE_MS = MINUTE // MILLISECOND
 def time_weighted_spread(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Each minute's spread weighted by how long each quote stood, and the time so covered.
 
-    A quote stands until the next one, but at most a minute. So each minute is summed up on its own, and
-    only its last quote is handed on to the minute after it.
+    A quote stands until the next one, but at most a minute. The quotes of each minute are first summed
+    up on their own, and only the last of them then needs to learn when its successor came.
     """
-    timed = quotes.select(
-        "symbol",
-        floor_minute("time").alias("minute"),
-        F.expr(f"pmod(unix_millis(time), {_MINUTE_MS}) AS since"),
-        "seq",
-        F.expr("ask - bid AS width"),
-    )
-    following = F.lead("since").over(Window.partitionBy(BY_MINUTE).orderBy("since", "seq"))
-    minutes = (
-        timed.withColumn("until", following)
-        .groupBy(*MINUTE_KEY)
+    widths = quotes.selectExpr("symbol", "time", "seq", "ask - bid AS width")
+    ticks, series = balanced(widths, Series(("symbol",), ("time", "seq"), period_no("time", MINUTE)))
+    piece = [*series.block_key, "minute_no"]
+    pieces = (
+        series.with_block(ticks)
+        .withColumns({"minute_no": period_no("time", MINUTE), "since": F.unix_millis("time")})
+        .withColumn("until", F.lead("since").over(Window.partitionBy(piece).orderBy("since", "seq")))
+        .groupBy(piece)
         .agg(
-            F.expr(f"sum(width * (coalesce(until, {_MINUTE_MS}) - since)) AS own_area"),
             F.expr("min(since) AS first_ms"),
             F.expr("max(since) AS last_ms"),
+            F.expr("coalesce(sum(width * (until - since)), 0) AS area"),
             F.expr("max(if(until IS NULL, width, NULL)) AS last_width"),
         )
-        .withColumn("next_minute", shift("minute", MINUTE))
     )
-    parts = minutes.selectExpr(
-        "symbol",
-        """stack(2, minute, own_area, first_ms, NULL, NULL, next_minute, NULL, NULL, last_ms, last_width)
-           AS (minute, own_area, first_ms, expires_ms, carried_width)""",
+
+    pages = Pages("minute_no", after=1)
+    successor = F.lead("first_ms").over(Window.partitionBy("symbol", "page").orderBy("minute_no", "_block"))
+    ended = pages.own(pages.split(pieces).withColumn("next_ms", successor)).selectExpr(
+        "*",
+        f"least(next_ms - last_ms, {_MINUTE_MS}) AS tail_ms",
+        f"greatest(last_ms + tail_ms - (minute_no + 1) * {_MINUTE_MS}, 0) AS spill_ms",
     )
-    first_ms = f"coalesce(max(first_ms), {_MINUTE_MS})"
-    carried_ms = f"least({first_ms}, coalesce(max(expires_ms), 0))"
-    totals = parts.groupBy(*MINUTE_KEY).agg(
-        F.expr(f"{carried_ms} + {_MINUTE_MS} - {first_ms} AS covered_ms"),
-        F.expr(f"coalesce({carried_ms} * max(carried_width), 0) + coalesce(max(own_area), 0) AS area"),
+    halves = """stack(2, minute_no, last_ms - first_ms + tail_ms - spill_ms, area + last_width * (tail_ms - spill_ms),
+                         minute_no + 1, spill_ms, last_width * spill_ms) AS (minute_no, stood_ms, area)"""
+    totals = (
+        ended.selectExpr("symbol", halves)
+        .where("stood_ms > 0")
+        .groupBy("symbol", period_start("minute_no", MINUTE).alias("minute"))
+        .agg(F.expr("sum(stood_ms) AS covered_ms"), F.expr("sum(area) / sum(stood_ms) AS width"))
     )
-    spread = scale_by_contract(F.expr("area / covered_ms")).alias("spread")
-    return join_contracts(totals.where("covered_ms > 0"), instruments).select(*MINUTE_KEY, "covered_ms", spread)
+    spread = scale_by_contract("width").alias("spread")
+    return join_contracts(totals, instruments).select(*MINUTE_KEY, "covered_ms", spread)
 
 
 def quote_at_close(bars: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each bar with the last quote before its end, however old: the prices at which its signal could trade."""
     # Only a minute's last quote can be the one at a close, so the ticks shrink to minutes before any shuffle.
-    closing = latest_per_minute(quotes).selectExpr("symbol", "minute AS time", "seq", "time AS quoted_at", "bid", "ask")
-    matched = asof_join(bars.selectExpr("symbol", "minute AS time", "close"), closing, "quote", block=BAR_BLOCK)
-    return matched.selectExpr(
-        "symbol",
-        "time AS minute",
+    closing = by_minute(quotes).agg(F.expr("max(struct(time, seq, bid, ask)) AS own"))
+    minutes = materialize(bars.select(*MINUTE_KEY, "close").join(closing, BY_MINUTE, "full"))
+    matched = with_earlier_max(minutes, bar_series(), earlier=F.col("own")).where("close IS NOT NULL")
+    return matched.withColumn("quote", F.coalesce("own", "earlier")).selectExpr(
+        *MINUTE_KEY,
         "close",
         "quote.seq AS quote_seq",
         "quote.bid",
         "quote.ask",
-        f"unix_millis(time) + {_MINUTE_MS} - unix_millis(quote.quoted_at) AS age_ms",
+        f"unix_millis(minute) + {_MINUTE_MS} - unix_millis(quote.time) AS age_ms",
     )
 
 
@@ -82,8 +94,14 @@ def hour_profile(spread_bars: DataFrame) -> DataFrame:
     """Each symbol's spreads by UTC weekday (1 is Monday) and hour, with subtotals marked ``ALL``."""
     slots = spread_bars.groupBy(
         "symbol", (F.weekday(utc_date("minute")) + 1).alias("day_of_week"), utc_hour("minute").alias("hour_of_day")
-    ).agg(*map(F.expr, ["count(*) AS bars", "sum(spread) AS total", "max(spread) AS widest", "sum(tick_volume) AS volume"]))
-    levels = [["symbol", "day_of_week", "hour_of_day"], ["symbol", "day_of_week"], ["symbol", "hour_of_day"], ["symbol"]]
+    ).agg(
+        *map(
+            F.expr, ["count(*) AS bars", "sum(spread) AS total", "max(spread) AS widest", "sum(tick_volume) AS volume"]
+        )
+    )
+    levels = [
+        ["symbol", "day_of_week", "hour_of_day"], ["symbol", "day_of_week"], ["symbol", "hour_of_day"], ["symbol"]
+    ]
     profile = slots.groupingSets(levels, *levels[0]).agg(
         F.expr("sum(bars) AS bars"),
         F.expr("sum(total) / sum(bars) AS mean_spread"),
@@ -103,10 +121,12 @@ def monthly_cost_percentiles(
     """
     group = ("symbol", "tick_month")
     widths = quotes.groupBy("symbol", utc_month("time").alias("tick_month"), F.expr("ask - bid AS width")).count()
-    costs = materialize(join_contracts(widths, instruments).select(*group, scale_by_contract("width").alias("cost"), "count"))
+    costs = materialize(
+        join_contracts(widths, instruments).select(*group, scale_by_contract("width").alias("cost"), "count")
+    )
 
-    band = F.expr("floor(256 * signum(cost) * log1p(1e12 * abs(cost)))")
-    ranked = with_earlier_sum(costs, Series(group, ("cost",), band), below=F.col("count"))
+    bands = Series(group, ("cost",), F.expr("floor(256 * signum(cost) * log1p(1e12 * abs(cost)))"))
+    ranked = with_earlier_sum(*balanced(costs, bands), below=F.col("count"))
     sizes = costs.groupBy(*group).agg(F.expr("sum(count) AS quotes"))
 
     def percentile(share: float) -> str:
@@ -118,14 +138,18 @@ def monthly_cost_percentiles(
     return ranked.join(sizes, list(group)).groupBy(*group, "quotes").agg(*results)
 
 
-def width_quantiles(quotes: DataFrame, quantiles: dict[str, float] = WIDTH_QUANTILES, rank_error: float = 0.0005) -> DataFrame:
+def width_quantiles(
+    quotes: DataFrame, quantiles: dict[str, float] = WIDTH_QUANTILES, rank_error: float = 0.0005
+) -> DataFrame:
     """Estimated quantiles of the relative spread for each symbol, and for the market with ``scope`` 'all'.
 
     Each task sends one small sketch per symbol, so the shuffle does not grow with the number of quotes.
     """
     estimates = F.percentile_approx(quote_width_bps(), list(quantiles.values()), int(1 / rank_error))
     rolled = quotes.rollup("symbol").agg(
-        F.expr("if(grouping(symbol) = 1, 'all', 'symbol') AS scope"), F.expr("count(*) AS quotes"), estimates.alias("estimates")
+        F.expr("if(grouping(symbol) = 1, 'all', 'symbol') AS scope"),
+        F.expr("count(*) AS quotes"),
+        estimates.alias("estimates"),
     )
     picked = [f"estimates[{index}] AS {name}" for index, name in enumerate(quantiles)]
     return rolled.where("quotes > 0").selectExpr("scope", "coalesce(symbol, '') AS symbol", "quotes", *picked)
@@ -148,7 +172,15 @@ def widening_episodes(spread_bars: DataFrame, factor: float = 2.0) -> DataFrame:
         days.withColumn("share", F.cume_dist().over(by_spread))
         .withColumn("normal", lower_median)
         .where(f"normal > 0 AND spread > {factor}D * normal")
-        .selectExpr("symbol", "day", "minute AS start_minute", "minute AS end_minute", "1L AS bars", "spread AS peak_spread", "minute AS peak_minute")
+        .selectExpr(
+            "symbol",
+            "day",
+            "minute AS start_minute",
+            "minute AS end_minute",
+            "1L AS bars",
+            "spread AS peak_spread",
+            "minute AS peak_minute",
+        )
     )
 
     def adjoins(window: WindowSpec) -> Column:
@@ -160,4 +192,6 @@ def widening_episodes(spread_bars: DataFrame, factor: float = 2.0) -> DataFrame:
         "max(peak_spread) AS peak_spread",
         "min_by(peak_minute, struct(-peak_spread, peak_minute)) AS peak_minute",
     ]
-    return merge_runs(wide, Series(("symbol",), ("start_minute",), F.col("day")), adjoins, list(map(F.expr, measures)))
+    return merge_runs(
+        wide, Series(("symbol",), ("start_minute",), F.col("day")), adjoins, list(map(F.expr, measures))
+    )

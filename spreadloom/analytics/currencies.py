@@ -29,7 +29,11 @@ def find_triangles(pairs: DataFrame) -> DataFrame:
     sides = pairs.select("symbol", base_currency().alias("base"), quote_currency().alias("quote"))
     ends = sides.selectExpr("symbol", "stack(2, 'base ' || base, quote, 'quote ' || quote, base) AS (anchor, via)")
     degrees = ends.groupBy("anchor").agg(F.expr("count(*) AS degree"))
-    anchored = ends.join(degrees, "anchor").groupBy("symbol").agg(F.expr("min(struct(degree, anchor)).anchor AS anchor"))
+    anchored = (
+        ends.join(degrees, "anchor")
+        .groupBy("symbol")
+        .agg(F.expr("min(struct(degree, anchor)).anchor AS anchor"))
+    )
     candidates = anchored.join(ends.drop("symbol"), "anchor").selectExpr(
         "left(symbol, 3) || via AS leg_1", "via || right(symbol, 3) AS leg_2", "symbol AS cross_symbol", "anchor"
     )
@@ -93,7 +97,9 @@ def currency_strength(bars: DataFrame) -> DataFrame:
     The fit is by least squares, in basis points, and adds up to zero in each group of linked currencies.
     """
     moves = daily_pairs(bars).select("bar_date", "base", "quote", log_move_bps("close", "open").alias("move"))
-    return moves.groupBy("bar_date").applyInPandas(_fit_day, "bar_date date, currency string, group_id string, strength double")
+    return moves.groupBy("bar_date").applyInPandas(
+        _fit_day, "bar_date date, currency string, group_id string, strength double"
+    )
 
 
 def _fit_day(day: pd.DataFrame) -> pd.DataFrame:
@@ -101,7 +107,14 @@ def _fit_day(day: pd.DataFrame) -> pd.DataFrame:
     base, quote = ends.reshape(-1, 2).T
     group = _least_linked(base, quote, len(currencies))
     strength = _solve_differences(base, quote, day["move"].to_numpy(), group)
-    return pd.DataFrame({"bar_date": day["bar_date"].iloc[0], "currency": currencies, "group_id": currencies[group], "strength": strength})
+    return pd.DataFrame(
+        {
+            "bar_date": day["bar_date"].iloc[0],
+            "currency": currencies,
+            "group_id": currencies[group],
+            "strength": strength,
+        }
+    )
 
 
 def _least_linked(base: np.ndarray, quote: np.ndarray, size: int) -> np.ndarray:

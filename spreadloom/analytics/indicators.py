@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.operators.ordered import bar_series, with_position
+from spreadloom.operators.blocks import bar_series
+from spreadloom.operators.ordered import with_position
 from spreadloom.operators.pages import Pages, with_moving_means
 from spreadloom.operators.smoothing import Smoothing, smoothing_pages, with_smoothed
 from spreadloom.schemas import MINUTE_KEY
@@ -35,14 +36,20 @@ def stochastic_channel(bars: DataFrame, periods: int = 14, smoothing: int = 3) -
     recent, window = pages.last_rows(periods), pages.window()
     complete = F.col("position") >= periods - 1
     channel = pages.split(_numbered(bars, "high", "low", "close")).withColumns(
-        {"channel_high": F.when(complete, F.max("high").over(recent)), "channel_low": F.when(complete, F.min("low").over(recent))}
+        {
+            "channel_high": F.when(complete, F.max("high").over(recent)),
+            "channel_low": F.when(complete, F.min("low").over(recent)),
+        }
     )
     placed = channel.withColumn(
-        "percent_k", F.expr("if(channel_high = channel_low, 50, 100 * (close - channel_low) / (channel_high - channel_low))")
+        "percent_k",
+        F.expr("if(channel_high = channel_low, 50, 100 * (close - channel_low) / (channel_high - channel_low))"),
     )
     close = F.col("close")
     above, below = close > F.lag("channel_high").over(window), close < F.lag("channel_low").over(window)
-    percent_d = F.when(F.col("position") >= periods + smoothing - 2, F.avg("percent_k").over(pages.last_rows(smoothing)))
+    percent_d = F.when(
+        F.col("position") >= periods + smoothing - 2, F.avg("percent_k").over(pages.last_rows(smoothing))
+    )
     result = placed.withColumns({"percent_d": percent_d, "breakout": above.cast("int") - below.cast("int")})
     return pages.own(result).select(*MINUTE_KEY, "channel_high", "channel_low", "percent_k", "percent_d", "breakout")
 
@@ -63,10 +70,16 @@ def relative_strength(bars: DataFrame, periods: int = 14) -> DataFrame:
     averages = {f"mean_{side}": Smoothing.wilder(side, periods, first=1) for side in ("gain", "loss")}
     pages = smoothing_pages(*averages.values(), before=1)
     moves = _with_previous(bars, pages, "close").selectExpr(
-        *MINUTE_KEY, "position", "page", "greatest(close - previous_close, 0) AS gain", "greatest(previous_close - close, 0) AS loss"
+        *MINUTE_KEY,
+        "position",
+        "page",
+        "greatest(close - previous_close, 0) AS gain",
+        "greatest(previous_close - close, 0) AS loss",
     )
     smoothed = with_smoothed(materialize(moves), pages, **averages)
-    return smoothed.selectExpr(*MINUTE_KEY, "if(mean_gain + mean_loss = 0, 50, 100 * (mean_gain / (mean_gain + mean_loss))) AS rsi")
+    return smoothed.selectExpr(
+        *MINUTE_KEY, "if(mean_gain + mean_loss = 0, 50, 100 * (mean_gain / (mean_gain + mean_loss))) AS rsi"
+    )
 
 
 def true_range_trend(bars: DataFrame, periods: int = 14) -> DataFrame:
@@ -77,7 +90,9 @@ def true_range_trend(bars: DataFrame, periods: int = 14) -> DataFrame:
         "mean_minus": Smoothing.wilder("`minus`", periods, first=1),
     }
     pages = smoothing_pages(*averages.values(), before=1)
-    steps = _with_previous(bars, pages, "high", "low", "close").selectExpr("*", "high - previous_high AS up", "previous_low - low AS down")
+    steps = _with_previous(bars, pages, "high", "low", "close").selectExpr(
+        "*", "high - previous_high AS up", "previous_low - low AS down"
+    )
     moves = steps.selectExpr(
         *MINUTE_KEY,
         "position",
@@ -89,7 +104,9 @@ def true_range_trend(bars: DataFrame, periods: int = 14) -> DataFrame:
     directed = with_smoothed(materialize(moves), pages, **averages).selectExpr(
         "*", "if(mean_plus + mean_minus = 0, 0, 100 * abs(mean_plus - mean_minus) / (mean_plus + mean_minus)) AS dx"
     )
-    return with_smoothed(directed, pages, adx=Smoothing.wilder("dx", periods, first=periods)).select(*MINUTE_KEY, "atr", "adx")
+    return with_smoothed(
+        directed, pages, adx=Smoothing.wilder("dx", periods, first=periods)
+    ).select(*MINUTE_KEY, "atr", "adx")
 
 
 def _numbered(bars: DataFrame, *prices: str) -> DataFrame:

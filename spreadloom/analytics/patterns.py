@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.spreads import log_move_bps
+from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.dedupe import keep_greatest
-from spreadloom.operators.ordered import bar_series, with_position
+from spreadloom.operators.ordered import with_position
 from spreadloom.operators.pages import Pages
-from spreadloom.session import materialize, run_together
+from spreadloom.session import materialize, run_together, shuffle_partitions
 
 CELL_PATTERNS = 128
 _QUANTILES = 120
@@ -55,7 +56,9 @@ class Grid:
             if not borders:
                 continue
             limits = ["double('-inf')", *[f"{border!r}D" for border in borders], "double('inf')"]
-            gaps = ", ".join(f"greatest({low} - p{axis}, p{axis} - {high}, 0D)" for low, high in zip(limits, limits[1:]))
+            gaps = ", ".join(
+                f"greatest({low} - p{axis}, p{axis} - {high}, 0D)" for low, high in zip(limits, limits[1:])
+            )
             rows = (
                 rows.selectExpr("*", f"posexplode(array({gaps})) AS (bin, step)")
                 .selectExpr(*probes.columns, f"cell * {len(borders) + 1} + bin AS cell", "gap + step * step AS gap")
@@ -71,10 +74,16 @@ def price_patterns(bars: DataFrame, length: int) -> DataFrame:
     moves = with_position(bars.select("symbol", "minute", log_move_bps("close", "open").alias("move")), bar_series())
     history = {f"x{axis}": F.lag("move", length - 1 - axis).over(window) for axis in range(length)}
     history["first_minute"] = F.lag("minute", length - 1).over(window)
-    return pages.own(pages.split(moves).withColumns(history)).where("first_minute IS NOT NULL").select("symbol", "minute", *history)
+    return (
+        pages.own(pages.split(moves).withColumns(history))
+        .where("first_minute IS NOT NULL")
+        .select("symbol", "minute", *history)
+    )
 
 
-def similar_patterns(bars: DataFrame, length: int = 8, matches: int = 10, cell_patterns: int = CELL_PATTERNS) -> DataFrame:
+def similar_patterns(
+    bars: DataFrame, length: int = 8, matches: int = 10, cell_patterns: int = CELL_PATTERNS
+) -> DataFrame:
     """For each symbol's latest pattern, the nearest patterns of any symbol that ended before it began."""
     coordinates = [f"x{axis}" for axis in range(length)]
     patterns = materialize(price_patterns(bars, length))
@@ -91,7 +100,9 @@ def similar_patterns(bars: DataFrame, length: int = 8, matches: int = 10, cell_p
     squared = " + ".join(f"(x{axis} - p{axis}) * (x{axis} - p{axis})" for axis in range(length))
 
     def measured(pairs: DataFrame) -> DataFrame:
-        return pairs.where("match_minute < first_minute").selectExpr("symbol", "match_symbol", "match_minute", f"{squared} AS squared")
+        return pairs.where("match_minute < first_minute").selectExpr(
+            "symbol", "match_symbol", "match_minute", f"{squared} AS squared"
+        )
 
     def nearest(distances: DataFrame) -> DataFrame:
         ranking = Window.partitionBy("symbol").orderBy("squared", "match_minute", "match_symbol")
@@ -103,5 +114,8 @@ def similar_patterns(bars: DataFrame, length: int = 8, matches: int = 10, cell_p
     bounded = probes.drop("cell").join(bounds, "symbol", "left").fillna(math.inf, "reach")
 
     # The optimiser cannot see how many cells a probe turns into, so it must not take this side for small.
-    pairs = grid.cells_in_reach(bounded).hint("merge").join(candidates, "cell").where(f"{squared} <= reach")
-    return nearest(measured(pairs)).selectExpr("symbol", "place", "match_symbol", "match_minute", "sqrt(squared) AS distance")
+    spread_out = bounded.repartition(shuffle_partitions(bars.sparkSession), "symbol")
+    pairs = grid.cells_in_reach(spread_out).hint("merge").join(candidates, "cell").where(f"{squared} <= reach")
+    return nearest(measured(pairs)).selectExpr(
+        "symbol", "place", "match_symbol", "match_minute", "sqrt(squared) AS distance"
+    )

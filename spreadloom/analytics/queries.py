@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadloom.analytics import activity, backtest, bars, correlation, costs, currencies, indicators, patterns, risk, swings
+from spreadloom.analytics import (
+    activity,
+    backtest,
+    bars,
+    correlation,
+    costs,
+    currencies,
+    indicators,
+    patterns,
+    risk,
+    swings,
+)
 from spreadloom.functions.spreads import is_quote
 from spreadloom.session import scratch_folder
 from spreadloom.sources import series

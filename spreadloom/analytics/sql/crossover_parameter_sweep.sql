@@ -3,7 +3,8 @@ WITH grid AS (
     FROM (SELECT *, unnest([3, 5, 10, 15]) AS fast FROM usable_bars JOIN instruments USING (symbol))
 ),
 signals AS (
-    SELECT *, avg(close) OVER (series ROWS fast - 1 PRECEDING) / avg(close) OVER (series ROWS slow - 1 PRECEDING) AS ratio,
+    SELECT *,
+           avg(close) OVER (series ROWS fast - 1 PRECEDING) / avg(close) OVER (series ROWS slow - 1 PRECEDING) AS ratio,
            CASE WHEN ratio > 1.000000001 THEN 1 WHEN ratio < 0.999999999 THEN -1 END AS side
     FROM grid
     WINDOW series AS (PARTITION BY symbol, fast, slow ORDER BY minute)

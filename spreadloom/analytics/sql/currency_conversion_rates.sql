@@ -14,7 +14,8 @@ walks AS (
     SELECT bar_date, 'QUL' AS currency, 0 AS hops, '' AS via_symbol, 1::DOUBLE AS rate, count(*) AS longest
     FROM pairs GROUP BY bar_date
     UNION ALL
-    SELECT links.bar_date, links.currency, hops + 1, min(symbol), arg_min(if(is_base, rate * close, rate / close), symbol), longest
+    SELECT links.bar_date, links.currency, hops + 1, min(symbol),
+           arg_min(if(is_base, rate * close, rate / close), symbol), longest
     FROM walks JOIN links ON links.bar_date = walks.bar_date AND other = walks.currency
     WHERE hops < longest
     GROUP BY links.bar_date, links.currency, hops, longest

@@ -3,7 +3,8 @@ WITH pairs AS (
     FROM sound_bars
     WHERE regexp_full_match(symbol, '[A-Z]{6}') AND base != quoted
 )
-SELECT xy.symbol AS leg_1, yz.symbol AS leg_2, xz.symbol AS cross_symbol, xy.minute::DATE AS bar_date, count(*) AS minutes,
+SELECT xy.symbol AS leg_1, yz.symbol AS leg_2, xz.symbol AS cross_symbol, xy.minute::DATE AS bar_date,
+       count(*) AS minutes,
        avg(10000 * abs(xy.close * yz.close / xz.close - 1)) AS mean_bps,
        max(10000 * abs(xy.close * yz.close / xz.close - 1)) AS max_bps
 FROM pairs xy

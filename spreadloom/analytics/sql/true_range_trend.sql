@@ -13,7 +13,9 @@ smoothed AS (
            (13 * atr + true_range) / 14, (13 * rising + plus_move) / 14, (13 * falling + minus_move) / 14
     FROM smoothed JOIN moves ON moves.symbol = smoothed.symbol AND moves.bar_no = smoothed.bar_no + 1
 ),
-directed AS (SELECT *, if(rising + falling = 0, 0, 100 * abs(rising - falling) / (rising + falling)) AS dx FROM smoothed),
+directed AS (
+    SELECT *, if(rising + falling = 0, 0, 100 * abs(rising - falling) / (rising + falling)) AS dx FROM smoothed
+),
 trend AS (
     SELECT symbol, max(bar_no) AS bar_no, avg(dx) AS adx
     FROM directed WHERE bar_no <= 28 GROUP BY symbol HAVING count(*) = 14

@@ -15,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import MINUTE, period_no, period_start
-from spreadloom.operators.ordered import BAR_BLOCK, bar_series, join_block_summaries, with_position
+from spreadloom.functions.times import MINUTE, WEEK, period_no, period_start
+from spreadloom.operators.blocks import bar_series, join_block_summaries
+from spreadloom.operators.ordered import with_position
 from spreadloom.session import materialize
 
 # Whether the price is rising, and the minute number and close of the extreme so far.
@@ -54,7 +55,9 @@ class Zigzag:
         rallies = np.flatnonzero(lows <= self.fall * closes)
         if len(rallies):
             start = rallies[0]
-            (rising, minute, close), _ = self.walk((True, minutes[start], closes[start]), minutes[start:].tolist(), closes[start:].tolist())
+            (rising, minute, close), _ = self.walk(
+                (True, minutes[start], closes[start]), minutes[start:].tolist(), closes[start:].tolist()
+            )
             return rising, np.array([minute]), np.array([close])
 
         new_lows = np.flatnonzero(np.diff(lows, prepend=np.inf) < 0)
@@ -65,7 +68,7 @@ class Zigzag:
         return None, minutes[kept], closes[kept]
 
 
-def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int = BAR_BLOCK // MINUTE) -> DataFrame:
+def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int = WEEK // MINUTE) -> DataFrame:
     """Every confirmed peak and trough of the close, numbered per symbol, with the bar that confirmed it.
 
     A symbol starts as rising from its first bar. A move of ``reversal`` against the swing ends it.
@@ -85,7 +88,9 @@ def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int =
             swing = swing or (True, row.first_minute, row.first_close)
             starts.append((row.symbol, row.block, *swing))
             known = not pd.isna(row.ends_rising)
-            swing = (row.ends_rising, row.minutes[0], row.closes[0]) if known else rule.walk(swing, row.minutes, row.closes)[0]
+            swing = (
+                row.ends_rising, row.minutes[0], row.closes[0]
+            ) if known else rule.walk(swing, row.minutes, row.closes)[0]
         return pd.DataFrame(starts)
 
     def walk_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -93,7 +98,9 @@ def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int =
             found = [
                 (row.symbol, *point)
                 for row in batch.itertuples()
-                for point in rule.walk((row.rising, row.extreme_minute, row.extreme), row.minutes.tolist(), row.closes.tolist())[1]
+                for point in rule.walk(
+                    (row.rising, row.extreme_minute, row.extreme), row.minutes.tolist(), row.closes.tolist()
+                )[1]
             ]
             if found:
                 yield pd.DataFrame(found)
@@ -106,7 +113,8 @@ def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int =
     )
     digests = blocks.mapInPandas(
         digest_blocks,
-        "symbol string, block long, first_minute long, first_close double, ends_rising boolean, minutes array<long>, closes array<double>",
+        "symbol string, block long, first_minute long, first_close double, "
+        "ends_rising boolean, minutes array<long>, closes array<double>",
     )
     starts = digests.groupBy("symbol").applyInPandas(
         chain_blocks, "symbol string, block long, rising boolean, extreme_minute long, extreme double"

@@ -48,18 +48,26 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, Namespace], LiveJob]] = {
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the public feed's unseen spread bars to the store and refresh the export."""
-    return public_feed.incremental_load(spark, args.data, args.output, _span(args), _instruments(spark, args), args.table).new_rows
+    return public_feed.incremental_load(
+        spark, args.data, args.output, _span(args), _instruments(spark, args), args.table
+    ).new_rows
 
 
 def restate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Let the public feed's spread bars replace the stored ones."""
-    return public_feed.restate(spark, args.data, args.output, _span(args), _instruments(spark, args)).groupBy("action").count()
+    return (
+        public_feed.restate(spark, args.data, args.output, _span(args), _instruments(spark, args))
+        .groupBy("action")
+        .count()
+    )
 
 
 def run_terminal(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace each symbol's dataset with the terminal's spread bars."""
     listed = _instruments(spark, args)
-    return terminal.run_terminal_job(spark, args.data, args.output, _span(args), listed, args.chunk_days, args.table).dataset
+    return terminal.run_terminal_job(
+        spark, args.data, args.output, _span(args), listed, args.chunk_days, args.table
+    ).dataset
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -128,7 +136,11 @@ def build_parser() -> ArgumentParser:
     span.add_argument("--start", type=as_utc, default=DEFAULT_RANGE.start, help="ISO time, UTC unless it has an offset")
     span.add_argument("--end", type=as_utc, default=DEFAULT_RANGE.end, help="the last instant that is included")
     listed.add_argument(
-        "--instrument", type=_instrument, action="append", metavar="SYMBOL=CONTRACT", help="repeatable; default: the instruments table"
+        "--instrument",
+        type=_instrument,
+        action="append",
+        metavar="SYMBOL=CONTRACT",
+        help="repeatable; default: the instruments table",
     )
     chunked.add_argument("--chunk-days", type=int, default=DEFAULT_CHUNK_DAYS)
     named.add_argument("--table", help="the name of the catalog table")
@@ -146,7 +158,9 @@ def build_parser() -> ArgumentParser:
     add("load", load, data, output, span, listed, named)
     add("restate", restate, data, output, span, listed)
     add("terminal", run_terminal, data, output, span, listed, chunked, named)
-    add("backfill", backfill, data, output, span, listed, chunked).add_argument("--max-chunks", type=int, help="stop after so many")
+    add("backfill", backfill, data, output, span, listed, chunked).add_argument(
+        "--max-chunks", type=int, help="stop after so many"
+    )
     ingesting = add("ingest", ingest_files, data, output, span)
     ingesting.add_argument("feed", choices=DOWNLOAD_FEEDS)
     ingesting.add_argument("--cache", action="store_true", help="--data is a folder of downloaded files")
@@ -157,7 +171,9 @@ def build_parser() -> ArgumentParser:
     add("preview", preview, output)
     streaming = add("live", live, data, output, listed)
     streaming.add_argument("job", choices=LIVE_JOBS)
-    streaming.add_argument("--every", help="keep running with this interval, such as '10 seconds'; default: catch up and stop")
+    streaming.add_argument(
+        "--every", help="keep running with this interval, such as '10 seconds'; default: catch up and stop"
+    )
     querying = add("query", query, data)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
     querying.add_argument("--output", help="the folder for the tables and models that the query keeps")

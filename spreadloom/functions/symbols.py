@@ -29,4 +29,6 @@ def symbol_folder(symbol: ColumnOrName = "symbol") -> Column:
     """
     symbol = column(symbol)
     stem = F.regexp_replace(F.substring(symbol, 1, 24), "[^A-Za-z0-9]", "_")
-    return F.when(symbol.rlike(r"\A[A-Z0-9]{1,24}\z"), symbol).otherwise(F.concat_ws("-", stem, F.hex(F.xxhash64(symbol))))
+    return F.when(symbol.rlike(r"\A[A-Z0-9]{1,24}\z"), symbol).otherwise(
+        F.concat_ws("-", stem, F.hex(F.xxhash64(symbol)))
+    )

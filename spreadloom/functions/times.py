@@ -69,7 +69,9 @@ def parse_store_time(text: ColumnOrName) -> Column:
 def format_time(time: ColumnOrName) -> Column:
     """UTC text as yyyy.MM.dd HH:mm:ss, which sorts in time order."""
     second = F.pmod(F.unix_seconds(time), 86_400)
-    clock = [F.lpad(part.cast("int").cast("string"), 2, "0") for part in (second / 3600, second % 3600 / 60, second % 60)]
+    clock = [
+        F.lpad(part.cast("int").cast("string"), 2, "0") for part in (second / 3600, second % 3600 / 60, second % 60)
+    ]
     date = F.replace(utc_date(time).cast("string"), F.lit("-"), F.lit("."))
     return F.concat(date, F.lit(" "), F.concat_ws(":", *clock))
 

@@ -41,7 +41,9 @@ def fit_classifier(examples: DataFrame, inputs: Sequence[str], classifier: Estim
         penalty = _PRIOR_PRECISION / (examples.count() + 2)
         classifier = LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-4)
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*["0D"] * len(inputs), "int(id)")
-    stages = [VectorAssembler(inputCols=list(inputs), outputCol="features"), classifier.copy({classifier.labelCol: "up"})]
+    stages = [
+        VectorAssembler(inputCols=list(inputs), outputCol="features"), classifier.copy({classifier.labelCol: "up"})
+    ]
     return Pipeline(stages=stages).fit(examples.select(*inputs, "up").union(prior))
 
 

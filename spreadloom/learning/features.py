@@ -16,7 +16,9 @@ HOLDOUT_START = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
 RETURN_MINUTES = (1, 5, 15)
 VOLATILITY_MINUTES = 30
-DIRECTION_FEATURES = (*[f"return_{minutes}" for minutes in RETURN_MINUTES], "body", "bar_range", "volatility_30", "hour_of_day")
+DIRECTION_FEATURES = (
+    *[f"return_{minutes}" for minutes in RETURN_MINUTES], "body", "bar_range", "volatility_30", "hour_of_day"
+)
 
 # Model inputs lie from -1 to 1 whatever the symbol's price level and volatility, so one model fits all
 # symbols and a bad print cannot pull it far.
@@ -60,7 +62,9 @@ def with_shape(bars: DataFrame) -> DataFrame:
 
 def with_model_inputs(bars: DataFrame) -> DataFrame:
     """Add the features, the label, ``SHAPE_INPUTS`` and ``TREND_INPUTS``."""
-    return with_shape(with_features(bars)).selectExpr("*", *[f"{formula} AS {name}" for name, formula in TREND_INPUTS.items()])
+    return with_shape(with_features(bars)).selectExpr(
+        "*", *[f"{formula} AS {name}" for name, formula in TREND_INPUTS.items()]
+    )
 
 
 def split_at(examples: DataFrame, holdout_start: datetime) -> tuple[DataFrame, DataFrame]:

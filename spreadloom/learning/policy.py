@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from spreadloom.functions.times import MINUTE, period_no
 from spreadloom.learning.features import HOLDOUT_START, split_at, with_features
 from spreadloom.learning.registry import latest_version, new_version
+from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.joins import join_contracts
-from spreadloom.operators.ordered import bar_series, with_earlier_max
+from spreadloom.operators.ordered import with_earlier_max
 from spreadloom.operators.pages import Pages
 from spreadloom.schemas import MINUTE_KEY
 from spreadloom.session import materialize
@@ -52,7 +53,9 @@ def market_states(spread_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
     state = "0"
     for indicator, borders in STATE_BORDERS.items():
-        state = f"({state}) * {len(borders) + 1}" + "".join(f" + int({indicator} > {border} * unit)" for border in borders)
+        state = f"({state}) * {len(borders) + 1}" + "".join(
+            f" + int({indicator} > {border} * unit)" for border in borders
+        )
     # A spread of zero or less is a fault of the feed and no offer to trade for free.
     return bars.selectExpr(
         *MINUTE_KEY,
@@ -71,7 +74,9 @@ def learn_policy(history: DataFrame) -> DataFrame:
     paged = pages.split(history.withColumn("minute_no", period_no("minute", MINUTE)))
     steps = pages.own(paged.withColumn("next_state", pages.value_at("state", 1))).dropna(subset=["state", "next_state"])
     totals = materialize(
-        steps.groupingSets([["symbol", "state", "next_state"], ["state", "next_state"]], "symbol", "state", "next_state").agg(
+        steps.groupingSets(
+            [["symbol", "state", "next_state"], ["state", "next_state"]], "symbol", "state", "next_state"
+        ).agg(
             F.expr("count(*) AS bars"),
             F.expr(f"sum(greatest(-{_LARGEST_MOVE}, least({_LARGEST_MOVE}, move))) AS move"),
             F.expr(f"sum(least({_LARGEST_MOVE}, toll)) AS toll"),
@@ -85,7 +90,9 @@ def learn_policy(history: DataFrame) -> DataFrame:
 
     def solve(own: pd.DataFrame) -> pd.DataFrame:
         lowest, highest = best_bands(*(prior + _as_tensor(own)))
-        return pd.DataFrame({"symbol": own["symbol"].iloc[0], "state": range(STATES), "lowest": lowest, "highest": highest})
+        return pd.DataFrame(
+            {"symbol": own["symbol"].iloc[0], "state": range(STATES), "lowest": lowest, "highest": highest}
+        )
 
     return totals.groupBy("symbol").applyInPandas(solve, "symbol string, state int, lowest int, highest int")
 
@@ -118,11 +125,17 @@ def follow_policy(states: DataFrame, policy: DataFrame) -> DataFrame:
     last_word = with_earlier_max(
         banded,
         bar_series(),
-        long_since=F.expr("if(follows_break OR lowest = 1 OR highest < 1, struct(minute, int(lowest = 1) AS held), NULL)"),
-        short_since=F.expr("if(follows_break OR highest = -1 OR lowest > -1, struct(minute, int(highest = -1) AS held), NULL)"),
+        long_since=F.expr(
+            "if(follows_break OR lowest = 1 OR highest < 1, struct(minute, int(lowest = 1) AS held), NULL)"
+        ),
+        short_since=F.expr(
+            "if(follows_break OR highest = -1 OR lowest > -1, struct(minute, int(highest = -1) AS held), NULL)"
+        ),
     )
     return (
-        last_word.selectExpr("*", "if(follows_break, 0, coalesce(long_since.held, 0) - coalesce(short_since.held, 0)) AS held")
+        last_word.selectExpr(
+            "*", "if(follows_break, 0, coalesce(long_since.held, 0) - coalesce(short_since.held, 0)) AS held"
+        )
         .selectExpr("*", "greatest(lowest, least(highest, held)) AS position")
         .selectExpr(
             *MINUTE_KEY,
@@ -139,7 +152,9 @@ def load_policy(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{latest_version(spark, folder).path}/bands")
 
 
-def trade_decisions(spread_bars: DataFrame, instruments: DataFrame, output: str, holdout_start: datetime = HOLDOUT_START) -> DataFrame:
+def trade_decisions(
+    spread_bars: DataFrame, instruments: DataFrame, output: str, holdout_start: datetime = HOLDOUT_START
+) -> DataFrame:
     """Learn a policy from the bars before ``holdout_start`` and trade the later ones by it.
 
     The policy is saved in ``<output>/model`` and each symbol's result in ``<output>/reports/holdout``.
@@ -149,12 +164,17 @@ def trade_decisions(spread_bars: DataFrame, instruments: DataFrame, output: str,
     with new_version(spark, f"{output}/model") as version:
         learn_policy(history).write.parquet(f"{version.path}/bands")
     decisions = materialize(follow_policy(held_out, load_policy(spark, f"{output}/model")))
-    results = ["count(*) AS bars", "count_if(position != 0) AS bars_in_market", *[f"sum({name}) AS {name}" for name in ("gross", "cost", "net")]]
+    results = [
+        "count(*) AS bars",
+        "count_if(position != 0) AS bars_in_market",
+        *[f"sum({name}) AS {name}" for name in ("gross", "cost", "net")],
+    ]
     write_report(decisions.groupBy("symbol").agg(*map(F.expr, results)), f"{output}/reports/holdout")
     return decisions
 
 
 def _as_tensor(totals: pd.DataFrame) -> np.ndarray:
     tensor = np.zeros((len(_TOTALS), STATES, STATES))
-    tensor[:, totals["state"].to_numpy(int), totals["next_state"].to_numpy(int)] = totals[list(_TOTALS)].to_numpy(float).T
+    states, next_states = totals[["state", "next_state"]].to_numpy(int).T
+    tensor[:, states, next_states] = totals[list(_TOTALS)].to_numpy(float).T
     return tensor

@@ -7,19 +7,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadloom.functions.times import utc_month
 from spreadloom.learning import direction, features, policy, regimes, regression, retraining, search
 from spreadloom.schemas import MINUTE_KEY
 from spreadloom.session import scratch_folder
 from spreadloom.sources.landing import Landing
-from spreadloom.store.tables import Layout, publish
+from spreadloom.store.tables import by_month, publish
 
 
 def direction_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The feature table, written by month: each bar's recent returns and volatility, and the next minute's direction."""
-    rows = features.with_features(Landing(spark, data_dir).bars()).select(*MINUTE_KEY, *features.DIRECTION_FEATURES, "up")
+    """The feature table, written by month: each bar's returns and volatility, and the next minute's direction."""
+    rows = features.with_features(Landing(spark, data_dir).bars()).select(
+        *MINUTE_KEY, *features.DIRECTION_FEATURES, "up"
+    )
     path = f"{output or scratch_folder(spark, 'features')}/direction_features"
-    return publish(rows, path, Layout({"month": utc_month("minute")}, MINUTE_KEY)).read()
+    return publish(rows, path, by_month("minute")).read()
 
 
 def direction_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -40,7 +41,9 @@ def direction_model_search(spark: SparkSession, data_dir: str, output: str | Non
 def spread_estimator(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each held-out bar's spread as estimated without ticks, beside the one that its ticks give."""
     landing = Landing(spark, data_dir)
-    return regression.estimate_spreads(landing.bars(), landing.quotes(), landing.instruments(), output or scratch_folder(spark, "spreads"))
+    return regression.estimate_spreads(
+        landing.bars(), landing.quotes(), landing.instruments(), output or scratch_folder(spark, "spreads")
+    )
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -56,4 +59,6 @@ def market_regimes(spark: SparkSession, data_dir: str, output: str | None = None
 def trade_decision_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each held-out stored bar, whether the learned policy buys, sells or stays out, and what that earns."""
     landing = Landing(spark, data_dir)
-    return policy.trade_decisions(landing.spread_bars(), landing.instruments(), output or scratch_folder(spark, "policy"))
+    return policy.trade_decisions(
+        landing.spread_bars(), landing.instruments(), output or scratch_folder(spark, "policy")
+    )

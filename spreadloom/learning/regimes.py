@@ -21,7 +21,9 @@ TRAITS = ("volatility", "trendiness")
 
 def hourly_traits(bars: DataFrame, fewest_bars: int = 5) -> DataFrame:
     """Per symbol and hour, the typical size of a bar's move and the share of all moves that did not cancel out."""
-    moves = bars.select("symbol", floor_time("minute", HOUR).alias("hour_start"), log_move_bps("close", "open").alias("move"))
+    moves = bars.select(
+        "symbol", floor_time("minute", HOUR).alias("hour_start"), log_move_bps("close", "open").alias("move")
+    )
     hours = moves.groupBy("symbol", "hour_start").agg(
         F.expr("count(*) AS bars"),
         F.expr("sqrt(avg(move * move)) AS volatility"),

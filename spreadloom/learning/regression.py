@@ -16,9 +16,10 @@ from spreadloom.functions.spreads import log_move_bps, scale_by_contract, spread
 from spreadloom.functions.times import utc_hour
 from spreadloom.learning.features import HOLDOUT_START, split_at
 from spreadloom.learning.registry import latest_version, new_version, save_pipeline
+from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.minutes import minute_quote_width
-from spreadloom.operators.ordered import bar_series, with_position
+from spreadloom.operators.ordered import with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.ranges import as_utc
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY
@@ -58,9 +59,15 @@ class SpreadModel:
     @classmethod
     def fit(cls, bars: DataFrame) -> SpreadModel:
         """Learn from sound bars that have a ``contract`` and a ``tick_spread``."""
-        known = _with_log_range(bars.where("tick_spread > 0")).selectExpr("*", "ln(tick_spread / (contract * close)) AS log_spread")
-        levels = materialize(known.rollup("symbol").agg(F.expr("avg(log_spread) AS level"), F.expr("avg(log_range) AS usual_range")))
-        examples = _with_spread_inputs(known.join(levels, "symbol")).selectExpr("*", "log_spread - level AS spread_deviation")
+        known = _with_log_range(bars.where("tick_spread > 0")).selectExpr(
+            "*", "ln(tick_spread / (contract * close)) AS log_spread"
+        )
+        levels = materialize(
+            known.rollup("symbol").agg(F.expr("avg(log_spread) AS level"), F.expr("avg(log_range) AS usual_range"))
+        )
+        examples = _with_spread_inputs(known.join(levels, "symbol")).selectExpr(
+            "*", "log_spread - level AS spread_deviation"
+        )
         return cls(levels, fit_regression(examples, list(SPREAD_INPUTS), "spread_deviation"))
 
     @classmethod
@@ -90,7 +97,11 @@ def estimate_spreads(
     high minus low.
     """
     matched = join_contracts(bars.join(minute_quote_width(quotes), BY_MINUTE, "left"), instruments)
-    minutes = materialize(matched.select(*MINUTE_KEY, "high", "low", "close", "contract", scale_by_contract("quote_width").alias("tick_spread")))
+    minutes = materialize(
+        matched.select(
+            *MINUTE_KEY, "high", "low", "close", "contract", scale_by_contract("quote_width").alias("tick_spread")
+        )
+    )
     is_history = F.col("minute") < as_utc(holdout_start)
     model = SpreadModel.fit(minutes.where(is_history))
     estimated = model.with_estimate(minutes.where(~is_history))
@@ -103,13 +114,21 @@ def estimate_spreads(
         F.expr("avg(abs(guess / tick_spread - 1)) AS mean_relative_error"),
         F.expr("avg(pow(ln(guess / tick_spread), 2)) AS mean_squared_log_error"),
     )
-    run_together(bars.sparkSession, lambda: model.save(f"{output}/model"), lambda: write_report(errors, f"{output}/reports/holdout"))
+    run_together(
+        bars.sparkSession,
+        lambda: model.save(f"{output}/model"),
+        lambda: write_report(errors, f"{output}/reports/holdout"),
+    )
     return estimated.select(*MINUTE_KEY, "tick_spread", "estimate")
 
 
 def range_examples(bars: DataFrame) -> DataFrame:
     """Every bar with ``RANGE_INPUTS`` and ``next_range``, the range one minute later; all in basis points."""
-    sizes = bars.select(*MINUTE_KEY, log_move_bps("high", "low").alias("bar_range"), F.abs(log_move_bps("close", "open")).alias("body_size"))
+    sizes = bars.select(
+        *MINUTE_KEY,
+        log_move_bps("high", "low").alias("bar_range"),
+        F.abs(log_move_bps("close", "open")).alias("body_size"),
+    )
     pages = Pages(before=max(RANGE_MEANS) - 1, after=1)
     windows = {f"mean_{count}": F.avg("bar_range").over(pages.last_rows(count)) for count in RANGE_MEANS}
     windows["next_bar"] = F.lead(F.struct("minute", "bar_range")).over(pages.window())
@@ -126,11 +145,18 @@ def forecast_ranges(bars: DataFrame, output: str, holdout_start: datetime = HOLD
     spark = bars.sparkSession
     history, held_out = split_at(materialize(range_examples(bars).where("next_range IS NOT NULL")), holdout_start)
     model = fit_regression(history, RANGE_INPUTS, "next_range")
-    forecasts = model.transform(held_out).selectExpr(*MINUTE_KEY, "next_range", "mean_10 AS baseline", "greatest(prediction, 0) AS forecast")
+    forecasts = model.transform(held_out).selectExpr(
+        *MINUTE_KEY, "next_range", "mean_10 AS baseline", "greatest(prediction, 0) AS forecast"
+    )
     errors = forecasts.selectExpr(
-        "count(*) AS examples", *[f"avg(pow({name} - next_range, 2)) AS {name}_squared_error" for name in ("forecast", "baseline")]
+        "count(*) AS examples",
+        *[f"avg(pow({name} - next_range, 2)) AS {name}_squared_error" for name in ("forecast", "baseline")],
+    )
+    run_together(
+        spark,
+        lambda: save_pipeline(spark, model, f"{output}/model"),
+        lambda: write_report(errors, f"{output}/reports/holdout"),
     )
-    run_together(spark, lambda: save_pipeline(spark, model, f"{output}/model"), lambda: write_report(errors, f"{output}/reports/holdout"))
     return forecasts
 
 
@@ -139,4 +165,6 @@ def _with_log_range(bars: DataFrame) -> DataFrame:
 
 
 def _with_spread_inputs(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("hour", utc_hour("minute")).selectExpr("*", *[f"{formula} AS {name}" for name, formula in SPREAD_INPUTS.items()])
+    return bars.withColumn("hour", utc_hour("minute")).selectExpr(
+        "*", *[f"{formula} AS {name}" for name, formula in SPREAD_INPUTS.items()]
+    )

@@ -51,7 +51,9 @@ def retrain_weekly(bars: DataFrame, output: str, training_weeks: int = 4) -> Dat
 
     logit = " + ".join(["weights[0]", *[f"weights[{index}] * {name}" for index, name in enumerate(WEEKLY_INPUTS, 1)]])
     prob_up = uncertain(F.expr(f"1 / (1 + exp(-({logit})))")).alias("prob_up")
-    scored = examples.join(models.read(), "week_start").select(*MINUTE_KEY, "week_start", "train_examples", "up", prob_up)
+    scored = examples.join(models.read(), "week_start").select(
+        *MINUTE_KEY, "week_start", "train_examples", "up", prob_up
+    )
     write_report(score_metrics(scored, "week_start"), f"{output}/reports/weekly_loss")
     return scored
 
@@ -73,4 +75,6 @@ def _fit_week(cells: pd.DataFrame) -> pd.DataFrame:
         slope = inputs.T @ (ups - examples * chance) - _PRIOR_PRECISION * weights
         curvature = inputs.T * (examples * chance * (1 - chance)) @ inputs + _PRIOR_PRECISION * np.eye(len(weights))
         weights += np.linalg.solve(curvature, slope)
-    return pd.DataFrame({"week_start": cells["model_week"].iloc[:1], "train_examples": examples.sum(), "weights": [weights]})
+    return pd.DataFrame(
+        {"week_start": cells["model_week"].iloc[:1], "train_examples": examples.sum(), "weights": [weights]}
+    )

@@ -29,7 +29,9 @@ from spreadloom.store.datasets import write_report
 # The sequence models read these inputs of the last few minutes, oldest first.
 SEQUENCE_MINUTES = 8
 SEQUENCE_CHANNELS = ("body_share", "thrust", "is_flat")
-SEQUENCE_INPUTS = tuple(f"{channel}_{ago}" for ago in reversed(range(SEQUENCE_MINUTES)) for channel in SEQUENCE_CHANNELS)
+SEQUENCE_INPUTS = tuple(
+    f"{channel}_{ago}" for ago in reversed(range(SEQUENCE_MINUTES)) for channel in SEQUENCE_CHANNELS
+)
 RESERVOIR_INPUTS = tuple(f"neuron_{index}" for index in range(16))
 _SEED = 7
 
@@ -55,29 +57,47 @@ class Candidate:
 CANDIDATES = (
     Candidate("logistic", LogisticRegression, {"regParam": 0.001, "maxIter": 20, "tol": 1e-4}),
     Candidate("logistic", LogisticRegression, {"regParam": 0.1, "maxIter": 20, "tol": 1e-4}),
-    Candidate("forest", RandomForestClassifier, {"numTrees": 16, "maxDepth": 3, "minInstancesPerNode": 20, "seed": _SEED}),
-    Candidate("forest", RandomForestClassifier, {"numTrees": 16, "maxDepth": 5, "minInstancesPerNode": 20, "seed": _SEED}),
+    Candidate(
+        "forest", RandomForestClassifier, {"numTrees": 16, "maxDepth": 3, "minInstancesPerNode": 20, "seed": _SEED}
+    ),
+    Candidate(
+        "forest", RandomForestClassifier, {"numTrees": 16, "maxDepth": 5, "minInstancesPerNode": 20, "seed": _SEED}
+    ),
     Candidate(
         "time_delay_network",
         MultilayerPerceptronClassifier,
         {"layers": [len(SEQUENCE_INPUTS), 6, 2], "maxIter": 15, "blockSize": 1024, "seed": _SEED},
         SEQUENCE_INPUTS,
     ),
-    Candidate("echo_state_network", LogisticRegression, {"regParam": 0.01, "maxIter": 20, "tol": 1e-4}, RESERVOIR_INPUTS),
+    Candidate(
+        "echo_state_network", LogisticRegression, {"regParam": 0.01, "maxIter": 20, "tol": 1e-4}, RESERVOIR_INPUTS
+    ),
 )
 
 
 def search_inputs(bars: DataFrame) -> DataFrame:
     """Every bar with its label and the inputs of all candidates; the kept model can score these rows."""
     pages = Pages("minute_no", before=SEQUENCE_MINUTES - 1)
-    rows = with_model_inputs(bars).select(*MINUTE_KEY, *BAR_INPUTS, "up", period_no("minute", MINUTE).alias("minute_no"))
+    rows = with_model_inputs(bars).select(
+        *MINUTE_KEY, *BAR_INPUTS, "up", period_no("minute", MINUTE).alias("minute_no")
+    )
     paged = pages.split(rows.withColumn("step", F.struct(*SEQUENCE_CHANNELS)))
-    steps = pages.own(paged.withColumns({f"step_{ago}": pages.value_at("step", -ago) for ago in range(SEQUENCE_MINUTES)}))
+    steps = pages.own(
+        paged.withColumns({f"step_{ago}": pages.value_at("step", -ago) for ago in range(SEQUENCE_MINUTES)})
+    )
     # A missing minute reads as one in which nothing happened.
-    flat = [f"coalesce(step_{ago}.{channel}, 0) AS {channel}_{ago}" for ago in range(SEQUENCE_MINUTES) for channel in SEQUENCE_CHANNELS]
+    flat = [
+        f"coalesce(step_{ago}.{channel}, 0) AS {channel}_{ago}"
+        for ago in range(SEQUENCE_MINUTES)
+        for channel in SEQUENCE_CHANNELS
+    ]
     sequences = steps.selectExpr(*MINUTE_KEY, *BAR_INPUTS, "up", *flat)
-    echoed = sequences.withColumn("neurons", F.pandas_udf(_reservoir_state, "array<double>")(F.struct(*SEQUENCE_INPUTS)))
-    return echoed.selectExpr(*sequences.columns, *[f"neurons[{index}] AS {name}" for index, name in enumerate(RESERVOIR_INPUTS)])
+    echoed = sequences.withColumn(
+        "neurons", F.pandas_udf(_reservoir_state, "array<double>")(F.struct(*SEQUENCE_INPUTS))
+    )
+    return echoed.selectExpr(
+        *sequences.columns, *[f"neurons[{index}] AS {name}" for index, name in enumerate(RESERVOIR_INPUTS)]
+    )
 
 
 def time_folds(examples: DataFrame, folds: int) -> list[tuple[DataFrame, DataFrame]]:
@@ -110,9 +130,14 @@ def search_models(
     def trial(candidate: Candidate, training: DataFrame, validation: DataFrame) -> Row:
         return score_metrics(with_prob_up(candidate.fit(training), validation)).first()
 
-    trials = iter(run_together(spark, *[partial(trial, candidate, *split) for candidate in candidates for split in splits]))
+    trials = iter(
+        run_together(spark, *[partial(trial, candidate, *split) for candidate in candidates for split in splits])
+    )
     results = [(candidate, [next(trials) for _ in splits]) for candidate in candidates]
-    means = [(candidate, fmean(row.log_loss for row in rows), fmean(row.accuracy for row in rows)) for candidate, rows in results]
+    means = [
+        (candidate, fmean(row.log_loss for row in rows), fmean(row.accuracy for row in rows))
+        for candidate, rows in results
+    ]
     ranking = sorted(means, key=lambda entry: entry[1])
 
     best = ranking[0][0].fit(history)

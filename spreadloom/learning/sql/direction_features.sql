@@ -1,5 +1,6 @@
 SELECT bar.symbol, bar.minute, bar.log_return AS return_1, ln(bar.close / five.close) AS return_5,
-       ln(bar.close / fifteen.close) AS return_15, ln(bar.close / bar.open) AS body, ln(bar.high / bar.low) AS bar_range,
+       ln(bar.close / fifteen.close) AS return_15, ln(bar.close / bar.open) AS body,
+       ln(bar.high / bar.low) AS bar_range,
        sqrt(avg(bar.log_return ** 2) OVER (
            PARTITION BY bar.symbol ORDER BY bar.minute RANGE INTERVAL 29 MINUTE PRECEDING
        )) AS volatility_30,

@@ -7,33 +7,34 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import SECOND, period_no, shift
+from spreadloom.functions.times import shift
+from spreadloom.operators.blocks import balanced, join_block_summaries, tick_series
 from spreadloom.operators.joins import union_all
-from spreadloom.operators.ordered import TICK_BLOCK, Series, with_earlier_max
-from spreadloom.operators.pages import Pages
+from spreadloom.session import materialize
 
 
-def asof_join(
-    rows: DataFrame, events: DataFrame, name: str, tolerance: timedelta | None = None, block: timedelta = TICK_BLOCK
-) -> DataFrame:
+def asof_join(rows: DataFrame, events: DataFrame, name: str, tolerance: timedelta | None = None) -> DataFrame:
     """Add to each row, as the struct ``name``, its symbol's latest event at or before the row's ``time``.
 
     Of events at one instant the greatest ``seq`` counts. The struct is null if there is no event, or none
-    within ``tolerance``. Both sides are merged into one stream and read in blocks of time, so no row is
-    ever paired with more than one event.
+    within ``tolerance``. Both sides are merged into one series, so no row is ever paired with more than
+    one event, and the events are sorted only once.
     """
-    fields = ["time", "seq", *[field for field in events.columns if field not in ("symbol", "time", "seq")]]
-    packed = events.select("symbol", "time", F.lit(False).alias("_asks"), F.struct(*fields).alias("_event"))
-    stream = union_all([rows.withColumn("_asks", F.lit(True)), packed])
-
-    if tolerance is None:
-        series = Series(("symbol",), ("time", "_asks"), period_no("time", block))
-        matched = with_earlier_max(stream, series, **{name: F.col("_event")})
-    else:
-        # With a limit on age, borrowing the end of the block before saves the second pass over the events.
-        pages = Pages("_second", before=tolerance // SECOND + 1, size=block // SECOND)
-        earlier = Window.partitionBy("symbol", "page").orderBy("time", "_asks").rowsBetween(Window.unboundedPreceding, 0)
-        paged = pages.split(stream.withColumn("_second", F.unix_seconds("time")))
-        latest = pages.own(paged.withColumn(name, F.max("_event").over(earlier)))
-        matched = latest.withColumn(name, F.when(shift(f"{name}.time", tolerance) >= F.col("time"), F.col(name)))
-    return matched.where("_asks").select(*rows.columns, name)
+    values = F.struct(*[field for field in events.columns if field not in ("symbol", "time", "seq")])
+    packed = events.select("symbol", "time", "seq", values.alias("_event"))
+    stream = union_all([rows, packed]).selectExpr("*", "_event IS NULL AS _asks")
+    stream, series = balanced(stream, tick_series(("time", "_asks", "seq")))
+
+    event = F.expr("if(_asks, NULL, struct(time, seq, _event.*))")
+    block = series.within_block()
+    latest = F.last(event, ignorenulls=True).over(block.rowsBetween(Window.unboundedPreceding, 0))
+    local = series.with_block(stream).withColumns({name: latest, "_last": F.lead("_asks").over(block).isNull()})
+    kept = materialize(local.where("_asks OR _last").drop("_event"))
+
+    # A row that comes before its block's first event takes the last event of the blocks before.
+    earlier_blocks = Window.partitionBy("symbol").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = kept.where("_last").select(*series.block_key, F.max(name).over(earlier_blocks).alias("_carried"))
+    match = F.coalesce(name, "_carried")
+    if tolerance is not None:
+        match = F.when(shift(match["time"], tolerance) >= F.col("time"), match)
+    return join_block_summaries(kept.where("_asks"), carries, series.block_key).select(*rows.columns, match.alias(name))

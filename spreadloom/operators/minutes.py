@@ -37,7 +37,9 @@ def with_mean_quotes(totals: DataFrame) -> DataFrame:
 
     Each mean skips its own nulls, so a one-sided tick still counts for the side that it has.
     """
-    means = totals.selectExpr("*", "try_divide(bid_sum, bid_count) AS avg_bid", "try_divide(ask_sum, ask_count) AS avg_ask")
+    means = totals.selectExpr(
+        "*", "try_divide(bid_sum, bid_count) AS avg_bid", "try_divide(ask_sum, ask_count) AS avg_ask"
+    )
     return means.selectExpr("*", "nanvl(avg_ask - avg_bid, NULL) AS spread_tick")
 
 

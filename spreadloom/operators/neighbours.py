@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spreadloom.operators.ordered import Series
+from spreadloom.operators.blocks import Series
 
 
 def filter_by_neighbours(rows: DataFrame, series: Series, value: str, reach: int, condition: Column) -> DataFrame:

@@ -1,61 +1,17 @@
 """Running totals and row numbers over a series that is too long for one task.
 
-``Window.partitionBy("symbol")`` would send all of a busy symbol's rows to one task. Here a series is
-cut into consecutive blocks. Each block is summed up in one row, a window over those few rows finds what
-precedes each block, and every block then finishes on its own.
+Each block is summed up in one row, a window over those few rows finds what precedes each block, and
+every block then finishes on its own.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import MINUTE, WEEK, period_no
-
-# A week holds at most 10,080 bars. A quarter of an hour keeps even a very busy symbol's ticks within
-# one task, and leaves 35,040 block summaries per symbol and year.
-BAR_BLOCK = WEEK
-TICK_BLOCK = 15 * MINUTE
-
-
-@dataclass(frozen=True)
-class Series:
-    """How rows line up: one series per ``keys``, sorted by ``order``, along which ``block`` never falls."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    block: Column
-
-    def with_block(self, rows: DataFrame) -> DataFrame:
-        # A join on a nullable block would add a filter to one of its sides only, and so keep them from sharing a scan.
-        return rows.withColumn("_block", F.coalesce(self.block, F.lit(0)))
-
-    def within_block(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-
-
-def bar_series(*more_keys: str, time: str = "minute") -> Series:
-    """Each symbol's bars in time order."""
-    return Series(("symbol", *more_keys), (time,), period_no(time, BAR_BLOCK))
-
-
-def tick_series(time: str = "time", tie_break: str = "seq", block: timedelta = TICK_BLOCK) -> Series:
-    """Each symbol's ticks in time order, and in order of arrival within an instant."""
-    return Series(("symbol",), (time, tie_break), period_no(time, block))
-
-
-def with_quantile_block(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Add a block number for an ``order`` column that has no natural unit; blocks are about equally full."""
-    blocks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    borders = rows.approxQuantile(order, [index / blocks for index in range(1, blocks)], 0.25 / blocks)
-    splits = [-math.inf, *sorted(set(borders) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol=name).transform(rows).withColumn(name, F.expr(f"int({name})"))
+from spreadloom.operators.blocks import Series, join_block_summaries
 
 
 def with_earlier_max(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
@@ -69,7 +25,7 @@ def with_earlier_max(rows: DataFrame, series: Series, **values: Column) -> DataF
 
 def with_earlier_sum(rows: DataFrame, series: Series, **values: Column) -> DataFrame:
     """Add, under each name, the sum of the value over the series' earlier rows; 0 if there are none."""
-    return _with_earlier(rows, series, values, F.sum, lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local))
+    return _with_earlier(rows, series, values, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
 
 def with_position(rows: DataFrame, series: Series) -> DataFrame:
@@ -77,15 +33,6 @@ def with_position(rows: DataFrame, series: Series) -> DataFrame:
     return with_earlier_sum(rows, series, position=F.lit(1))
 
 
-def join_block_summaries(rows: DataFrame, summaries: DataFrame, block_key: list[str]) -> DataFrame:
-    """Give each row its block's one summary, and leave the rows partitioned by block.
-
-    Spark guesses that the summaries are as large as the rows. Left to itself it may broadcast the rows,
-    which then end up in the few tasks that hold the summaries.
-    """
-    return rows.join(summaries.hint("shuffle_hash"), block_key)
-
-
 def _with_earlier(
     rows: DataFrame,
     series: Series,
@@ -93,13 +40,12 @@ def _with_earlier(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    block_key = [*series.keys, "_block"]
     carried = {name: f"_carried_{name}" for name in values}
     earlier_blocks = Window.partitionBy(*series.keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = series.within_block().rowsBetween(Window.unboundedPreceding, -1)
 
     blocked = series.with_block(rows)
-    totals = blocked.groupBy(*block_key).agg(*[aggregate(value).alias(carried[name]) for name, value in values.items()])
+    totals = blocked.groupBy(series.block_key).agg(*[aggregate(values[name]).alias(carried[name]) for name in values])
     carries = totals.withColumns({total: aggregate(total).over(earlier_blocks) for total in carried.values()})
-    results = {name: combine(F.col(carried[name]), aggregate(value).over(earlier_rows)) for name, value in values.items()}
-    return join_block_summaries(blocked, carries, block_key).withColumns(results).drop("_block", *carried.values())
+    results = [combine(F.col(carried[name]), aggregate(values[name]).over(earlier_rows)).alias(name) for name in values]
+    return join_block_summaries(blocked, carries, series.block_key).select(*rows.columns, *results)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import DAY, period_no, shift
-from spreadloom.operators.ordered import Series, with_earlier_max
+from spreadloom.operators.blocks import Series
+from spreadloom.operators.ordered import with_earlier_max
 from spreadloom.session import materialize
 
 
@@ -30,10 +31,12 @@ def merge_runs(
     keep = F.lit(True) if keep is None else keep
 
     def merge(pieces: DataFrame, scope: Sequence[str], allowed: Callable[[WindowSpec], Column]) -> DataFrame:
-        window = Window.partitionBy(*series.keys, *scope).orderBy(*series.order)
+        window = Window.partitionBy(*scope, *series.keys).orderBy(*series.order)
         opens = ~F.coalesce(allowed(window), F.lit(False))
         marked = pieces.withColumns({"_opens": opens, "_last": F.lead(F.lit(True)).over(window).isNull()})
-        numbered = marked.withColumn("_run", F.count_if("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0)))
+        numbered = marked.withColumn(
+            "_run", F.count_if("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0))
+        )
         return numbered.groupBy(*series.keys, *scope, "_run").agg(
             *[F.expr(f"max(if(_opens, {name}, NULL)) AS {name}") for name in series.order],
             *measures,
@@ -49,7 +52,9 @@ def merge_runs(
     return merge(lanes, ["_lane"], crosses_border).where(keep).drop("_lane", "_run", "_last")
 
 
-def merge_intervals(intervals: DataFrame, start: str, end: str, size: str, slack: timedelta = timedelta(0)) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, start: str, end: str, size: str, slack: timedelta = timedelta(0)
+) -> DataFrame:
     """Unite each symbol's intervals that overlap or lie at most ``slack`` apart, adding up their ``size``."""
     measures = F.max(end).alias(end), F.sum(size).alias(size)
     series = Series(("symbol",), (start,), period_no(start, DAY))

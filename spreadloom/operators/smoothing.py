@@ -69,7 +69,9 @@ def with_smoothed(paged: DataFrame, pages: Pages, **smoothings: Smoothing) -> Da
     terms = paged.withColumns({name: _term(smoothing, pages) for name, smoothing in smoothings.items()})
     totals = terms.groupBy("symbol", "page").agg(*[F.expr(f"sum({name}) AS {name}") for name in smoothings])
     carries = totals.select(
-        "symbol", "page", *[_carry(name, smoothing, pages).alias(f"_carried_{name}") for name, smoothing in smoothings.items()]
+        "symbol",
+        "page",
+        *[_carry(name, smoothing, pages).alias(f"_carried_{name}") for name, smoothing in smoothings.items()],
     )
     so_far = pages.window().rowsBetween(Window.unboundedPreceding, 0)
 
@@ -77,7 +79,9 @@ def with_smoothed(paged: DataFrame, pages: Pages, **smoothings: Smoothing) -> Da
         scale = F.expr(f"if(position >= {smoothing.start}, pow({smoothing.decay!r}D, position % {pages.size}), NULL)")
         return scale * (F.col(f"_carried_{name}") + F.sum(name).over(so_far))
 
-    smoothed = join_block_summaries(terms, carries, ["symbol", "page"]).withColumns({name: result(name, one) for name, one in smoothings.items()})
+    smoothed = join_block_summaries(terms, carries, ["symbol", "page"]).withColumns(
+        {name: result(name, one) for name, one in smoothings.items()}
+    )
     return smoothed.drop(*[f"_carried_{name}" for name in smoothings])
 
 
@@ -98,4 +102,6 @@ def _carry(total: str, smoothing: Smoothing, pages: Pages) -> Column:
     page_decay = smoothing.decay**pages.size
     reach = math.ceil(_LOG_DOUBLE_RANGE / -math.log(page_decay))
     earlier = Window.partitionBy("symbol").orderBy("page").rowsBetween(-reach, -1)
-    return F.aggregate(F.collect_list(total).over(earlier), F.lit(0.0), lambda carried, page: (carried + page) * page_decay)
+    return F.aggregate(
+        F.collect_list(total).over(earlier), F.lit(0.0), lambda carried, page: (carried + page) * page_decay
+    )

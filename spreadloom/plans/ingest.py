@@ -9,7 +9,14 @@ from spreadloom.functions.times import utc_month
 from spreadloom.operators.joins import union_all
 from spreadloom.ranges import TimeRange
 from spreadloom.session import run_together
-from spreadloom.sources.downloads import DOWNLOAD_FEEDS, FILE_STATES, inspect_files, rejected_lines, split_lines, typed_rows
+from spreadloom.sources.downloads import (
+    DOWNLOAD_FEEDS,
+    FILE_STATES,
+    inspect_files,
+    rejected_lines,
+    split_lines,
+    typed_rows,
+)
 from spreadloom.sources.feeds import TICK_FEEDS
 from spreadloom.sources.landing import Landing
 from spreadloom.store.datasets import set_aside, write_report
@@ -28,7 +35,12 @@ def ingest_downloads(downloads: DataFrame, feed_name: str, output: str, span: Ti
     files = inspect_files(chosen.where(F.col("file_month").between(*span.month_bounds())) if span else chosen)
     lines = split_lines(files, feed)
     rows = typed_rows(lines, feed)
-    table = Table(spark, f"{output}/{feed_name}", rows.schema, by_symbol_and_month() if feed_name == "primary" else by_symbol("time"))
+    table = Table(
+        spark,
+        f"{output}/{feed_name}",
+        rows.schema,
+        by_symbol_and_month() if feed_name == "primary" else by_symbol("time"),
+    )
     unusable = files.where("state != 'usable'").select("file_id", "feed", "symbol", "file_month", "state")
 
     run_together(
@@ -50,7 +62,9 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
 
 def unified_ticks(landing: Landing) -> DataFrame:
     """Every tick with a readable time once, whichever ``feed`` it came from."""
-    ticks = union_all(landing.rows(feed).withColumn("feed", F.lit(name)) for name, feed in TICK_FEEDS.items()).distinct()
+    ticks = union_all(
+        landing.rows(feed).withColumn("feed", F.lit(name)) for name, feed in TICK_FEEDS.items()
+    ).distinct()
     return ticks.select("feed", "seq", "symbol", utc_month("time").alias("tick_month"), "time", "bid", "ask", "vol")
 
 

@@ -71,7 +71,9 @@ def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame
     return spread_bars(landing.rows(PUBLIC_BARS, span), materialize(tick_summaries(landing, span)), instruments)
 
 
-def build_spread_bars(spark: SparkSession, data_dir: str, output: str, span: TimeRange, instruments: Instruments) -> DataFrame:
+def build_spread_bars(
+    spark: SparkSession, data_dir: str, output: str, span: TimeRange, instruments: Instruments
+) -> DataFrame:
     """Compute the range's spread bars without storing them.
 
     Rows without a readable time go to ``<output>/unreadable``, and the listed symbols that are skipped
@@ -105,10 +107,14 @@ def incremental_load(
     With ``table``, the store is also registered in the catalog under that name.
     """
     store = open_store(spark, output)
-    batch, _ = run_together(spark, lambda: materialize(build_spread_bars(spark, data_dir, output, span, instruments)), store.repair)
+    batch, _ = run_together(
+        spark, lambda: materialize(build_spread_bars(spark, data_dir, output, span, instruments)), store.repair
+    )
     added = store.load(batch)
     export = f"{output}/export"
-    run_together(spark, lambda: export_history(store.bars(), export), lambda: write_report(added, f"{output}/reports/new_rows"))
+    run_together(
+        spark, lambda: export_history(store.bars(), export), lambda: write_report(added, f"{output}/reports/new_rows")
+    )
     if table:
         register_table(store, table)
     return LoadResult(added, read_export(spark, export))
@@ -130,17 +136,25 @@ def load_report(batch: DataFrame, stored: DataFrame, instruments: DataFrame) ->
     counts = (
         batch.join(known, list(SPREAD_BAR_KEY), "left")
         .groupBy("symbol", F.expr("coalesce(tick_source, 'none') AS tick_source"))
-        .agg(F.expr("count(*) AS bars"), F.expr("count_if(is_proxy) AS proxy_bars"), F.expr("count_if(is_stored IS NULL) AS new_rows"))
+        .agg(
+            F.expr("count(*) AS bars"),
+            F.expr("count_if(is_proxy) AS proxy_bars"),
+            F.expr("count_if(is_stored IS NULL) AS new_rows"),
+        )
     )
     return instruments.select("symbol").join(counts, "symbol", "left").fillna("skipped", "tick_source").fillna(0)
 
 
-def best_available_spread(bars: DataFrame, primary: DataFrame, secondary: DataFrame, instruments: DataFrame) -> DataFrame:
+def best_available_spread(
+    bars: DataFrame, primary: DataFrame, secondary: DataFrame, instruments: DataFrame
+) -> DataFrame:
     """Each bar's spread from the best source that its own minute has, and which one that was."""
     candidates = {"primary": "primary_spread", "secondary": "secondary_spread", "range": "nanvl(high - low, NULL)"}
     matched = latest_per_minute(bars.select("seq", "symbol", "time", "high", "low"))
     for name, ticks in (("primary", primary), ("secondary", secondary)):
-        matched = joins.join_bars_ticks(matched, minute_summary(ticks).selectExpr(*MINUTE_KEY, f"spread_tick AS {name}_spread"))
+        matched = joins.join_bars_ticks(
+            matched, minute_summary(ticks).selectExpr(*MINUTE_KEY, f"spread_tick AS {name}_spread")
+        )
     source = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in candidates.items())
     return joins.join_contracts(matched, instruments).select(
         *MINUTE_KEY,

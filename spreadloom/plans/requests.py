@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import DAY, MICROSECOND, SECOND, shift
+from spreadloom.operators.blocks import Series
 from spreadloom.operators.chunks import time_chunks
 from spreadloom.operators.joins import union_all
-from spreadloom.operators.ordered import Series, with_earlier_sum
+from spreadloom.operators.ordered import with_earlier_sum
 from spreadloom.operators.runs import merge_intervals
 from spreadloom.ranges import DEFAULT_CHUNK_DAYS
 from spreadloom.session import materialize

@@ -3,7 +3,9 @@ WITH requests AS (
            coalesce(start_at > max(end_at) OVER earlier, true) AS opens
     FROM backfill_requests
     WHERE start_at < end_at
-    WINDOW earlier AS (PARTITION BY symbol ORDER BY start_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY symbol ORDER BY start_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 ),
 ranges AS (
     SELECT symbol, min(start_us) AS start_us, max(end_us) AS end_us, count(*) AS requests, 30 * 86400000000 AS step

@@ -142,7 +142,9 @@ def join_bars_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_minute_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal bar, repeats included, beside its minute's tick spread."""
-    return joins.join_bars_ticks(scan_terminal_bars(spark, data_dir), terminal.minute_spreads(scan_terminal_ticks(spark, data_dir)))
+    return joins.join_bars_ticks(
+        scan_terminal_bars(spark, data_dir), terminal.minute_spreads(scan_terminal_ticks(spark, data_dir))
+    )
 
 
 def spread_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

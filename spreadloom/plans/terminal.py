@@ -63,7 +63,9 @@ def open_dataset(spark: SparkSession, output: str) -> Table:
 
 def ensure_snapshot(dataset: Table, table: str | None = None) -> DataFrame:
     """The catalog table that was copied from the dataset, which is made now if there is none."""
-    return create_table_from_dataset(dataset, table or table_name_for("terminal_spread_bars", dataset.path), f"{dataset.path}_table")
+    return create_table_from_dataset(
+        dataset, table or table_name_for("terminal_spread_bars", dataset.path), f"{dataset.path}_table"
+    )
 
 
 def run_terminal_job(
@@ -117,7 +119,9 @@ class Backfill:
         finished = set(self.ledger.names())
         return [chunk for chunk in self.chunks if _marker(chunk) not in finished]
 
-    def run(self, data_dir: str, instruments: Instruments, max_chunks: int | None = None, at_once: int = 4) -> list[TimeRange]:
+    def run(
+        self, data_dir: str, instruments: Instruments, max_chunks: int | None = None, at_once: int = 4
+    ) -> list[TimeRange]:
         """Write the pending chunks, oldest first and at most ``max_chunks`` of them, and return those written."""
         self._claim_folder()
         landing = Landing(self.spark, data_dir)
@@ -150,7 +154,9 @@ class Backfill:
             F.expr("sum(tick_volume) AS volume"),
             F.expr("max(spread) AS max_spread"),
         )
-        return totals.withColumn("chunk", F.to_timestamp("chunk", "yyyyMMdd'T'HHmmss.SSSSSSX")).withColumnRenamed("chunk", "chunk_start")
+        return totals.withColumn(
+            "chunk", F.to_timestamp("chunk", "yyyyMMdd'T'HHmmss.SSSSSSX")
+        ).withColumnRenamed("chunk", "chunk_start")
 
     def _claim_folder(self) -> None:
         """Chunks cut from another start or to another length would overlap those already written."""

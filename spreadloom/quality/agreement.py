@@ -56,20 +56,26 @@ def clock_offsets(public: DataFrame, terminal: DataFrame, fewest_pairs: int = 5)
     shifts = (
         pages.assign(stamped(public))
         .join(shifted, ["symbol", "page", "past_hour"])
-        .selectExpr("symbol", "int(terminal_hour - hour_no) AS offset_hours", "abs(terminal_close - close) / close AS error")
+        .selectExpr(
+            "symbol", "int(terminal_hour - hour_no) AS offset_hours", "abs(terminal_close - close) / close AS error"
+        )
         .where(f"offset_hours BETWEEN {EARLIEST_ZONE} AND {LATEST_ZONE}")
         .groupBy("symbol", "offset_hours")
         .agg(F.expr("count(*) AS matched_minutes"), F.expr("avg(error) AS mean_error"))
         .where(f"matched_minutes >= {fewest_pairs}")
     )
-    best = shifts.groupBy("symbol").agg(F.expr("min(struct(mean_error, abs(offset_hours), offset_hours, matched_minutes)) AS best"))
+    best = shifts.groupBy("symbol").agg(
+        F.expr("min(struct(mean_error, abs(offset_hours), offset_hours, matched_minutes)) AS best")
+    )
     return best.select("symbol", "best.offset_hours", "best.matched_minutes", "best.mean_error")
 
 
 def proxy_error(bars: DataFrame, quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per symbol, how far high minus low lies from the tick spread in the minutes that have both."""
     minutes = join_contracts(bars.join(minute_quote_width(quotes), BY_MINUTE), instruments)
-    spreads = minutes.select("symbol", scale_by_contract("quote_width").alias("tick_spread"), spread_proxy().alias("proxy"))
+    spreads = minutes.select(
+        "symbol", scale_by_contract("quote_width").alias("tick_spread"), spread_proxy().alias("proxy")
+    )
     return spreads.groupBy("symbol").agg(
         F.expr("count(*) AS minutes"),
         F.expr("avg(tick_spread) AS mean_tick_spread"),
@@ -81,7 +87,7 @@ def proxy_error(bars: DataFrame, quotes: DataFrame, instruments: DataFrame) -> D
 
 def compare_quotes(primary: DataFrame, secondary: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     """Per symbol and day, how the secondary quotes differ from the primary quote then in force."""
-    pairs = asof_join(secondary.select("symbol", "time", "bid", "ask"), primary, "current", tolerance)
+    pairs = asof_join(secondary, primary, "current", tolerance)
     return pairs.groupBy("symbol", utc_date("time").alias("tick_date")).agg(
         F.expr("count(*) AS quotes"),
         F.expr("count(current) AS matched"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.times import MILLISECOND, MINUTE, floor_minute, period_no, shift
+from spreadloom.operators.blocks import Series, bar_series, is_flooded, split_evenly
 from spreadloom.operators.joins import union_all
-from spreadloom.operators.ordered import bar_series, with_earlier_max
+from spreadloom.operators.ordered import with_earlier_max, with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES
 from spreadloom.session import materialize, run_together
@@ -33,7 +34,9 @@ def judge_bars(landed: DataFrame, instruments: DataFrame) -> DataFrame:
     flawless = checked.where("verdict IS NULL")
     # An aggregate and a join, unlike a window, cope with a bar that is resent without end.
     newest = flawless.groupBy("symbol", "datetime").agg(F.expr("max(seq) AS newest"))
-    ranked = flawless.join(newest, ["symbol", "datetime"]).withColumn("verdict", F.expr("if(seq < newest, 'superseded', 'ok')"))
+    ranked = flawless.join(newest, ["symbol", "datetime"]).withColumn(
+        "verdict", F.expr("if(seq < newest, 'superseded', 'ok')")
+    )
     return union_all([ranked, checked.where("verdict IS NOT NULL")]).select(*landed.columns, "verdict")
 
 
@@ -51,29 +54,24 @@ def validate_bars(landed: DataFrame, instruments: DataFrame, output: str) -> Dat
 def version_history(bars: DataFrame) -> DataFrame:
     """Every version of each minute's bar, with the ``seq`` that brought it and the one that replaced it.
 
-    An unchanged resend is no new version, but a return to earlier values is.
+    An unchanged resend is no new version, but a return to earlier values is. A minute has a few
+    deliveries and needs only a window, unless a faulty feed has flooded it.
     """
-    deliveries = Window.partitionBy(BY_MINUTE).orderBy("time", "seq")
-    values = F.struct(*PRICES, "tick_volume")
-    versions = (
-        bars.withColumn("minute", floor_minute("time"))
-        .withColumn("resent", F.lag(values).over(deliveries).eqNullSafe(values))
-        .where("NOT resent")
-    )
-    return versions.select(
-        *MINUTE_KEY,
-        F.row_number().over(deliveries).cast("long").alias("version_no"),
-        "seq",
-        *PRICES,
-        F.expr("tick_volume AS vol"),
-        F.lead("seq").over(deliveries).alias("replaced_by"),
-    )
+    bar = F.struct(*PRICES, F.col("tick_volume").alias("vol")).alias("bar")
+    rows = bars.select("symbol", floor_minute("time").alias("minute"), "time", "seq", bar)
+    deliveries = Series(BY_MINUTE, ("time", "seq"), F.lit(0))
+    if is_flooded(rows, deliveries):
+        versions = _versions_in_blocks(*split_evenly(rows, deliveries))
+    else:
+        versions = _versions_by_window(rows)
+    return versions.select(*MINUTE_KEY, "version_no", "seq", "bar.*", "replaced_by")
 
 
 def find_gaps(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     """The runs of minutes without a bar between two bars, and how many of those minutes have ticks."""
     marks = union_all(
-        rows.select("symbol", floor_minute("time").alias("minute"), F.lit(rows is bars).alias("is_bar")) for rows in (bars, ticks)
+        rows.select("symbol", floor_minute("time").alias("minute"), F.lit(rows is bars).alias("is_bar"))
+        for rows in (bars, ticks)
     )
     minutes = marks.groupBy(*MINUTE_KEY).agg(F.expr("bool_or(is_bar) AS is_bar"))
     bar_minute = F.expr("if(is_bar, minute, NULL)")
@@ -104,3 +102,19 @@ def fill_gaps(bars: DataFrame, longest: int = 60) -> DataFrame:
         "if(step = 0, coalesce(tick_volume, 0), 0) AS tick_volume",
         "step > 0 AS filled",
     )
+
+
+def _versions_by_window(rows: DataFrame) -> DataFrame:
+    deliveries = Window.partitionBy(BY_MINUTE).orderBy("time", "seq")
+    versions = rows.withColumn("before", F.lag("bar").over(deliveries)).where("NOT bar <=> before").drop("before")
+    return versions.withColumns(
+        {"version_no": F.row_number().over(deliveries).cast("long"), "replaced_by": F.lead("seq").over(deliveries)}
+    )
+
+
+def _versions_in_blocks(rows: DataFrame, series: Series) -> DataFrame:
+    compared = with_earlier_max(rows, series, before=F.struct("time", "seq", "bar"))
+    versions = materialize(compared.where("NOT bar <=> before.bar").drop("before"))
+    numbered = with_position(versions, series).selectExpr("*", "position + 1 AS version_no")
+    successors = numbered.selectExpr(*BY_MINUTE, "position AS version_no", "seq AS replaced_by")
+    return numbered.join(successors, [*BY_MINUTE, "version_no"], "left")

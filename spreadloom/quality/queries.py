@@ -16,7 +16,9 @@ from spreadloom.store.tables import by_symbol, publish
 def validate_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each public bar's verdict; good bars are passed on to a clean table and the rest quarantined."""
     landing = Landing(spark, data_dir)
-    return bars.validate_bars(landing.landed(PUBLIC_BARS), landing.instruments(), output or scratch_folder(spark, "validate"))
+    return bars.validate_bars(
+        landing.landed(PUBLIC_BARS), landing.instruments(), output or scratch_folder(spark, "validate")
+    )
 
 
 def bar_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,10 @@ def fill_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick feed's repeated, one-sided, crossed, locked and good quotes per symbol and day."""
     landing = Landing(spark, data_dir)
-    graded = (ticks.graded_ticks(landing.landed(feed), feed).withColumn("feed", F.lit(name)) for name, feed in TICK_FEEDS.items())
+    graded = (
+        ticks.graded_ticks(landing.landed(feed), feed).withColumn("feed", F.lit(name))
+        for name, feed in TICK_FEEDS.items()
+    )
     return ticks.daily_quote_quality(union_all(graded))
 
 
@@ -61,7 +66,9 @@ def consolidate_bar_feeds(spark: SparkSession, data_dir: str, output: str | None
     """Public and terminal bars as one history, written by symbol, with their disagreements marked."""
     landing = Landing(spark, data_dir)
     merged = agreement.consolidate_bars(landing.bars(), landing.bars(TERMINAL_BARS))
-    return publish(merged, f"{output or scratch_folder(spark, 'consolidate')}/consolidated_bars", by_symbol("minute")).read()
+    return publish(
+        merged, f"{output or scratch_folder(spark, 'consolidate')}/consolidated_bars", by_symbol("minute")
+    ).read()
 
 
 def terminal_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import is_finite
 from spreadloom.functions.times import MILLISECOND, MINUTE, utc_date
+from spreadloom.operators.blocks import Series, balanced, tick_series
 from spreadloom.operators.neighbours import filter_by_neighbours
-from spreadloom.operators.ordered import Series, tick_series, with_earlier_max, with_quantile_block
+from spreadloom.operators.ordered import with_earlier_max
 from spreadloom.operators.runs import merge_runs
+from spreadloom.session import shuffle_partitions
 from spreadloom.sources.feeds import Feed
 
 QUOTE_GRADES = ("missing_side", "non_positive", "crossed", "locked", "good")
@@ -39,7 +41,7 @@ def find_spikes(quotes: DataFrame, reach: int = 5, threshold: float = 0.01) -> D
     mids = quotes.selectExpr("seq", "symbol", "time", "(bid + ask) / 2 AS mid")
     # The median lies between the extremes, so only the few quotes far from those need a sort.
     stands_out = F.expr(f"mid / array_min(nearby) - 1 > {threshold} OR 1 - mid / array_max(nearby) > {threshold}")
-    suspects = filter_by_neighbours(mids, tick_series(), "mid", reach, stands_out)
+    suspects = filter_by_neighbours(*balanced(mids, tick_series()), "mid", reach, stands_out)
     ranked = suspects.withColumn("nearby", F.expr("sort_array(array_compact(nearby))"))
     median = "(nearby[(size(nearby) - 1) div 2] + nearby[size(nearby) div 2]) / 2"
     measured = ranked.selectExpr(*mids.columns, f"{median} AS local_median", f"mid / ({median}) - 1 AS deviation")
@@ -52,19 +54,23 @@ def stale_runs(quotes: DataFrame, shortest: int = 10) -> DataFrame:
     def unchanged(window: WindowSpec) -> Column:
         return (F.lag("bid").over(window) == F.col("bid")) & (F.lag("ask").over(window) == F.col("ask"))
 
-    singles = quotes.selectExpr("symbol", "seq AS first_seq", "time AS start_time", "time AS end_time", "1L AS quotes", "bid", "ask")
-    measures = ["max(end_time) AS end_time", "sum(quotes) AS quotes", "max(bid) AS bid", "max(ask) AS ask"]
-    series = tick_series("start_time", "first_seq")
-    runs = merge_runs(singles, series, unchanged, list(map(F.expr, measures)), keep=F.col("quotes") >= shortest)
-    return runs.select(*singles.columns)
+    singles = quotes.selectExpr("symbol", "seq", "time", "time AS end_time", "1L AS quotes", "bid", "ask")
+    measures = [F.expr(f"max({name}) AS {name}") for name in ("end_time", "bid", "ask")]
+    measures.append(F.expr("sum(quotes) AS quotes"))
+    runs = merge_runs(*balanced(singles, tick_series()), unchanged, measures, keep=F.col("quotes") >= shortest)
+    return runs.selectExpr("symbol", "seq AS first_seq", "time AS start_time", "end_time", "quotes", "bid", "ask")
 
 
 def lateness_report(ticks: DataFrame) -> DataFrame:
     """Per symbol and day, how far ticks arrived behind the newest time that their symbol had already sent."""
-    blocked = with_quantile_block(ticks.select("seq", "symbol", "time"), "seq", "arrival_block").distinct()
-    arrivals = Series(("symbol",), ("seq",), F.col("arrival_block"))
-    delays = with_earlier_max(blocked, arrivals, newest=F.col("time")).select(
-        "symbol", utc_date("time").alias("tick_date"), F.expr("greatest(unix_millis(newest) - unix_millis(time), 0) AS late_ms")
+    first, last = ticks.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
+    block_width = (last - first) // (16 * shuffle_partitions(ticks.sparkSession)) + 1
+    by_arrival = Series(("symbol",), ("seq",), F.expr(f"seq div {block_width}"))
+    once, arrivals = balanced(ticks.select("seq", "symbol", "time").distinct(), by_arrival)
+    delays = with_earlier_max(once, arrivals, newest=F.col("time")).select(
+        "symbol",
+        utc_date("time").alias("tick_date"),
+        F.expr("greatest(unix_millis(newest) - unix_millis(time), 0) AS late_ms"),
     )
     return delays.groupBy("symbol", "tick_date").agg(
         F.expr("count(*) AS ticks"),

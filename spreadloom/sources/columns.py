@@ -31,7 +31,10 @@ def project_columns(feed: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns and types. An absent column or an unreadable value becomes null."""
     sources = {name: f"`{name}`" for name in feed.columns}
     return feed.selectExpr(
-        *[f"try_cast({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+        *[
+            f"try_cast({sources.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in schema
+        ]
     )
 
 

@@ -62,7 +62,9 @@ class Landing:
     def unreadable(self, *feeds: Feed) -> DataFrame:
         """The feeds' rows without a readable time, each kept whole as JSON in ``landed_row``."""
         return union_all(
-            feed.unreadable(self.landed(feed)).selectExpr(f"'{feed.name}' AS feed", "seq", "symbol", "to_json(struct(*)) AS landed_row")
+            feed.unreadable(self.landed(feed)).selectExpr(
+                f"'{feed.name}' AS feed", "seq", "symbol", "to_json(struct(*)) AS landed_row"
+            )
             for feed in feeds
         )
 
@@ -100,7 +102,9 @@ class Landing:
         """Files that share one header. Files with differing headers go through ``sources.downloads``."""
         if not location.data_names():
             return empty_table(self.spark, feed.schema)
-        options = {"header": True, "enforceSchema": False, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True}
+        options = {
+            "header": True, "enforceSchema": False, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True
+        }
         names = self.spark.read.csv(location.path, **options).columns
         if set(names) <= {"symbol"}:
             return empty_table(self.spark, feed.schema)

@@ -105,7 +105,8 @@ download_lines AS (
            [if(regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(field AS DOUBLE)),
                try_cast(field AS DOUBLE), NULL) FOR field IN fields] AS numbers
     FROM (
-        SELECT file_id, feed, symbol, file_month, names, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        SELECT file_id, feed, symbol, file_month, names,
+               unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM download_files
     )
     WHERE line_no > 1 AND len(string_split(line, ',')) = len(names)

@@ -18,7 +18,9 @@ def export_history(bars: DataFrame, path: str) -> None:
     scan comes last in the order, so that even a mass of identical rows is divided.
     """
     order = ["symbol_folder", *SPREAD_BARS.names[1:]]
-    placed = without_nan(bars).withColumns({"symbol_folder": symbol_folder(), "_place": F.monotonically_increasing_id()})
+    placed = without_nan(bars).withColumns(
+        {"symbol_folder": symbol_folder(), "_place": F.monotonically_increasing_id()}
+    )
     ranged = placed.repartitionByRange(*order, "_place").drop("_place")
     overwrite_partitions(ranged.sortWithinPartitions(*order), path, "symbol_folder")
 
@@ -34,4 +36,6 @@ def read_export_numbered(spark: SparkSession, path: str) -> DataFrame:
     task_no = F.regexp_extract("file", r"part-(\d+)", 1).cast("int")
     earlier = Window.partitionBy("symbol").orderBy(task_no, "file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("symbol", "file", F.zeroifnull(F.sum("file_rows").over(earlier)).alias("rows_before"))
-    return rows.join(offsets, ["symbol", "file"]).selectExpr("symbol", "rows_before + row_index + 1 AS row_no", *SPREAD_BARS.names[1:])
+    return rows.join(offsets, ["symbol", "file"]).selectExpr(
+        "symbol", "rows_before + row_index + 1 AS row_no", *SPREAD_BARS.names[1:]
+    )

@@ -43,6 +43,10 @@ def by_symbol_and_month(time: str = "time") -> Layout:
     return Layout({"symbol_folder": symbol_folder(), "month": utc_month(time)}, (time,))
 
 
+def by_month(time: str) -> Layout:
+    return Layout({"month": utc_month(time)}, (time, "symbol"))
+
+
 def by_day(time: str) -> Layout:
     """For live tables, where a batch touches all symbols but only a few days."""
     return Layout({"day": utc_date(time).cast("string")}, (time, "symbol"))

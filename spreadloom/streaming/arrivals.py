@@ -15,7 +15,9 @@ _FILE_BYTES = 16 * 2**20
 _MAX_FILES_PER_BATCH = 1000
 
 
-def read_arrivals(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int = _MAX_FILES_PER_BATCH) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, feed: Feed, folder: str, files_per_batch: int = _MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The feed's landed rows from the Parquet files in ``folder``, oldest file first.
 
     The limit per batch keeps the first batch after a long stop from taking in the whole backlog.

@@ -23,7 +23,7 @@ from spreadloom.session import materialize
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, TERMINAL_BARS
 from spreadloom.store.datasets import write_if_absent
 from spreadloom.store.spread_store import SpreadStore
-from spreadloom.store.tables import Table, by_day
+from spreadloom.store.tables import Table, by_day, by_month, publish
 from spreadloom.streaming.jobs import LiveJob
 from spreadloom.streaming.ticks import TICK_TOTALS_SCHEMA
 
@@ -47,8 +47,12 @@ class LiveSpreadBars(LiveJob):
         self.table = Table(spark, f"{output}/spread_bars", schema, by_day("minute"))
 
     def writer(self, bars: DataFrame, ticks: DataFrame) -> DataStreamWriter:
-        packed = PUBLIC_BARS.standardize(bars).select("symbol", "time", F.struct("time", "seq", *PRICES, "tick_volume").alias("bar"))
-        return joins.union_all([packed, PRIMARY_TICKS.standardize(ticks).drop("seq", "vol")]).writeStream.foreachBatch(self.apply)
+        packed = PUBLIC_BARS.standardize(bars).select(
+            "symbol", "time", F.struct("time", "seq", *PRICES, "tick_volume").alias("bar")
+        )
+        return joins.union_all(
+            [packed, PRIMARY_TICKS.standardize(ticks).drop("seq", "vol")]
+        ).writeStream.foreachBatch(self.apply)
 
     def apply(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
@@ -62,7 +66,9 @@ class LiveSpreadBars(LiveJob):
             .agg(F.expr("max(bar) AS bar"), *[F.expr(f"sum({name}) AS {name}") for name in TICK_TOTALS])
         )
         priced = joins.join_contracts(with_mean_quotes(minutes), self.instruments).select("*", "bar.*")
-        self.table.rewrite(joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS), batch_id)
+        self.table.rewrite(
+            joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS), batch_id
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().where("bar IS NOT NULL").select(*SPREAD_BARS.names)
@@ -81,18 +87,21 @@ class StoreLoad(LiveJob):
         super().__init__(spark, output)
         self.store = store
         self.instruments = instruments
-        self.spreads = materialize(terminal.minute_spreads(ticks))
+        self.spreads = publish(terminal.minute_spreads(ticks), f"{output}/minute_spreads", by_month("minute"))
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return TERMINAL_BARS.standardize(bars).writeStream.foreachBatch(self.apply)
 
     def apply(self, bars: DataFrame, batch_id: int) -> None:
         first = keep_greatest(bars.withColumn("earliness", -F.col("seq")), SPREAD_BAR_KEY, ["earliness"])
-        batch = materialize(terminal.spread_bars(first, self.spreads, self.instruments))
+        spreads = self.spreads.read_near(bars.select(floor_minute("time").alias("minute")), along="minute")
+        batch = materialize(terminal.spread_bars(first, spreads, self.instruments))
         self.store.recover()
         fresh = self.store.unseen(batch, SPREAD_BAR_KEY, along="time")
         # Reported first and only once, since a replay would find the rows stored and count none.
-        write_if_absent(self.spark, joins.count_new_rows(batch, fresh), f"{self.output}/reports/new_rows/batch_id={batch_id}")
+        write_if_absent(
+            self.spark, joins.count_new_rows(batch, fresh), f"{self.output}/reports/new_rows/batch_id={batch_id}"
+        )
         self.store.append(fresh)
 
     def read(self) -> DataFrame:
@@ -123,7 +132,9 @@ class HourlyBars(LiveJob):
         sound = F.when(is_sound_bar(), F.struct("time", *PRICES, "tick_volume")).alias("bar")
         minutes = self.minutes.read_near(bars).select("symbol", floor_time("time", HOUR).alias("hour_start"), sound)
         hours = minutes.select("symbol", "hour_start", "bar.*").groupBy("symbol", "hour_start").agg(
-            *merged_prices("time"), F.expr("count(time) AS bars"), F.expr("coalesce(sum(tick_volume), 0) AS tick_volume")
+            *merged_prices("time"),
+            F.expr("count(time) AS bars"),
+            F.expr("coalesce(sum(tick_volume), 0) AS tick_volume"),
         )
         self.hours.overwrite(hours.selectExpr("*", "bars = 0 AS deleted"))
 
@@ -159,14 +170,20 @@ class LiveAverages(LiveJob):
                 GroupStateTimeout.NoTimeout,
             )
         )
-        return averages.withColumn("time", F.timestamp_seconds("time")).writeStream.format("parquet").option("path", f"{self.output}/averages")
+        return (
+            averages.withColumn("time", F.timestamp_seconds("time"))
+            .writeStream.format("parquet")
+            .option("path", f"{self.output}/averages")
+        )
 
     def read(self) -> DataFrame:
         schema = f"symbol string, time timestamp, seq long, close double, {self.averages_schema}"
         return self.spark.read.schema(schema).parquet(f"{self.output}/averages")
 
 
-def _advance_averages(batches: Iterator[pd.DataFrame], state: GroupState, periods: dict[str, int]) -> Iterator[pd.DataFrame]:
+def _advance_averages(
+    batches: Iterator[pd.DataFrame], state: GroupState, periods: dict[str, int]
+) -> Iterator[pd.DataFrame]:
     last_time, *last_averages = state.get if state.exists else (float("-inf"),)
     accepted = None
     for batch in batches:
@@ -177,6 +194,8 @@ def _advance_averages(batches: Iterator[pd.DataFrame], state: GroupState, period
         return
     closes = accepted["close"].to_list()
     for (name, count), start in zip(periods.items(), last_averages or closes[:1] * len(periods)):
-        accepted = accepted.assign(**{name: pd.Series([start, *closes]).ewm(span=count, adjust=False).mean().to_numpy()[1:]})
+        accepted = accepted.assign(
+            **{name: pd.Series([start, *closes]).ewm(span=count, adjust=False).mean().to_numpy()[1:]}
+        )
     state.update((int(accepted["time"].iloc[-1]), *accepted[list(periods)].iloc[-1].to_list()))
     yield accepted

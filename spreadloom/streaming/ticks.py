@@ -30,7 +30,8 @@ class MinuteSummary(LiveJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = f"symbol string, minute timestamp, avg_bid double, avg_ask double, spread_tick double, {TICK_TOTALS_SCHEMA}"
+        means = "avg_bid double, avg_ask double, spread_tick double"
+        schema = f"symbol string, minute timestamp, {means}, {TICK_TOTALS_SCHEMA}"
         self.table = Table(spark, f"{output}/minute_summary", schema, by_day("minute"))
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
@@ -69,7 +70,9 @@ class TickArchive(LiveJob):
         run_together(
             self.spark,
             lambda: self.table.insert_new(ticks, ticks.columns, along="time"),
-            lambda: write_if_absent(self.spark, PRIMARY_TICKS.unreadable(landed), f"{self.output}/unreadable/batch_id={batch_id}"),
+            lambda: write_if_absent(
+                self.spark, PRIMARY_TICKS.unreadable(landed), f"{self.output}/unreadable/batch_id={batch_id}"
+            ),
         )
 
     def read(self) -> DataFrame:
@@ -87,17 +90,24 @@ class QuoteBoard(LiveJob):
     def __init__(self, spark: SparkSession, output: str, fresh: timedelta = MINUTE):
         super().__init__(spark, output)
         self.fresh = fresh
-        schema = "symbol string, as_of timestamp, live_feeds int, best_bid double, best_ask double, bid_feed string, ask_feed string"
+        best = "best_bid double, best_ask double, bid_feed string, ask_feed string"
+        schema = f"symbol string, as_of timestamp, live_feeds int, {best}"
         self.table = Table(spark, f"{output}/board", schema, Layout({"edition": F.lit("current")}, ("symbol",)))
 
     def writer(self, primary: DataFrame, secondary: DataFrame, terminal: DataFrame) -> DataStreamWriter:
         quotes = union_all(
-            feed.standardize(landed).where(is_quote()).selectExpr("symbol", f"struct(time, seq, bid, ask, '{name}' AS feed) AS quote")
+            feed.standardize(landed).where(is_quote()).selectExpr(
+                "symbol", f"struct(time, seq, bid, ask, '{name}' AS feed) AS quote"
+            )
             for (name, feed), landed in zip(TICK_FEEDS.items(), (primary, secondary, terminal))
         )
         current = ", ".join(f"max(if(quote.feed = '{name}', quote, NULL))" for name in TICK_FEEDS)
         latest = quotes.groupBy("symbol").agg(F.expr(f"array({current}) AS quotes"))
-        return self._board(latest).writeStream.outputMode("complete").foreachBatch(lambda board, _: self.table.overwrite(board))
+        return (
+            self._board(latest)
+            .writeStream.outputMode("complete")
+            .foreachBatch(lambda board, _: self.table.overwrite(board))
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -108,8 +118,13 @@ class QuoteBoard(LiveJob):
         return (
             latest.selectExpr("*", "array_max(quotes.time) AS as_of")
             .selectExpr("*", f"filter(quotes, quote -> {is_fresh}) AS live")
-            .selectExpr("*", "size(live) AS live_feeds", "array_max(live.bid) AS best_bid", "array_min(live.ask) AS best_ask")
-            .selectExpr("*", *[f"live[array_position(live.{side}, best_{side}) - 1].feed AS {side}_feed" for side in ("bid", "ask")])
+            .selectExpr(
+                "*", "size(live) AS live_feeds", "array_max(live.bid) AS best_bid", "array_min(live.ask) AS best_ask"
+            )
+            .selectExpr(
+                "*",
+                *[f"live[array_position(live.{side}, best_{side}) - 1].feed AS {side}_feed" for side in ("bid", "ask")],
+            )
         )
 
 
@@ -123,19 +138,27 @@ class SpreadAlerts(LiveJob):
 
     feeds = (PRIMARY_TICKS,)
 
-    def __init__(self, spark: SparkSession, output: str, minutes: int = 5, fewest_quotes: int = 5, limit_bps: float = 5.000001):
+    def __init__(
+        self, spark: SparkSession, output: str, minutes: int = 5, fewest_quotes: int = 5, limit_bps: float = 5.000001
+    ):
         super().__init__(spark, output)
         self.minutes = minutes
         self.is_alarming = f"quotes >= {fewest_quotes} AND sum_bps / quotes > {limit_bps}D"
         self.seen = SeenTicks(spark, f"{output}/seen")
         shared = "symbol string, period_start timestamp, quotes long"
         layout = by_day("period_start")
-        self.periods = Table(spark, f"{output}/periods", f"{shared}, sum_bps double, max_bps double, raised boolean", layout)
-        self.alerts = Table(spark, f"{output}/alerts", f"{shared}, mean_bps double, max_bps double, withdrawn boolean", layout)
+        self.periods = Table(
+            spark, f"{output}/periods", f"{shared}, sum_bps double, max_bps double, raised boolean", layout
+        )
+        self.alerts = Table(
+            spark, f"{output}/alerts", f"{shared}, mean_bps double, max_bps double, withdrawn boolean", layout
+        )
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
         quotes = PRIMARY_TICKS.standardize(ticks).where(is_quote())
-        return quotes.select("seq", "symbol", "time", quote_width_bps().alias("width")).writeStream.foreachBatch(self.apply)
+        return quotes.select(
+            "seq", "symbol", "time", quote_width_bps().alias("width")
+        ).writeStream.foreachBatch(self.apply)
 
     def apply(self, quotes: DataFrame, batch_id: int) -> None:
         fresh = self.seen.first_seen(quotes, batch_id)
@@ -152,11 +175,22 @@ class SpreadAlerts(LiveJob):
             .withColumn("period_start", shift("minute", -MINUTE, F.col("back")))
         )
         if not self.periods.has_batch(batch_id):
-            totals = ["sum(quotes) AS quotes", "sum(sum_bps) AS sum_bps", "max(max_bps) AS max_bps", "bool_or(raised) AS raised"]
-            merged = union_all([self.periods.read_near(arrived), arrived]).groupBy("symbol", "period_start").agg(*map(F.expr, totals))
+            totals = [
+                "sum(quotes) AS quotes",
+                "sum(sum_bps) AS sum_bps",
+                "max(max_bps) AS max_bps",
+                "bool_or(raised) AS raised",
+            ]
+            merged = (
+                union_all([self.periods.read_near(arrived), arrived])
+                .groupBy("symbol", "period_start")
+                .agg(*map(F.expr, totals))
+            )
             self.periods.rewrite(merged.withColumn("raised", F.expr(f"raised OR {self.is_alarming}")), batch_id)
         raised = self.periods.read_near(arrived).where("raised")
-        self.alerts.overwrite(raised.selectExpr("*", "sum_bps / quotes AS mean_bps", f"NOT ({self.is_alarming}) AS withdrawn"))
+        self.alerts.overwrite(
+            raised.selectExpr("*", "sum_bps / quotes AS mean_bps", f"NOT ({self.is_alarming}) AS withdrawn")
+        )
 
 
 class QuoteSessions(LiveJob):

@@ -1,7 +1,7 @@
 """A small market, made up for the tests, in which everything that can go wrong does so often.
 
 It has odd symbols, every kind of bad price and time, rows on every border of the default range and of
-summer time, and one series that is long enough to span several pages and blocks.
+summer time, a flooded minute, and one series that is long enough to span several pages and blocks.
 """
 
 from __future__ import annotations
@@ -24,18 +24,37 @@ WITHOUT_SECONDARY = {"007", LONG_SYMBOL}
 _DAY = 1440
 # First minutes of the stretches with data: around the range's start, a chunk border, both changes of the
 # clocks, the New York close, the rerun day, the range's end and the end of its last month.
-STRETCHES = [-20, 30 * _DAY - 20, 69 * _DAY + 320, 70 * _DAY + 1240, 307 * _DAY + 250, 365 * _DAY - 20, 396 * _DAY - 20, 397 * _DAY - 20]
+STRETCHES = [
+    -20,
+    30 * _DAY - 20,
+    69 * _DAY + 320,
+    70 * _DAY + 1240,
+    307 * _DAY + 250,
+    365 * _DAY - 20,
+    396 * _DAY - 20,
+    397 * _DAY - 20,
+]
 STRETCH_MINUTES = 40
 LONG_STRETCH = range(8 * _DAY, 8 * _DAY + 4500)
 FROZEN = range(8 * _DAY + 1500, 8 * _DAY + 2900)
 BAD_PRICES = [None, NAN, 0.0, -1.0, INF]
-BAD_TIMES = [None, "", "n/a", "2024-02-30 10:00:00", "2024-01-01 24:00:00", "2024-01-01", "2024-01-01 00:00:00\n", "2024-01-01 00:00:00+0530"]
+BAD_TIMES = [
+    None,
+    "",
+    "n/a",
+    "2024-02-30 10:00:00",
+    "2024-01-01 24:00:00",
+    "2024-01-01",
+    "2024-01-01 00:00:00\n",
+    "2024-01-01 00:00:00+0530",
+]
 
 
 def land_awkward_market(folder: Path) -> str:
     market = _Market(random.Random(11))
     for symbol in PAIRS + ODD_SYMBOLS:
         market.add_symbol(symbol)
+    market.add_flood(PAIRS[1], minute=7)
     listed = [symbol for symbol in PAIRS + ODD_SYMBOLS + ["NODATA"] if symbol not in UNLISTED]
     return land(
         folder,
@@ -49,7 +68,9 @@ def land_awkward_market(folder: Path) -> str:
 class _Market:
     def __init__(self, source: random.Random):
         self.random = source
-        self.feeds = {name: [] for name in ("public_bars", "primary_ticks", "secondary_ticks", "terminal_bars", "terminal_ticks")}
+        self.feeds = {
+            name: [] for name in ("public_bars", "primary_ticks", "secondary_ticks", "terminal_bars", "terminal_ticks")
+        }
         self.stored = []
         self.common_moves = {}
 
@@ -78,36 +99,59 @@ class _Market:
     def add_bars(self, symbol: str, minute: int, prices: list[float]) -> None:
         for version in range(self.random.choice([1] * 10 + [2, 3])):
             second = 30 if self.chance(0.03) else 0
-            values = [price * 1.001 for price in prices] if version and minute not in FROZEN and self.chance(0.5) else prices
+            values = [
+                price * 1.001 for price in prices
+            ] if version and minute not in FROZEN and self.chance(0.5) else prices
             volume = self.random.choice([None, 0, -1, 5, 8, 13, 21, 34])
             time = None if self.chance(0.01) else millis(minute, second)
             self.feeds["public_bars"].append((minute, symbol, time, *self.spoil(values), volume))
             if minute not in LONG_STRETCH or self.chance(0.05):
                 clock_error = 120 if symbol == "BBBQUL" else 0
                 terminal = [NAN if price is None else price for price in self.spoil(values)]
-                self.feeds["terminal_bars"].append((minute, symbol, secs(minute + clock_error, second), *terminal, volume or 0))
+                self.feeds["terminal_bars"].append(
+                    (minute, symbol, secs(minute + clock_error, second), *terminal, volume or 0)
+                )
             if self.chance(0.97 if minute in LONG_STRETCH else 0.7) and symbol != "BBBCCC":
-                text = self.random.choice([at(minute, second).strftime("%Y.%m.%d %H:%M:%S")] * 200 + [None, "2024.02.30 00:00:00"])
-                usual = 9.0 if minute % _DAY not in range(3, 1437) else self.random.choice([1.0, 1.25, 1.5, 1.5, 4.0, 0.0])
+                text = self.random.choice(
+                    [at(minute, second).strftime("%Y.%m.%d %H:%M:%S")] * 200 + [None, "2024.02.30 00:00:00"]
+                )
+                usual = 9.0 if minute % _DAY not in range(3, 1437) else self.random.choice(
+                    [1.0, 1.25, 1.5, 1.5, 4.0, 0.0]
+                )
                 *stored, spread = self.spoil([*values, usual])
                 self.stored += [(symbol, text, *stored, volume, spread)] * self.random.choice([1] * 20 + [2])
 
     def add_ticks(self, symbol: str, minute: int, price: float, frozen: bool) -> None:
         for _ in range(self.random.choice([0, 0, 1] if minute in LONG_STRETCH else [0, 1, 2, 3, 4])):
             second = self.random.choice([0, 0, 59.999, 30, self.random.randrange(60_000) / 1000])
-            bid = price if frozen else round(price * self.random.choice([1] * 20 + [1.0001, 0.9999] * 10 + [1.05, 0.95]), 5)
+            bid = price if frozen else round(
+                price * self.random.choice([1] * 20 + [1.0001, 0.9999] * 10 + [1.05, 0.95]), 5
+            )
             width = 0.0001 if frozen else self.random.choice([0.0001, 0.0002, 0.0004, 0.002, 0, -0.0001])
             quote = [bid, round(bid * (1 + width), 5)]
             moment = minute + second / 60
             if symbol not in WITHOUT_PRIMARY or minute < 0:
                 time = None if self.chance(0.01) else millis(minute, second)
-                self.feeds["primary_ticks"].append((moment, symbol, time, *self.spoil(quote), self.random.choice([None, 0.0, 1.5, 2.0, NAN])))
+                self.feeds["primary_ticks"].append(
+                    (moment, symbol, time, *self.spoil(quote), self.random.choice([None, 0.0, 1.5, 2.0, NAN]))
+                )
             if symbol not in WITHOUT_SECONDARY and self.chance(0.6):
-                self.feeds["secondary_ticks"].append((moment, symbol, self.iso(at(minute + self.chance(0.3), second)), *self.spoil(quote)))
+                self.feeds["secondary_ticks"].append(
+                    (moment, symbol, self.iso(at(minute + self.chance(0.3), second)), *self.spoil(quote))
+                )
             if self.chance(0.6):
                 terminal = [NAN if price is None else price for price in self.spoil(quote)]
                 self.feeds["terminal_ticks"].append((moment, symbol, secs(minute, second), *terminal))
 
+    def add_flood(self, symbol: str, minute: int) -> None:
+        """Thousands of deliveries of one bar, and as many ticks within one millisecond."""
+        price = 1.0
+        for index in range(4000):
+            price, arrival = self.random.choice([1.0, 1.5]) if self.chance(0.1) else price, minute + index / 4000
+            self.feeds["public_bars"].append((arrival, symbol, millis(minute), price, price, price, price, 1))
+            self.feeds["primary_ticks"].append((arrival, symbol, millis(minute, 1), price, price + 0.125, 1.0))
+            self.feeds["secondary_ticks"].append((arrival, symbol, self.iso(at(minute, 1)), price, price + 0.25))
+
     def chance(self, share: float) -> bool:
         return self.random.random() < share
 
@@ -125,18 +169,39 @@ class _Market:
 def _downloads() -> list[tuple]:
     """Deliberately corrupted vendor files, all made up."""
     time = millis(5)
-    numbers = ["1.5", " 2 ", "", "n/a", "NaN", "Infinity", "1e3", "1E-2", "1e999", "-3.7", "+.5", "5.", "1d", "0x10", "1e30", "\t7"]
+    numbers = [
+        "1.5",
+        " 2 ",
+        "",
+        "n/a",
+        "NaN",
+        "Infinity",
+        "1e3",
+        "1E-2",
+        "1e999",
+        "-3.7",
+        "+.5",
+        "5.",
+        "1d",
+        "0x10",
+        "1e30",
+        "\t7",
+    ]
     times = [time, f" {time} ", "", "-5", "1" * 15, "1" * 14, "0", f"{time}.0", "datetime", "١٢٣"]
     iso = [text for text in BAD_TIMES if text] + ["2024-03-10T02:30:00.1234567891-03:30", " 2024-01-01 00:00:00Z "]
     files = {
         "bars": [
             "DateTime,Open,High,Low,Close,Vol\n" + "\n".join(f"{time},1,2,0.5,{number},{number}" for number in numbers),
-            " close , OPEN,low,high,datetime,close\r\n" + "".join(f"9,1,0.5,2,{text},1.5\r\n" for text in times) + "\r\n  \r\n1,2\r\n",
+            " close , OPEN,low,high,datetime,close\r\n" + "".join(
+                f"9,1,0.5,2,{text},1.5\r\n" for text in times
+            ) + "\r\n  \r\n1,2\r\n",
             f"datetime,open,close\n{time},1,2\n",
             "datetime,open,high,low,close\n  \r\n\n ",
         ],
         "primary": [
-            "ASK,BID,DATETIME,VOL,note\n" + "".join(f"{number},1,{time},{number},遅延\n" for number in numbers) + f"1,1,{time},1,a,b\n",
+            "ASK,BID,DATETIME,VOL,note\n" + "".join(
+                f"{number},1,{time},{number},遅延\n" for number in numbers
+            ) + f"1,1,{time},1,a,b\n",
             "datetime,bid,ask\n" + "".join(f"{text},1,2\n" for text in times) + f"{time},1,2\r",
             "datetime,bid,ask\n\r",
             "datetime,bid,ask",
@@ -152,17 +217,31 @@ def _downloads() -> list[tuple]:
     return [
         (next(ids), feed, symbol, month, at(days=index % 2), text)
         for feed, texts in files.items()
-        for symbol, month in [(LONG_SYMBOL, "2024-01"), ("", "2025-01"), (ODD_SYMBOLS[-1], "2024-06"), (LONG_SYMBOL, "2023-12")]
+        for symbol, month in [
+            (LONG_SYMBOL, "2024-01"), ("", "2025-01"), (ODD_SYMBOLS[-1], "2024-06"), (LONG_SYMBOL, "2023-12")
+        ]
         for index, text in enumerate(texts + [None, "", "<html>busy</html>"])
     ] + [(next(ids), "bars", "BBBQUL", "2024-02", at(), None)]
 
 
 def _requests(source: random.Random) -> list[tuple]:
-    spans = [(at(), at(days=30)), (at(days=30), at(days=60)), (at(), at(days=30)), (at(0, 0.5), at(10, 0.5)), (at(5), at(5)), (at(9), at(1))]
+    spans = [
+        (at(), at(days=30)),
+        (at(days=30), at(days=60)),
+        (at(), at(days=30)),
+        (at(0, 0.5), at(10, 0.5)),
+        (at(5), at(5)),
+        (at(9), at(1)),
+    ]
     for _ in range(60):
         start = at(source.choice(STRETCHES) + source.randrange(40), days=-source.choice([0, 1, 7]))
         spans.append((start, start + timedelta(days=source.choice([0, 1, 7, 45]), minutes=source.choice([0, 10]))))
     return [
-        (index, LONG_SYMBOL if index < 6 else source.choice([LONG_SYMBOL, "aaaqul", "", "NODATA"]), *span, source.choice([None, 30, 7, 1, 0, -30]))
+        (
+            index,
+            LONG_SYMBOL if index < 6 else source.choice([LONG_SYMBOL, "aaaqul", "", "NODATA"]),
+            *span,
+            source.choice([None, 30, 7, 1, 0, -30]),
+        )
         for index, span in enumerate(spans)
     ]

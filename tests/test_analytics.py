@@ -38,7 +38,9 @@ def test_a_blocks_digest_ends_like_the_block_from_any_swing(rising, extreme, ste
     closes = 50.0 - 2 * minutes + steps
     swing = (rising, -1, float(extreme))
     ends_rising, kept_minutes, kept_closes = rule.digest(minutes, closes)
-    shortcut = rule.walk(swing, kept_minutes, kept_closes)[0] if ends_rising is None else (ends_rising, kept_minutes[0], kept_closes[0])
+    shortcut = rule.walk(swing, kept_minutes, kept_closes)[0] if ends_rising is None else (
+        ends_rising, kept_minutes[0], kept_closes[0]
+    )
     assert shortcut == rule.walk(swing, minutes, closes)[0]
 
 
@@ -55,7 +57,9 @@ def test_correlations_do_not_depend_on_the_tile_size(spark, awkward_dir):
 @pytest.mark.parametrize("cell_patterns", [patterns.CELL_PATTERNS, 1])
 def test_similar_patterns_are_the_true_nearest(spark, market, cell_patterns):
     found = defaultdict(list)
-    for symbol, _, *match in rows_of(patterns.similar_patterns(Landing(spark, market).bars(), cell_patterns=cell_patterns)):
+    for symbol, _, *match in rows_of(
+        patterns.similar_patterns(Landing(spark, market).bars(), cell_patterns=cell_patterns)
+    ):
         found[symbol].append(match)
 
     shapes, probes = {}, {}
@@ -69,7 +73,9 @@ def test_similar_patterns_are_the_true_nearest(spark, market, cell_patterns):
     for symbol, (begins, probe) in probes.items():
         distances = {key: math.dist(probe, shape) for key, shape in shapes.items() if key[1] < begins}
         assert [match[2] for match in found[symbol]] == pytest.approx(sorted(distances.values())[:10])
-        assert [match[2] for match in found[symbol]] == pytest.approx([distances.pop((match[0], match[1])) for match in found[symbol]])
+        assert [match[2] for match in found[symbol]] == pytest.approx(
+            [distances.pop((match[0], match[1])) for match in found[symbol]]
+        )
 
 
 def test_currency_strength_is_the_least_squares_solution(spark, market):
@@ -82,12 +88,18 @@ def test_currency_strength_is_the_least_squares_solution(spark, market):
     expected = []
     for day, pairs in days.items():
         currencies = sorted({currency for symbol in pairs for currency in (symbol[:3], symbol[3:])})
-        design = np.array([[(currency == symbol[:3]) - (currency == symbol[3:]) for currency in currencies] for symbol in pairs], float)
+        design = np.array(
+            [[(currency == symbol[:3]) - (currency == symbol[3:]) for currency in currencies] for symbol in pairs],
+            float,
+        )
         moves = [10_000 * math.log(bars[-1][2] / bars[0][1]) for bars in pairs.values()]
         # Of all best fits, the one with the least norm is the one that adds up to zero in every group.
         strengths = np.linalg.lstsq(design, moves, rcond=1e-9)[0]
         linked = np.linalg.matrix_power(design.T @ design != 0, len(currencies))
-        expected += [(day, currency, currencies[row.argmax()], float(strength)) for currency, row, strength in zip(currencies, linked, strengths)]
+        expected += [
+            (day, currency, currencies[row.argmax()], float(strength))
+            for currency, row, strength in zip(currencies, linked, strengths)
+        ]
     assert_same_rows(queries.currency_strength(spark, market), expected)
 
 

@@ -14,7 +14,11 @@ UTC = timezone.utc
 
 
 def evaluate(spark, function, values, kind="string") -> list:
-    return frame(spark, [(value,) for value in values], f"value {kind}").select(function("value")).toArrow()[0].to_pylist()
+    return (
+        frame(spark, [(value,) for value in values], f"value {kind}")
+        .select(function("value"))
+        .toArrow()[0].to_pylist()
+    )
 
 
 def check(spark, function, cases: dict, kind="string") -> None:
@@ -37,12 +41,25 @@ def test_iso_times_are_utc_unless_they_have_an_offset(either_mode):
         "2024-01-01 00:00:00.0000019": at(0, 0.000001),
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30, tzinfo=UTC),
     }
-    unreadable = [None, "", "2024-01-01", "2024-02-30 00:00:00", "2024-01-01 00:00:60", " 2024-01-01 00:00:00", "now", "2024-01-01 00:00:00 UTC"]
+    unreadable = [
+        None,
+        "",
+        "2024-01-01",
+        "2024-02-30 00:00:00",
+        "2024-01-01 00:00:60",
+        " 2024-01-01 00:00:00",
+        "now",
+        "2024-01-01 00:00:00 UTC",
+    ]
     check(either_mode, times.parse_iso_time, cases | dict.fromkeys(unreadable))
 
 
 def test_store_text_round_trips_through_clock_changes_and_before_1970(spark):
-    moments = [datetime(2024, month, day, tzinfo=UTC) + timedelta(minutes=37 * step, seconds=step) for month, day in [(3, 10), (11, 3)] for step in range(40)]
+    moments = [
+        datetime(2024, month, day, tzinfo=UTC) + timedelta(minutes=37 * step, seconds=step)
+        for month, day in [(3, 10), (11, 3)]
+        for step in range(40)
+    ]
     moments += [datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC), datetime(2024, 12, 30, tzinfo=UTC)]
     texts = evaluate(spark, times.format_time, moments, "timestamp")
     assert texts == [moment.strftime("%Y.%m.%d %H:%M:%S") for moment in moments]
@@ -57,7 +74,12 @@ def test_times_go_down_to_their_period_also_before_1970(spark):
 
 
 def test_the_repeated_hour_at_the_end_of_summer_time_stays_two_hours(spark):
-    minutes = evaluate(spark, lambda name: times.floor_minute(times.time_from_epoch(name, times.SECOND)), [1729989000, 1729992600], "long")
+    minutes = evaluate(
+        spark,
+        lambda name: times.floor_minute(times.time_from_epoch(name, times.SECOND)),
+        [1729989000, 1729992600],
+        "long",
+    )
     assert minutes[1] - minutes[0] == times.HOUR
 
 
@@ -68,12 +90,28 @@ def test_an_epoch_outside_the_calendar_is_unreadable(either_mode):
 
 def test_only_finite_decimals_are_numbers(either_mode):
     others = [None, "", ".", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1 ", "1,5"]
-    check(either_mode, numbers.parse_number, {"1.5": 1.5, "-2": -2.0, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0} | dict.fromkeys(others))
+    check(
+        either_mode,
+        numbers.parse_number,
+        {"1.5": 1.5, "-2": -2.0, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0} | dict.fromkeys(others),
+    )
 
 
 def test_safe_long_cuts_toward_zero_and_gives_zero_for_the_rest(either_mode):
-    cases = {"7": 7, "3.7": 3, "-3.7": -3, "1.29e2": 129, "0.99999999999999999999": 0, str(2**63 - 1): 2**63 - 1, f"{-(2**63)}.5": -(2**63)}
-    check(either_mode, numbers.safe_long, cases | dict.fromkeys(["x", "", None, str(2**63), "1e30", "1e-999999999", "-.5"], 0))
+    cases = {
+        "7": 7,
+        "3.7": 3,
+        "-3.7": -3,
+        "1.29e2": 129,
+        "0.99999999999999999999": 0,
+        str(2**63 - 1): 2**63 - 1,
+        f"{-(2**63)}.5": -(2**63),
+    }
+    check(
+        either_mode,
+        numbers.safe_long,
+        cases | dict.fromkeys(["x", "", None, str(2**63), "1e30", "1e-999999999", "-.5"], 0),
+    )
 
 
 def test_symbol_folders_are_safe_and_differ_even_if_case_is_ignored(spark):
@@ -85,7 +123,11 @@ def test_symbol_folders_are_safe_and_differ_even_if_case_is_ignored(spark):
 
 
 def test_currency_pairs(spark):
-    check(spark, symbols.is_currency_pair, {"AAABBB": True} | dict.fromkeys(["AAAAAA", "aaabbb", "AAABBBC", "AAABB1", "AAABBB\n"], False))
+    check(
+        spark,
+        symbols.is_currency_pair,
+        {"AAABBB": True} | dict.fromkeys(["AAAAAA", "aaabbb", "AAABBBC", "AAABB1", "AAABBB\n"], False),
+    )
 
 
 def test_a_range_widens_to_whole_minutes_and_months():

@@ -54,7 +54,9 @@ def bars(spark, sample_dir) -> pd.DataFrame:
     rows["rose"], rows["range"] = rows.close > rows.open, 10_000 * np.log(rows.high / rows.low)
     following = rows.groupby("symbol").shift(-1)
     has_next = following.minute == rows.minute + MINUTE
-    return rows.assign(up=(following.close > rows.close).astype(float).where(has_next), next_range=following.range.where(has_next))
+    return rows.assign(
+        up=(following.close > rows.close).astype(float).where(has_next), next_range=following.range.where(has_next)
+    )
 
 
 def test_the_direction_classifier_beats_its_rival_and_can_be_loaded(spark, sample_dir, bars, tmp_path):
@@ -67,7 +69,9 @@ def test_the_direction_classifier_beats_its_rival_and_can_be_loaded(spark, sampl
     assert loss < log_loss(scored.up, rival_chance(examples[examples.minute < HOLDOUT_START - MINUTE], scored))
     assert spark.read.parquet(f"{tmp_path}/reports/holdout").first().log_loss == pytest.approx(loss)
     held_out = direction.direction_examples(Landing(spark, sample_dir).bars()).where(F.col("minute") >= HOLDOUT_START)
-    assert_same_rows(direction.with_prob_up(load_pipeline(spark, f"{tmp_path}/model"), held_out).select(*result.columns), result)
+    assert_same_rows(
+        direction.with_prob_up(load_pipeline(spark, f"{tmp_path}/model"), held_out).select(*result.columns), result
+    )
 
 
 def test_a_classifier_without_history_knows_nothing(spark, tmp_path):
@@ -92,7 +96,9 @@ def test_weekly_models_learn_from_the_four_weeks_before_and_are_trained_once(spa
     examples = examples.assign(week_start=[day - pd.Timedelta(days=day.weekday()) for day in known_on])
     weeks, expected = sorted(set(examples.week_start)), []
     for index, week in enumerate(weeks[1:], 1):
-        history, own = examples[examples.week_start.isin(weeks[max(index - 4, 0) : index])], examples[examples.week_start == week]
+        history, own = examples[
+            examples.week_start.isin(weeks[max(index - 4, 0) : index])
+        ], examples[examples.week_start == week]
         expected.append(own.assign(train_examples=len(history), rival=rival_chance(history, own)))
     both = scored.merge(pd.concat(expected), on=["symbol", "minute", "week_start", "train_examples", "up"])
 
@@ -100,7 +106,9 @@ def test_weekly_models_learn_from_the_four_weeks_before_and_are_trained_once(spa
     assert log_loss(both.up, both.prob_up) < log_loss(both.up, both.rival)
     assert retraining.weekly_models(spark, str(tmp_path)).read().count() == len(weeks) - 1
     assert early_files < set(Path(tmp_path, "models").rglob("*.parquet"))
-    assert spark.read.parquet(f"{tmp_path}/reports/weekly_loss").select("week_start").distinct().count() == len(weeks) - 1
+    assert spark.read.parquet(
+        f"{tmp_path}/reports/weekly_loss"
+    ).select("week_start").distinct().count() == len(weeks) - 1
 
 
 def test_streamed_predictions_beat_a_coin(spark, sample_dir):
@@ -153,7 +161,9 @@ def test_the_spread_estimator_beats_each_symbols_usual_spread(spark, sample_dir,
 
 
 def test_the_range_forecast_beats_the_moving_mean(spark, sample_dir, bars, tmp_path):
-    expected = bars.assign(mean=bars.groupby("symbol").range.transform(lambda ranges: ranges.rolling(10, min_periods=1).mean()))
+    expected = bars.assign(
+        mean=bars.groupby("symbol").range.transform(lambda ranges: ranges.rolling(10, min_periods=1).mean())
+    )
     expected = expected[expected.minute >= HOLDOUT_START].dropna(subset="next_range")
     result = pandas_of(queries.volatility_forecast(spark, sample_dir, str(tmp_path))).sort_values(["symbol", "minute"])
 
@@ -167,7 +177,9 @@ def test_regimes_are_tight_groups_numbered_by_volatility(spark, sample_dir, bars
     result = queries.market_regimes(spark, sample_dir, str(tmp_path))
     hours = pandas_of(result).sort_values(["symbol", "hour_start"], ignore_index=True)
     moves = (10_000 * np.log(bars.close / bars.open)).groupby([bars.symbol, bars.minute.dt.floor("h")])
-    expected = [(math.sqrt((move**2).mean()), abs(move.sum()) / (move.abs().sum() or 1)) for _, move in moves if len(move) >= 5]
+    expected = [
+        (math.sqrt((move**2).mean()), abs(move.sum()) / (move.abs().sum() or 1)) for _, move in moves if len(move) >= 5
+    ]
     traits = hours[list(regimes.TRAITS)]
     assert np.allclose(traits, expected)
 
@@ -187,7 +199,11 @@ def test_frozen_prices_make_at_most_one_regime(spark, tmp_path, minutes, expecte
 
 
 def test_the_policy_trades_a_trend_only_where_the_spread_leaves_a_profit(spark, tmp_path):
-    rows = [(symbol, *bar[1:], spread) for seed, (symbol, spread) in enumerate([("cheap", 0.02), ("dear", 2.0)]) for bar in trending_bars(6000, seed)]
+    rows = [
+        (symbol, *bar[1:], spread)
+        for seed, (symbol, spread) in enumerate([("cheap", 0.02), ("dear", 2.0)])
+        for bar in trending_bars(6000, seed)
+    ]
     spread_bars = frame(spark, rows, f"{BARS}, spread double")
     instruments = frame(spark, [("cheap", 1.0), ("dear", 1.0)], "symbol string, contract double")
     decisions = pandas_of(policy.trade_decisions(spread_bars, instruments, str(tmp_path), holdout_start=at(4500)))
@@ -196,8 +212,14 @@ def test_the_policy_trades_a_trend_only_where_the_spread_leaves_a_profit(spark,
     assert set(decisions[decisions.symbol == "dear"].action) == {"stay_out"}
     assert {"buy", "sell"} <= set(cheap.action) and cheap.net.sum() > cheap.cost.sum() > 0
 
-    bands = {state: band for symbol, state, *band in rows_of(policy.load_policy(spark, f"{tmp_path}/model")) if symbol == "cheap"}
-    states = dict(rows_of(policy.market_states(spread_bars, instruments).where("symbol = 'cheap'").select("minute", "state")))
+    bands = {
+        state: band
+        for symbol, state, *band in rows_of(policy.load_policy(spark, f"{tmp_path}/model"))
+        if symbol == "cheap"
+    }
+    states = dict(
+        rows_of(policy.market_states(spread_bars, instruments).where("symbol = 'cheap'").select("minute", "state"))
+    )
     closes = {row[1]: row[5] for row in rows if row[0] == "cheap" and row[1] >= at(4500)}
     held, cash, positions = 0, 0.0, []
     for minute, close in closes.items():

@@ -9,11 +9,13 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import MINUTE, SECOND
+from spreadloom.functions.times import SECOND
 from spreadloom.operators.asof import asof_join
+from spreadloom.operators.blocks import Series, balanced, is_flooded, tick_series
 from spreadloom.operators.components import connected_components
 from spreadloom.operators.dedupe import keep_greatest
-from spreadloom.operators.ordered import Series, with_earlier_max, with_earlier_sum, with_position, with_quantile_block
+from spreadloom.operators.neighbours import filter_by_neighbours
+from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum, with_position
 from spreadloom.operators.pages import Pages, with_moving_means
 from spreadloom.operators.runs import merge_intervals, merge_runs
 from spreadloom.operators.smoothing import Smoothing, smoothing_pages, with_smoothed
@@ -25,7 +27,11 @@ def small_blocks() -> Series:
 
 
 def test_the_greatest_row_is_kept_whole_and_nulls_are_lowest(spark):
-    rows = frame(spark, [("A", 1, 9), ("A", 2, None), ("A", None, 99), (None, 0, 0), (None, 0, 1)], "key string, rank int, value int")
+    rows = frame(
+        spark,
+        [("A", 1, 9), ("A", 2, None), ("A", None, 99), (None, 0, 0), (None, 0, 1)],
+        "key string, rank int, value int",
+    )
     assert rows_of(keep_greatest(rows, ["key"], ["rank"])) == [(None, 0, 1), ("A", 2, None)]
 
 
@@ -34,20 +40,39 @@ def test_running_totals_cross_empty_blocks_and_skip_nulls(spark):
     for symbol in "AB":
         values = []
         for step in sorted(source.sample(range(-100, 200), 60)):
-            value, known = source.choice([None, source.randrange(-50, 50)]), [value for value in values if value is not None]
+            value, known = source.choice([None, source.randrange(-50, 50)]), [
+                value for value in values if value is not None
+            ]
             rows.append((symbol, step, value))
             expected.append((symbol, step, value, max(known, default=None), sum(known), len(values)))
             values.append(value)
-    result = with_earlier_max(frame(spark, rows, "symbol string, step long, value long"), small_blocks(), top=F.col("value"))
+    result = with_earlier_max(
+        frame(spark, rows, "symbol string, step long, value long"), small_blocks(), top=F.col("value")
+    )
     result = with_position(with_earlier_sum(result, small_blocks(), total=F.col("value")), small_blocks())
     assert_same_rows(result, expected)
 
 
-def test_quantile_blocks_are_even_however_lopsided_the_values(spark):
-    rows = spark.range(4000).selectExpr("if(id < 3999, id, 1000000000000000) AS seq")
-    blocks = rows_of(with_quantile_block(rows, "seq", "block").groupBy("block").agg(F.min("seq"), F.max("seq"), F.count("*")))
-    assert max(block[3] for block in blocks) < 300
+def test_balanced_blocks_split_a_burst_within_one_instant(spark):
+    ticks = spark.range(60_000).selectExpr(
+        "'A' AS symbol", "timestamp_millis(greatest(id, 30000)) AS time", "id AS seq"
+    )
+    rows, series = balanced(ticks, tick_series())
+    blocks = rows_of(series.with_block(rows).groupBy("_block").agg(F.min("seq"), F.max("seq"), F.count("*")))
+    assert max(block[3] for block in blocks) < 6000 and sum(block[3] for block in blocks) == 60_000
     assert all(earlier[2] < later[1] for earlier, later in zip(blocks, blocks[1:]))
+    assert not is_flooded(ticks.withColumn("time", F.timestamp_seconds("seq")), tick_series())
+
+
+def test_neighbours_are_seen_across_short_and_empty_blocks(spark):
+    steps = sorted(random.Random(5).sample(range(300), 90)) + list(range(300, 400))
+    values = [random.Random(step).randrange(20) for step in steps]
+    padded = [None, *values, None]
+    rows = frame(spark, [("A", *pair) for pair in zip(steps, values)], "symbol string, step long, value int")
+    peaks = filter_by_neighbours(rows, small_blocks(), "value", 1, F.expr("value = array_max(nearby)"))
+    nearby = {step: padded[index : index + 3] for index, step in enumerate(steps)}
+    expected = {step: three for step, three in nearby.items() if three[1] == max(value or 0 for value in three)}
+    assert rows_of(peaks.select("step", "nearby")) == list(expected.items())
 
 
 @pytest.mark.parametrize("size", [4, 64])
@@ -57,19 +82,28 @@ def test_moving_means_do_not_depend_on_the_page_size(spark, size):
     pages = Pages(before=24, size=size)
     rows = frame(spark, [("A", *pair) for pair in enumerate(values)], "symbol string, position long, value double")
     result = pages.own(with_moving_means(pages.split(rows), pages, "value", (3, 10, 25)))
-    expected = [(index, *[fmean(values[index + 1 - n : index + 1]) if index >= n - 1 else None for n in (3, 10, 25)]) for index in range(100)]
+    expected = [
+        (index, *[fmean(values[index + 1 - n : index + 1]) if index >= n - 1 else None for n in (3, 10, 25)])
+        for index in range(100)
+    ]
     assert_same_rows(result.select("position", "mean_3", "mean_10", "mean_25"), expected)
 
 
 @pytest.mark.parametrize("size", [5, None])
 def test_smoothing_in_pages_equals_the_recurrence(spark, size):
     values = [random.Random(index).uniform(-1e6, 1e6) for index in range(1000)]
-    smoothings = {"quick": Smoothing.exponential("value", 2), "slow": Smoothing.exponential("value", 500), "wilder": Smoothing.wilder("value", 14, first=3)}
+    smoothings = {
+        "quick": Smoothing.exponential("value", 2),
+        "slow": Smoothing.exponential("value", 500),
+        "wilder": Smoothing.wilder("value", 14, first=3),
+    }
     pages = Pages(size=size) if size else smoothing_pages(*smoothings.values())
 
     def by_loop(rule: Smoothing) -> list:
         seed = fmean(values[rule.first : rule.start + 1])
-        return [None] * rule.start + list(accumulate(values[rule.start + 1 :], lambda mean, value: mean + (value - mean) * rule.weight, initial=seed))
+        return [None] * rule.start + list(
+            accumulate(values[rule.start + 1 :], lambda mean, value: mean + (value - mean) * rule.weight, initial=seed)
+        )
 
     rows = frame(spark, [("A", *pair) for pair in enumerate(values)], "symbol string, position long, value double")
     result = with_smoothed(pages.assign(rows), pages, **smoothings).select("position", *smoothings)
@@ -80,37 +114,63 @@ def test_runs_are_joined_across_blocks_but_not_over_a_dropped_run(spark):
     source = random.Random(2)
     values = [value for _ in range(120) for value in [source.randrange(2)] * source.choice([1, 1, 1, 2, 3, 20])]
     lengths = [len(list(run)) for _, run in groupby(values)]
-    expected = [("A", start, values[start], length) for start, length in zip(accumulate(lengths, initial=0), lengths) if length >= 3]
-
-    rows = frame(spark, [("A", *pair, 1) for pair in enumerate(values)], "symbol string, step long, value int, length long")
+    expected = [
+        ("A", start, values[start], length)
+        for start, length in zip(accumulate(lengths, initial=0), lengths)
+        if length >= 3
+    ]
+
+    rows = frame(
+        spark, [("A", *pair, 1) for pair in enumerate(values)], "symbol string, step long, value int, length long"
+    )
     measures = [F.max("value").alias("value"), F.sum("length").alias("length")]
-    runs = merge_runs(rows, small_blocks(), lambda window: F.lag("value").over(window) == F.col("value"), measures, F.col("length") >= 3)
+    runs = merge_runs(
+        rows,
+        small_blocks(),
+        lambda window: F.lag("value").over(window) == F.col("value"),
+        measures,
+        F.col("length") >= 3,
+    )
     assert_same_rows(runs, expected)
 
 
 def test_a_long_interval_swallows_those_of_later_blocks(spark):
     days = [(0, 50), (0, 1), (10, 11), (20, 21), (50, 52), (53, 54), (53, 54)]
-    rows = frame(spark, [("A", at(days=start), at(days=end), 1) for start, end in days], "symbol string, since timestamp, until timestamp, size long")
-    assert rows_of(merge_intervals(rows, "since", "until", "size")) == [("A", at(), at(days=52), 5), ("A", at(days=53), at(days=54), 2)]
+    rows = frame(
+        spark,
+        [("A", at(days=start), at(days=end), 1) for start, end in days],
+        "symbol string, since timestamp, until timestamp, size long",
+    )
+    assert rows_of(merge_intervals(rows, "since", "until", "size")) == [
+        ("A", at(), at(days=52), 5), ("A", at(days=53), at(days=54), 2)
+    ]
 
 
 @pytest.mark.parametrize("tolerance", [None, 90 * SECOND])
 def test_the_asof_join_finds_the_latest_event(spark, tolerance):
     source = random.Random(3)
     events = [(source.choice("AB"), at(0, 30 * source.randrange(10, 200)), seq) for seq in range(80)]
-    asked = [(symbol, at(0, 15 * step)) for symbol in "AC" for step in range(420)]
+    asked = [(symbol, at(0, step / 4)) for symbol in "AC" for step in range(25_200)]
 
     def latest(symbol, time):
-        fitting = [event[1:] for event in events if event[0] == symbol and event[1] <= time <= (event[1] + tolerance if tolerance else time)]
+        fitting = [
+            event[1:]
+            for event in events
+            if event[0] == symbol and event[1] <= time <= (event[1] + tolerance if tolerance else time)
+        ]
         return max(fitting)[1] if fitting else None
 
-    rows, quotes = frame(spark, asked, "symbol string, time timestamp"), frame(spark, events, "symbol string, time timestamp, seq long")
-    result = asof_join(rows, quotes, "event", tolerance, block=MINUTE).select("symbol", "time", "event.seq")
+    rows, quotes = frame(spark, asked, "symbol string, time timestamp"), frame(
+        spark, events, "symbol string, time timestamp, seq long"
+    )
+    result = asof_join(rows, quotes, "event", tolerance).select("symbol", "time", "event.seq")
     assert_same_rows(result, [(*row, latest(*row)) for row in asked])
 
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(4).sample(range(100, 200), 100)
     links = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(10, 20)], (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
-    expected = [(node, 100) for node in range(101, 200)] + [(node, 10) for node in (*range(11, 20), 50)] + [(2, 1), (3, 1)]
+    expected = [(node, 100) for node in range(101, 200)] + [
+        (node, 10) for node in (*range(11, 20), 50)
+    ] + [(2, 1), (3, 1)]
     assert_same_rows(connected_components(frame(spark, links, "one int, other int"), "one", "other"), expected)

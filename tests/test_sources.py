@@ -36,7 +36,10 @@ def test_a_missing_folder_and_a_corrupt_file_are_errors(spark, tmp_path):
 
 
 def test_csv_bars_in_symbol_folders_with_any_letter_case_and_no_volume(spark, tmp_path):
-    put(tmp_path / "public_bars.csv/symbol=007/a.csv", f"Close,DateTime,OPEN,high,Low,note\n1.5,{millis(1)},1, 2 ,n/a,x\n1,junk,1,1,1,x\n")
+    put(
+        tmp_path / "public_bars.csv/symbol=007/a.csv",
+        f"Close,DateTime,OPEN,high,Low,note\n1.5,{millis(1)},1, 2 ,n/a,x\n1,junk,1,1,1,x\n",
+    )
     bars = Landing(spark, str(tmp_path)).rows(PUBLIC_BARS).drop("seq")
     assert rows_of(bars) == [("007", at(1), 1.0, 2.0, None, 1.5, None)]
 
@@ -44,7 +47,9 @@ def test_csv_bars_in_symbol_folders_with_any_letter_case_and_no_volume(spark, tm
 def test_csv_volumes_are_cut_to_whole_numbers_and_lines_stand_for_arrival(spark, tmp_path):
     lines = [f"A,{secs()},1,1,1,1,{volume}" for volume in ("3.7", "none", "")]
     put(tmp_path / "terminal_bars.csv", "\n".join(["symbol,time,open,high,low,close,tick_volume", *lines]))
-    assert rows_of(Landing(spark, str(tmp_path)).rows(TERMINAL_BARS).select("seq", "tick_volume")) == [(0, 3), (1, 0), (2, None)]
+    assert rows_of(
+        Landing(spark, str(tmp_path)).rows(TERMINAL_BARS).select("seq", "tick_volume")
+    ) == [(0, 3), (1, 0), (2, None)]
 
 
 def test_a_primary_feed_without_a_needed_column_is_an_error(spark, tmp_path):
@@ -58,7 +63,9 @@ def test_the_fallback_feeds_time_is_its_first_column_unless_one_is_named_datetim
         return rows_of(SECONDARY_TICKS.standardize(SECONDARY_TICKS.conform(frame(spark, [row], schema))).select("time"))
 
     assert times("stamp timestamp, bid double, ask double, symbol string", (at(1), 1.0, 2.0, "A")) == [(at(1),)]
-    assert times("bid double, ask double, datetime string, symbol string", (1.0, 2.0, "2024-01-01 00:02:00", "A")) == [(at(2),)]
+    assert times(
+        "bid double, ask double, datetime string, symbol string", (1.0, 2.0, "2024-01-01 00:02:00", "A")
+    ) == [(at(2),)]
     assert times("datetime timestamp, Bid double, Ask double, symbol string", (at(1), 1.0, 2.0, "A")) == []
 
 
@@ -85,12 +92,16 @@ def test_ingesting_a_cache_keeps_bad_lines_and_files_and_doubles_nothing(spark,
 def test_the_tick_archive_survives_a_rerun_and_serves_one_month_alone(spark, tmp_path):
     data = land(
         tmp_path / "data",
-        primary_ticks=[(1, "a/b", millis(), 1.0, NAN, 3.0)] * 2 + [(2, "a/b", millis(days=31), 1.0, 2.0, None), (3, "B", None, 1.0, 2.0, None)],
+        primary_ticks=[(1, "a/b", millis(), 1.0, NAN, 3.0)] * 2 + [
+            (2, "a/b", millis(days=31), 1.0, 2.0, None), (3, "B", None, 1.0, 2.0, None)
+        ],
         terminal_ticks=[(1, "B", secs(), 1.0, 2.0)],
     )
     archive_ticks(spark, data, str(tmp_path / "out"))
     archive = archive_ticks(spark, data, str(tmp_path / "out"))
 
     assert archive.read().count() == 3
-    assert rows_of(archive.read_symbol("a/b", month="2024-01")) == [("primary", 1, "a/b", "2024-01", at(), 1.0, None, 3.0)]
+    assert rows_of(archive.read_symbol("a/b", month="2024-01")) == [
+        ("primary", 1, "a/b", "2024-01", at(), 1.0, None, 3.0)
+    ]
     assert rows_of(spark.read.parquet(str(tmp_path / "out/unreadable")).select("feed", "seq")) == [("primary_ticks", 3)]

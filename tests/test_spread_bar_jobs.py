@@ -33,15 +33,32 @@ EXPECTED = [
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory) -> str:
-    bars = [("A", 0, 2.0, 0.5, 7), ("A", 1, 2.0, 1.0, None), ("A", 2, 1.5, 1.0, 0), ("A", 3.5, 1.5, 1.25, None), ("A", 3, 9.0, 1.0, 5)]
+    bars = [
+        ("A", 0, 2.0, 0.5, 7),
+        ("A", 1, 2.0, 1.0, None),
+        ("A", 2, 1.5, 1.0, 0),
+        ("A", 3.5, 1.5, 1.25, None),
+        ("A", 3, 9.0, 1.0, 5),
+    ]
     bars += [("B", 0, 2.0, 1.0, None), ("C", 0, 3.0, 1.0, 9), ("a", 0, 2.0, 1.0, 1)]
-    ticks = [("A", 10, 1.0, 1.25), ("A", 59.999, 1.5, 2.0), ("A", 60, 1.0, None), ("A", 90, 2.0, 2.25), ("A", 125, 1.5, 1.25)]
+    ticks = [
+        ("A", 10, 1.0, 1.25), ("A", 59.999, 1.5, 2.0), ("A", 60, 1.0, None), ("A", 90, 2.0, 2.25), ("A", 125, 1.5, 1.25)
+    ]
     ticks += [("A", 540, 1.0, 2.0), ("D", 0, 1.0, 2.0)]
     return land(
         tmp_path_factory.mktemp("by_hand"),
-        public_bars=[(seq, symbol, millis(minute), low, high, low, high, vol) for seq, (symbol, minute, high, low, vol) in enumerate(bars)],
-        primary_ticks=[(seq, symbol, millis(0, second), bid, ask, None) for seq, (symbol, second, bid, ask) in enumerate(ticks)],
-        secondary_ticks=[(1, "A", "2024-01-01 00:03:10", 1.0, 3.0), (2, "B", "2024-01-01 00:00:20", 1.0, 1.5), (3, "C", "soon", 1.0, 2.0)],
+        public_bars=[
+            (seq, symbol, millis(minute), low, high, low, high, vol)
+            for seq, (symbol, minute, high, low, vol) in enumerate(bars)
+        ],
+        primary_ticks=[
+            (seq, symbol, millis(0, second), bid, ask, None) for seq, (symbol, second, bid, ask) in enumerate(ticks)
+        ],
+        secondary_ticks=[
+            (1, "A", "2024-01-01 00:03:10", 1.0, 3.0),
+            (2, "B", "2024-01-01 00:00:20", 1.0, 1.5),
+            (3, "C", "soon", 1.0, 2.0),
+        ],
         terminal_bars=[(day, "A", secs(days=day), 1.0, 3.0, 1.0, 2.0, 9) for day in (0, 1, 3, 4)],
         terminal_ticks=[(1, "A", secs(0, 30, days=3), 1.0, 1.5)],
     )
@@ -100,7 +117,9 @@ TERMINAL_EXPECTED = [terminal_bar(1, 200.0), terminal_bar(2, 200.0), terminal_ba
 def test_the_terminal_job_gives_the_same_bars_for_any_chunk_length(spark, data, tmp_path, chunk_days, chunks_without_b):
     result = terminal.run_terminal_job(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:2], chunk_days)
     assert rows_of(result.dataset) == rows_of(result.table) == TERMINAL_EXPECTED
-    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/empty_chunks").select("symbol")) == [("B",)] * chunks_without_b
+    assert rows_of(
+        spark.read.parquet(f"{tmp_path}/reports/empty_chunks").select("symbol")
+    ) == [("B",)] * chunks_without_b
 
 
 def test_the_terminal_job_refuses_chunks_without_length(spark, data, tmp_path):

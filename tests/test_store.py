@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from spreadloom.operators.keys import BrokenKeyError
+from spreadloom.schemas import SPREAD_BARS
 from spreadloom.store import catalog, datasets, export, spread_store, tables
 from spreadloom.store.spread_store import SpreadStore
 from tests.support import NAN, frame, rows_of, write_table
 
-SCHEMA = "symbol string, time string, open double, high double, low double, close double, tick_volume long, spread double"
+SCHEMA = SPREAD_BARS.toDDL()
 
 
 def bar(symbol: str, minute: int | None, spread: float | None = 1.0) -> tuple:
@@ -35,7 +36,9 @@ def test_a_load_adds_only_unseen_keys_and_counts_them(spark, store):
     assert rows_of(store.read()) == [bar("A", 0, 5.0), bar("A", 1), bar("B", 0)]
 
 
-@pytest.mark.parametrize("rows", [[bar("A", 0), bar("A", 0, 2.0)], [bar("A", 0), bar("A", None)]], ids=["repeated", "null"])
+@pytest.mark.parametrize(
+    "rows", [[bar("A", 0), bar("A", 0, 2.0)], [bar("A", 0), bar("A", None)]], ids=["repeated", "null"]
+)
 def test_a_batch_with_a_broken_key_is_refused_before_any_write(spark, store, rows):
     batch = frame(spark, rows, SCHEMA)
     for attempt in (store.load, store.upsert, lambda bars: spread_store.check_keys(bars, strict=True)):
@@ -64,7 +67,9 @@ def test_overwrite_and_upsert_leave_other_symbols_files_alone(spark, store):
 
 
 def test_compaction_loses_nothing_when_stopped_at_the_worst_moment(spark, store, monkeypatch):
-    store.append(frame(spark, [bar("A", 0, NAN), bar("A", 0, 2.0), bar("A", None), bar("B", 0), bar("C", None)], SCHEMA))
+    store.append(
+        frame(spark, [bar("A", 0, NAN), bar("A", 0, 2.0), bar("A", None), bar("B", 0), bar("C", None)], SCHEMA)
+    )
 
     def stop_after_dropping_a_partition(*_):
         shutil.rmtree(Path(store.path) / "symbol_folder=A")
@@ -97,7 +102,9 @@ def test_repair_rewrites_only_damaged_symbols(spark, store):
 def test_only_the_partitions_of_a_batch_are_read(spark, store, monkeypatch, named_at_most):
     monkeypatch.setattr(tables, "MAX_NAMED_PARTITIONS", named_at_most)
     store.append(frame(spark, [bar(symbol, 0) for symbol in "ABC"], SCHEMA))
-    assert rows_of(store.read_near(frame(spark, [bar(symbol, 5) for symbol in "ABD"], SCHEMA))) == [bar("A", 0), bar("B", 0)]
+    assert rows_of(
+        store.read_near(frame(spark, [bar(symbol, 5) for symbol in "ABD"], SCHEMA))
+    ) == [bar("A", 0), bar("B", 0)]
 
 
 def test_an_export_in_many_files_is_in_order_by_name_and_replaces_the_last(spark, store, tmp_path):
@@ -147,4 +154,6 @@ def test_a_registered_table_follows_the_store_but_a_snapshot_does_not(spark, sto
 
     assert spark.table("live_view").count() == 2
     assert rows_of(catalog.create_table_from_dataset(store, "snapshot", str(tmp_path / "copy"))) == [bar("A", 0)]
-    assert rows_of(catalog.create_table_from_dataset(store, "snapshot_in_new_catalog", str(tmp_path / "copy"))) == [bar("A", 0)]
+    assert rows_of(
+        catalog.create_table_from_dataset(store, "snapshot_in_new_catalog", str(tmp_path / "copy"))
+    ) == [bar("A", 0)]
