@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadloom.functions.spreads import log_move_bps, scale_by_contract, spread_proxy
+from spreadloom.functions.spreads import BASIS_POINTS, log_move_bps, scale_by_contract, spread_proxy
 from spreadloom.functions.times import utc_hour
 from spreadloom.learning.features import HOLDOUT_START, split_at
 from spreadloom.learning.registry import latest_version, new_version, save_pipeline
@@ -34,16 +35,22 @@ SPREAD_INPUTS = {
     "rollover": "double(hour IN (21, 22))",
     "agitation": "log_range - coalesce(usual_range, log_range)",
 }
+_LEVEL_WITHOUT_HISTORY = math.log(1 / BASIS_POINTS)
+
 RANGE_MEANS = (3, 10, 30, 100)
 RANGE_INPUTS = ("bar_range", "body_size", *[f"mean_{bars}" for bars in RANGE_MEANS])
 
 
-def fit_regression(examples: DataFrame, inputs: Sequence[str], label: str) -> PipelineModel:
-    """A ridge regression, solved from one pass over the examples."""
-    if examples.isEmpty():
-        raise ValueError(f"there are no examples from which to learn {label}")
+def fit_regression(examples: DataFrame, inputs: Sequence[str], label: str, prior_slope: float) -> PipelineModel:
+    """A ridge regression, solved from one pass over the examples.
+
+    Two examples are added as a prior: the label is 0 when all inputs are 0, and ``prior_slope`` when all
+    are 1. They decide nothing unless there is next to no history.
+    """
+    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*["id"] * len(inputs), f"id * {prior_slope}D")
     regression = LinearRegression(labelCol=label, regParam=0.01, solver="normal")
-    return Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), regression]).fit(examples)
+    stages = [VectorAssembler(inputCols=list(inputs), outputCol="features"), regression]
+    return Pipeline(stages=stages).fit(examples.select(*inputs, label).union(prior))
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,7 @@ class SpreadModel:
         examples = _with_spread_inputs(known.join(levels, "symbol")).selectExpr(
             "*", "log_spread - level AS spread_deviation"
         )
-        return cls(levels, fit_regression(examples, list(SPREAD_INPUTS), "spread_deviation"))
+        return cls(levels, fit_regression(examples, list(SPREAD_INPUTS), "spread_deviation", prior_slope=0))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SpreadModel:
@@ -82,7 +89,8 @@ class SpreadModel:
 
     def with_estimate(self, bars: DataFrame) -> DataFrame:
         """Add the contract-scaled ``estimate`` to sound bars that have a ``contract``."""
-        market_level = self.levels.where("symbol IS NULL").first().level
+        market = self.levels.where("symbol IS NULL").first()
+        market_level = market.level if market else _LEVEL_WITHOUT_HISTORY
         inputs = _with_spread_inputs(_with_log_range(bars).join(self.levels, "symbol", "left"))
         estimate = F.expr("contract * close") * F.exp(F.coalesce("level", F.lit(market_level)) + F.col("prediction"))
         return self.deviation.transform(inputs).select(*bars.columns, estimate.alias("estimate"))
@@ -144,7 +152,7 @@ def forecast_ranges(bars: DataFrame, output: str, holdout_start: datetime = HOLD
     """
     spark = bars.sparkSession
     history, held_out = split_at(materialize(range_examples(bars).where("next_range IS NOT NULL")), holdout_start)
-    model = fit_regression(history, RANGE_INPUTS, "next_range")
+    model = fit_regression(history, RANGE_INPUTS, "next_range", prior_slope=1)
     forecasts = model.transform(held_out).selectExpr(
         *MINUTE_KEY, "next_range", "mean_10 AS baseline", "greatest(prediction, 0) AS forecast"
     )

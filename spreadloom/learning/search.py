@@ -104,8 +104,6 @@ def time_folds(examples: DataFrame, folds: int) -> list[tuple[DataFrame, DataFra
     """Cut history into ``folds + 1`` stretches of about equal size; each is validated by all before it."""
     shares = [index / (folds + 1) for index in range(1, folds + 1)]
     minutes = examples.select(period_no("minute", MINUTE).alias("minute_no")).approxQuantile("minute_no", shares, 0.001)
-    if not minutes:
-        raise ValueError("there are no examples to search on")
     borders = [EPOCH + minute * MINUTE for minute in sorted(set(minutes))]
     stretches = [examples.where(F.col("minute") < end) for end in borders[1:]] + [examples]
     return [split_at(stretch, border) for stretch, border in zip(stretches, borders)]
@@ -118,7 +116,7 @@ def search_models(
     candidates: Sequence[Candidate] = CANDIDATES,
     folds: int = 2,
 ) -> DataFrame:
-    """The candidates ranked by their mean validation log loss.
+    """The candidates ranked by their mean validation log loss; no rows if there is no history.
 
     The best is fitted again on all history and saved in ``<output>/model``. Only it ever sees the held-out
     bars, so its ``holdout_`` figures are not flattered by the choice.
@@ -126,6 +124,8 @@ def search_models(
     spark = bars.sparkSession
     history, held_out = split_at(materialize(search_inputs(bars).where("up IS NOT NULL")), holdout_start)
     splits = time_folds(history, folds)
+    if not splits:
+        return spark.createDataFrame([], LEADERBOARD)
 
     def trial(candidate: Candidate, training: DataFrame, validation: DataFrame) -> Row:
         return score_metrics(with_prob_up(candidate.fit(training), validation)).first()

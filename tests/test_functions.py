@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from spreadloom.functions import numbers, symbols, times
 from spreadloom.ranges import TimeRange
-from tests.support import at, frame
+from tests.support import at, frame, session_setting
 
 UTC = timezone.utc
 
@@ -27,9 +27,8 @@ def check(spark, function, cases: dict, kind="string") -> None:
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
 def either_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield spark
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with session_setting(spark, "spark.sql.ansi.enabled", request.param):
+        yield spark
 
 
 def test_iso_times_are_utc_unless_they_have_an_offset(either_mode):

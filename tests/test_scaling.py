@@ -13,6 +13,7 @@ from spreadloom.menu import QUERIES
 from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.ordered import with_position
 from spreadloom.session import scratch_folder, shared_folder
+from tests.support import as_if_large, session_setting
 
 
 def final_plan(rows: DataFrame, capsys) -> str:
@@ -31,11 +32,8 @@ def test_the_range_reaches_the_scan_and_ticks_are_reduced_before_their_only_shuf
 
 
 def test_bars_and_tick_minutes_join_without_a_shuffle_of_their_own(spark, sample_dir, capsys):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = final_plan(QUERIES["join_bars_ticks"](spark, sample_dir), capsys)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert re.findall(r"Exchange (\w+\(.*?), \d+\)", plan) == ["hashpartitioning(minute, symbol"] * 2
 
 
@@ -47,13 +45,10 @@ def test_ordered_queries_scan_once_and_stay_in_the_jvm(spark, sample_dir, capsys
 
 
 def test_one_symbols_bars_are_numbered_by_many_tasks(spark):
-    bars = spark.range(600_000).selectExpr("'A' AS symbol", "timestamp_seconds(60 * id) AS minute", "rand(1) AS close")
-    tasks = (
-        with_position(bars, bar_series())
-        .groupBy(F.spark_partition_id())
-        .agg(F.count("*"), F.max("position"))
-        .collect()
-    )
+    bars = spark.range(600_000).selectExpr("'A' AS symbol", "timestamp_seconds(60 * id) AS minute")
+    numbered = with_position(bars, bar_series())
+    with as_if_large(spark):
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("position")).collect()
     assert max(task[1] for task in tasks) < 200_000
     assert max(task[2] for task in tasks) == 599_999
 

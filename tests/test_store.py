@@ -10,7 +10,7 @@ from spreadloom.operators.keys import BrokenKeyError
 from spreadloom.schemas import SPREAD_BARS
 from spreadloom.store import catalog, datasets, export, spread_store, tables
 from spreadloom.store.spread_store import SpreadStore
-from tests.support import NAN, frame, rows_of, write_table
+from tests.support import NAN, as_if_large, frame, rows_of, write_table
 
 SCHEMA = SPREAD_BARS.toDDL()
 
@@ -112,11 +112,8 @@ def test_an_export_in_many_files_is_in_order_by_name_and_replaces_the_last(spark
     rows = [bar("A", minute) for minute in range(59, -1, -1)] + [bar("A", 7)] * 200 + [bar("A", None), bar("a", 0)]
     store.append(frame(spark, rows, SCHEMA))
     export.export_history(frame(spark, [bar("A", 0, 99.0)], SCHEMA), path)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with as_if_large(spark):
         export.export_history(store.read(), path)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
     files = sorted(Path(path, "symbol_folder=A").glob("*.parquet"))
     on_disk = [[tuple(row.values()) for row in pq.ParquetFile(file).read().to_pylist()] for file in files]
