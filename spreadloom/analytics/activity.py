@@ -45,9 +45,8 @@ def frequent_levels(quotes: DataFrame, least_share: float = 0.01, bands_per_log:
 
     Bands are logarithmic, so a symbol has few of them however many quotes it has, and counts are exact.
     """
-    bands = quotes.groupBy(
-        "symbol", F.expr(f"floor({bands_per_log} * ln(bid)) AS band")
-    ).agg(F.expr("count(*) AS band_quotes"))
+    once = quotes.selectExpr("seq", "symbol", f"floor({bands_per_log} * ln(bid)) AS band").distinct()
+    bands = once.groupBy("symbol", "band").agg(F.expr("count(*) AS band_quotes"))
     shares = bands.withColumn("symbol_quotes", F.sum("band_quotes").over(Window.partitionBy("symbol")))
     frequent = shares.where(F.expr("band_quotes / symbol_quotes") >= least_share)
     return frequent.selectExpr(

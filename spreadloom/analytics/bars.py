@@ -1,4 +1,4 @@
-"""Building bars: from ticks, by tick count, and for longer periods."""
+"""Building bars: from ticks, by tick count, and for longer periods. A repeated quote counts once."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.spreads import scale_by_contract
 from spreadloom.functions.times import DAY, HOUR, MINUTE, shift, utc_date
-from spreadloom.operators.blocks import balanced, tick_series
+from spreadloom.operators.blocks import distinct_in_blocks, tick_series
 from spreadloom.operators.joins import join_contracts
-from spreadloom.operators.minutes import by_minute
+from spreadloom.operators.minutes import distinct_by_minute
 from spreadloom.operators.ordered import with_position
 
 FRAME_MINUTES = (5, 15, 60, 240, 1440)
@@ -26,7 +26,8 @@ def merged_prices(order: str = "minute") -> list[Column]:
 def bars_from_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     """One-minute spread bars of the bids, with ``vwap``, the mid weighted by the quoted amounts."""
     amount = F.when(all_positive("vol"), F.col("vol"))
-    minutes = by_minute(quotes).agg(
+    minutes = distinct_by_minute(
+        quotes,
         *_prices("struct(time, seq)", "bid", "bid", "bid", "bid"),
         F.expr("count(*) AS tick_volume"),
         F.expr("avg(ask - bid) AS spread"),
@@ -37,7 +38,7 @@ def bars_from_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
 
 def tick_count_bars(quotes: DataFrame, size: int = 100) -> DataFrame:
     """Bars of ``size`` consecutive quotes each over a symbol's whole history; the last may be shorter."""
-    numbered = with_position(*balanced(quotes, tick_series()))
+    numbered = with_position(*distinct_in_blocks(quotes.drop("vol"), tick_series()))
     return numbered.groupBy("symbol", F.expr(f"position div {size} + 1 AS bar_no")).agg(
         F.expr("min(time) AS start_time"),
         F.expr("max(time) AS end_time"),

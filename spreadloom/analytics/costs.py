@@ -1,4 +1,7 @@
-"""What trading costs: spreads over time, their distribution, and the moments when they widen."""
+"""What trading costs: spreads over time, their distribution, and the moments when they widen.
+
+A quote that landed more than once counts once.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from spreadloom.functions.times import (
     DAY,
     MILLISECOND,
     MINUTE,
+    floor_minute,
     period_no,
     period_start,
     shift,
@@ -17,7 +21,7 @@ from spreadloom.functions.times import (
     utc_hour,
     utc_month,
 )
-from spreadloom.operators.blocks import Series, balanced, bar_series
+from spreadloom.operators.blocks import Series, bar_series, distinct_in_blocks, is_flooded, minute_series, split_evenly
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.minutes import by_minute
 from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum
@@ -39,14 +43,13 @@ def time_weighted_spread(quotes: DataFrame, instruments: DataFrame) -> DataFrame
     A quote stands until the next one, but at most a minute. The quotes of each minute are first summed
     up on their own, and only the last of them then needs to learn when its successor came.
     """
-    widths = quotes.selectExpr("symbol", "time", "seq", "ask - bid AS width")
-    ticks, series = balanced(widths, Series(("symbol",), ("time", "seq"), period_no("time", MINUTE)))
-    piece = [*series.block_key, "minute_no"]
+    widths = quotes.select("symbol", floor_minute("time").alias("minute"), "time", "seq", F.expr("ask - bid AS width"))
+    once, series = distinct_in_blocks(widths, minute_series())
     pieces = (
-        series.with_block(ticks)
-        .withColumns({"minute_no": period_no("time", MINUTE), "since": F.unix_millis("time")})
-        .withColumn("until", F.lead("since").over(Window.partitionBy(piece).orderBy("since", "seq")))
-        .groupBy(piece)
+        series.with_block(once)
+        .withColumn("since", F.unix_millis("time"))
+        .withColumn("until", F.lead("since").over(series.within_block()))
+        .groupBy(*series.block_key, period_no("minute", MINUTE).alias("minute_no"))
         .agg(
             F.expr("min(since) AS first_ms"),
             F.expr("max(since) AS last_ms"),
@@ -120,13 +123,16 @@ def monthly_cost_percentiles(
     counted, and each learns its rank from a running sum that is split into narrow bands of cost.
     """
     group = ("symbol", "tick_month")
-    widths = quotes.groupBy("symbol", utc_month("time").alias("tick_month"), F.expr("ask - bid AS width")).count()
-    costs = materialize(
-        join_contracts(widths, instruments).select(*group, scale_by_contract("width").alias("cost"), "count")
-    )
+    once = quotes.select(
+        "seq", "symbol", utc_month("time").alias("tick_month"), F.expr("ask - bid AS width")
+    ).distinct()
+    widths = join_contracts(once.groupBy(*group, "width").count(), instruments)
+    costs = materialize(widths.select(*group, scale_by_contract("width").alias("cost"), "count"))
 
     bands = Series(group, ("cost",), F.expr("floor(256 * signum(cost) * log1p(1e12 * abs(cost)))"))
-    ranked = with_earlier_sum(*balanced(costs, bands), below=F.col("count"))
+    if is_flooded(costs, bands):
+        costs, bands = split_evenly(costs, bands)
+    ranked = with_earlier_sum(costs, bands, below=F.col("count"))
     sizes = costs.groupBy(*group).agg(F.expr("sum(count) AS quotes"))
 
     def percentile(share: float) -> str:
@@ -143,10 +149,11 @@ def width_quantiles(
 ) -> DataFrame:
     """Estimated quantiles of the relative spread for each symbol, and for the market with ``scope`` 'all'.
 
-    Each task sends one small sketch per symbol, so the shuffle does not grow with the number of quotes.
+    Each task sums up its quotes in one small sketch per symbol, so no symbol's quotes are ever gathered.
     """
-    estimates = F.percentile_approx(quote_width_bps(), list(quantiles.values()), int(1 / rank_error))
-    rolled = quotes.rollup("symbol").agg(
+    once = quotes.select("seq", "symbol", quote_width_bps().alias("width")).distinct()
+    estimates = F.percentile_approx("width", list(quantiles.values()), int(1 / rank_error))
+    rolled = once.rollup("symbol").agg(
         F.expr("if(grouping(symbol) = 1, 'all', 'symbol') AS scope"),
         F.expr("count(*) AS quotes"),
         estimates.alias("estimates"),

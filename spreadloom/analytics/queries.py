@@ -17,9 +17,7 @@ from spreadloom.analytics import (
     risk,
     swings,
 )
-from spreadloom.functions.spreads import is_quote
 from spreadloom.session import scratch_folder
-from spreadloom.sources import series
 from spreadloom.sources.feeds import PRIMARY_TICKS, TERMINAL_TICKS
 from spreadloom.sources.landing import Landing
 from spreadloom.store.tables import Layout, publish
@@ -28,7 +26,7 @@ from spreadloom.store.tables import Layout, publish
 def bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute spread bars rebuilt from the primary ticks alone."""
     landing = Landing(spark, data_dir)
-    return bars.bars_from_quotes(series.quotes(landing.rows(PRIMARY_TICKS)), landing.instruments())
+    return bars.bars_from_quotes(landing.quotes(), landing.instruments())
 
 
 def resample_spread_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,7 +55,7 @@ def time_weighted_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def quote_at_bar_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each public bar with the last primary bid and ask known when it closed."""
     landing = Landing(spark, data_dir)
-    return costs.quote_at_close(landing.bars(), landing.rows(PRIMARY_TICKS).drop("vol").where(is_quote()))
+    return costs.quote_at_close(landing.bars(), landing.quotes())
 
 
 def spread_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import shift
-from spreadloom.operators.blocks import balanced, join_block_summaries, tick_series
+from spreadloom.operators.blocks import distinct_in_blocks, join_block_summaries, tick_series
 from spreadloom.operators.joins import union_all
 from spreadloom.session import materialize
 
@@ -18,12 +18,12 @@ def asof_join(rows: DataFrame, events: DataFrame, name: str, tolerance: timedelt
 
     Of events at one instant the greatest ``seq`` counts. The struct is null if there is no event, or none
     within ``tolerance``. Both sides are merged into one series, so no row is ever paired with more than
-    one event, and the events are sorted only once.
+    one event, and the events are sorted only once. Copies count once on both sides.
     """
     values = F.struct(*[field for field in events.columns if field not in ("symbol", "time", "seq")])
     packed = events.select("symbol", "time", "seq", values.alias("_event"))
     stream = union_all([rows, packed]).selectExpr("*", "_event IS NULL AS _asks")
-    stream, series = balanced(stream, tick_series(("time", "_asks", "seq")))
+    stream, series = distinct_in_blocks(stream, tick_series(("time", "_asks", "seq")))
 
     event = F.expr("if(_asks, NULL, struct(time, seq, _event.*))")
     block = series.within_block()

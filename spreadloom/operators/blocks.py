@@ -8,17 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import MINUTE, WEEK, period_no
+from spreadloom.schemas import BY_MINUTE
 from spreadloom.session import materialize, shuffle_partitions
 
 TICK_BLOCK = 15 * MINUTE
-# Block sizes are estimated from one row in so many, and an estimate needs so many rows to be believed.
-_ROWS_PER_PROBE = 64
-_FEWEST_PROBES = 20
+# A block of fewer rows than this is never worth splitting.
+_SMALL_BLOCK = 2000
 
 
 @dataclass(frozen=True)
@@ -47,21 +49,34 @@ def bar_series(*more_keys: str) -> Series:
 
 
 def tick_series(order: Sequence[str] = ("time", "seq")) -> Series:
-    """Each symbol's ticks in time order. Nothing limits the ticks in a block, so pass it through :func:`balanced`."""
+    """Each symbol's ticks in time order. Nothing limits a block's size, so use it with :func:`distinct_in_blocks`."""
     return Series(("symbol",), order, period_no("time", TICK_BLOCK))
 
 
-def balanced(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
-    """All the rows, and a way of cutting them in which no block is much more than a task's share."""
-    return split_evenly(rows, series) if is_flooded(rows, series) else (rows, series)
+def minute_series() -> Series:
+    """The deliveries of each symbol and ``minute`` as a series of their own, in one block unless it is flooded."""
+    return Series(BY_MINUTE, ("time", "seq"), F.lit(0))
+
+
+def distinct_in_blocks(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
+    """Each row once, and the series cut so that no block is much more than a task's share.
+
+    Copies are neighbours once a block is sorted, so they are normally dropped in the shuffle that the
+    caller needs anyway. Only a flooded block is worth a shuffle to remove copies and one to split it.
+    """
+    if is_flooded(rows, series):
+        return split_evenly(rows.distinct(), series)
+    block = series.within_block()
+    repeats = [F.lag(name).over(block).eqNullSafe(F.col(name)) for name in rows.columns if name not in series.keys]
+    marked = series.with_block(rows).withColumn("_copy", reduce(and_, repeats))
+    return marked.where("NOT _copy").drop("_copy"), replace(series, block=F.col("_block"))
 
 
 def is_flooded(rows: DataFrame, series: Series) -> bool:
-    """Whether some block holds more than half of what one task should get, going by a quick estimate."""
-    probes = rows.where(F.xxhash64(*series.order).between(0, 2**64 // _ROWS_PER_PROBE))
-    sizes = series.with_block(probes).groupBy(series.block_key).count()
+    """Whether some block holds more than half of what one task should get. Only counts are shuffled to find out."""
+    sizes = series.with_block(rows).groupBy(series.block_key).count()
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "sum(count)").first()
-    return largest >= _FEWEST_PROBES and 2 * largest > total / shuffle_partitions(rows.sparkSession)
+    return largest >= _SMALL_BLOCK and 2 * largest > total / shuffle_partitions(rows.sparkSession)
 
 
 def split_evenly(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:

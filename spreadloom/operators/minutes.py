@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import floor_minute
+from spreadloom.operators.blocks import distinct_in_blocks, minute_series
 from spreadloom.schemas import BY_MINUTE
 
 TICK_TOTALS = ("bid_sum", "bid_count", "ask_sum", "ask_count", "tick_count")
@@ -49,6 +50,13 @@ def minute_summary(ticks: DataFrame) -> DataFrame:
     return summary.select("symbol", "minute", "avg_bid", "avg_ask", "spread_tick", "tick_count", "tick_vol_sum")
 
 
+def distinct_by_minute(ticks: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates per symbol and minute in which a tick that landed more than once counts once."""
+    once, _ = distinct_in_blocks(ticks.withColumn("minute", floor_minute("time")), minute_series())
+    return once.groupBy(BY_MINUTE).agg(*aggregates)
+
+
 def minute_quote_width(quotes: DataFrame) -> DataFrame:
     """``quote_width``, the mean of ask minus bid over each symbol and minute's quotes."""
-    return by_minute(quotes).agg(F.expr("avg(ask - bid) AS quote_width"))
+    widths = quotes.selectExpr("symbol", "time", "seq", "ask - bid AS width")
+    return distinct_by_minute(widths, F.expr("avg(width) AS quote_width"))

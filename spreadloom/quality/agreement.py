@@ -87,7 +87,7 @@ def proxy_error(bars: DataFrame, quotes: DataFrame, instruments: DataFrame) -> D
 
 def compare_quotes(primary: DataFrame, secondary: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     """Per symbol and day, how the secondary quotes differ from the primary quote then in force."""
-    pairs = asof_join(secondary, primary, "current", tolerance)
+    pairs = asof_join(secondary, primary.drop("vol"), "current", tolerance)
     return pairs.groupBy("symbol", utc_date("time").alias("tick_date")).agg(
         F.expr("count(*) AS quotes"),
         F.expr("count(current) AS matched"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.times import MILLISECOND, MINUTE, floor_minute, period_no, shift
-from spreadloom.operators.blocks import Series, bar_series, is_flooded, split_evenly
+from spreadloom.operators.blocks import Series, bar_series, is_flooded, minute_series, split_evenly
 from spreadloom.operators.joins import union_all
 from spreadloom.operators.ordered import with_earlier_max, with_position
 from spreadloom.operators.pages import Pages
@@ -59,7 +59,7 @@ def version_history(bars: DataFrame) -> DataFrame:
     """
     bar = F.struct(*PRICES, F.col("tick_volume").alias("vol")).alias("bar")
     rows = bars.select("symbol", floor_minute("time").alias("minute"), "time", "seq", bar)
-    deliveries = Series(BY_MINUTE, ("time", "seq"), F.lit(0))
+    deliveries = minute_series()
     if is_flooded(rows, deliveries):
         versions = _versions_in_blocks(*split_evenly(rows, deliveries))
     else:

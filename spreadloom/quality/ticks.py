@@ -1,4 +1,7 @@
-"""Checks of a tick feed: broken quotes, bad prints, frozen prices and late arrival."""
+"""Checks of a tick feed: broken quotes, bad prints, frozen prices and late arrival.
+
+A tick that landed more than once counts once.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import is_finite
 from spreadloom.functions.times import MILLISECOND, MINUTE, utc_date
-from spreadloom.operators.blocks import Series, balanced, tick_series
+from spreadloom.operators.blocks import Series, distinct_in_blocks, tick_series
 from spreadloom.operators.neighbours import filter_by_neighbours
 from spreadloom.operators.ordered import with_earlier_max
 from spreadloom.operators.runs import merge_runs
@@ -41,7 +44,7 @@ def find_spikes(quotes: DataFrame, reach: int = 5, threshold: float = 0.01) -> D
     mids = quotes.selectExpr("seq", "symbol", "time", "(bid + ask) / 2 AS mid")
     # The median lies between the extremes, so only the few quotes far from those need a sort.
     stands_out = F.expr(f"mid / array_min(nearby) - 1 > {threshold} OR 1 - mid / array_max(nearby) > {threshold}")
-    suspects = filter_by_neighbours(*balanced(mids, tick_series()), "mid", reach, stands_out)
+    suspects = filter_by_neighbours(*distinct_in_blocks(mids, tick_series()), "mid", reach, stands_out)
     ranked = suspects.withColumn("nearby", F.expr("sort_array(array_compact(nearby))"))
     median = "(nearby[(size(nearby) - 1) div 2] + nearby[size(nearby) div 2]) / 2"
     measured = ranked.selectExpr(*mids.columns, f"{median} AS local_median", f"mid / ({median}) - 1 AS deviation")
@@ -57,7 +60,9 @@ def stale_runs(quotes: DataFrame, shortest: int = 10) -> DataFrame:
     singles = quotes.selectExpr("symbol", "seq", "time", "time AS end_time", "1L AS quotes", "bid", "ask")
     measures = [F.expr(f"max({name}) AS {name}") for name in ("end_time", "bid", "ask")]
     measures.append(F.expr("sum(quotes) AS quotes"))
-    runs = merge_runs(*balanced(singles, tick_series()), unchanged, measures, keep=F.col("quotes") >= shortest)
+    runs = merge_runs(
+        *distinct_in_blocks(singles, tick_series()), unchanged, measures, keep=F.col("quotes") >= shortest
+    )
     return runs.selectExpr("symbol", "seq AS first_seq", "time AS start_time", "end_time", "quotes", "bid", "ask")
 
 
@@ -66,7 +71,7 @@ def lateness_report(ticks: DataFrame) -> DataFrame:
     first, last = ticks.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
     block_width = (last - first) // (16 * shuffle_partitions(ticks.sparkSession)) + 1
     by_arrival = Series(("symbol",), ("seq",), F.expr(f"seq div {block_width}"))
-    once, arrivals = balanced(ticks.select("seq", "symbol", "time").distinct(), by_arrival)
+    once, arrivals = distinct_in_blocks(ticks.select("seq", "symbol", "time"), by_arrival)
     delays = with_earlier_max(once, arrivals, newest=F.col("time")).select(
         "symbol",
         utc_date("time").alias("tick_date"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from spreadloom import schemas
 from spreadloom.files import Folder
+from spreadloom.functions.spreads import is_quote
 from spreadloom.operators.joins import union_all
 from spreadloom.ranges import TimeRange
 from spreadloom.sources import series
@@ -73,8 +74,8 @@ class Landing:
         return series.sound_bars(self.rows(feed))
 
     def quotes(self, feed: Feed = PRIMARY_TICKS) -> DataFrame:
-        """Each usable tick once."""
-        return series.quotes(self.rows(feed).drop("vol"))
+        """The ticks with usable prices. Copies stay, since each analysis can drop them cheaply in its own shuffle."""
+        return self.rows(feed).where(is_quote())
 
     def stored_bars(self) -> DataFrame:
         """The rows of an existing spread-bar store, unchecked."""

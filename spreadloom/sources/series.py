@@ -1,11 +1,11 @@
-"""The cleaned series on which the analyses work: sound bars, quotes and usable spread bars."""
+"""The cleaned series on which the analyses work: sound bars and usable spread bars."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from spreadloom.functions.numbers import all_positive, is_finite
-from spreadloom.functions.spreads import is_quote, is_sound_bar
+from spreadloom.functions.spreads import is_sound_bar
 from spreadloom.functions.times import floor_minute, parse_store_time
 from spreadloom.operators.dedupe import keep_greatest, latest_per_minute
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES, SPREAD_BAR_VALUES
@@ -17,14 +17,6 @@ def sound_bars(bars: DataFrame) -> DataFrame:
     return latest_per_minute(bars).where(is_sound_bar()).select(*MINUTE_KEY, *PRICES, "tick_volume")
 
 
-def quotes(ticks: DataFrame) -> DataFrame:
-    """The ticks with usable prices, each once.
-
-    Rows that share a ``seq`` are copies, so ``distinct`` removes them, and does so before the shuffle.
-    """
-    return ticks.where(is_quote()).distinct()
-
-
 def usable_spread_bars(stored: DataFrame) -> DataFrame:
     """Each minute's latest stored row among those with a readable time, real prices and a finite spread."""
     priced = stored.where(all_positive(*PRICES) & is_finite("spread"))

@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spreadloom.analytics import correlation, patterns, queries, swings
+from spreadloom.analytics import correlation, costs, patterns, queries, swings
 from spreadloom.definitions import definition_of
 from spreadloom.sources.landing import Landing
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import QUOTES, assert_same_rows, at, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
@@ -103,9 +103,16 @@ def test_currency_strength_is_the_least_squares_solution(spark, market):
     assert_same_rows(queries.currency_strength(spark, market), expected)
 
 
+def test_percentiles_stay_exact_when_all_costs_crowd_into_one_band(spark):
+    widths = 1 + np.random.default_rng(1).random(5000) / 1e6
+    quotes = frame(spark, [(seq, "A", at(), 1.0, 1 + width) for seq, width in enumerate(widths)], QUOTES)
+    result = costs.monthly_cost_percentiles(quotes, frame(spark, [("A", 1.0)], "symbol string, contract double"))
+    assert rows_of(result)[0][2:] == pytest.approx((5000, *np.quantile(widths, [0.5, 0.95, 0.99])), rel=1e-14, abs=0)
+
+
 def test_estimated_quantiles_lie_within_their_rank_error(spark, market):
     widths = defaultdict(list)
-    for symbol, bid, ask in rows_of(Landing(spark, market).quotes().select("symbol", "bid", "ask")):
+    for symbol, bid, ask in rows_of(Landing(spark, market).quotes().distinct().select("symbol", "bid", "ask")):
         for scope in (("symbol", symbol), ("all", "")):
             widths[scope].append(10_000 * (ask - bid) / bid)
 

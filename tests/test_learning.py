@@ -140,7 +140,7 @@ def test_folds_validate_only_on_later_minutes(spark):
 def test_the_spread_estimator_beats_each_symbols_usual_spread(spark, sample_dir, bars, tmp_path):
     landing = Landing(spark, sample_dir)
     result = queries.spread_estimator(spark, sample_dir, str(tmp_path))
-    quotes = pandas_of(landing.quotes())
+    quotes = pandas_of(landing.quotes()).drop_duplicates("seq")
     widths = (quotes.ask - quotes.bid).groupby([quotes.symbol, quotes.time.dt.floor("min").rename("minute")]).mean()
     rows = bars.merge(pandas_of(landing.instruments())).join(widths.rename("width"), on=["symbol", "minute"])
     rows["level"] = np.log(rows.width.where(rows.width > 0) / rows.close)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.times import SECOND
 from spreadloom.operators.asof import asof_join
-from spreadloom.operators.blocks import Series, balanced, is_flooded, tick_series
+from spreadloom.operators.blocks import Series, distinct_in_blocks, is_flooded, tick_series
 from spreadloom.operators.components import connected_components
 from spreadloom.operators.dedupe import keep_greatest
 from spreadloom.operators.neighbours import filter_by_neighbours
@@ -53,11 +53,11 @@ def test_running_totals_cross_empty_blocks_and_skip_nulls(spark):
     assert_same_rows(result, expected)
 
 
-def test_balanced_blocks_split_a_burst_within_one_instant(spark):
+def test_a_burst_within_one_instant_is_split_into_even_blocks(spark):
     ticks = spark.range(60_000).selectExpr(
         "'A' AS symbol", "timestamp_millis(greatest(id, 30000)) AS time", "id AS seq"
     )
-    rows, series = balanced(ticks, tick_series())
+    rows, series = distinct_in_blocks(ticks.union(ticks), tick_series())
     blocks = rows_of(series.with_block(rows).groupBy("_block").agg(F.min("seq"), F.max("seq"), F.count("*")))
     assert max(block[3] for block in blocks) < 6000 and sum(block[3] for block in blocks) == 60_000
     assert all(earlier[2] < later[1] for earlier, later in zip(blocks, blocks[1:]))
