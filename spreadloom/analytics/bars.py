@@ -11,9 +11,10 @@ from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.spreads import scale_by_contract
 from spreadloom.functions.times import DAY, HOUR, MINUTE, shift, utc_date
 from spreadloom.operators.blocks import distinct_in_blocks, tick_series
-from spreadloom.operators.joins import join_contracts
+from spreadloom.operators.joins import join_contracts, only_listed
 from spreadloom.operators.minutes import distinct_by_minute
 from spreadloom.operators.ordered import with_position
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES
 
 FRAME_MINUTES = (5, 15, 60, 240, 1440)
 
@@ -36,6 +37,18 @@ def bars_from_quotes(quotes: DataFrame, instruments: DataFrame) -> DataFrame:
     return join_contracts(minutes, instruments).withColumn("spread", scale_by_contract("spread")).drop("contract")
 
 
+def repaired_bars(bars: DataFrame, quotes: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The listed symbols' sound bars, completed from the quotes wherever a bar is missing or broken.
+
+    ``source`` is 'vendor' or 'ticks'. Unlike a carried-forward close, a rebuilt bar shows real prices.
+    """
+    values = [*PRICES, "tick_volume"]
+    sources = {"vendor": only_listed(bars, instruments), "ticks": bars_from_quotes(quotes, instruments)}
+    vendor, ticks = (rows.select(*BY_MINUTE, F.struct(*values).alias(name)) for name, rows in sources.items())
+    merged = vendor.join(ticks, BY_MINUTE, "full").withColumn("bar", F.coalesce("vendor", "ticks"))
+    return merged.selectExpr(*MINUTE_KEY, "bar.*", "if(vendor IS NULL, 'ticks', 'vendor') AS source")
+
+
 def tick_count_bars(quotes: DataFrame, size: int = 100) -> DataFrame:
     """Bars of ``size`` consecutive quotes each over a symbol's whole history; the last may be shorter."""
     numbered = with_position(*distinct_in_blocks(quotes.drop("vol"), tick_series()))

@@ -91,6 +91,19 @@ def conversion_rates(bars: DataFrame, account_currency: str = ACCOUNT_CURRENCY)
     return daily_pairs(bars).groupBy("bar_date").applyInPandas(breadth_first, schema)
 
 
+def comparable_spreads(spread_bars: DataFrame, rates: DataFrame, account_currency: str = ACCOUNT_CURRENCY) -> DataFrame:
+    """Each pair's mean daily spread, which is in its quote currency, and the same in the account currency.
+
+    ``rates`` are :func:`conversion_rates`. The converted spread is null on a day without a rate.
+    """
+    days = spread_bars.where(is_currency_pair()).groupBy("symbol", utc_date("minute").alias("bar_date"))
+    spreads = days.agg(F.expr("count(*) AS bars"), F.expr("avg(spread) AS mean_spread"))
+    rated = spreads.withColumn("currency", quote_currency()).join(rates, ["bar_date", "currency"], "left")
+    rate = F.when(F.col("currency") == account_currency, 1.0).otherwise(F.col("rate"))
+    converted = (F.col("mean_spread") * rate).alias("account_spread")
+    return rated.select("symbol", "bar_date", "bars", "currency", "mean_spread", converted)
+
+
 def currency_strength(bars: DataFrame) -> DataFrame:
     """One figure per currency and day such that base minus quote best explains every pair's move.
 

@@ -29,6 +29,12 @@ def bars_from_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bars_from_quotes(landing.quotes(), landing.instruments())
 
 
+def repaired_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The public bars with their missing and broken minutes rebuilt from the primary ticks."""
+    landing = Landing(spark, data_dir)
+    return bars.repaired_bars(landing.bars(), landing.quotes(), landing.instruments())
+
+
 def resample_spread_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored spread bars in five longer time frames, written with one folder per frame."""
     by_frame = Layout({"frame": F.expr("string(frame_minutes)")}, ("symbol", "period_start"))
@@ -172,6 +178,12 @@ def currency_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return currencies.conversion_rates(Landing(spark, data_dir).bars())
 
 
+def account_currency_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's mean stored spread per day in the account currency, so that pairs can be compared."""
+    landing = Landing(spark, data_dir)
+    return currencies.comparable_spreads(landing.spread_bars(), currencies.conversion_rates(landing.bars()))
+
+
 def currency_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's moves of all pairs, split into one strength figure per currency."""
     return currencies.currency_strength(Landing(spark, data_dir).bars())

@@ -20,7 +20,7 @@ from spreadloom.store import spread_store
 from spreadloom.store.export import export_history
 from spreadloom.streaming import bars as live_bars
 from spreadloom.streaming import ticks as live_ticks
-from spreadloom.streaming.arrivals import read_arrivals
+from spreadloom.streaming.arrivals import watch
 from spreadloom.streaming.jobs import LiveJob
 from spreadloom.streaming.scoring import DirectionScoring
 
@@ -79,8 +79,12 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn one feed's downloaded files into a typed table."""
-    downloads = read_download_cache(spark, args.data) if args.cache else Landing(spark, args.data).downloads()
-    return ingest.ingest_downloads(downloads, args.feed, args.output, _span(args)).read()
+    return ingest.ingest_downloads(_downloads(spark, args), args.feed, args.output, _span(args)).read()
+
+
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Make a new landing folder, on which any job can run, from each month's latest usable download."""
+    ingest.land_downloads(_downloads(spark, args), args.output)
 
 
 def archive(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,7 +104,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export each symbol's stored history in time order."""
-    export_history(public_feed.open_store(spark, args.output).read(), f"{args.output}/export")
+    store = public_feed.open_store(spark, args.output)
+    store.recover()
+    export_history(store.read(), f"{args.output}/export")
 
 
 def preview(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -111,7 +117,7 @@ def preview(spark: SparkSession, args: Namespace) -> DataFrame:
 def live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that arrive in the landing folder."""
     job = LIVE_JOBS[args.job](spark, args)
-    streams = [read_arrivals(spark, feed, f"{args.data}/{feed.name}.parquet") for feed in job.feeds]
+    streams = [watch(Landing(spark, args.data), feed) for feed in job.feeds]
     if args.every:
         job.start(*streams, every=args.every).awaitTermination()
         return job.read()
@@ -130,7 +136,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def build_parser() -> ArgumentParser:
-    data, output, span, listed, chunked, named = (ArgumentParser(add_help=False) for _ in range(6))
+    data, output, span, listed, chunked, named, cached = (ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data", required=True, help="the landing folder")
     output.add_argument("--output", required=True, help="the folder that holds the job's tables and reports")
     span.add_argument("--start", type=as_utc, default=DEFAULT_RANGE.start, help="ISO time, UTC unless it has an offset")
@@ -144,6 +150,7 @@ def build_parser() -> ArgumentParser:
     )
     chunked.add_argument("--chunk-days", type=int, default=DEFAULT_CHUNK_DAYS)
     named.add_argument("--table", help="the name of the catalog table")
+    cached.add_argument("--cache", action="store_true", help="--data holds downloaded files, not a downloads table")
 
     parser = ArgumentParser(prog="spreadloom", description="Market-data jobs on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
@@ -161,9 +168,8 @@ def build_parser() -> ArgumentParser:
     add("backfill", backfill, data, output, span, listed, chunked).add_argument(
         "--max-chunks", type=int, help="stop after so many"
     )
-    ingesting = add("ingest", ingest_files, data, output, span)
-    ingesting.add_argument("feed", choices=DOWNLOAD_FEEDS)
-    ingesting.add_argument("--cache", action="store_true", help="--data is a folder of downloaded files")
+    add("ingest", ingest_files, data, output, span, cached).add_argument("feed", choices=DOWNLOAD_FEEDS)
+    add("land", land, data, output, cached)
     add("archive", archive, data, output)
     add("check", check, output).add_argument("--strict", action="store_true", help="fail if there is a broken key")
     add("compact", compact, output)
@@ -196,6 +202,10 @@ def _span(args: Namespace) -> TimeRange:
     return TimeRange(args.start, args.end)
 
 
+def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_download_cache(spark, args.data) if args.cache else Landing(spark, args.data).downloads()
+
+
 def _instruments(spark: SparkSession, args: Namespace) -> DataFrame:
     return instrument_table(spark, args.instrument or Landing(spark, args.data).instruments())
 

@@ -51,6 +51,10 @@ class Folder:
         """Leave an empty file whose presence records a fact."""
         self.file_system.createNewFile(self._make_path(self.location, name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        if not self.file_system.rename(self._make_path(self.location, name), self._make_path(self.location, new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def write_text(self, name: str, text: str) -> None:
         with closing(self.file_system.create(self._make_path(self.location, name), True)) as stream:
             stream.write(text.encode())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -54,7 +54,9 @@ class RegimeModel:
 
         runs = run_together(hours.sparkSession, *[partial(cluster, seed) for seed in range(starts)])
         best = min(runs, key=lambda run: run.summary.trainingCost)
-        return cls(*scaling, sorted(centre.tolist() for centre in best.clusterCenters()))
+        model = cls(*scaling, [centre.tolist() for centre in best.clusterCenters()])
+        calmest_first = model.with_regime(hours).groupBy("regime").avg("volatility").orderBy("avg(volatility)")
+        return replace(model, centres=[model.centres[row.regime] for row in calmest_first.take(regimes)])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RegimeModel:

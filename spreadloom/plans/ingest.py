@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import utc_month
+from spreadloom.operators.blocks import Series
 from spreadloom.operators.joins import union_all
+from spreadloom.operators.ordered import with_position
 from spreadloom.ranges import TimeRange
-from spreadloom.session import run_together
+from spreadloom.session import materialize, run_together
 from spreadloom.sources.downloads import (
     DOWNLOAD_FEEDS,
     FILE_STATES,
@@ -17,7 +21,7 @@ from spreadloom.sources.downloads import (
     split_lines,
     typed_rows,
 )
-from spreadloom.sources.feeds import TICK_FEEDS
+from spreadloom.sources.feeds import TICK_FEEDS, Feed
 from spreadloom.sources.landing import Landing
 from spreadloom.store.datasets import set_aside, write_report
 from spreadloom.store.tables import Table, by_symbol, by_symbol_and_month
@@ -35,12 +39,8 @@ def ingest_downloads(downloads: DataFrame, feed_name: str, output: str, span: Ti
     files = inspect_files(chosen.where(F.col("file_month").between(*span.month_bounds())) if span else chosen)
     lines = split_lines(files, feed)
     rows = typed_rows(lines, feed)
-    table = Table(
-        spark,
-        f"{output}/{feed_name}",
-        rows.schema,
-        by_symbol_and_month() if feed_name == "primary" else by_symbol("time"),
-    )
+    layout = by_symbol_and_month() if feed_name == "primary" else by_symbol("time")
+    table = Table(spark, f"{output}/{feed_name}", rows.schema, layout)
     unusable = files.where("state != 'usable'").select("file_id", "feed", "symbol", "file_month", "state")
 
     run_together(
@@ -60,6 +60,29 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     return months.selectExpr("*", "latest_usable_file IS NULL AS refetch")
 
 
+def land_downloads(downloads: DataFrame, folder: str) -> None:
+    """Write the three public feeds into a new landing folder, from each month's latest usable download.
+
+    Taking one file per month keeps a file that was fetched twice from doubling the tick counts. ``seq``
+    follows the months, and within a file its lines.
+    """
+    chosen = (
+        audit_downloads(downloads)
+        .where("NOT refetch")
+        .selectExpr("feed", "file_month", "latest_usable_file AS file_id")
+    )
+    by_month = Series(("feed",), ("file_id",), F.expr("try_cast(replace(file_month, '-') AS int)"))
+    numbered = materialize(with_position(chosen, by_month).select("file_id", "position"))
+
+    def land(feed_name: str, feed: Feed) -> None:
+        files = inspect_files(downloads.where(F.col("feed") == feed_name).join(numbered, "file_id", "left_semi"))
+        rows = typed_rows(split_lines(files, feed), feed).join(numbered, "file_id")
+        arrivals = rows.selectExpr("*", "shiftleft(position, 32) + line_no AS seq")
+        feed.as_landed(arrivals).write.parquet(f"{folder}/{feed.name}.parquet")
+
+    run_together(downloads.sparkSession, *[partial(land, *named) for named in DOWNLOAD_FEEDS.items()])
+
+
 def unified_ticks(landing: Landing) -> DataFrame:
     """Every tick with a readable time once, whichever ``feed`` it came from."""
     ticks = union_all(

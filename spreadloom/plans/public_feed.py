@@ -20,7 +20,7 @@ from spreadloom.schemas import MINUTE_KEY, SPREAD_BAR_KEY, SPREAD_BARS
 from spreadloom.session import materialize, run_together
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS
 from spreadloom.sources.landing import Instruments, Landing, instrument_table
-from spreadloom.store.catalog import register_table
+from spreadloom.store.catalog import register_table, table_name_for
 from spreadloom.store.datasets import set_aside, write_report
 from spreadloom.store.export import export_history, read_export
 from spreadloom.store.spread_store import SpreadStore
@@ -67,7 +67,7 @@ def spread_bars(bars: DataFrame, summaries: DataFrame, instruments: DataFrame) -
 
 
 def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame) -> DataFrame:
-    """:func:`spread_bars` of the landed feeds. The ticks, by far the largest input, are scanned once."""
+    """:func:`spread_bars` of the landed feeds. The ticks, by far the largest input, are summed up once."""
     return spread_bars(landing.rows(PUBLIC_BARS, span), materialize(tick_summaries(landing, span)), instruments)
 
 
@@ -104,19 +104,21 @@ def incremental_load(
     """Add the range's unseen spread bars to the store and refresh ``<output>/export``.
 
     Stored rows always win. Every step can be repeated, so a run that was stopped is simply started again.
-    With ``table``, the store is also registered in the catalog under that name.
+    The store is created if it is missing, and is registered in the catalog as ``table``.
     """
-    store = open_store(spark, output)
-    batch, _ = run_together(
-        spark, lambda: materialize(build_spread_bars(spark, data_dir, output, span, instruments)), store.repair
-    )
+    store, export = open_store(spark, output), f"{output}/export"
+
+    def compute_batch() -> DataFrame:
+        return materialize(build_spread_bars(spark, data_dir, output, span, instruments))
+
+    batch, _ = run_together(spark, compute_batch, store.repair)
     added = store.load(batch)
-    export = f"{output}/export"
     run_together(
-        spark, lambda: export_history(store.bars(), export), lambda: write_report(added, f"{output}/reports/new_rows")
+        spark,
+        lambda: export_history(store.bars(), export),
+        lambda: write_report(added, f"{output}/reports/new_rows"),
+        lambda: register_table(store, table or table_name_for("spread_bars", store.path)),
     )
-    if table:
-        register_table(store, table)
     return LoadResult(added, read_export(spark, export))
 
 
@@ -152,9 +154,8 @@ def best_available_spread(
     candidates = {"primary": "primary_spread", "secondary": "secondary_spread", "range": "nanvl(high - low, NULL)"}
     matched = latest_per_minute(bars.select("seq", "symbol", "time", "high", "low"))
     for name, ticks in (("primary", primary), ("secondary", secondary)):
-        matched = joins.join_bars_ticks(
-            matched, minute_summary(ticks).selectExpr(*MINUTE_KEY, f"spread_tick AS {name}_spread")
-        )
+        spreads = minute_summary(ticks).selectExpr(*MINUTE_KEY, f"spread_tick AS {name}_spread")
+        matched = joins.join_bars_ticks(matched, spreads)
     source = " ".join(f"WHEN {value} IS NOT NULL THEN '{name}'" for name, value in candidates.items())
     return joins.join_contracts(matched, instruments).select(
         *MINUTE_KEY,

@@ -129,6 +129,13 @@ def download_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.audit_downloads(Landing(spark, data_dir).downloads())
 
 
+def downloaded_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread bars straight from the vendors' files, using each month's latest usable download."""
+    landing, output = Landing(spark, data_dir), scratch_folder(spark, "downloaded")
+    ingest.land_downloads(landing.downloads(), f"{output}/landing")
+    return public_feed.build_spread_bars(spark, f"{output}/landing", output, DEFAULT_RANGE, landing.instruments())
+
+
 def unify_tick_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The UTC archive of all three tick feeds."""
     return ingest.archive_ticks(spark, data_dir, scratch_folder(spark, "archive")).read()

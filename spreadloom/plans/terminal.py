@@ -22,7 +22,7 @@ from spreadloom.session import run_together
 from spreadloom.sources.feeds import TERMINAL_BARS, TERMINAL_TICKS
 from spreadloom.sources.landing import Instruments, Landing, instrument_table
 from spreadloom.store.catalog import create_table_from_dataset, table_name_for
-from spreadloom.store.datasets import write_report
+from spreadloom.store.datasets import read_dataset, write_report
 from spreadloom.store.tables import Table, by_symbol, overwrite_partitions
 
 
@@ -140,8 +140,7 @@ class Backfill:
 
     def read(self) -> DataFrame:
         """All spread bars written so far."""
-        self.data.create()
-        return self.spark.read.schema(SPREAD_BARS).option("recursiveFileLookup", True).parquet(self.data.path)
+        return read_dataset(self.spark, self.data.path, SPREAD_BARS)
 
     def summary(self) -> DataFrame:
         """What has been written, per symbol and chunk."""

@@ -21,12 +21,14 @@ from spreadloom.functions.times import (
     SECOND,
     epoch_limits,
     parse_iso_time,
+    period_no,
     period_start,
     time_from_epoch,
 )
 from spreadloom.ranges import TimeRange
 from spreadloom.sources.columns import normalize_columns, project_columns, require_quote_columns, with_column_once
 
+_ISO_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 _VOLUME_NAMES = ("vol", "tick_volume")
 
 
@@ -79,6 +81,15 @@ class Feed:
             values.append(F.expr(f"{self.volume_column} AS tick_volume"))
         return timed.select("seq", "symbol", "time", *values)
 
+    def as_landed(self, rows: DataFrame) -> DataFrame:
+        """The inverse of :meth:`standardize`: standard rows in the feed's landed schema."""
+        if self.epoch_unit is None:
+            time = F.date_format("time", _ISO_FORMAT)
+        else:
+            time = period_no("time", self.epoch_unit)
+        named = rows.withColumnRenamed("tick_volume", self.volume_column) if self.has_bars else rows
+        return project_columns(named.withColumn(self.time_column, time), self.schema)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Fit rows with a vendor's own column names and types to the landed schema.
 
@@ -101,7 +112,7 @@ class Feed:
 def _timestamps_as_iso(rows: DataFrame) -> DataFrame:
     """Write instants with their offset, which a plain cast to text would lose."""
     instants = [name for name, kind in rows.dtypes if kind == "timestamp"]
-    return rows.withColumns({name: F.date_format(name, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX") for name in instants})
+    return rows.withColumns({name: F.date_format(name, _ISO_FORMAT) for name in instants})
 
 
 PUBLIC_BARS = Feed("public_bars", schemas.PUBLIC_BARS, "datetime", MILLISECOND)

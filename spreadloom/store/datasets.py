@@ -25,12 +25,18 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
 
 
-def read_dataset(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
-    """Read one or more datasets in a single scan. With a ``schema``, missing ones count as empty."""
+def read_dataset(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a dataset. With a ``schema``, all files below the path are read by it and a missing path is empty."""
     if schema is None:
-        return spark.read.parquet(*paths)
-    present = [path for path in paths if Folder(spark, path).exists()]
-    return spark.read.schema(schema).parquet(*present) if present else empty_table(spark, schema)
+        return spark.read.parquet(path)
+    return read_files(spark, [path] if Folder(spark, path).exists() else [], schema)
+
+
+def read_files(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """All files below these folders in one scan, taking no columns from the folders' names."""
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
 
 def append_or_create(spark: SparkSession, batch: Rows, path: str, schema: Schema = None) -> DataFrame:

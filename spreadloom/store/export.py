@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.symbols import symbol_folder
 from spreadloom.schemas import SPREAD_BARS
+from spreadloom.store.datasets import read_files
 from spreadloom.store.spread_store import without_nan
 from spreadloom.store.tables import overwrite_partitions
 
@@ -26,7 +27,7 @@ def export_history(bars: DataFrame, path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SPREAD_BARS).option("recursiveFileLookup", True).parquet(path)
+    return read_files(spark, [path], SPREAD_BARS)
 
 
 def read_export_numbered(spark: SparkSession, path: str) -> DataFrame:

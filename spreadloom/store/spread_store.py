@@ -65,7 +65,6 @@ class SpreadStore(Table):
         several times, so materialise one that is costly to compute.
         """
         require_unique_key(batch, SPREAD_BAR_KEY)
-        self.recover()
         fresh = materialize(self.unseen(batch, SPREAD_BAR_KEY, along="time"))
         self.append(fresh)
         return count_new_rows(batch, fresh)
@@ -76,7 +75,6 @@ class SpreadStore(Table):
         Only the batch's symbols are rewritten.
         """
         require_unique_key(batch, SPREAD_BAR_KEY)
-        self.recover()
         stored = self.read_near(batch)
         keys = list(SPREAD_BAR_KEY)
         known = stored.select(*keys).distinct().withColumn("action", F.lit("replaced"))

@@ -19,11 +19,12 @@ from spreadloom.functions.symbols import symbol_folder
 from spreadloom.functions.times import utc_date, utc_month
 from spreadloom.operators.joins import new_rows
 from spreadloom.sources.columns import empty_table
-from spreadloom.store.datasets import appender
+from spreadloom.store.datasets import appender, read_dataset, read_files
 
 # Up to this many partitions are opened by name; more are picked by a join.
 MAX_NAMED_PARTITIONS = 10_000
 _STAGED = "_staged"
+_READY = "_READY"
 _LAST_BATCH = "_LAST_BATCH"
 
 
@@ -62,51 +63,49 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.layout = layout
 
-    def read(self, partitions: Column | str | None = None) -> DataFrame:
-        """All rows, or only those in the folders that satisfy a condition on the partition columns."""
-        stored = self._scan()
-        return (stored if partitions is None else stored.where(partitions)).select(*self.schema.names)
+    def read(self, **partitions: object) -> DataFrame:
+        """All rows, or those of one partition, named level by level as in ``read(day="2024-01-31")``."""
+        below = "".join(f"/{level}={partitions[level]}" for level in list(self.layout.partitions)[: len(partitions)])
+        return read_dataset(self.spark, self.path + below, self.schema)
 
-    def read_symbol(self, symbol: str, **partitions: str) -> DataFrame:
-        """One symbol of a table laid out by symbol, opening only its folder, or one below it by ``month=``."""
-        condition = F.col("symbol_folder") == symbol_folder(F.lit(symbol))
-        for name, value in partitions.items():
-            condition &= F.col(name) == value
-        return self.read(condition)
+    def read_symbol(self, symbol: str, **partitions: object) -> DataFrame:
+        """One symbol of a table laid out by symbol, or one partition below it such as ``month="2024-01"``."""
+        folder = self.spark.range(1).select(symbol_folder(F.lit(symbol))).first()[0]
+        return self.read(symbol_folder=folder, **partitions)
 
     def read_near(self, rows: DataFrame, along: str | None = None) -> DataFrame:
-        """The stored rows of the top-level partitions into which ``rows`` fall. Others are not even listed.
+        """For the writer: the stored rows of the top-level partitions into which ``rows`` fall.
 
         ``along`` names a column by which the files are about sorted. The result is then also limited to
         the span that ``rows`` have in it, so that Parquet skips the rest of those partitions.
         """
+        self.recover()
         existing = set(self.folder.data_names())
         if not existing:
             return empty_table(self.spark, self.schema)
         level, value = next(iter(self.layout.partitions.items()))
         # Python would get timestamps in machine time, which is ambiguous when summer time ends.
         is_time = along is not None and self.schema[along].dataType == TimestampType()
-        place = F.unix_micros(along) if is_time else F.col(along) if along else F.lit(0)
-        spans = rows.groupBy(value.alias(level)).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+        place = F.unix_micros(along) if is_time else F.expr(along or "0")
+        spans = rows.groupBy(value.alias("_name")).agg(F.min(place).alias("_low"), F.max(place).alias("_high"))
 
         named = spans.take(MAX_NAMED_PARTITIONS + 1)
         if len(named) > MAX_NAMED_PARTITIONS:
-            return self._scan().join(spans, level, "left_semi").select(*self.schema.names)
-        hits = [span for span in named if f"{level}={span[level]}" in existing]
-        if not hits:
-            return empty_table(self.spark, self.schema)
-        paths = [f"{self.path}/{level}={span[level]}" for span in hits]
-        stored = self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
-        if along is None:
+            return self.read().join(spans, value == F.col("_name"), "left_semi")
+        hits = [span for span in named if f"{level}={span['_name']}" in existing]
+        stored = read_files(self.spark, [f"{self.path}/{level}={span['_name']}" for span in hits], self.schema)
+        if along is None or not hits:
             return stored
-        bounds = F.lit(min(span.low for span in hits)), F.lit(max(span.high for span in hits))
+        bounds = F.lit(min(span["_low"] for span in hits)), F.lit(max(span["_high"] for span in hits))
         return stored.where(F.col(along).between(*(map(F.timestamp_micros, bounds) if is_time else bounds)))
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         appender(self._arranged(rows)).partitionBy(*self.layout.partitions).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions into which ``rows`` fall, and leave all others as they are."""
+        self.recover()
         overwrite_partitions(self._arranged(rows), self.path, *self.layout.partitions)
 
     def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -120,23 +119,25 @@ class Table:
         rows.select(*self.schema.names).write.parquet(stage.path)
         if batch_id is not None:
             stage.write_text(_LAST_BATCH, str(batch_id))
-        stage.mark("_READY")
+        stage.mark(_READY)
         self._publish(stage)
+        # The one folder that the library ever deletes itself is this one, which it made just above.
         stage.file_system.delete(stage.location, True)
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run left half done. Call it before reading rows to change."""
+        """Finish a rewrite that an earlier run left half done. Every writer does this first; readers do not."""
         staged = self.folder / _STAGED
         for name in staged.names():
-            stage = staged / name
-            markers = stage.names()
-            if "_READY" in markers and "_PUBLISHED" not in markers:
-                self._publish(stage)
+            if _READY in (staged / name).names():
+                self._publish(staged / name)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already part of the table, as when it is replayed after a stop."""
         self.recover()
-        return _LAST_BATCH in self.folder.names() and int(self.folder.read_text(_LAST_BATCH)) >= batch_id
+        last = int(self.folder.read_text(_LAST_BATCH)) if _LAST_BATCH in self.folder.names() else -1
+        if last > batch_id:
+            raise RuntimeError(f"{self.path} holds batch {last}, so a stream at batch {batch_id} has lost its progress")
+        return last == batch_id
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], along: str | None = None) -> DataFrame:
         """The rows whose key is not stored. The key must determine ``along``, which may not be null."""
@@ -146,11 +147,6 @@ class Table:
         """Add the rows whose key is not stored. Stored rows win, so doing it again changes nothing."""
         self.append(self.unseen(rows, keys, along))
 
-    def _scan(self) -> DataFrame:
-        self.folder.create()
-        levels = "".join(f", {name} string" for name in self.layout.partitions)
-        return self.spark.read.schema(self.schema.toNullable().toDDL() + levels).parquet(self.path)
-
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Few, sorted files per partition. Rebalancing joins small partitions and splits a hot one."""
         names = list(self.layout.partitions)
@@ -158,10 +154,11 @@ class Table:
         return placed.hint("rebalance", *names).sortWithinPartitions(*names, *self.layout.order)
 
     def _publish(self, stage: Folder) -> None:
-        self.overwrite(self.spark.read.schema(self.schema).parquet(stage.path))
+        staged = read_files(self.spark, [stage.path], self.schema)
+        overwrite_partitions(self._arranged(staged), self.path, *self.layout.partitions)
         if _LAST_BATCH in stage.names():
             self.folder.write_text(_LAST_BATCH, stage.read_text(_LAST_BATCH))
-        stage.mark("_PUBLISHED")
+        stage.rename(_READY, "_PUBLISHED")
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partitions: str) -> None:

@@ -25,6 +25,12 @@ def read_arrivals(
     return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def watch(landing: Landing, feed: Feed) -> DataFrame:
+    """The stream of a feed's Parquet files in a landing folder, including those that are yet to come."""
+    # Written as a pattern, the path may also be a single file or not exist yet.
+    return read_arrivals(landing.spark, feed, f"{landing.folder.path}/{{{feed.name}}}.parquet")
+
+
 def replay(landing: Landing, feed: Feed, folder: str, batches: int = 3) -> DataFrame:
     """Deliver a landed feed again, unchanged and in its order of arrival, in at least ``batches`` batches.
 

@@ -96,7 +96,6 @@ class StoreLoad(LiveJob):
         first = keep_greatest(bars.withColumn("earliness", -F.col("seq")), SPREAD_BAR_KEY, ["earliness"])
         spreads = self.spreads.read_near(bars.select(floor_minute("time").alias("minute")), along="minute")
         batch = materialize(terminal.spread_bars(first, spreads, self.instruments))
-        self.store.recover()
         fresh = self.store.unseen(batch, SPREAD_BAR_KEY, along="time")
         # Reported first and only once, since a replay would find the rows stored and count none.
         write_if_absent(

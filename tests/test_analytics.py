@@ -10,10 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spreadloom.analytics import correlation, costs, patterns, queries, swings
+from spreadloom.analytics import correlation, costs, currencies, patterns, queries, swings
 from spreadloom.definitions import definition_of
 from spreadloom.sources.landing import Landing
-from tests.support import QUOTES, assert_same_rows, at, frame, rows_of, run_sql
+from tests.support import BARS, QUOTES, assert_same_rows, at, frame, rows_of, run_sql
 
 
 @pytest.fixture(scope="module", params=["awkward_dir", "sample_dir"])
@@ -103,6 +103,18 @@ def test_currency_strength_is_the_least_squares_solution(spark, market):
     assert_same_rows(queries.currency_strength(spark, market), expected)
 
 
+def test_spreads_are_converted_from_their_quote_currency(spark):
+    closes = {"AAAQUL": 2.0, "QULBBB": 100.0, "AAABBB": 200.0, "CCCDDD": 1.0, "GOLD": 5.0}
+    rows = [
+        (symbol, at(minute), *[close] * 4, 1, 40.0 + 20 * minute)
+        for symbol, close in closes.items()
+        for minute in (0, 1)
+    ]
+    bars = frame(spark, rows, f"{BARS}, spread double")
+    result = currencies.comparable_spreads(bars, currencies.conversion_rates(bars)).select("symbol", "account_spread")
+    assert rows_of(result) == [("AAABBB", 0.5), ("AAAQUL", 50.0), ("CCCDDD", None), ("QULBBB", 0.5)]
+
+
 def test_percentiles_stay_exact_when_all_costs_crowd_into_one_band(spark):
     widths = 1 + np.random.default_rng(1).random(5000) / 1e6
     quotes = frame(spark, [(seq, "A", at(), 1.0, 1 + width) for seq, width in enumerate(widths)], QUOTES)

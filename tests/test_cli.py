@@ -35,7 +35,10 @@ def test_a_load_takes_its_range_and_instruments_from_the_arguments(spark, data,
     ]
 
 
-@pytest.mark.parametrize(("command", "shown"), [(["terminal"], "250.0"), (["live", "minute-summary"], "0.25")])
+@pytest.mark.parametrize(
+    ("command", "shown"),
+    [(["terminal"], "250.0"), (["live", "minute-summary"], "0.25"), (["live", "spread-bars"], "2000.0")],
+)
 def test_a_job_shows_its_result(spark, data, tmp_path, capsys, command, shown):
     main([*command, "--data", data, "--output", str(tmp_path / "out")], spark)
     assert shown in capsys.readouterr().out

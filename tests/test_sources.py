@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from spreadloom.plans.ingest import archive_ticks, ingest_downloads
+from spreadloom.plans.queries import downloaded_spread_bars
 from spreadloom.sources.downloads import read_download_cache
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS, TERMINAL_BARS
 from spreadloom.sources.landing import Landing, instrument_table
@@ -89,6 +90,22 @@ def test_ingesting_a_cache_keeps_bad_lines_and_files_and_doubles_nothing(spark,
     assert {row.state for row in spark.read.parquet(f"{output}/reports/unusable_files").collect()} == {"wrong_columns"}
 
 
+def test_spread_bars_from_downloads_use_each_months_latest_usable_file(spark, tmp_path):
+    bars = f"datetime,open,high,low,close\n{millis()},9,9,9,9\n{millis()},1,3,1,2\n"
+    files = [
+        ("bars", "A", bars),
+        ("bars", "B", bars),
+        ("primary", "A", f"datetime,bid,ask\n{millis()},1,9\n"),
+        ("primary", "A", f"ASK,BID,DATETIME\n1.5,1,{millis(0, 59)}\n"),
+        ("primary", "A", "<html>busy</html>"),
+        ("secondary", "B", "stamp,bid,ask\n2024-01-01T05:30:10+05:30,1,1.25\n"),
+    ]
+    downloads = [(-day, feed, symbol, "2024-01", at(days=day), text) for day, (feed, symbol, text) in enumerate(files)]
+    data = land(tmp_path, downloads=downloads, instruments=[("A", 100.0), ("B", 100.0)])
+    bar = ("2024.01.01 00:00:00", 1.0, 3.0, 1.0, 2.0, 1)
+    assert rows_of(downloaded_spread_bars(spark, data)) == [("A", *bar, 50.0), ("B", *bar, 25.0)]
+
+
 def test_the_tick_archive_survives_a_rerun_and_serves_one_month_alone(spark, tmp_path):
     data = land(
         tmp_path / "data",

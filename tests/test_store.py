@@ -12,7 +12,7 @@ from spreadloom.store import catalog, datasets, export, spread_store, tables
 from spreadloom.store.spread_store import SpreadStore
 from tests.support import NAN, as_if_large, frame, rows_of, write_table
 
-SCHEMA = SPREAD_BARS.toDDL()
+SCHEMA = SPREAD_BARS.simpleString()
 
 
 def bar(symbol: str, minute: int | None, spread: float | None = 1.0) -> tuple:
@@ -89,6 +89,13 @@ def test_compaction_loses_nothing_when_stopped_at_the_worst_moment(spark, store,
     assert store.read_symbol("A").count() == 2
 
 
+def test_a_stream_that_lost_its_progress_is_refused(spark, store):
+    store.rewrite(frame(spark, [bar("A", 0)], SCHEMA), batch_id=4)
+    assert store.has_batch(4) and not store.has_batch(5)
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        store.has_batch(0)
+
+
 def test_repair_rewrites_only_damaged_symbols(spark, store):
     store.append(frame(spark, [bar("B", 0)], SCHEMA))
     healthy = files_under(store.path)
