@@ -58,6 +58,7 @@ def time_weighted_spread(quotes: DataFrame, instruments: DataFrame) -> DataFrame
         )
     )
 
+    # The last quote stands for tail_ms, of which spill_ms fall into the next minute.
     pages = Pages("minute_no", after=1)
     successor = F.lead("first_ms").over(Window.partitionBy("symbol", "page").orderBy("minute_no", "_block"))
     ended = pages.own(pages.split(pieces).withColumn("next_ms", successor)).selectExpr(
@@ -95,17 +96,15 @@ def quote_at_close(bars: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def hour_profile(spread_bars: DataFrame) -> DataFrame:
     """Each symbol's spreads by UTC weekday (1 is Monday) and hour, with subtotals marked ``ALL``."""
-    slots = spread_bars.groupBy(
-        "symbol", (F.weekday(utc_date("minute")) + 1).alias("day_of_week"), utc_hour("minute").alias("hour_of_day")
-    ).agg(
-        *map(
-            F.expr, ["count(*) AS bars", "sum(spread) AS total", "max(spread) AS widest", "sum(tick_volume) AS volume"]
-        )
+    weekday = (F.weekday(utc_date("minute")) + 1).alias("day_of_week")
+    slots = spread_bars.groupBy("symbol", weekday, utc_hour("minute").alias("hour_of_day")).agg(
+        F.expr("count(*) AS bars"),
+        F.expr("sum(spread) AS total"),
+        F.expr("max(spread) AS widest"),
+        F.expr("sum(tick_volume) AS volume"),
     )
-    levels = [
-        ["symbol", "day_of_week", "hour_of_day"], ["symbol", "day_of_week"], ["symbol", "hour_of_day"], ["symbol"]
-    ]
-    profile = slots.groupingSets(levels, *levels[0]).agg(
+    slot = ["symbol", "day_of_week", "hour_of_day"]
+    profile = slots.groupingSets([slot, ["symbol", "day_of_week"], ["symbol", "hour_of_day"], ["symbol"]], *slot).agg(
         F.expr("sum(bars) AS bars"),
         F.expr("sum(total) / sum(bars) AS mean_spread"),
         F.expr("max(widest) AS max_spread"),
@@ -123,12 +122,11 @@ def monthly_cost_percentiles(
     counted, and each learns its rank from a running sum that is split into narrow bands of cost.
     """
     group = ("symbol", "tick_month")
-    once = quotes.select(
-        "seq", "symbol", utc_month("time").alias("tick_month"), F.expr("ask - bid AS width")
-    ).distinct()
-    widths = join_contracts(once.groupBy(*group, "width").count(), instruments)
+    dated = quotes.select("seq", "symbol", utc_month("time").alias("tick_month"), F.expr("ask - bid AS width"))
+    widths = join_contracts(dated.distinct().groupBy(*group, "width").count(), instruments)
     costs = materialize(widths.select(*group, scale_by_contract("width").alias("cost"), "count"))
 
+    # Bands are about 0.4% wide, whatever the size and the sign of the costs.
     bands = Series(group, ("cost",), F.expr("floor(256 * signum(cost) * log1p(1e12 * abs(cost)))"))
     if is_flooded(costs, bands):
         costs, bands = split_evenly(costs, bands)
@@ -194,11 +192,9 @@ def widening_episodes(spread_bars: DataFrame, factor: float = 2.0) -> DataFrame:
         return F.lag(shift("end_minute", MINUTE)).over(window) == F.col("start_minute")
 
     measures = [
-        "max(end_minute) AS end_minute",
-        "sum(bars) AS bars",
-        "max(peak_spread) AS peak_spread",
-        "min_by(peak_minute, struct(-peak_spread, peak_minute)) AS peak_minute",
+        F.expr("max(end_minute) AS end_minute"),
+        F.expr("sum(bars) AS bars"),
+        F.expr("max(peak_spread) AS peak_spread"),
+        F.expr("min_by(peak_minute, struct(-peak_spread, peak_minute)) AS peak_minute"),
     ]
-    return merge_runs(
-        wide, Series(("symbol",), ("start_minute",), F.col("day")), adjoins, list(map(F.expr, measures))
-    )
+    return merge_runs(wide, Series(("symbol",), ("start_minute",), F.col("day")), adjoins, measures)

@@ -7,8 +7,9 @@ each block the swing in which it starts; and then all blocks are walked side by
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,18 @@ from spreadloom.operators.blocks import bar_series, join_block_summaries
 from spreadloom.operators.ordered import with_position
 from spreadloom.session import materialize
 
-# Whether the price is rising, and the minute number and close of the extreme so far.
-Swing = tuple[bool, int, float]
+_BLOCK = "symbol string, block long"
+_DIGESTS = f"{_BLOCK}, first_minute long, first_close double, rising boolean, minutes array<long>, closes array<double>"
+_STARTS = f"{_BLOCK}, rising boolean, extreme_minute long, extreme double"
+_POINTS = "symbol string, kind string, minute long, close double, confirmed_minute long"
+
+
+class Swing(NamedTuple):
+    """The direction of the price, and the minute number and close of its extreme so far."""
+
+    rising: bool
+    minute: int
+    close: float
 
 
 @dataclass(frozen=True)
@@ -31,18 +42,18 @@ class Zigzag:
     fall: float
     rise: float
 
-    def walk(self, swing: Swing, minutes: Sequence[int], closes: Sequence[float]) -> tuple[Swing, list[tuple]]:
+    def walk(self, swing: Swing, minutes: np.ndarray, closes: np.ndarray) -> tuple[Swing, list[tuple]]:
         """The swing after these bars, and the extremes that they confirm."""
         rising, extreme_minute, extreme = swing
         confirmed = []
-        for minute, close in zip(minutes, closes):
+        for minute, close in zip(minutes.tolist(), closes.tolist()):
             reverses = close <= self.fall * extreme if rising else close >= self.rise * extreme
             if reverses:
                 confirmed.append(("peak" if rising else "trough", extreme_minute, extreme, minute))
                 rising = not rising
             if reverses or (close > extreme if rising else close < extreme):
                 extreme_minute, extreme = minute, close
-        return (rising, extreme_minute, extreme), confirmed
+        return Swing(rising, extreme_minute, extreme), confirmed
 
     def digest(self, minutes: np.ndarray, closes: np.ndarray) -> tuple[bool | None, np.ndarray, np.ndarray]:
         """How a block ends: a direction and its extreme, or None and a few bars that stand for all.
@@ -54,11 +65,9 @@ class Zigzag:
         lows = np.minimum.accumulate(closes)
         rallies = np.flatnonzero(lows <= self.fall * closes)
         if len(rallies):
-            start = rallies[0]
-            (rising, minute, close), _ = self.walk(
-                (True, minutes[start], closes[start]), minutes[start:].tolist(), closes[start:].tolist()
-            )
-            return rising, np.array([minute]), np.array([close])
+            top = rallies[0]
+            ending, _ = self.walk(Swing(True, minutes[top], closes[top]), minutes[top:], closes[top:])
+            return ending.rising, np.array([ending.minute]), np.array([ending.close])
 
         new_lows = np.flatnonzero(np.diff(lows, prepend=np.inf) < 0)
         tops = new_lows + [bounce.argmax() for bounce in np.split(closes, new_lows[1:])]
@@ -74,54 +83,48 @@ def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int =
     A symbol starts as rising from its first bar. A move of ``reversal`` against the swing ends it.
     """
     rule = Zigzag(fall=1 - reversal, rise=1 + reversal)
-
-    def digest_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(
-                (row.symbol, row.block, row.minutes[0], row.closes[0], *rule.digest(row.minutes, row.closes))
-                for row in batch.itertuples()
-            )
-
-    def chain_blocks(digests: pd.DataFrame) -> pd.DataFrame:
-        swing, starts = None, []
-        for row in digests.sort_values("block").itertuples():
-            swing = swing or (True, row.first_minute, row.first_close)
-            starts.append((row.symbol, row.block, *swing))
-            known = not pd.isna(row.ends_rising)
-            swing = (
-                row.ends_rising, row.minutes[0], row.closes[0]
-            ) if known else rule.walk(swing, row.minutes, row.closes)[0]
-        return pd.DataFrame(starts)
-
-    def walk_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [
-                (row.symbol, *point)
-                for row in batch.itertuples()
-                for point in rule.walk(
-                    (row.rising, row.extreme_minute, row.extreme), row.minutes.tolist(), row.closes.tolist()
-                )[1]
-            ]
-            if found:
-                yield pd.DataFrame(found)
-
     numbered = bars.select("symbol", period_no("minute", MINUTE).alias("minute_no"), "close")
     blocks = materialize(
         numbered.groupBy("symbol", F.expr(f"floor(minute_no / {block_minutes}) AS block"))
         .agg(F.expr("sort_array(collect_list(struct(minute_no, close))) AS bars"))
         .selectExpr("symbol", "block", "bars.minute_no AS minutes", "bars.close AS closes")
     )
-    digests = blocks.mapInPandas(
-        digest_blocks,
-        "symbol string, block long, first_minute long, first_close double, "
-        "ends_rising boolean, minutes array<long>, closes array<double>",
-    )
-    starts = digests.groupBy("symbol").applyInPandas(
-        chain_blocks, "symbol string, block long, rising boolean, extreme_minute long, extreme double"
-    )
-    points = join_block_summaries(blocks, starts, ["symbol", "block"]).mapInPandas(
-        walk_blocks, "symbol string, kind string, minute long, close double, confirmed_minute long"
-    )
+    digests = blocks.mapInPandas(lambda batches: _digest_blocks(rule, batches), _DIGESTS)
+    starts = digests.groupBy("symbol").applyInPandas(lambda own: _chain_digests(rule, own), _STARTS)
+    started = join_block_summaries(blocks, starts, ["symbol", "block"])
+    points = started.mapInPandas(lambda batches: _walk_blocks(rule, batches), _POINTS)
+
     timed = points.withColumns({name: period_start(name, MINUTE) for name in ("minute", "confirmed_minute")})
     counted = with_position(materialize(timed), bar_series())
     return counted.selectExpr("symbol", "position + 1 AS swing_no", "kind", "minute", "close", "confirmed_minute")
+
+
+def _digest_blocks(rule: Zigzag, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame(
+            (row.symbol, row.block, row.minutes[0], row.closes[0], *rule.digest(row.minutes, row.closes))
+            for row in batch.itertuples()
+        )
+
+
+def _chain_digests(rule: Zigzag, digests: pd.DataFrame) -> pd.DataFrame:
+    """The swing in which each block of one symbol starts."""
+    rows = list(digests.sort_values("block").itertuples())
+    swing, starts = Swing(True, rows[0].first_minute, rows[0].first_close), []
+    for row in rows:
+        starts.append((row.symbol, row.block, *swing))
+        if pd.isna(row.rising):
+            swing, _ = rule.walk(swing, row.minutes, row.closes)
+        else:
+            swing = Swing(row.rising, row.minutes[0], row.closes[0])
+    return pd.DataFrame(starts)
+
+
+def _walk_blocks(rule: Zigzag, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        points = []
+        for row in batch.itertuples():
+            _, confirmed = rule.walk(Swing(row.rising, row.extreme_minute, row.extreme), row.minutes, row.closes)
+            points += [(row.symbol, *point) for point in confirmed]
+        if points:
+            yield pd.DataFrame(points)

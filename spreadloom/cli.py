@@ -12,6 +12,7 @@ from spreadloom.learning.features import HOLDOUT_START
 from spreadloom.menu import QUERIES
 from spreadloom.plans import ingest, public_feed, terminal
 from spreadloom.ranges import DEFAULT_CHUNK_DAYS, DEFAULT_RANGE, TimeRange, as_utc
+from spreadloom.schemas import SPREAD_BAR_KEY
 from spreadloom.session import build_session
 from spreadloom.sources.downloads import DOWNLOAD_FEEDS, read_download_cache
 from spreadloom.sources.feeds import TERMINAL_TICKS
@@ -92,6 +93,12 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.archive_ticks(spark, args.data, args.output).read()
 
 
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Take over a store that was kept elsewhere: add the unseen keys of the landed stored_bars."""
+    rows = spread_store.one_row_per_key(Landing(spark, args.data).stored_bars())
+    public_feed.open_store(spark, args.output).insert_new(rows, SPREAD_BAR_KEY)
+
+
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the store's null and repeated keys."""
     return spread_store.check_keys(public_feed.open_store(spark, args.output).read(), args.strict)
@@ -171,6 +178,7 @@ def build_parser() -> ArgumentParser:
     add("ingest", ingest_files, data, output, span, cached).add_argument("feed", choices=DOWNLOAD_FEEDS)
     add("land", land, data, output, cached)
     add("archive", archive, data, output)
+    add("adopt", adopt, data, output)
     add("check", check, output).add_argument("--strict", action="store_true", help="fail if there is a broken key")
     add("compact", compact, output)
     add("export", export, output)

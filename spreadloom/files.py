@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +19,9 @@ class Folder:
         self.file_system = self.location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child.location = f"{self.path}/{name}", self._make_path(self.location, name)
+        return child
 
     def uri(self) -> str:
         """The absolute path with its file system's scheme."""
@@ -49,22 +52,22 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Leave an empty file whose presence records a fact."""
-        self.file_system.createNewFile(self._make_path(self.location, name))
+        self.file_system.createNewFile((self / name).location)
 
     def rename(self, name: str, new_name: str) -> None:
-        if not self.file_system.rename(self._make_path(self.location, name), self._make_path(self.location, new_name)):
+        if not self.file_system.rename((self / name).location, (self / new_name).location):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
     def write_text(self, name: str, text: str) -> None:
-        with closing(self.file_system.create(self._make_path(self.location, name), True)) as stream:
+        with closing(self.file_system.create((self / name).location, True)) as stream:
             stream.write(text.encode())
 
     def read_text(self, name: str) -> str:
-        with closing(self.file_system.open(self._make_path(self.location, name))) as stream:
+        with closing(self.file_system.open((self / name).location)) as stream:
             return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
     def set_modified(self, name: str, epoch_millis: int) -> None:
-        self.file_system.setTimes(self._make_path(self.location, name), epoch_millis, -1)
+        self.file_system.setTimes((self / name).location, epoch_millis, -1)
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

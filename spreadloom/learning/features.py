@@ -16,9 +16,7 @@ HOLDOUT_START = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
 RETURN_MINUTES = (1, 5, 15)
 VOLATILITY_MINUTES = 30
-DIRECTION_FEATURES = (
-    *[f"return_{minutes}" for minutes in RETURN_MINUTES], "body", "bar_range", "volatility_30", "hour_of_day"
-)
+DIRECTION_FEATURES = ("return_1", "return_5", "return_15", "body", "bar_range", "volatility_30", "hour_of_day")
 
 # Model inputs lie from -1 to 1 whatever the symbol's price level and volatility, so one model fits all
 # symbols and a bad print cannot pull it far.
@@ -35,7 +33,7 @@ TREND_INPUTS = {
 
 
 def with_features(bars: DataFrame) -> DataFrame:
-    """Add ``DIRECTION_FEATURES``, and ``next_close`` and ``up`` from the bar exactly one minute later.
+    """Add ``minute_no``, ``DIRECTION_FEATURES``, and ``next_close`` and ``up`` from the bar exactly one minute later.
 
     Lags go by the clock, so a feature is null where the bar that it needs is missing.
     """
@@ -52,19 +50,21 @@ def with_features(bars: DataFrame) -> DataFrame:
     )
     recent = pages.window().rangeBetween(1 - VOLATILITY_MINUTES, 0)
     volatile = moves.withColumn("volatility_30", F.sqrt(F.avg(F.expr("return_1 * return_1")).over(recent)))
-    return pages.own(volatile).withColumn("hour_of_day", utc_hour("minute")).drop("minute_no", "page")
+    return pages.own(volatile).withColumn("hour_of_day", utc_hour("minute")).drop("page")
+
+
+def with_formulas(rows: DataFrame, formulas: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
 def with_shape(bars: DataFrame) -> DataFrame:
     """Add ``SHAPE_INPUTS``, which need only the bar's own prices."""
-    return bars.selectExpr("*", *[f"{formula} AS {name}" for name, formula in SHAPE_INPUTS.items()])
+    return with_formulas(bars, SHAPE_INPUTS)
 
 
 def with_model_inputs(bars: DataFrame) -> DataFrame:
     """Add the features, the label, ``SHAPE_INPUTS`` and ``TREND_INPUTS``."""
-    return with_shape(with_features(bars)).selectExpr(
-        "*", *[f"{formula} AS {name}" for name, formula in TREND_INPUTS.items()]
-    )
+    return with_formulas(with_features(bars), SHAPE_INPUTS | TREND_INPUTS)
 
 
 def split_at(examples: DataFrame, holdout_start: datetime) -> tuple[DataFrame, DataFrame]:

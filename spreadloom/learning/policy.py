@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import MINUTE, period_no
 from spreadloom.learning.features import HOLDOUT_START, split_at, with_features
 from spreadloom.learning.registry import latest_version, new_version
 from spreadloom.operators.blocks import bar_series
@@ -47,18 +46,22 @@ _TOTALS = ("bars", "move", "toll")
 
 
 def market_states(spread_bars: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Each listed bar with its ``state``, which is null while there is no volatility to measure by."""
+    """Each listed bar with its ``state``, which is null while there is no volatility to measure by.
+
+    ``move`` and ``toll`` are the next minute's return and half the spread in units of volatility, for
+    learning. ``gain`` and ``fee`` are the same in money per contract, for keeping the books.
+    """
     bars = with_features(join_contracts(spread_bars, instruments)).selectExpr(
         "*", "nullif(volatility_30, 0) AS unit", "greatest(spread, 0) / (contract * close) AS relative_spread"
     )
     state = "0"
     for indicator, borders in STATE_BORDERS.items():
-        state = f"({state}) * {len(borders) + 1}" + "".join(
-            f" + int({indicator} > {border} * unit)" for border in borders
-        )
+        passed = " + ".join(f"int({indicator} > {border} * unit)" for border in borders)
+        state = f"({state}) * {len(borders) + 1} + {passed}"
     # A spread of zero or less is a fault of the feed and no offer to trade for free.
     return bars.selectExpr(
         *MINUTE_KEY,
+        "minute_no",
         f"if(spread > 0, {state}, NULL) AS state",
         "return_1 IS NULL AS follows_break",
         "ln(next_close / close) / unit AS move",
@@ -71,12 +74,12 @@ def market_states(spread_bars: DataFrame, instruments: DataFrame) -> DataFrame:
 def learn_policy(history: DataFrame) -> DataFrame:
     """The band from ``lowest`` to ``highest`` position per symbol and state; a null symbol has the market's."""
     pages = Pages("minute_no", after=1)
-    paged = pages.split(history.withColumn("minute_no", period_no("minute", MINUTE)))
-    steps = pages.own(paged.withColumn("next_state", pages.value_at("state", 1))).dropna(subset=["state", "next_state"])
+    followed = pages.own(pages.split(history).withColumn("next_state", pages.value_at("state", 1)))
+    step = ["state", "next_state"]
     totals = materialize(
-        steps.groupingSets(
-            [["symbol", "state", "next_state"], ["state", "next_state"]], "symbol", "state", "next_state"
-        ).agg(
+        followed.dropna(subset=step)
+        .groupingSets([["symbol", *step], step], "symbol", *step)
+        .agg(
             F.expr("count(*) AS bars"),
             F.expr(f"sum(greatest(-{_LARGEST_MOVE}, least({_LARGEST_MOVE}, move))) AS move"),
             F.expr(f"sum(least({_LARGEST_MOVE}, toll)) AS toll"),
@@ -90,9 +93,8 @@ def learn_policy(history: DataFrame) -> DataFrame:
 
     def solve(own: pd.DataFrame) -> pd.DataFrame:
         lowest, highest = best_bands(*(prior + _as_tensor(own)))
-        return pd.DataFrame(
-            {"symbol": own["symbol"].iloc[0], "state": range(STATES), "lowest": lowest, "highest": highest}
-        )
+        symbol = own["symbol"].iloc[0]
+        return pd.DataFrame({"symbol": symbol, "state": range(STATES), "lowest": lowest, "highest": highest})
 
     return totals.groupBy("symbol").applyInPandas(solve, "symbol string, state int, lowest int, highest int")
 
@@ -122,20 +124,11 @@ def follow_policy(states: DataFrame, policy: DataFrame) -> DataFrame:
     banded = banded.withColumns({side: F.expr(f"coalesce({side}, market_{side}, 0)") for side in ("lowest", "highest")})
 
     # Whether one is long, or short, was settled by the last bar whose band left no choice about it.
-    last_word = with_earlier_max(
-        banded,
-        bar_series(),
-        long_since=F.expr(
-            "if(follows_break OR lowest = 1 OR highest < 1, struct(minute, int(lowest = 1) AS held), NULL)"
-        ),
-        short_since=F.expr(
-            "if(follows_break OR highest = -1 OR lowest > -1, struct(minute, int(highest = -1) AS held), NULL)"
-        ),
-    )
+    long = F.expr("if(follows_break OR lowest = 1 OR highest < 1, struct(minute, int(lowest = 1) AS held), NULL)")
+    short = F.expr("if(follows_break OR highest = -1 OR lowest > -1, struct(minute, int(highest = -1) AS held), NULL)")
     return (
-        last_word.selectExpr(
-            "*", "if(follows_break, 0, coalesce(long_since.held, 0) - coalesce(short_since.held, 0)) AS held"
-        )
+        with_earlier_max(banded, bar_series(), was_long=long, was_short=short)
+        .selectExpr("*", "if(follows_break, 0, coalesce(was_long.held, 0) - coalesce(was_short.held, 0)) AS held")
         .selectExpr("*", "greatest(lowest, least(highest, held)) AS position")
         .selectExpr(
             *MINUTE_KEY,
@@ -164,12 +157,12 @@ def trade_decisions(
     with new_version(spark, f"{output}/model") as version:
         learn_policy(history).write.parquet(f"{version.path}/bands")
     decisions = materialize(follow_policy(held_out, load_policy(spark, f"{output}/model")))
-    results = [
-        "count(*) AS bars",
-        "count_if(position != 0) AS bars_in_market",
-        *[f"sum({name}) AS {name}" for name in ("gross", "cost", "net")],
-    ]
-    write_report(decisions.groupBy("symbol").agg(*map(F.expr, results)), f"{output}/reports/holdout")
+    results = decisions.groupBy("symbol").agg(
+        F.expr("count(*) AS bars"),
+        F.expr("count_if(position != 0) AS bars_in_market"),
+        *[F.sum(name).alias(name) for name in ("gross", "cost", "net")],
+    )
+    write_report(results, f"{output}/reports/holdout")
     return decisions
 
 

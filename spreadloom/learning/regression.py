@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.spreads import BASIS_POINTS, log_move_bps, scale_by_contract, spread_proxy
 from spreadloom.functions.times import utc_hour
-from spreadloom.learning.features import HOLDOUT_START, split_at
+from spreadloom.learning.features import HOLDOUT_START, split_at, with_formulas
 from spreadloom.learning.registry import latest_version, new_version, save_pipeline
 from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.joins import join_contracts
@@ -66,15 +66,12 @@ class SpreadModel:
     @classmethod
     def fit(cls, bars: DataFrame) -> SpreadModel:
         """Learn from sound bars that have a ``contract`` and a ``tick_spread``."""
-        known = _with_log_range(bars.where("tick_spread > 0")).selectExpr(
-            "*", "ln(tick_spread / (contract * close)) AS log_spread"
-        )
-        levels = materialize(
-            known.rollup("symbol").agg(F.expr("avg(log_spread) AS level"), F.expr("avg(log_range) AS usual_range"))
-        )
-        examples = _with_spread_inputs(known.join(levels, "symbol")).selectExpr(
-            "*", "log_spread - level AS spread_deviation"
-        )
+        log_spread = F.expr("ln(tick_spread / (contract * close))")
+        known = _with_log_range(bars.where("tick_spread > 0")).withColumn("log_spread", log_spread)
+        usual = F.avg("log_spread").alias("level"), F.avg("log_range").alias("usual_range")
+        levels = materialize(known.rollup("symbol").agg(*usual))
+        inputs = _with_spread_inputs(known.join(levels, "symbol"))
+        examples = inputs.selectExpr("*", "log_spread - level AS spread_deviation")
         return cls(levels, fit_regression(examples, list(SPREAD_INPUTS), "spread_deviation", prior_slope=0))
 
     @classmethod
@@ -105,11 +102,8 @@ def estimate_spreads(
     high minus low.
     """
     matched = join_contracts(bars.join(minute_quote_width(quotes), BY_MINUTE, "left"), instruments)
-    minutes = materialize(
-        matched.select(
-            *MINUTE_KEY, "high", "low", "close", "contract", scale_by_contract("quote_width").alias("tick_spread")
-        )
-    )
+    tick_spread = scale_by_contract("quote_width").alias("tick_spread")
+    minutes = materialize(matched.select(*MINUTE_KEY, "high", "low", "close", "contract", tick_spread))
     is_history = F.col("minute") < as_utc(holdout_start)
     model = SpreadModel.fit(minutes.where(is_history))
     estimated = model.with_estimate(minutes.where(~is_history))
@@ -173,6 +167,4 @@ def _with_log_range(bars: DataFrame) -> DataFrame:
 
 
 def _with_spread_inputs(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("hour", utc_hour("minute")).selectExpr(
-        "*", *[f"{formula} AS {name}" for name, formula in SPREAD_INPUTS.items()]
-    )
+    return with_formulas(bars.withColumn("hour", utc_hour("minute")), SPREAD_INPUTS)

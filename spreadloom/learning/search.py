@@ -8,17 +8,18 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import MINUTE, period_no
 from spreadloom.learning.direction import BAR_INPUTS, fit_classifier, score_metrics, with_prob_up
-from spreadloom.learning.features import HOLDOUT_START, split_at, with_model_inputs
+from spreadloom.learning.features import HOLDOUT_START, split_at, with_formulas, with_model_inputs
 from spreadloom.learning.registry import save_pipeline
 from spreadloom.operators.pages import Pages
 from spreadloom.ranges import EPOCH
@@ -54,54 +55,48 @@ class Candidate:
         return fit_classifier(examples, self.inputs, self.classifier(**self.settings))
 
 
+class Trial(NamedTuple):
+    """A candidate and its mean results over the folds."""
+
+    candidate: Candidate
+    log_loss: float
+    accuracy: float
+
+
+_LINEAR = {"maxIter": 20, "tol": 1e-4}
+_FOREST = {"numTrees": 16, "minInstancesPerNode": 20, "seed": _SEED}
+_NETWORK = {"layers": [len(SEQUENCE_INPUTS), 6, 2], "maxIter": 15, "blockSize": 1024, "seed": _SEED}
 CANDIDATES = (
-    Candidate("logistic", LogisticRegression, {"regParam": 0.001, "maxIter": 20, "tol": 1e-4}),
-    Candidate("logistic", LogisticRegression, {"regParam": 0.1, "maxIter": 20, "tol": 1e-4}),
-    Candidate(
-        "forest", RandomForestClassifier, {"numTrees": 16, "maxDepth": 3, "minInstancesPerNode": 20, "seed": _SEED}
-    ),
-    Candidate(
-        "forest", RandomForestClassifier, {"numTrees": 16, "maxDepth": 5, "minInstancesPerNode": 20, "seed": _SEED}
-    ),
-    Candidate(
-        "time_delay_network",
-        MultilayerPerceptronClassifier,
-        {"layers": [len(SEQUENCE_INPUTS), 6, 2], "maxIter": 15, "blockSize": 1024, "seed": _SEED},
-        SEQUENCE_INPUTS,
-    ),
-    Candidate(
-        "echo_state_network", LogisticRegression, {"regParam": 0.01, "maxIter": 20, "tol": 1e-4}, RESERVOIR_INPUTS
-    ),
+    Candidate("logistic", LogisticRegression, {"regParam": 0.001, **_LINEAR}),
+    Candidate("logistic", LogisticRegression, {"regParam": 0.1, **_LINEAR}),
+    Candidate("forest", RandomForestClassifier, {"maxDepth": 3, **_FOREST}),
+    Candidate("forest", RandomForestClassifier, {"maxDepth": 5, **_FOREST}),
+    Candidate("time_delay_network", MultilayerPerceptronClassifier, _NETWORK, SEQUENCE_INPUTS),
+    Candidate("echo_state_network", LogisticRegression, {"regParam": 0.01, **_LINEAR}, RESERVOIR_INPUTS),
 )
 
 
 def search_inputs(bars: DataFrame) -> DataFrame:
     """Every bar with its label and the inputs of all candidates; the kept model can score these rows."""
+    kept = [*MINUTE_KEY, *BAR_INPUTS, "up"]
+    rows = with_model_inputs(bars).select(*kept, "minute_no", F.struct(*SEQUENCE_CHANNELS).alias("step"))
     pages = Pages("minute_no", before=SEQUENCE_MINUTES - 1)
-    rows = with_model_inputs(bars).select(
-        *MINUTE_KEY, *BAR_INPUTS, "up", period_no("minute", MINUTE).alias("minute_no")
-    )
-    paged = pages.split(rows.withColumn("step", F.struct(*SEQUENCE_CHANNELS)))
-    steps = pages.own(
-        paged.withColumns({f"step_{ago}": pages.value_at("step", -ago) for ago in range(SEQUENCE_MINUTES)})
-    )
+    lagged = {f"step_{ago}": pages.value_at("step", -ago) for ago in range(SEQUENCE_MINUTES)}
     # A missing minute reads as one in which nothing happened.
     flat = [
         f"coalesce(step_{ago}.{channel}, 0) AS {channel}_{ago}"
         for ago in range(SEQUENCE_MINUTES)
         for channel in SEQUENCE_CHANNELS
     ]
-    sequences = steps.selectExpr(*MINUTE_KEY, *BAR_INPUTS, "up", *flat)
-    echoed = sequences.withColumn(
-        "neurons", F.pandas_udf(_reservoir_state, "array<double>")(F.struct(*SEQUENCE_INPUTS))
-    )
-    return echoed.selectExpr(
-        *sequences.columns, *[f"neurons[{index}] AS {name}" for index, name in enumerate(RESERVOIR_INPUTS)]
-    )
+    sequences = pages.own(pages.split(rows).withColumns(lagged)).selectExpr(*kept, *flat)
+
+    state = F.pandas_udf(_reservoir_state, "array<double>")(F.struct(*SEQUENCE_INPUTS))
+    neurons = {name: f"state[{index}]" for index, name in enumerate(RESERVOIR_INPUTS)}
+    return with_formulas(sequences.withColumn("state", state), neurons).drop("state")
 
 
 def time_folds(examples: DataFrame, folds: int) -> list[tuple[DataFrame, DataFrame]]:
-    """Cut history into ``folds + 1`` stretches of about equal size; each is validated by all before it."""
+    """Cut history into ``folds + 1`` stretches of about equal size. A fold is one of them and all before it."""
     shares = [index / (folds + 1) for index in range(1, folds + 1)]
     minutes = examples.select(period_no("minute", MINUTE).alias("minute_no")).approxQuantile("minute_no", shares, 0.001)
     borders = [EPOCH + minute * MINUTE for minute in sorted(set(minutes))]
@@ -127,30 +122,22 @@ def search_models(
     if not splits:
         return spark.createDataFrame([], LEADERBOARD)
 
-    def trial(candidate: Candidate, training: DataFrame, validation: DataFrame) -> Row:
-        return score_metrics(with_prob_up(candidate.fit(training), validation)).first()
+    def validate(candidate: Candidate) -> Trial:
+        scores = [score_metrics(with_prob_up(candidate.fit(training), later)).first() for training, later in splits]
+        return Trial(candidate, fmean(row.log_loss for row in scores), fmean(row.accuracy for row in scores))
 
-    trials = iter(
-        run_together(spark, *[partial(trial, candidate, *split) for candidate in candidates for split in splits])
-    )
-    results = [(candidate, [next(trials) for _ in splits]) for candidate in candidates]
-    means = [
-        (candidate, fmean(row.log_loss for row in rows), fmean(row.accuracy for row in rows))
-        for candidate, rows in results
-    ]
-    ranking = sorted(means, key=lambda entry: entry[1])
+    trials = run_together(spark, *[partial(validate, candidate) for candidate in candidates], at_once=6)
+    trials.sort(key=lambda trial: trial.log_loss)
 
-    best = ranking[0][0].fit(history)
+    best = trials[0].candidate.fit(history)
     save_pipeline(spark, best, f"{output}/model")
     holdout = score_metrics(with_prob_up(best, held_out)).first()
-    leaderboard = spark.createDataFrame(
-        [
-            (place, candidate.family, json.dumps(candidate.settings), len(splits), log_loss, accuracy, place == 1)
-            + (tuple(holdout) if place == 1 else (None, None, None))
-            for place, (candidate, log_loss, accuracy) in enumerate(ranking, 1)
-        ],
-        LEADERBOARD,
-    )
+
+    rows = []
+    for place, (candidate, *results) in enumerate(trials, 1):
+        outcome = (True, *holdout) if place == 1 else (False, None, None, None)
+        rows.append((place, candidate.family, json.dumps(candidate.settings), len(splits), *results, *outcome))
+    leaderboard = spark.createDataFrame(rows, LEADERBOARD)
     write_report(leaderboard, f"{output}/reports/leaderboard")
     return leaderboard
 

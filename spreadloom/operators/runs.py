@@ -34,9 +34,8 @@ def merge_runs(
         window = Window.partitionBy(*scope, *series.keys).orderBy(*series.order)
         opens = ~F.coalesce(allowed(window), F.lit(False))
         marked = pieces.withColumns({"_opens": opens, "_last": F.lead(F.lit(True)).over(window).isNull()})
-        numbered = marked.withColumn(
-            "_run", F.count_if("_opens").over(window.rowsBetween(Window.unboundedPreceding, 0))
-        )
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        numbered = marked.withColumn("_run", F.count_if("_opens").over(so_far))
         return numbered.groupBy(*series.keys, *scope, "_run").agg(
             *[F.expr(f"max(if(_opens, {name}, NULL)) AS {name}") for name in series.order],
             *measures,

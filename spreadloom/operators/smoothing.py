@@ -79,9 +79,8 @@ def with_smoothed(paged: DataFrame, pages: Pages, **smoothings: Smoothing) -> Da
         scale = F.expr(f"if(position >= {smoothing.start}, pow({smoothing.decay!r}D, position % {pages.size}), NULL)")
         return scale * (F.col(f"_carried_{name}") + F.sum(name).over(so_far))
 
-    smoothed = join_block_summaries(terms, carries, ["symbol", "page"]).withColumns(
-        {name: result(name, one) for name, one in smoothings.items()}
-    )
+    joined = join_block_summaries(terms, carries, ["symbol", "page"])
+    smoothed = joined.withColumns({name: result(name, smoothing) for name, smoothing in smoothings.items()})
     return smoothed.drop(*[f"_carried_{name}" for name in smoothings])
 
 
@@ -102,6 +101,5 @@ def _carry(total: str, smoothing: Smoothing, pages: Pages) -> Column:
     page_decay = smoothing.decay**pages.size
     reach = math.ceil(_LOG_DOUBLE_RANGE / -math.log(page_decay))
     earlier = Window.partitionBy("symbol").orderBy("page").rowsBetween(-reach, -1)
-    return F.aggregate(
-        F.collect_list(total).over(earlier), F.lit(0.0), lambda carried, page: (carried + page) * page_decay
-    )
+    totals = F.collect_list(total).over(earlier)
+    return F.aggregate(totals, F.lit(0.0), lambda carried, page: (carried + page) * page_decay)

@@ -19,7 +19,7 @@ from spreadloom.ranges import TimeRange
 from spreadloom.schemas import MINUTE_KEY, SPREAD_BAR_KEY, SPREAD_BARS
 from spreadloom.session import materialize, run_together
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS
-from spreadloom.sources.landing import Instruments, Landing, instrument_table
+from spreadloom.sources.landing import STORE_FOLDER, Instruments, Landing, instrument_table
 from spreadloom.store.catalog import register_table, table_name_for
 from spreadloom.store.datasets import set_aside, write_report
 from spreadloom.store.export import export_history, read_export
@@ -95,7 +95,7 @@ def build_spread_bars(
 
 def open_store(spark: SparkSession, output: str) -> SpreadStore:
     """The store that the jobs keep under ``output``."""
-    return SpreadStore(spark, f"{output}/spread_bars")
+    return SpreadStore(spark, f"{output}/{STORE_FOLDER}")
 
 
 def incremental_load(

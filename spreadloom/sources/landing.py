@@ -18,6 +18,15 @@ from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, Feed
 
 Instruments = DataFrame | Iterable[tuple[str, float]]
 
+STORE_FOLDER = "spread_bars"
+_CSV_OPTIONS = {
+    "header": True,
+    # A file whose header differs from the first one's is then an error, instead of being read wrongly.
+    "enforceSchema": False,
+    "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": True,
+}
+
 
 def instrument_table(spark: SparkSession, instruments: Instruments) -> DataFrame:
     """The symbols to process and their contract sizes, from a table or from (symbol, contract) pairs."""
@@ -44,8 +53,7 @@ class Landing:
 
     def location(self, feed: Feed) -> Folder | None:
         """Where the feed's files are, if it has any."""
-        candidates = (self.folder / f"{feed.name}.{suffix}" for suffix in ("parquet", "csv"))
-        return next((candidate for candidate in candidates if candidate.exists()), None)
+        return self._first_present(f"{feed.name}.parquet", f"{feed.name}.csv")
 
     def landed(self, feed: Feed) -> DataFrame:
         """The feed's rows as they landed, in its declared schema."""
@@ -53,7 +61,7 @@ class Landing:
         if location is None:
             return empty_table(self.spark, feed.schema)
         if location.path.endswith(".parquet"):
-            return self.spark.read.schema(feed.schema).parquet(location.path).select(*feed.schema.names)
+            return self._parquet(location, feed.schema)
         return self._csv(feed, location)
 
     def rows(self, feed: Feed, span: TimeRange | None = None) -> DataFrame:
@@ -78,37 +86,39 @@ class Landing:
         return self.rows(feed).where(is_quote())
 
     def stored_bars(self) -> DataFrame:
-        """The rows of an existing spread-bar store, unchecked."""
-        if not (self.folder / "stored_bars.parquet").exists():
+        """The unchecked rows of ``stored_bars.parquet``, or else of the store that the loads keep in this folder."""
+        location = self._first_present("stored_bars.parquet", STORE_FOLDER)
+        if location is None:
             return empty_table(self.spark, schemas.SPREAD_BARS)
-        return self._table("stored_bars", schemas.SPREAD_BARS)
+        return self._parquet(location, schemas.SPREAD_BARS)
 
     def spread_bars(self) -> DataFrame:
         """One usable stored spread bar per symbol and minute."""
         return series.usable_spread_bars(self.stored_bars())
 
     def instruments(self) -> DataFrame:
-        return self._table("instruments", schemas.INSTRUMENTS)
+        return self._parquet(self.folder / "instruments.parquet", schemas.INSTRUMENTS)
 
     def downloads(self) -> DataFrame:
-        return self._table("downloads", schemas.DOWNLOADS)
+        return self._parquet(self.folder / "downloads.parquet", schemas.DOWNLOADS)
 
     def backfill_requests(self) -> DataFrame:
-        return self._table("backfill_requests", schemas.BACKFILL_REQUESTS)
+        return self._parquet(self.folder / "backfill_requests.parquet", schemas.BACKFILL_REQUESTS)
+
+    def _first_present(self, *names: str) -> Folder | None:
+        candidates = (self.folder / name for name in names)
+        return next((candidate for candidate in candidates if candidate.exists()), None)
 
-    def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder.path}/{name}.parquet").select(*schema.names)
+    def _parquet(self, location: Folder, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(location.path).select(*schema.names)
 
     def _csv(self, feed: Feed, location: Folder) -> DataFrame:
         """Files that share one header. Files with differing headers go through ``sources.downloads``."""
         if not location.data_names():
             return empty_table(self.spark, feed.schema)
-        options = {
-            "header": True, "enforceSchema": False, "ignoreLeadingWhiteSpace": True, "ignoreTrailingWhiteSpace": True
-        }
-        names = self.spark.read.csv(location.path, **options).columns
+        names = self.spark.read.csv(location.path, **_CSV_OPTIONS).columns
         if set(names) <= {"symbol"}:
             return empty_table(self.spark, feed.schema)
         # Declaring every column as text keeps a folder such as symbol=007 from being read as a number.
         as_text = ", ".join(f"`{name}` string" for name in names)
-        return feed.conform(self.spark.read.csv(location.path, schema=as_text, **options))
+        return feed.conform(self.spark.read.csv(location.path, schema=as_text, **_CSV_OPTIONS))

@@ -30,7 +30,10 @@ _LAST_BATCH = "_LAST_BATCH"
 
 @dataclass(frozen=True)
 class Layout:
-    """The folder levels of a table, as text expressions over its columns, and the order inside its files."""
+    """The folder levels of a table, as text expressions over its columns, and the order inside its files.
+
+    Without an order, rows are written as they come and need no shuffle.
+    """
 
     partitions: dict[str, Column]
     order: tuple[str, ...]
@@ -151,6 +154,8 @@ class Table:
         """Few, sorted files per partition. Rebalancing joins small partitions and splits a hot one."""
         names = list(self.layout.partitions)
         placed = rows.select(*self.schema.names).withColumns(self.layout.partitions)
+        if not self.layout.order:
+            return placed
         return placed.hint("rebalance", *names).sortWithinPartitions(*names, *self.layout.order)
 
     def _publish(self, stage: Folder) -> None:

@@ -11,7 +11,7 @@ from spreadloom.files import Folder
 from spreadloom.sources.feeds import Feed
 from spreadloom.sources.landing import Landing
 
-_FILE_BYTES = 16 * 2**20
+_SMALLEST_FILE, _LARGEST_FILE = 2**19, 2**27
 _MAX_FILES_PER_BATCH = 1000
 
 
@@ -38,7 +38,9 @@ def replay(landing: Landing, feed: Feed, folder: str, batches: int = 3) -> DataF
     ``folder`` must be new.
     """
     source = landing.location(feed)
-    files_per_batch = max(1, math.ceil((source.size() if source else 0) / batches / _FILE_BYTES))
+    batch_bytes = (source.size() if source else 0) / batches
+    busy_cores = min(landing.spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / _SMALLEST_FILE))
+    files_per_batch = max(1, busy_cores, math.ceil(batch_bytes / _LARGEST_FILE))
     landing.landed(feed).repartitionByRange(batches * files_per_batch, "seq").write.parquet(folder)
 
     # The file source goes by modification time, and the tasks finished in no particular order.

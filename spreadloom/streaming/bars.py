@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -18,7 +19,7 @@ from spreadloom.operators import joins
 from spreadloom.operators.dedupe import keep_greatest, latest_per_minute
 from spreadloom.operators.minutes import TICK_TOTALS, minute_totals, with_mean_quotes
 from spreadloom.plans import terminal
-from spreadloom.schemas import MINUTE_KEY, PRICES, SPREAD_BAR_KEY, SPREAD_BARS
+from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES, SPREAD_BAR_KEY, SPREAD_BARS
 from spreadloom.session import materialize
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, TERMINAL_BARS
 from spreadloom.store.datasets import write_if_absent
@@ -47,12 +48,9 @@ class LiveSpreadBars(LiveJob):
         self.table = Table(spark, f"{output}/spread_bars", schema, by_day("minute"))
 
     def writer(self, bars: DataFrame, ticks: DataFrame) -> DataStreamWriter:
-        packed = PUBLIC_BARS.standardize(bars).select(
-            "symbol", "time", F.struct("time", "seq", *PRICES, "tick_volume").alias("bar")
-        )
-        return joins.union_all(
-            [packed, PRIMARY_TICKS.standardize(ticks).drop("seq", "vol")]
-        ).writeStream.foreachBatch(self.apply)
+        bar = F.struct("time", "seq", *PRICES, "tick_volume").alias("bar")
+        streams = [PUBLIC_BARS.standardize(bars).select("symbol", "time", bar), PRIMARY_TICKS.standardize(ticks)]
+        return joins.union_all(streams).drop("seq", "vol").writeStream.foreachBatch(self.apply)
 
     def apply(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
@@ -62,13 +60,12 @@ class LiveSpreadBars(LiveJob):
         bars = rows.where("bar IS NOT NULL").select(*MINUTE_KEY, "bar")
         minutes = (
             joins.union_all([stored, bars, minute_totals(rows.where("bar IS NULL"))])
-            .groupBy(*MINUTE_KEY)
+            .groupBy(BY_MINUTE)
             .agg(F.expr("max(bar) AS bar"), *[F.expr(f"sum({name}) AS {name}") for name in TICK_TOTALS])
         )
         priced = joins.join_contracts(with_mean_quotes(minutes), self.instruments).select("*", "bar.*")
-        self.table.rewrite(
-            joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS), batch_id
-        )
+        revised = joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS)
+        self.table.rewrite(revised, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where("bar IS NOT NULL").select(*SPREAD_BARS.names)
@@ -98,9 +95,8 @@ class StoreLoad(LiveJob):
         batch = materialize(terminal.spread_bars(first, spreads, self.instruments))
         fresh = self.store.unseen(batch, SPREAD_BAR_KEY, along="time")
         # Reported first and only once, since a replay would find the rows stored and count none.
-        write_if_absent(
-            self.spark, joins.count_new_rows(batch, fresh), f"{self.output}/reports/new_rows/batch_id={batch_id}"
-        )
+        report = f"{self.output}/reports/new_rows/batch_id={batch_id}"
+        write_if_absent(self.spark, joins.count_new_rows(batch, fresh), report)
         self.store.append(fresh)
 
     def read(self) -> DataFrame:
@@ -183,18 +179,22 @@ class LiveAverages(LiveJob):
 def _advance_averages(
     batches: Iterator[pd.DataFrame], state: GroupState, periods: dict[str, int]
 ) -> Iterator[pd.DataFrame]:
-    last_time, *last_averages = state.get if state.exists else (float("-inf"),)
+    """Carry one symbol's averages through its bars of one batch."""
+    last_time, *averages = state.get if state.exists else (-math.inf,)
     accepted = None
     for batch in batches:
         # Bars come in no order, but one that is overtaken once stays so. Only the others are held in memory.
         bars = pd.concat([accepted, batch]).sort_values("seq", ignore_index=True)
-        accepted = bars[(bars["time"] > last_time) & ~(bars["time"] <= bars["time"].cummax().shift())]
+        overtaken = bars["time"] <= bars["time"].cummax().shift()
+        accepted = bars[(bars["time"] > last_time) & ~overtaken]
     if accepted is None or accepted.empty:
         return
+
     closes = accepted["close"].to_list()
-    for (name, count), start in zip(periods.items(), last_averages or closes[:1] * len(periods)):
-        accepted = accepted.assign(
-            **{name: pd.Series([start, *closes]).ewm(span=count, adjust=False).mean().to_numpy()[1:]}
-        )
-    state.update((int(accepted["time"].iloc[-1]), *accepted[list(periods)].iloc[-1].to_list()))
-    yield accepted
+    starts = averages or [closes[0]] * len(periods)
+    smoothed = {
+        name: pd.Series([start, *closes]).ewm(span=count, adjust=False).mean().to_list()[1:]
+        for (name, count), start in zip(periods.items(), starts)
+    }
+    state.update((int(accepted["time"].iloc[-1]), *[values[-1] for values in smoothed.values()]))
+    yield accepted.assign(**smoothed)

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spreadloom.session import materialize
 from spreadloom.sources.feeds import Feed
 from spreadloom.store.tables import Table, by_day
 
@@ -49,15 +49,15 @@ class LiveJob(ABC):
 
 
 class SeenTicks:
-    """The ``seq`` of every tick that a job has counted, with the batch that brought it."""
+    """A log of the ``seq`` of every tick that a job was given, with the batch that brought it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "seq long, symbol string, time timestamp, batch_id long", by_day("time"))
-
-    def first_seen(self, ticks: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's ticks that no earlier batch had, each once. A replay gets the same answer."""
-        earlier = self.table.read_near(ticks, along="seq").where(F.col("batch_id") < batch_id)
-        return materialize(ticks.distinct().join(earlier, "seq", "left_anti"))
-
-    def record(self, ticks: DataFrame, batch_id: int) -> None:
-        self.table.append(ticks.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        # Ticks arrive in about the order of their seq, which is the best order for the log, so it is not sorted.
+        as_they_come = replace(by_day("time"), order=())
+        self.log = Table(spark, path, "seq long, time timestamp, batch_id long", as_they_come)
+
+    def admit(self, ticks: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch and return its ticks that no earlier batch had, each once. A replay gets the same answer."""
+        earlier = self.log.read_near(ticks, along="seq").where(F.col("batch_id") < batch_id)
+        self.log.append(ticks.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        return ticks.distinct().join(earlier, "seq", "left_anti")

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spreadloom.functions.spreads import is_quote, quote_width_bps
-from spreadloom.functions.times import MICROSECOND, MINUTE, floor_minute, period_no, shift
+from spreadloom.functions.times import MICROSECOND, MINUTE, period_no, shift
 from spreadloom.operators.joins import union_all
-from spreadloom.operators.minutes import TICK_TOTALS, minute_totals, with_mean_quotes
+from spreadloom.operators.minutes import TICK_TOTALS, by_minute, minute_totals, with_mean_quotes
 from spreadloom.operators.runs import merge_intervals
 from spreadloom.schemas import MINUTE_KEY
-from spreadloom.session import run_together
+from spreadloom.session import materialize, run_together
 from spreadloom.sources.feeds import PRIMARY_TICKS, TERMINAL_TICKS, TICK_FEEDS
 from spreadloom.store.datasets import write_if_absent
 from spreadloom.store.tables import Layout, Table, by_day, by_symbol
@@ -161,36 +161,32 @@ class SpreadAlerts(LiveJob):
         ).writeStream.foreachBatch(self.apply)
 
     def apply(self, quotes: DataFrame, batch_id: int) -> None:
-        fresh = self.seen.first_seen(quotes, batch_id)
-        run_together(self.spark, lambda: self.seen.record(fresh, batch_id), lambda: self._count(fresh, batch_id))
-
-    def read(self) -> DataFrame:
-        return self.alerts.read().where("NOT withdrawn").drop("withdrawn")
-
-    def _count(self, quotes: DataFrame, batch_id: int) -> None:
+        minutes = by_minute(self.seen.admit(quotes, batch_id)).agg(
+            F.expr("count(*) AS quotes"), F.expr("sum(width) AS sum_bps"), F.expr("max(width) AS max_bps")
+        )
         arrived = (
-            quotes.groupBy("symbol", floor_minute("time").alias("minute"))
-            .agg(F.expr("count(*) AS quotes"), F.expr("sum(width) AS sum_bps"), F.expr("max(width) AS max_bps"))
+            materialize(minutes)
             .selectExpr("*", f"explode(sequence(0, {self.minutes - 1})) AS back", "false AS raised")
             .withColumn("period_start", shift("minute", -MINUTE, F.col("back")))
         )
         if not self.periods.has_batch(batch_id):
-            totals = [
-                "sum(quotes) AS quotes",
-                "sum(sum_bps) AS sum_bps",
-                "max(max_bps) AS max_bps",
-                "bool_or(raised) AS raised",
-            ]
-            merged = (
-                union_all([self.periods.read_near(arrived), arrived])
-                .groupBy("symbol", "period_start")
-                .agg(*map(F.expr, totals))
-            )
-            self.periods.rewrite(merged.withColumn("raised", F.expr(f"raised OR {self.is_alarming}")), batch_id)
+            self.periods.rewrite(self._totals(union_all([self.periods.read_near(arrived), arrived])), batch_id)
         raised = self.periods.read_near(arrived).where("raised")
-        self.alerts.overwrite(
-            raised.selectExpr("*", "sum_bps / quotes AS mean_bps", f"NOT ({self.is_alarming}) AS withdrawn")
+        alerts = raised.selectExpr("*", "sum_bps / quotes AS mean_bps", f"NOT ({self.is_alarming}) AS withdrawn")
+        self.alerts.overwrite(alerts)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read().where("NOT withdrawn").drop("withdrawn")
+
+    def _totals(self, parts: DataFrame) -> DataFrame:
+        """One row per period. ``raised`` remembers that it was alarming after some batch."""
+        totals = parts.groupBy("symbol", "period_start").agg(
+            F.expr("sum(quotes) AS quotes"),
+            F.expr("sum(sum_bps) AS sum_bps"),
+            F.expr("max(max_bps) AS max_bps"),
+            F.expr("bool_or(raised) AS raised"),
         )
+        return totals.withColumn("raised", F.expr(f"raised OR {self.is_alarming}"))
 
 
 class QuoteSessions(LiveJob):
@@ -209,18 +205,14 @@ class QuoteSessions(LiveJob):
         return PRIMARY_TICKS.standardize(ticks).select("seq", "symbol", "time").writeStream.foreachBatch(self.apply)
 
     def apply(self, ticks: DataFrame, batch_id: int) -> None:
-        fresh = self.seen.first_seen(ticks, batch_id)
-        run_together(self.spark, lambda: self.seen.record(fresh, batch_id), lambda: self._extend(fresh, batch_id))
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _extend(self, ticks: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
         # Ticks within one period of the gap's length always share a session, so they can be merged up front.
-        pieces = ticks.groupBy("symbol", period_no("time", self.gap).alias("period")).agg(
-            F.expr("min(time) AS start_time"), F.expr("max(time) AS end_time"), F.expr("count(*) AS ticks")
-        )
+        periods = self.seen.admit(ticks, batch_id).groupBy("symbol", period_no("time", self.gap).alias("period"))
+        extent = F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("ticks")
+        pieces = materialize(periods.agg(*extent))
         known = union_all([self.table.read_near(pieces), pieces])
         self.table.rewrite(merge_intervals(known, "start_time", "end_time", "ticks", slack=self.gap), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

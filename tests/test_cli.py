@@ -35,6 +35,15 @@ def test_a_load_takes_its_range_and_instruments_from_the_arguments(spark, data,
     ]
 
 
+def test_an_adopted_store_wins_over_a_load_and_can_be_queried(spark, data, tmp_path):
+    old = ("A", "2024.01.01 00:00:00", 5.0, 5.0, 5.0, 5.0, 5, 5.0)
+    output = ["--output", f"{tmp_path}/out"]
+    main(["adopt", "--data", land(tmp_path / "old", stored_bars=[old, old]), *output], spark)
+    main(["load", "--data", data, *output], spark)
+    main(["query", "preview_store", "--data", f"{tmp_path}/out", "--save", f"{tmp_path}/preview"], spark)
+    assert [row[-1] for row in rows_of(spark.read.parquet(f"{tmp_path}/preview"))] == [5.0, 2000.0, 2000.0]
+
+
 @pytest.mark.parametrize(
     ("command", "shown"),
     [(["terminal"], "250.0"), (["live", "minute-summary"], "0.25"), (["live", "spread-bars"], "2000.0")],
