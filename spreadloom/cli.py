@@ -17,7 +17,7 @@ from spreadloom.session import build_session
 from spreadloom.sources.downloads import DOWNLOAD_FEEDS, read_download_cache
 from spreadloom.sources.feeds import TERMINAL_TICKS
 from spreadloom.sources.landing import Landing, instrument_table
-from spreadloom.store import spread_store
+from spreadloom.store import datasets, spread_store
 from spreadloom.store.export import export_history
 from spreadloom.streaming import bars as live_bars
 from spreadloom.streaming import ticks as live_ticks
@@ -93,6 +93,12 @@ def archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.archive_ticks(spark, args.data, args.output).read()
 
 
+def append(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add a Parquet batch of any schema to a dataset, creating the dataset if it is missing."""
+    sink = datasets.write_if_absent if args.if_absent else datasets.append_or_create
+    return sink(spark, datasets.read_dataset(spark, args.batch), args.dataset)
+
+
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Take over a store that was kept elsewhere: add the unseen keys of the landed stored_bars."""
     rows = spread_store.one_row_per_key(Landing(spark, args.data).stored_bars())
@@ -178,6 +184,10 @@ def build_parser() -> ArgumentParser:
     add("ingest", ingest_files, data, output, span, cached).add_argument("feed", choices=DOWNLOAD_FEEDS)
     add("land", land, data, output, cached)
     add("archive", archive, data, output)
+    appending = add("append", append)
+    appending.add_argument("batch")
+    appending.add_argument("dataset")
+    appending.add_argument("--if-absent", action="store_true", help="leave an existing dataset as it is")
     add("adopt", adopt, data, output)
     add("check", check, output).add_argument("--strict", action="store_true", help="fail if there is a broken key")
     add("compact", compact, output)

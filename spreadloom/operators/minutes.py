@@ -12,18 +12,18 @@ from spreadloom.schemas import BY_MINUTE
 TICK_TOTALS = ("bid_sum", "bid_count", "ask_sum", "ask_count", "tick_count")
 
 
-def by_minute(ticks: DataFrame) -> GroupedData:
-    return ticks.withColumn("minute", floor_minute("time")).groupBy(BY_MINUTE)
+def by_minute(ticks: DataFrame, *more_keys: str) -> GroupedData:
+    return ticks.withColumn("minute", floor_minute("time")).groupBy(*BY_MINUTE, *more_keys)
 
 
-def minute_totals(ticks: DataFrame) -> DataFrame:
+def minute_totals(ticks: DataFrame, *more_keys: str) -> DataFrame:
     """Sums and counts per symbol and minute. Unlike means, those of several batches can be added up.
 
     Every row counts, also a repeat or one without prices. A feed without ``vol`` has its tick count as
     ``tick_vol_sum``.
     """
     volume = "coalesce(sum(vol), 0D)" if "vol" in ticks.columns else "double(count(*))"
-    return by_minute(ticks).agg(
+    return by_minute(ticks, *more_keys).agg(
         F.expr("sum(bid) AS bid_sum"),
         F.expr("count(bid) AS bid_count"),
         F.expr("sum(ask) AS ask_sum"),

@@ -95,7 +95,7 @@ def archive_ticks(spark: SparkSession, data_dir: str, output: str) -> Table:
     """Add the landed ticks to ``<output>/tick_archive``, unless they are there already.
 
     ``read_symbol(symbol, month="2024-01")`` on the result opens that one folder. Ticks without a readable
-    time go to ``<output>/unreadable``.
+    time go to ``<output>/unreadable/ticks``.
     """
     landing = Landing(spark, data_dir)
     ticks = unified_ticks(landing)
@@ -103,6 +103,6 @@ def archive_ticks(spark: SparkSession, data_dir: str, output: str) -> Table:
     run_together(
         spark,
         lambda: archive.insert_new(ticks, ("feed", "seq"), along="time"),
-        lambda: set_aside(landing.unreadable(*TICK_FEEDS.values()), f"{output}/unreadable"),
+        lambda: set_aside(landing.unreadable(*TICK_FEEDS.values()), f"{output}/unreadable/ticks"),
     )
     return archive

@@ -6,6 +6,7 @@ is on symbol and minute, so a busy symbol is spread over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from spreadloom.functions.spreads import scale_by_contract, volume_with_fallback
 from spreadloom.operators import joins
 from spreadloom.operators.dedupe import latest_per_minute
-from spreadloom.operators.minutes import minute_summary
+from spreadloom.operators.minutes import minute_summary, minute_totals, with_mean_quotes
 from spreadloom.ranges import TimeRange
 from spreadloom.schemas import MINUTE_KEY, SPREAD_BAR_KEY, SPREAD_BARS
 from spreadloom.session import materialize, run_together
-from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS
+from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, TICK_FEEDS
 from spreadloom.sources.landing import STORE_FOLDER, Instruments, Landing, instrument_table
 from spreadloom.store.catalog import register_table, table_name_for
 from spreadloom.store.datasets import set_aside, write_report
@@ -34,21 +35,36 @@ class LoadResult:
     export: DataFrame
 
 
+@dataclass(frozen=True)
+class TickScan:
+    """What one pass over the ticks yields: their ``minutes`` by ``tick_source``, and the ``unreadable`` rows."""
+
+    minutes: DataFrame
+    unreadable: DataFrame
+
+
+def tick_span(source: str, span: TimeRange) -> TimeRange:
+    """The time whose ticks count for a range of bars. The primary vendor publishes whole months."""
+    return span.whole_months() if source == "primary" else span.whole_minutes()
+
+
 def primary_summary(landing: Landing, span: TimeRange) -> DataFrame:
-    """The primary vendor publishes whole months, so all months that the range touches count."""
-    return minute_summary(landing.rows(PRIMARY_TICKS, span.whole_months()))
+    return minute_summary(landing.rows(PRIMARY_TICKS, tick_span("primary", span)))
 
 
-def secondary_summary(landing: Landing, span: TimeRange) -> DataFrame:
-    return minute_summary(landing.rows(SECONDARY_TICKS, span.whole_minutes()))
+def scan_ticks(landing: Landing, span: TimeRange, sources: Sequence[str] = ("primary", "secondary")) -> TickScan:
+    """Read the ticks, by far the largest input, once. Each unreadable one rides along as a group of its own."""
 
+    def summarize(source: str) -> DataFrame:
+        feed = TICK_FEEDS[source]
+        totals = minute_totals(landing.rows(feed, tick_span(source, span), keep_unreadable=True), "landed_row")
+        labels = f"'{source}' AS tick_source", f"if(minute IS NULL, '{feed.name}', NULL) AS feed"
+        return with_mean_quotes(totals).selectExpr(*MINUTE_KEY, "spread_tick", "tick_count", *labels, "landed_row")
 
-def tick_summaries(landing: Landing, span: TimeRange) -> DataFrame:
-    """Both vendors' tick minutes, told apart by ``tick_source``."""
-    feeds = {"primary": primary_summary(landing, span), "secondary": secondary_summary(landing, span)}
-    return joins.union_all(
-        summary.selectExpr(*MINUTE_KEY, "spread_tick", "tick_count", f"'{name}' AS tick_source")
-        for name, summary in feeds.items()
+    scanned = materialize(joins.union_all(map(summarize, sources)))
+    return TickScan(
+        minutes=scanned.where("minute IS NOT NULL").drop("feed", "landed_row"),
+        unreadable=scanned.where("minute IS NULL").selectExpr("feed", "symbol", "landed_row", "tick_count AS copies"),
     )
 
 
@@ -67,8 +83,8 @@ def spread_bars(bars: DataFrame, summaries: DataFrame, instruments: DataFrame) -
 
 
 def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame) -> DataFrame:
-    """:func:`spread_bars` of the landed feeds. The ticks, by far the largest input, are summed up once."""
-    return spread_bars(landing.rows(PUBLIC_BARS, span), materialize(tick_summaries(landing, span)), instruments)
+    """:func:`spread_bars` of the landed feeds, without any report."""
+    return spread_bars(landing.rows(PUBLIC_BARS, span), scan_ticks(landing, span).minutes, instruments)
 
 
 def build_spread_bars(
@@ -81,16 +97,20 @@ def build_spread_bars(
     """
     landing = Landing(spark, data_dir)
     listed = instrument_table(spark, instruments)
+    bars = landing.rows(PUBLIC_BARS, span)
 
-    def keep_unreadable() -> None:
-        set_aside(landing.unreadable(PUBLIC_BARS, PRIMARY_TICKS, SECONDARY_TICKS), f"{output}/unreadable")
-
-    def report_skipped() -> None:
-        skipped = joins.symbols_without_bars(listed, landing.rows(PUBLIC_BARS, span))
-        write_report(skipped, f"{output}/reports/skipped_symbols")
+    def read_ticks() -> DataFrame:
+        ticks = scan_ticks(landing, span)
+        set_aside(ticks.unreadable, f"{output}/unreadable/ticks")
+        return ticks.minutes
 
-    batch, *_ = run_together(spark, lambda: landed_spread_bars(landing, span, listed), keep_unreadable, report_skipped)
-    return batch.select(*SPREAD_BARS.names)
+    minutes, *_ = run_together(
+        spark,
+        read_ticks,
+        lambda: set_aside(landing.unreadable(PUBLIC_BARS), f"{output}/unreadable/bars"),
+        lambda: write_report(joins.symbols_without_bars(listed, bars), f"{output}/reports/skipped_symbols"),
+    )
+    return spread_bars(bars, minutes, listed).select(*SPREAD_BARS.names)
 
 
 def open_store(spark: SparkSession, output: str) -> SpreadStore:

@@ -63,9 +63,10 @@ def primary_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secondary_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread and tick count of the fallback feed per symbol and UTC minute; unreadable rows are set aside."""
-    landing = Landing(spark, data_dir)
-    set_aside(landing.unreadable(SECONDARY_TICKS), scratch_folder(spark, "unreadable"))
-    return public_feed.secondary_summary(landing, DEFAULT_RANGE).drop("avg_bid", "avg_ask")
+    ticks = public_feed.scan_ticks(Landing(spark, data_dir), DEFAULT_RANGE, sources=["secondary"])
+    set_aside(ticks.unreadable, scratch_folder(spark, "unreadable"))
+    # The feed has no volume, so its tick count stands in.
+    return ticks.minutes.drop("tick_source").selectExpr("*", "double(tick_count) AS tick_vol_sum")
 
 
 def terminal_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:

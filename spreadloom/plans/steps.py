@@ -110,12 +110,12 @@ def minute_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbols_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that have public ticks, and the feed that serves each."""
-    return joins.tick_sources(public_feed.tick_summaries(Landing(spark, data_dir), DEFAULT_RANGE))
+    return joins.tick_sources(public_feed.scan_ticks(Landing(spark, data_dir), DEFAULT_RANGE).minutes)
 
 
 def tick_source_failover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick minutes that are used: the primary's, and the secondary's for symbols without any."""
-    summaries = materialize(public_feed.tick_summaries(Landing(spark, data_dir), DEFAULT_RANGE))
+    summaries = public_feed.scan_ticks(Landing(spark, data_dir), DEFAULT_RANGE).minutes
     return joins.tick_source_failover(summaries, joins.tick_sources(summaries))
 
 

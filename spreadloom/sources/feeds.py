@@ -22,7 +22,6 @@ from spreadloom.functions.times import (
     epoch_limits,
     parse_iso_time,
     period_no,
-    period_start,
     time_from_epoch,
 )
 from spreadloom.ranges import TimeRange
@@ -59,27 +58,29 @@ class Feed:
             return parse_iso_time(self.time_column)
         return time_from_epoch(self.time_column, self.epoch_unit)
 
-    def unreadable(self, landed: DataFrame) -> DataFrame:
-        """The landed rows that :meth:`standardize` leaves out for lack of a time."""
-        if self.epoch_unit is None:
-            return landed.where(self.time().isNull())
-        low, high = epoch_limits(self.epoch_unit)
-        return landed.where(f"{self.time_column} IS NULL OR {self.time_column} NOT BETWEEN {low} AND {high}")
+    def standardize(self, landed: DataFrame, span: TimeRange | None = None, keep_unreadable: bool = False) -> DataFrame:
+        """The standard form of the landed rows that have a readable time, within ``span`` if given.
 
-    def standardize(self, landed: DataFrame, span: TimeRange | None = None) -> DataFrame:
-        """The standard form of the landed rows that have a readable time, within ``span`` if given."""
+        With ``keep_unreadable`` the others stay too, so that one pass can serve for both. They have a null
+        time and, unlike the rest, a ``landed_row``: the whole row as JSON.
+        """
         if self.epoch_unit is None:
-            timed = with_column_once(landed, "time", self.time())
-            timed = timed.where(span.contains("time") if span else "time IS NOT NULL")
+            timed = with_column_once(landed, "_time", self.time())
+            wanted, unreadable = span.contains("_time") if span else F.isnotnull("_time"), F.isnull("_time")
         else:
             # A bound on the raw number reaches the Parquet scan; one on the timestamp would not.
-            low, high = span.epoch_bounds(self.epoch_unit) if span else epoch_limits(self.epoch_unit)
-            timed = landed.where(f"{self.time_column} BETWEEN {low} AND {high}")
-            timed = timed.withColumn("time", period_start(self.time_column, self.epoch_unit))
+            timed = landed.withColumn("_time", self.time())
+            raw, calendar = F.col(self.time_column), epoch_limits(self.epoch_unit)
+            wanted = raw.between(*(span.epoch_bounds(self.epoch_unit) if span else calendar))
+            unreadable = raw.isNull() | ~raw.between(*calendar)
+
         values = [nan_as_null(field.name).alias(field.name) for field in self.schema if field.dataType == DoubleType()]
         if self.has_bars:
             values.append(F.expr(f"{self.volume_column} AS tick_volume"))
-        return timed.select("seq", "symbol", "time", *values)
+        if keep_unreadable:
+            wanted |= unreadable
+            values.append(F.when(unreadable, F.to_json(F.struct(*self.schema.names))).alias("landed_row"))
+        return timed.where(wanted).select("seq", "symbol", F.expr("_time AS time"), *values)
 
     def as_landed(self, rows: DataFrame) -> DataFrame:
         """The inverse of :meth:`standardize`: standard rows in the feed's landed schema."""

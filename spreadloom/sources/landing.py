@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spreadloom import schemas
@@ -64,18 +65,14 @@ class Landing:
             return self._parquet(location, feed.schema)
         return self._csv(feed, location)
 
-    def rows(self, feed: Feed, span: TimeRange | None = None) -> DataFrame:
+    def rows(self, feed: Feed, span: TimeRange | None = None, keep_unreadable: bool = False) -> DataFrame:
         """The feed's standard bars or ticks, repeats and bad prices included."""
-        return feed.standardize(self.landed(feed), span)
+        return feed.standardize(self.landed(feed), span, keep_unreadable)
 
     def unreadable(self, *feeds: Feed) -> DataFrame:
-        """The feeds' rows without a readable time, each kept whole as JSON in ``landed_row``."""
-        return union_all(
-            feed.unreadable(self.landed(feed)).selectExpr(
-                f"'{feed.name}' AS feed", "seq", "symbol", "to_json(struct(*)) AS landed_row"
-            )
-            for feed in feeds
-        )
+        """The feeds' rows without a readable time, as JSON in ``landed_row``, with their number of ``copies``."""
+        rows = union_all(self.rows(feed, keep_unreadable=True).withColumn("feed", F.lit(feed.name)) for feed in feeds)
+        return rows.where("time IS NULL").groupBy("feed", "symbol", "landed_row").agg(F.expr("count(*) AS copies"))
 
     def bars(self, feed: Feed = PUBLIC_BARS) -> DataFrame:
         """One sound bar per symbol and minute."""

@@ -5,15 +5,11 @@ Those that write do so in a new folder under ``spark.checkpoint.dir`` and return
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadloom.ranges import as_utc
 from spreadloom.session import scratch_folder
-from spreadloom.sources.feeds import TERMINAL_BARS
 from spreadloom.sources.landing import Landing
-from spreadloom.store import datasets, export, spread_store
+from spreadloom.store import export, spread_store
 from spreadloom.store.spread_store import SpreadStore
 
 
@@ -40,22 +36,3 @@ def export_sorted_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's first 20 rows, the same ones on every run."""
     return spread_store.preview(Landing(spark, data_dir).stored_bars())
-
-
-def append_or_create(spark: SparkSession, data_dir: str, split: datetime = datetime(2024, 7, 1)) -> DataFrame:
-    """A dataset that is created from the terminal bars before ``split`` and is then sent the rest twice.
-
-    Appending keeps repeats; :meth:`Table.insert_new` is the sink that does not.
-    """
-    bars, path = Landing(spark, data_dir).landed(TERMINAL_BARS), scratch_folder(spark, "append")
-    second = int(as_utc(split).timestamp())
-    datasets.append_or_create(spark, bars.where(f"time < {second}"), path)
-    datasets.append_or_create(spark, bars.where(f"time >= {second}"), path)
-    return datasets.append_or_create(spark, bars.where(f"time >= {second}"), path)
-
-
-def write_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dataset that is seeded with the store, as a second run with other rows finds it."""
-    stored, path = Landing(spark, data_dir).stored_bars(), scratch_folder(spark, "seed")
-    datasets.write_if_absent(spark, stored, path)
-    return datasets.write_if_absent(spark, stored.where("tick_volume > 0"), path)

@@ -67,12 +67,11 @@ class TickArchive(LiveJob):
 
     def apply(self, landed: DataFrame, batch_id: int) -> None:
         ticks = PRIMARY_TICKS.standardize(landed).drop("seq").distinct()
+        unreadable = landed.where(PRIMARY_TICKS.time().isNull())
         run_together(
             self.spark,
             lambda: self.table.insert_new(ticks, ticks.columns, along="time"),
-            lambda: write_if_absent(
-                self.spark, PRIMARY_TICKS.unreadable(landed), f"{self.output}/unreadable/batch_id={batch_id}"
-            ),
+            lambda: write_if_absent(self.spark, unreadable, f"{self.output}/unreadable/batch_id={batch_id}"),
         )
 
     def read(self) -> DataFrame:

@@ -53,6 +53,12 @@ def test_a_job_shows_its_result(spark, data, tmp_path, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_appending_keeps_repeats_unless_only_a_seed_is_wanted(spark, data, tmp_path):
+    for options in (["--if-absent"], [], ["--if-absent"]):
+        main(["append", f"{data}/instruments.parquet", f"{tmp_path}/copy", *options], spark)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/copy")) == [("A", 1000.0)] * 2
+
+
 def test_a_query_keeps_its_tables_and_saves_its_result(spark, data, tmp_path):
     main(
         ["query", "validate_bars", "--data", data, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/verdicts"],

@@ -121,4 +121,5 @@ def test_the_tick_archive_survives_a_rerun_and_serves_one_month_alone(spark, tmp
     assert rows_of(archive.read_symbol("a/b", month="2024-01")) == [
         ("primary", 1, "a/b", "2024-01", at(), 1.0, None, 3.0)
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "out/unreadable")).select("feed", "seq")) == [("primary_ticks", 3)]
+    unreadable = '{"seq":3,"symbol":"B","bid":1.0,"ask":2.0}'
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/unreadable/ticks")) == [("primary_ticks", "B", unreadable, 1)]

@@ -67,7 +67,8 @@ def data(tmp_path_factory) -> str:
 def test_every_fallback_of_the_public_job(spark, data, tmp_path):
     assert rows_of(public_feed.build_spread_bars(spark, data, str(tmp_path), SPAN, INSTRUMENTS)) == EXPECTED
     assert rows_of(spark.read.parquet(f"{tmp_path}/reports/skipped_symbols").select("symbol")) == [("D",)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable").select("feed", "seq")) == [("secondary_ticks", 3)]
+    unreadable = '{"seq":3,"symbol":"C","datetime":"soon","bid":1.0,"ask":2.0}'
+    assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable/ticks")) == [("secondary_ticks", "C", unreadable, 1)]
 
 
 def test_without_tick_feeds_every_bar_takes_its_range(spark, tmp_path):
