@@ -84,6 +84,7 @@ def swing_points(bars: DataFrame, reversal: float = 0.001, block_minutes: int =
     """
     rule = Zigzag(fall=1 - reversal, rise=1 + reversal)
     numbered = bars.select("symbol", period_no("minute", MINUTE).alias("minute_no"), "close")
+    # A list holds at most one bar for each minute of its block.
     blocks = materialize(
         numbered.groupBy("symbol", F.expr(f"floor(minute_no / {block_minutes}) AS block"))
         .agg(F.expr("sort_array(collect_list(struct(minute_no, close))) AS bars"))

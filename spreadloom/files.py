@@ -43,8 +43,10 @@ class Folder:
             return []
         # Fetched as one text, "{<folder>/a,<folder>/b}", since each name on its own costs three calls to the JVM.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.location))
+        if len(paths) == 0:
+            return []
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-        return sorted(path.rpartition("/")[2] for path in listing.split(f",{self.uri()}") if path)
+        return sorted(path.rpartition("/")[2] for path in listing.split(f",{paths[0].getParent().toString()}"))
 
     def data_names(self) -> list[str]:
         """The names that Spark would read, leaving out markers and unfinished writes."""

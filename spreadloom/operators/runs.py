@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import DAY, period_no, shift
+from spreadloom.functions.times import DAY, period_no
 from spreadloom.operators.blocks import Series
 from spreadloom.operators.ordered import with_earlier_max
 from spreadloom.session import materialize
@@ -51,15 +50,13 @@ def merge_runs(
     return merge(lanes, ["_lane"], crosses_border).where(keep).drop("_lane", "_run", "_last")
 
 
-def merge_intervals(
-    intervals: DataFrame, start: str, end: str, size: str, slack: timedelta = timedelta(0)
-) -> DataFrame:
-    """Unite each symbol's intervals that overlap or lie at most ``slack`` apart, adding up their ``size``."""
+def merge_intervals(intervals: DataFrame, start: str, end: str, size: str) -> DataFrame:
+    """Unite each symbol's intervals that overlap or touch, directly or through others, adding up their ``size``."""
     measures = F.max(end).alias(end), F.sum(size).alias(size)
     series = Series(("symbol",), (start,), period_no(start, DAY))
     distinct = materialize(intervals.groupBy("symbol", start).agg(*measures))
 
-    reached = with_earlier_max(distinct, series, _reach=shift(end, slack))
+    reached = with_earlier_max(distinct, series, _reach=F.col(end))
     opening = F.expr(f"if(_reach IS NULL OR {start} > _reach, {start}, NULL)")
     labelled = with_earlier_max(reached, series, _opened=opening)
     return labelled.groupBy("symbol", F.coalesce(opening, "_opened").alias(start)).agg(*measures)

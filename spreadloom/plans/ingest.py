@@ -102,7 +102,7 @@ def archive_ticks(spark: SparkSession, data_dir: str, output: str) -> Table:
     archive = Table(spark, f"{output}/tick_archive", ticks.schema, by_symbol_and_month())
     run_together(
         spark,
-        lambda: archive.insert_new(ticks, ("feed", "seq"), along="time"),
+        lambda: archive.insert_new(ticks, ("feed", "seq", "symbol", "time"), along="time"),
         lambda: set_aside(landing.unreadable(*TICK_FEEDS.values()), f"{output}/unreadable/ticks"),
     )
     return archive

@@ -94,7 +94,8 @@ class Feed:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Fit rows with a vendor's own column names and types to the landed schema.
 
-        Volume and ``seq`` are optional; without ``seq`` the order of the rows stands for it.
+        Volume and ``seq`` are optional. Without ``seq`` the order of the rows stands for it, which holds only
+        for as long as the files stay the same.
         """
         if "seq" not in {name.lower() for name in rows.columns}:
             rows = rows.withColumn("seq", F.monotonically_increasing_id())

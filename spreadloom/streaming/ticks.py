@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spreadloom.functions.spreads import is_quote, quote_width_bps
-from spreadloom.functions.times import MICROSECOND, MINUTE, period_no, shift
+from spreadloom.functions.times import DAY, MICROSECOND, MINUTE, period_no, shift
+from spreadloom.operators.blocks import Series
 from spreadloom.operators.joins import union_all
 from spreadloom.operators.minutes import TICK_TOTALS, by_minute, minute_totals, with_mean_quotes
-from spreadloom.operators.runs import merge_intervals
+from spreadloom.operators.runs import merge_runs
 from spreadloom.schemas import MINUTE_KEY
 from spreadloom.session import materialize, run_together
 from spreadloom.sources.feeds import PRIMARY_TICKS, TERMINAL_TICKS, TICK_FEEDS
 from spreadloom.store.datasets import write_if_absent
-from spreadloom.store.tables import Layout, Table, by_day, by_symbol
+from spreadloom.store.tables import Layout, Table, by_day
 from spreadloom.streaming.jobs import LiveJob, SeenTicks
 
 TICK_TOTALS_SCHEMA = "bid_sum double, bid_count long, ask_sum double, ask_count long, tick_count long"
@@ -189,7 +190,11 @@ class SpreadAlerts(LiveJob):
 
 
 class QuoteSessions(LiveJob):
-    """Each symbol's stretches of ticks with no pause longer than ``gap``. A late tick can unite two."""
+    """Each symbol's stretches of ticks with no pause longer than ``gap``. A late tick can unite two.
+
+    The table has a row per session and day, so that a batch rewrites only its own days however long a
+    session has lasted. :meth:`read` joins the rows of a session that runs through midnight.
+    """
 
     feeds = (PRIMARY_TICKS,)
 
@@ -198,7 +203,9 @@ class QuoteSessions(LiveJob):
         self.gap = gap
         self.seen = SeenTicks(spark, f"{output}/seen")
         schema = "symbol string, start_time timestamp, end_time timestamp, ticks long"
-        self.table = Table(spark, f"{output}/sessions", schema, by_symbol("start_time"))
+        self.table = Table(spark, f"{output}/sessions", schema, by_day("start_time"))
+        self.days = Series(("symbol",), ("start_time",), period_no("start_time", DAY))
+        self.measures = F.max("end_time").alias("end_time"), F.sum("ticks").alias("ticks")
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
         return PRIMARY_TICKS.standardize(ticks).select("seq", "symbol", "time").writeStream.foreachBatch(self.apply)
@@ -207,11 +214,25 @@ class QuoteSessions(LiveJob):
         if self.table.has_batch(batch_id):
             return
         # Ticks within one period of the gap's length always share a session, so they can be merged up front.
-        periods = self.seen.admit(ticks, batch_id).groupBy("symbol", period_no("time", self.gap).alias("period"))
-        extent = F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("ticks")
-        pieces = materialize(periods.agg(*extent))
-        known = union_all([self.table.read_near(pieces), pieces])
-        self.table.rewrite(merge_intervals(known, "start_time", "end_time", "ticks", slack=self.gap), batch_id)
+        pieces = (
+            self.seen.admit(ticks, batch_id)
+            .groupBy("symbol", period_no("time", DAY).alias("day"), period_no("time", self.gap).alias("period"))
+            .agg(F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("ticks"))
+        )
+        stored = self.table.read_near(ticks.withColumnRenamed("time", "start_time"))
+        self.table.rewrite(self._united_by_day(union_all([stored, pieces])), batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        def follows_on(window: WindowSpec) -> Column:
+            return F.col("start_time") <= F.lag(shift("end_time", self.gap)).over(window)
+
+        return merge_runs(self.table.read(), self.days, follows_on, self.measures)
+
+    def _united_by_day(self, pieces: DataFrame) -> DataFrame:
+        """A new piece may lie inside a stored session, so each is compared with the latest end so far."""
+        day = self.days.within_block()
+        reach = F.max(shift("end_time", self.gap)).over(day.rowsBetween(Window.unboundedPreceding, -1))
+        marked = self.days.with_block(pieces).withColumn("opens", F.col("start_time") > reach)
+        numbered = marked.withColumn("session", F.count_if("opens").over(day))
+        sessions = numbered.groupBy(*self.days.block_key, "session")
+        return sessions.agg(F.min("start_time").alias("start_time"), *self.measures)
