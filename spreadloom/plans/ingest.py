@@ -16,10 +16,10 @@ from spreadloom.session import materialize, run_together
 from spreadloom.sources.downloads import (
     DOWNLOAD_FEEDS,
     FILE_STATES,
+    good_lines,
     inspect_files,
+    parse_lines,
     rejected_lines,
-    split_lines,
-    typed_rows,
 )
 from spreadloom.sources.feeds import TICK_FEEDS, Feed
 from spreadloom.sources.landing import Landing
@@ -37,8 +37,8 @@ def ingest_downloads(downloads: DataFrame, feed_name: str, output: str, span: Ti
     feed = DOWNLOAD_FEEDS[feed_name]
     chosen = downloads.where(F.col("feed") == feed_name)
     files = inspect_files(chosen.where(F.col("file_month").between(*span.month_bounds())) if span else chosen)
-    lines = split_lines(files, feed)
-    rows = typed_rows(lines, feed)
+    lines = materialize(parse_lines(files, feed))
+    rows = good_lines(lines)
     layout = by_symbol_and_month() if feed_name == "primary" else by_symbol("time")
     table = Table(spark, f"{output}/{feed_name}", rows.schema, layout)
     unusable = files.where("state != 'usable'").select("file_id", "feed", "symbol", "file_month", "state")
@@ -75,9 +75,9 @@ def land_downloads(downloads: DataFrame, folder: str) -> None:
     numbered = materialize(with_position(chosen, by_month).select("file_id", "position"))
 
     def land(feed_name: str, feed: Feed) -> None:
-        files = inspect_files(downloads.where(F.col("feed") == feed_name).join(numbered, "file_id", "left_semi"))
-        rows = typed_rows(split_lines(files, feed), feed).join(numbered, "file_id")
-        arrivals = rows.selectExpr("*", "shiftleft(position, 32) + line_no AS seq")
+        files = downloads.where(F.col("feed") == feed_name).join(numbered, "file_id")
+        lines = parse_lines(inspect_files(files.withColumn("file_id", F.col("position"))), feed)
+        arrivals = good_lines(lines).selectExpr("*", "shiftleft(file_id, 32) + line_no AS seq")
         feed.as_landed(arrivals).write.parquet(f"{folder}/{feed.name}.parquet")
 
     run_together(downloads.sparkSession, *[partial(land, *named) for named in DOWNLOAD_FEEDS.items()])
@@ -85,9 +85,8 @@ def land_downloads(downloads: DataFrame, folder: str) -> None:
 
 def unified_ticks(landing: Landing) -> DataFrame:
     """Every tick with a readable time once, whichever ``feed`` it came from."""
-    ticks = union_all(
-        landing.rows(feed).withColumn("feed", F.lit(name)) for name, feed in TICK_FEEDS.items()
-    ).distinct()
+    feeds = [landing.rows(feed).withColumn("feed", F.lit(name)) for name, feed in TICK_FEEDS.items()]
+    ticks = union_all(feeds).distinct()
     return ticks.select("feed", "seq", "symbol", utc_month("time").alias("tick_month"), "time", "bid", "ask", "vol")
 
 

@@ -17,6 +17,7 @@ from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS
 # The feeds under the names that the download cache uses.
 DOWNLOAD_FEEDS = {"bars": PUBLIC_BARS, "primary": PRIMARY_TICKS, "secondary": SECONDARY_TICKS}
 FILE_STATES = ("failed", "wrong_columns", "no_data", "usable")
+_BUNDLE_LINES = 1024
 
 
 def read_download_cache(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,52 +55,52 @@ def inspect_files(downloads: DataFrame) -> DataFrame:
     return downloads.withColumn("header", F.split(F.trim(names), " *+, *+")).withColumn("state", state)
 
 
-def split_lines(files: DataFrame, feed: Feed) -> DataFrame:
-    """One row per non-blank line below the header of each usable file of :func:`inspect_files`.
+def parse_lines(files: DataFrame, feed: Feed) -> DataFrame:
+    """One typed row per non-blank line below the header of each usable file of :func:`inspect_files`.
 
-    ``problem`` says why a line is rejected and is null for a good one. The values are still text.
+    A price that is no number becomes null. A line that cannot be used has a ``problem`` and keeps its
+    text as ``line``; both are null for a good one.
     """
     names = [*feed.prices, *filter(None, [feed.volume_column])]
-    # Only the fallback vendor's files are usable without a "datetime"; their time then comes first.
-    layout = F.struct(
-        F.size("header").alias("width"),
-        F.coalesce(_position("datetime"), F.lit(0)).alias("datetime"),
-        *[_position(name).alias(name) for name in names],
-    )
-    lines = (
-        files.where("state = 'usable'")
-        .select("file_id", "symbol", "csv_text", layout.alias("layout"))
-        .select("file_id", "symbol", "layout", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line"))
-        .where("index > 0 AND trim(line) != ''")
-    )
-    lines = with_column_once(lines, "fields", F.split("line", ","))
+    lines = with_column_once(_split_lines(files, names), "fields", F.split("line", ","))
     lines = with_column_once(lines, "time", _parse_time(_field("datetime"), feed))
-    problem = "CASE WHEN size(fields) != layout.width THEN 'field_count' WHEN time IS NULL THEN 'no_time' END"
-    return lines.select(
-        "file_id",
-        F.expr("index + 1L AS line_no"),
-        "symbol",
-        "time",
-        *[_field(name).alias(name) for name in names],
-        "line",
-        F.expr(problem).alias("problem"),
-    )
-
+    problem = F.expr("CASE WHEN size(fields) != layout.width THEN 'field_count' WHEN time IS NULL THEN 'no_time' END")
+    texts = lines.withColumns({"problem": problem} | {name: _field(name) for name in names})
 
-def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The good lines as bars or ticks. A price that is no number becomes null."""
     values = [parse_number(name).alias(name) for name in feed.prices]
     if feed.has_bars:
         values.append(F.when(F.col("vol") != "", safe_long("vol")).alias("tick_volume"))
     elif feed.volume_column:
         values.append(parse_number("vol").alias("vol"))
-    return lines.where("problem IS NULL").select("file_id", "line_no", "symbol", "time", *values)
+    rejected_text = F.expr("if(problem IS NULL, NULL, line) AS line")
+    return texts.select("file_id", F.expr("index + 1L AS line_no"), "symbol", "time", *values, rejected_text, "problem")
+
+
+def good_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("problem IS NULL").drop("line", "problem")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("problem IS NOT NULL").select("file_id", "line_no", "symbol", "line", "problem")
 
 
+def _split_lines(files: DataFrame, names: list[str]) -> DataFrame:
+    """Each line with its file's ``layout``. One file may hold most lines, so they are dealt out in bundles."""
+    # Only the fallback vendor's files are usable without a "datetime"; their time then comes first.
+    layout = F.struct(
+        F.size("header").alias("width"),
+        F.coalesce(_position("datetime"), F.lit(0)).alias("datetime"),
+        *[_position(name).alias(name) for name in names],
+    )
+    return (
+        files.where("state = 'usable'")
+        .select("file_id", "symbol", "csv_text", layout.alias("layout"))
+        .select("file_id", "symbol", "layout", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line"))
+        .where("index > 0 AND trim(line) != ''")
+        .repartition("file_id", F.expr(f"index div {_BUNDLE_LINES}"))
+    )
+
+
 def _position(name: str) -> Column:
     """Where the header has ``name`` for the last time, from 0; null if nowhere."""
     return F.expr(f"int(size(header) - nullif(array_position(reverse(header), '{name}'), 0))")
