@@ -32,9 +32,8 @@ def crossover_trades(spread_bars: DataFrame, instruments: DataFrame, settings: S
     followed = with_earlier_max(signals, series, previous=F.struct("minute", "side"))
     flips = followed.where("NOT side <=> previous.side").drop("previous")
 
-    trades = with_earlier_max(
-        flips, series, entry=F.struct("minute", "side", "close", "spread")
-    ).where("entry IS NOT NULL")
+    entered = with_earlier_max(flips, series, entry=F.struct("minute", "side", "close", "spread"))
+    trades = entered.where("entry IS NOT NULL")
     return (
         join_contracts(trades, instruments)
         .selectExpr(

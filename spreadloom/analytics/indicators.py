@@ -86,8 +86,8 @@ def true_range_trend(bars: DataFrame, periods: int = 14) -> DataFrame:
     """Wilder's average true range, for volatility, and average directional index, for trend strength."""
     averages = {
         "atr": Smoothing.wilder("true_range", periods, first=1),
-        "mean_plus": Smoothing.wilder("plus", periods, first=1),
-        "mean_minus": Smoothing.wilder("`minus`", periods, first=1),
+        "mean_plus": Smoothing.wilder("plus_move", periods, first=1),
+        "mean_minus": Smoothing.wilder("minus_move", periods, first=1),
     }
     pages = smoothing_pages(*averages.values(), before=1)
     steps = _with_previous(bars, pages, "high", "low", "close").selectExpr(
@@ -98,15 +98,14 @@ def true_range_trend(bars: DataFrame, periods: int = 14) -> DataFrame:
         "position",
         "page",
         "greatest(high, previous_close) - least(low, previous_close) AS true_range",
-        "if(up > greatest(down, 0), up, 0) AS plus",
-        "if(down > greatest(up, 0), down, 0) AS `minus`",
+        "if(up > greatest(down, 0), up, 0) AS plus_move",
+        "if(down > greatest(up, 0), down, 0) AS minus_move",
     )
     directed = with_smoothed(materialize(moves), pages, **averages).selectExpr(
         "*", "if(mean_plus + mean_minus = 0, 0, 100 * abs(mean_plus - mean_minus) / (mean_plus + mean_minus)) AS dx"
     )
-    return with_smoothed(
-        directed, pages, adx=Smoothing.wilder("dx", periods, first=periods)
-    ).select(*MINUTE_KEY, "atr", "adx")
+    trend = with_smoothed(directed, pages, adx=Smoothing.wilder("dx", periods, first=periods))
+    return trend.select(*MINUTE_KEY, "atr", "adx")
 
 
 def _numbered(bars: DataFrame, *prices: str) -> DataFrame:

@@ -49,9 +49,8 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, Namespace], LiveJob]] = {
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the public feed's unseen spread bars to the store and refresh the export."""
-    return public_feed.incremental_load(
-        spark, args.data, args.output, _span(args), _instruments(spark, args), args.table
-    ).new_rows
+    listed = _instruments(spark, args)
+    return public_feed.incremental_load(spark, args.data, args.output, _span(args), listed, args.table).new_rows
 
 
 def restate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -66,9 +65,8 @@ def restate(spark: SparkSession, args: Namespace) -> DataFrame:
 def run_terminal(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace each symbol's dataset with the terminal's spread bars."""
     listed = _instruments(spark, args)
-    return terminal.run_terminal_job(
-        spark, args.data, args.output, _span(args), listed, args.chunk_days, args.table
-    ).dataset
+    result = terminal.run_terminal_job(spark, args.data, args.output, _span(args), listed, args.chunk_days, args.table)
+    return result.dataset
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -66,8 +66,13 @@ def parse_store_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_STORE_TIME), iso.try_cast("timestamp"))
 
 
-def format_time(time: ColumnOrName) -> Column:
-    """UTC text as yyyy.MM.dd HH:mm:ss, which sorts in time order."""
+def format_time(time: ColumnOrName, zone: str | None = None) -> Column:
+    """UTC text as yyyy.MM.dd HH:mm:ss, which sorts in time order.
+
+    A ``zone`` is for display only: its text is no key, since an hour repeats when summer time ends.
+    """
+    if zone:
+        time = F.from_utc_timestamp(time, zone)
     second = F.pmod(F.unix_seconds(time), 86_400)
     clock = [
         F.lpad(part.cast("int").cast("string"), 2, "0") for part in (second / 3600, second % 3600 / 60, second % 60)

@@ -14,9 +14,8 @@ from spreadloom.session import materialize
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that is not a root."""
-    edges = links.selectExpr(
-        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
-    ).where("node != root")
+    ordered = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
+    edges = ordered.where("node != root")
     while True:
         edges = materialize(_small_star(materialize(_large_star(edges))))
         if _all_stars(edges):

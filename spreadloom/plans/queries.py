@@ -72,9 +72,8 @@ def secondary_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset that the terminal job writes into an empty folder."""
     instruments = Landing(spark, data_dir).instruments()
-    return terminal.run_terminal_job(
-        spark, data_dir, scratch_folder(spark, "terminal"), DEFAULT_RANGE, instruments
-    ).dataset
+    output = scratch_folder(spark, "terminal")
+    return terminal.run_terminal_job(spark, data_dir, output, DEFAULT_RANGE, instruments).dataset
 
 
 def terminal_day_rerun(spark: SparkSession, data_dir: str, day: TimeRange = RERUN_DAY) -> DataFrame:

@@ -153,9 +153,8 @@ class Backfill:
             F.expr("sum(tick_volume) AS volume"),
             F.expr("max(spread) AS max_spread"),
         )
-        return totals.withColumn(
-            "chunk", F.to_timestamp("chunk", "yyyyMMdd'T'HHmmss.SSSSSSX")
-        ).withColumnRenamed("chunk", "chunk_start")
+        chunk_start = F.to_timestamp("chunk", "yyyyMMdd'T'HHmmss.SSSSSSX")
+        return totals.withColumn("chunk", chunk_start).withColumnRenamed("chunk", "chunk_start")
 
     def _claim_folder(self) -> None:
         """Chunks cut from another start or to another length would overlap those already written."""

@@ -9,6 +9,7 @@ from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.times import MILLISECOND, MINUTE, floor_minute, period_no, shift
 from spreadloom.operators.blocks import Series, bar_series, is_flooded, minute_series, split_evenly
 from spreadloom.operators.joins import union_all
+from spreadloom.operators.minutes import by_minute
 from spreadloom.operators.ordered import with_earlier_max, with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES
@@ -69,11 +70,8 @@ def version_history(bars: DataFrame) -> DataFrame:
 
 def find_gaps(bars: DataFrame, ticks: DataFrame) -> DataFrame:
     """The runs of minutes without a bar between two bars, and how many of those minutes have ticks."""
-    marks = union_all(
-        rows.select("symbol", floor_minute("time").alias("minute"), F.lit(rows is bars).alias("is_bar"))
-        for rows in (bars, ticks)
-    )
-    minutes = marks.groupBy(*MINUTE_KEY).agg(F.expr("bool_or(is_bar) AS is_bar"))
+    marks = bars.selectExpr("symbol", "time", "true AS is_bar").union(ticks.selectExpr("symbol", "time", "false"))
+    minutes = by_minute(marks).agg(F.expr("bool_or(is_bar) AS is_bar"))
     bar_minute = F.expr("if(is_bar, minute, NULL)")
     # All minutes that follow the same bar are one gap's tick minutes and the bar that closes it.
     stretches = (

@@ -66,9 +66,8 @@ def consolidate_bar_feeds(spark: SparkSession, data_dir: str, output: str | None
     """Public and terminal bars as one history, written by symbol, with their disagreements marked."""
     landing = Landing(spark, data_dir)
     merged = agreement.consolidate_bars(landing.bars(), landing.bars(TERMINAL_BARS))
-    return publish(
-        merged, f"{output or scratch_folder(spark, 'consolidate')}/consolidated_bars", by_symbol("minute")
-    ).read()
+    path = f"{output or scratch_folder(spark, 'consolidate')}/consolidated_bars"
+    return publish(merged, path, by_symbol("minute")).read()
 
 
 def terminal_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:

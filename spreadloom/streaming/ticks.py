@@ -156,9 +156,8 @@ class SpreadAlerts(LiveJob):
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
         quotes = PRIMARY_TICKS.standardize(ticks).where(is_quote())
-        return quotes.select(
-            "seq", "symbol", "time", quote_width_bps().alias("width")
-        ).writeStream.foreachBatch(self.apply)
+        widths = quotes.select("seq", "symbol", "time", quote_width_bps().alias("width"))
+        return widths.writeStream.foreachBatch(self.apply)
 
     def apply(self, quotes: DataFrame, batch_id: int) -> None:
         minutes = by_minute(self.seen.admit(quotes, batch_id)).agg(

@@ -99,9 +99,8 @@ class _Market:
     def add_bars(self, symbol: str, minute: int, prices: list[float]) -> None:
         for version in range(self.random.choice([1] * 10 + [2, 3])):
             second = 30 if self.chance(0.03) else 0
-            values = [
-                price * 1.001 for price in prices
-            ] if version and minute not in FROZEN and self.chance(0.5) else prices
+            corrected = version and minute not in FROZEN and self.chance(0.5)
+            values = [price * 1.001 for price in prices] if corrected else prices
             volume = self.random.choice([None, 0, -1, 5, 8, 13, 21, 34])
             time = None if self.chance(0.01) else millis(minute, second)
             self.feeds["public_bars"].append((minute, symbol, time, *self.spoil(values), volume))
@@ -192,16 +191,16 @@ def _downloads() -> list[tuple]:
     files = {
         "bars": [
             "DateTime,Open,High,Low,Close,Vol\n" + "\n".join(f"{time},1,2,0.5,{number},{number}" for number in numbers),
-            " close , OPEN,low,high,datetime,close\r\n" + "".join(
-                f"9,1,0.5,2,{text},1.5\r\n" for text in times
-            ) + "\r\n  \r\n1,2\r\n",
+            " close , OPEN,low,high,datetime,close\r\n"
+            + "".join(f"9,1,0.5,2,{text},1.5\r\n" for text in times)
+            + "\r\n  \r\n1,2\r\n",
             f"datetime,open,close\n{time},1,2\n",
             "datetime,open,high,low,close\n  \r\n\n ",
         ],
         "primary": [
-            "ASK,BID,DATETIME,VOL,note\n" + "".join(
-                f"{number},1,{time},{number},遅延\n" for number in numbers
-            ) + f"1,1,{time},1,a,b\n",
+            "ASK,BID,DATETIME,VOL,note\n"
+            + "".join(f"{number},1,{time},{number},遅延\n" for number in numbers)
+            + f"1,1,{time},1,a,b\n",
             "datetime,bid,ask\n" + "".join(f"{text},1,2\n" for text in times) + f"{time},1,2\r",
             "datetime,bid,ask\n\r",
             "datetime,bid,ask",

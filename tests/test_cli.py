@@ -64,6 +64,5 @@ def test_a_query_keeps_its_tables_and_saves_its_result(spark, data, tmp_path):
         ["query", "validate_bars", "--data", data, "--output", f"{tmp_path}/out", "--save", f"{tmp_path}/verdicts"],
         spark,
     )
-    assert spark.read.parquet(
-        f"{tmp_path}/out/clean_bars"
-    ).count() == spark.read.parquet(f"{tmp_path}/verdicts").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/out/clean_bars").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 3

@@ -73,13 +73,13 @@ def test_times_go_down_to_their_period_also_before_1970(spark):
 
 
 def test_the_repeated_hour_at_the_end_of_summer_time_stays_two_hours(spark):
+    epochs = [1729989000, 1729992600]
     minutes = evaluate(
-        spark,
-        lambda name: times.floor_minute(times.time_from_epoch(name, times.SECOND)),
-        [1729989000, 1729992600],
-        "long",
+        spark, lambda name: times.floor_minute(times.time_from_epoch(name, times.SECOND)), epochs, "long"
     )
     assert minutes[1] - minutes[0] == times.HOUR
+    shown = evaluate(spark, lambda name: times.format_time(name, "Europe/Lisbon"), minutes, "timestamp")
+    assert shown == ["2024.10.27 01:30:00"] * 2
 
 
 def test_an_epoch_outside_the_calendar_is_unreadable(either_mode):

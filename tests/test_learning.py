@@ -106,9 +106,8 @@ def test_weekly_models_learn_from_the_four_weeks_before_and_are_trained_once(spa
     assert log_loss(both.up, both.prob_up) < log_loss(both.up, both.rival)
     assert retraining.weekly_models(spark, str(tmp_path)).read().count() == len(weeks) - 1
     assert early_files < set(Path(tmp_path, "models").rglob("*.parquet"))
-    assert spark.read.parquet(
-        f"{tmp_path}/reports/weekly_loss"
-    ).select("week_start").distinct().count() == len(weeks) - 1
+    losses = spark.read.parquet(f"{tmp_path}/reports/weekly_loss")
+    assert losses.select("week_start").distinct().count() == len(weeks) - 1
 
 
 def test_streamed_predictions_beat_a_coin(spark, sample_dir):

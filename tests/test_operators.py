@@ -170,7 +170,6 @@ def test_the_asof_join_finds_the_latest_event(spark, tolerance):
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(4).sample(range(100, 200), 100)
     links = [*zip(chain, chain[1:]), *[(50, leaf) for leaf in range(10, 20)], (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
-    expected = [(node, 100) for node in range(101, 200)] + [
-        (node, 10) for node in (*range(11, 20), 50)
-    ] + [(2, 1), (3, 1)]
+    members = {100: range(101, 200), 10: [*range(11, 20), 50], 1: [2, 3]}
+    expected = [(node, root) for root, nodes in members.items() for node in nodes]
     assert_same_rows(connected_components(frame(spark, links, "one int, other int"), "one", "other"), expected)

@@ -48,9 +48,8 @@ def test_csv_bars_in_symbol_folders_with_any_letter_case_and_no_volume(spark, tm
 def test_csv_volumes_are_cut_to_whole_numbers_and_lines_stand_for_arrival(spark, tmp_path):
     lines = [f"A,{secs()},1,1,1,1,{volume}" for volume in ("3.7", "none", "")]
     put(tmp_path / "terminal_bars.csv", "\n".join(["symbol,time,open,high,low,close,tick_volume", *lines]))
-    assert rows_of(
-        Landing(spark, str(tmp_path)).rows(TERMINAL_BARS).select("seq", "tick_volume")
-    ) == [(0, 3), (1, 0), (2, None)]
+    bars = Landing(spark, str(tmp_path)).rows(TERMINAL_BARS)
+    assert rows_of(bars.select("seq", "tick_volume")) == [(0, 3), (1, 0), (2, None)]
 
 
 def test_a_primary_feed_without_a_needed_column_is_an_error(spark, tmp_path):
@@ -64,9 +63,7 @@ def test_the_fallback_feeds_time_is_its_first_column_unless_one_is_named_datetim
         return rows_of(SECONDARY_TICKS.standardize(SECONDARY_TICKS.conform(frame(spark, [row], schema))).select("time"))
 
     assert times("stamp timestamp, bid double, ask double, symbol string", (at(1), 1.0, 2.0, "A")) == [(at(1),)]
-    assert times(
-        "bid double, ask double, datetime string, symbol string", (1.0, 2.0, "2024-01-01 00:02:00", "A")
-    ) == [(at(2),)]
+    assert times("bid double, ask double, datetime string, symbol string", (1.0, 2.0, str(at(2)), "A")) == [(at(2),)]
     assert times("datetime timestamp, Bid double, Ask double, symbol string", (at(1), 1.0, 2.0, "A")) == []
 
 

@@ -118,9 +118,8 @@ TERMINAL_EXPECTED = [terminal_bar(1, 200.0), terminal_bar(2, 200.0), terminal_ba
 def test_the_terminal_job_gives_the_same_bars_for_any_chunk_length(spark, data, tmp_path, chunk_days, chunks_without_b):
     result = terminal.run_terminal_job(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:2], chunk_days)
     assert rows_of(result.dataset) == rows_of(result.table) == TERMINAL_EXPECTED
-    assert rows_of(
-        spark.read.parquet(f"{tmp_path}/reports/empty_chunks").select("symbol")
-    ) == [("B",)] * chunks_without_b
+    report = spark.read.parquet(f"{tmp_path}/reports/empty_chunks")
+    assert rows_of(report.select("symbol")) == [("B",)] * chunks_without_b
 
 
 def test_the_terminal_job_refuses_chunks_without_length(spark, data, tmp_path):

@@ -109,9 +109,8 @@ def test_repair_rewrites_only_damaged_symbols(spark, store):
 def test_only_the_partitions_of_a_batch_are_read(spark, store, monkeypatch, named_at_most):
     monkeypatch.setattr(tables, "MAX_NAMED_PARTITIONS", named_at_most)
     store.append(frame(spark, [bar(symbol, 0) for symbol in "ABC"], SCHEMA))
-    assert rows_of(
-        store.read_near(frame(spark, [bar(symbol, 5) for symbol in "ABD"], SCHEMA))
-    ) == [bar("A", 0), bar("B", 0)]
+    batch = frame(spark, [bar(symbol, 5) for symbol in "ABD"], SCHEMA)
+    assert rows_of(store.read_near(batch)) == [bar("A", 0), bar("B", 0)]
 
 
 def test_an_export_in_many_files_is_in_order_by_name_and_replaces_the_last(spark, store, tmp_path):
@@ -158,6 +157,5 @@ def test_a_registered_table_follows_the_store_but_a_snapshot_does_not(spark, sto
 
     assert spark.table("live_view").count() == 2
     assert rows_of(catalog.create_table_from_dataset(store, "snapshot", str(tmp_path / "copy"))) == [bar("A", 0)]
-    assert rows_of(
-        catalog.create_table_from_dataset(store, "snapshot_in_new_catalog", str(tmp_path / "copy"))
-    ) == [bar("A", 0)]
+    registered_again = catalog.create_table_from_dataset(store, "snapshot_in_new_catalog", str(tmp_path / "copy"))
+    assert rows_of(registered_again) == [bar("A", 0)]

@@ -49,9 +49,7 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward_dir
     landing, batches = Landing(spark, awkward_dir), []
     stream = replay(landing, TERMINAL_BARS, str(tmp_path / "inbox"), batches=5).select("seq")
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
-    writer.option(
-        "checkpointLocation", str(tmp_path / "progress")
-    ).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
     assert len(batches) == 5
     assert sum(batches, []) == rows_of(landing.landed(TERMINAL_BARS).select("seq"))
 
@@ -89,19 +87,16 @@ def test_the_store_load_keeps_the_first_bar_of_a_key_and_reports_each_batch(spar
     job = StoreLoad(spark, str(tmp_path), SpreadStore(spark, str(tmp_path / "store")), ticks, instruments)
     deliver(job, [flat_bar(2, secs(), 2.0), flat_bar(1, secs(), 1.0)])
     assert deliver(job, [flat_bar(3, secs(), 3.0)]) == [("A", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 50.0)]
-    assert rows_of(
-        spark.read.parquet(f"{tmp_path}/reports/new_rows").select("batch_id", "new_rows")
-    ) == [(0, 1), (1, 0)]
+    report = spark.read.parquet(f"{tmp_path}/reports/new_rows")
+    assert rows_of(report.select("batch_id", "new_rows")) == [(0, 1), (1, 0)]
 
 
 def test_a_correction_lowers_a_high_and_removes_an_hour(spark, tmp_path):
     job = HourlyBars(spark, str(tmp_path))
-    assert len(
-        deliver(job, [flat_bar(1, millis(), 9.0), flat_bar(2, millis(1), 2.0), flat_bar(3, millis(days=1), 1.0)])
-    ) == 2
-    assert deliver(
-        job, [flat_bar(4, millis(), 1.0), flat_bar(5, millis(days=1), NAN)]
-    ) == [("A", at(), 1.0, 2.0, 1.0, 2.0, 2, 2)]
+    bars = [flat_bar(1, millis(), 9.0), flat_bar(2, millis(1), 2.0), flat_bar(3, millis(days=1), 1.0)]
+    assert len(deliver(job, bars)) == 2
+    corrections = [flat_bar(4, millis(), 1.0), flat_bar(5, millis(days=1), NAN)]
+    assert deliver(job, corrections) == [("A", at(), 1.0, 2.0, 1.0, 2.0, 2, 2)]
 
 
 def test_the_archive_holds_a_resent_tick_once(spark, tmp_path):
