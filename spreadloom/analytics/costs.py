@@ -24,7 +24,7 @@ from spreadloom.functions.times import (
 from spreadloom.operators.blocks import Series, bar_series, distinct_in_blocks, is_flooded, minute_series, split_evenly
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.minutes import by_minute
-from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum
+from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum, with_series_sum
 from spreadloom.operators.pages import Pages
 from spreadloom.operators.runs import merge_runs
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY
@@ -131,7 +131,7 @@ def monthly_cost_percentiles(
     if is_flooded(costs, bands):
         costs, bands = split_evenly(costs, bands)
     ranked = with_earlier_sum(costs, bands, below=F.col("count"))
-    sizes = costs.groupBy(*group).agg(F.expr("sum(count) AS quotes"))
+    sized = with_series_sum(ranked, bands, "quotes", F.col("count"))
 
     def percentile(share: float) -> str:
         place = f"((quotes - 1) * {share}D)"
@@ -139,7 +139,7 @@ def monthly_cost_percentiles(
         return f"{lower} + ({upper} - {lower}) * ({place} - floor({place}))"
 
     results = [F.expr(percentile(share)).alias(name) for name, share in percentiles.items()]
-    return ranked.join(sizes, list(group)).groupBy(*group, "quotes").agg(*results)
+    return sized.groupBy(*group, "quotes").agg(*results)
 
 
 def width_quantiles(

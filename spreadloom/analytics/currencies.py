@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.spreads import BASIS_POINTS, log_move_bps
 from spreadloom.functions.symbols import base_currency, is_currency_pair, quote_currency
 from spreadloom.functions.times import utc_date
-from spreadloom.operators.joins import symbols_of
+from spreadloom.operators.joins import broadcast_if_small, symbols_of
 from spreadloom.session import materialize
 
 ACCOUNT_CURRENCY = "QUL"
@@ -44,7 +44,7 @@ def find_triangles(pairs: DataFrame) -> DataFrame:
 def triangular_deviation(bars: DataFrame) -> DataFrame:
     """Per triangle and day, how far the quoted cross lies from the product of its legs, in basis points."""
     closes = materialize(bars.where(is_currency_pair()).select("symbol", "minute", "close"))
-    triangles = materialize(find_triangles(symbols_of(closes)))
+    triangles = broadcast_if_small(find_triangles(symbols_of(closes)))
 
     def playing(role: str) -> DataFrame:
         return closes.selectExpr(f"symbol AS {role}", "minute", f"close AS {role}_close")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spreadloom.functions.spreads import log_move_bps
 from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.dedupe import keep_greatest
+from spreadloom.operators.joins import broadcast_if_small
 from spreadloom.operators.ordered import with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.session import materialize, run_together, shuffle_partitions
@@ -95,7 +96,9 @@ def similar_patterns(
     history = grid.with_cell(earliest.selectExpr("symbol AS match_symbol", "minute AS match_minute", *coordinates))
     latest = grid.with_cell(keep_greatest(patterns, ["symbol"], ["minute"]))
     latest = latest.selectExpr("symbol", "first_minute", "cell", *[f"x{axis} AS p{axis}" for axis in range(length)])
-    candidates, probes = run_together(bars.sparkSession, lambda: materialize(history), lambda: materialize(latest))
+    candidates, probes = run_together(
+        bars.sparkSession, lambda: materialize(history), lambda: broadcast_if_small(latest)
+    )
 
     squared = " + ".join(f"(x{axis} - p{axis}) * (x{axis} - p{axis})" for axis in range(length))
 

@@ -18,7 +18,7 @@ from spreadloom.functions.times import utc_hour
 from spreadloom.learning.features import HOLDOUT_START, split_at, with_formulas
 from spreadloom.learning.registry import latest_version, new_version, save_pipeline
 from spreadloom.operators.blocks import bar_series
-from spreadloom.operators.joins import join_contracts
+from spreadloom.operators.joins import broadcast_if_small, join_contracts
 from spreadloom.operators.minutes import minute_quote_width
 from spreadloom.operators.ordered import with_position
 from spreadloom.operators.pages import Pages
@@ -69,7 +69,7 @@ class SpreadModel:
         log_spread = F.expr("ln(tick_spread / (contract * close))")
         known = _with_log_range(bars.where("tick_spread > 0")).withColumn("log_spread", log_spread)
         usual = F.avg("log_spread").alias("level"), F.avg("log_range").alias("usual_range")
-        levels = materialize(known.rollup("symbol").agg(*usual))
+        levels = broadcast_if_small(known.rollup("symbol").agg(*usual))
         inputs = _with_spread_inputs(known.join(levels, "symbol"))
         examples = inputs.selectExpr("*", "log_spread - level AS spread_deviation")
         return cls(levels, fit_regression(examples, list(SPREAD_INPUTS), "spread_deviation", prior_slope=0))

@@ -14,11 +14,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spreadloom.functions.times import MINUTE, WEEK, period_no
+from spreadloom.functions.times import HOUR, WEEK, period_no
 from spreadloom.schemas import BY_MINUTE
 from spreadloom.session import materialize, shuffle_partitions
 
-TICK_BLOCK = 15 * MINUTE
 # A block of fewer rows than this is never worth splitting.
 _SMALL_BLOCK = 2000
 
@@ -49,8 +48,8 @@ def bar_series(*more_keys: str) -> Series:
 
 
 def tick_series(order: Sequence[str] = ("time", "seq")) -> Series:
-    """Each symbol's ticks in time order. Nothing limits a block's size, so use it with :func:`distinct_in_blocks`."""
-    return Series(("symbol",), order, period_no("time", TICK_BLOCK))
+    """Each symbol's ticks in time order. Nothing limits an hour's ticks, so use it with :func:`distinct_in_blocks`."""
+    return Series(("symbol",), order, period_no("time", HOUR))
 
 
 def minute_series() -> Series:

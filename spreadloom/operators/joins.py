@@ -1,7 +1,8 @@
 """The joins that turn bars and tick summaries into spread bars, and those of an incremental load.
 
-No join here carries a broadcast hint. Spark broadcasts a side when its size is under
-``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles it and splits skewed partitions.
+A side is broadcast only after a check of its size: Spark's own for a table in files, such as the
+instruments, and :func:`broadcast_if_small` for a computed one. Otherwise it is shuffled, and Spark splits
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +17,19 @@ from spreadloom.functions.spreads import spread_with_fallback
 from spreadloom.functions.times import floor_minute, format_time
 from spreadloom.operators.keys import fail_on_repeated_key
 from spreadloom.schemas import BY_MINUTE, PRICES
+from spreadloom.session import materialize
+
+# With a few short columns per row, some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a lookup table and count it, so that a join with it need not shuffle the other side.
+
+    Spark takes a summary to be as large as what it sums up, and would first shuffle both sides by the key.
+    """
+    computed = materialize(rows)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -33,6 +33,14 @@ def with_position(rows: DataFrame, series: Series) -> DataFrame:
     return with_earlier_sum(rows, series, position=F.lit(1))
 
 
+def with_series_sum(rows: DataFrame, series: Series, name: str, value: Column) -> DataFrame:
+    """Add the sum of the value over the whole series. A join on the series' keys would gather its rows."""
+    blocked = series.with_block(rows)
+    totals = blocked.groupBy(series.block_key).agg(F.sum(value).alias(name))
+    sums = totals.withColumn(name, F.sum(name).over(Window.partitionBy(*series.keys)))
+    return join_block_summaries(blocked, sums, series.block_key).select(*rows.columns, name)
+
+
 def _with_earlier(
     rows: DataFrame,
     series: Series,

@@ -74,10 +74,10 @@ def spread_bars(bars: DataFrame, summaries: DataFrame, instruments: DataFrame) -
     A symbol is served by one tick feed throughout: a hole in the primary takes the bar's range, never
     the secondary, so that a symbol's spreads stay comparable. ``summaries`` is read more than once.
     """
-    sources = joins.tick_sources(summaries)
+    sources = joins.broadcast_if_small(joins.tick_sources(summaries))
     serving = joins.tick_source_failover(summaries, sources).drop("tick_source")
     matched = joins.join_bars_ticks(latest_per_minute(bars), serving, one_to_one=True)
-    priced = joins.join_contracts(matched, instruments.join(sources, "symbol", "left"))
+    priced = joins.join_contracts(matched, instruments).join(sources, "symbol", "left")
     volume = volume_with_fallback(has_ticks=F.expr("tick_source IS NOT NULL"))
     return joins.project_spread_bars(priced, volume, "tick_source", F.expr("spread_tick IS NULL AS is_proxy"))
 

@@ -116,7 +116,7 @@ def symbols_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_source_failover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick minutes that are used: the primary's, and the secondary's for symbols without any."""
     summaries = public_feed.scan_ticks(Landing(spark, data_dir), DEFAULT_RANGE).minutes
-    return joins.tick_source_failover(summaries, joins.tick_sources(summaries))
+    return joins.tick_source_failover(summaries, joins.broadcast_if_small(joins.tick_sources(summaries)))
 
 
 def skip_without_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from spreadloom import schemas
 from spreadloom.files import Folder
 from spreadloom.functions.spreads import is_quote
-from spreadloom.operators.joins import union_all
+from spreadloom.operators.joins import broadcast_if_small, union_all
 from spreadloom.ranges import TimeRange
 from spreadloom.sources import series
 from spreadloom.sources.columns import empty_table, table_from_rows
@@ -36,7 +36,7 @@ def instrument_table(spark: SparkSession, instruments: Instruments) -> DataFrame
     pairs = [(symbol, float(contract)) for symbol, contract in instruments]
     if len(dict(pairs)) < len(pairs):
         raise ValueError("a symbol is listed twice among the instruments")
-    return table_from_rows(spark, pairs, schemas.INSTRUMENTS)
+    return broadcast_if_small(table_from_rows(spark, pairs, schemas.INSTRUMENTS))
 
 
 class Landing:

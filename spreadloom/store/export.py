@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.symbols import symbol_folder
+from spreadloom.operators.joins import broadcast_if_small
 from spreadloom.schemas import SPREAD_BARS
 from spreadloom.store.datasets import read_files
 from spreadloom.store.spread_store import without_nan
@@ -37,6 +38,6 @@ def read_export_numbered(spark: SparkSession, path: str) -> DataFrame:
     task_no = F.regexp_extract("file", r"part-(\d+)", 1).cast("int")
     earlier = Window.partitionBy("symbol").orderBy(task_no, "file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("symbol", "file", F.zeroifnull(F.sum("file_rows").over(earlier)).alias("rows_before"))
-    return rows.join(offsets, ["symbol", "file"]).selectExpr(
+    return rows.join(broadcast_if_small(offsets), ["symbol", "file"]).selectExpr(
         "symbol", "rows_before + row_index + 1 AS row_no", *SPREAD_BARS.names[1:]
     )

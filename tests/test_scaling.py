@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.menu import QUERIES
+from spreadloom.operators import joins
 from spreadloom.operators.blocks import bar_series
 from spreadloom.operators.ordered import with_position
 from spreadloom.session import scratch_folder, shared_folder
@@ -37,6 +38,21 @@ def test_bars_and_tick_minutes_join_without_a_shuffle_of_their_own(spark, sample
     assert re.findall(r"Exchange (\w+\(.*?), \d+\)", plan) == ["hashpartitioning(minute, symbol"] * 2
 
 
+def test_spread_bars_are_never_gathered_by_symbol(spark, sample_dir, capsys):
+    # Only the instruments are under this threshold, as on large data.
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "40k"):
+        plan = final_plan(QUERIES["project_spread_bars"](spark, sample_dir), capsys)
+    assert re.findall(r" Exchange (\w+\(.*?), \d+\)", plan) == ["hashpartitioning(minute, symbol"] * 2
+
+
+@pytest.mark.parametrize(("rows", "is_broadcast"), [(10, True), (11, False)])
+def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, monkeypatch, capsys, rows, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = final_plan(spark.range(100).join(joins.broadcast_if_small(spark.range(rows)), "id"), capsys)
+    assert ("BroadcastExchange" in plan) == is_broadcast
+
+
 @pytest.mark.parametrize("name", ["tick_count_bars", "tick_spikes", "max_drawdown", "moving_average_bands"])
 def test_ordered_queries_scan_once_and_stay_in_the_jvm(spark, sample_dir, capsys, name):
     plan = final_plan(QUERIES[name](spark, sample_dir), capsys)
