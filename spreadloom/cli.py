@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spreadloom.learning.direction import train_shape_model
 from spreadloom.learning.features import HOLDOUT_START
 from spreadloom.menu import QUERIES
 from spreadloom.plans import ingest, public_feed, terminal
@@ -36,7 +37,7 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, Namespace], LiveJob]] = {
     "hourly-bars": lambda spark, args: live_bars.HourlyBars(spark, args.output),
     "averages": lambda spark, args: live_bars.LiveAverages(spark, args.output),
     "spread-bars": lambda spark, args: live_bars.LiveSpreadBars(spark, args.output, _instruments(spark, args)),
-    "direction-scores": lambda spark, args: DirectionScoring(spark, args.output, f"{args.output}/model", HOLDOUT_START),
+    "direction-scores": lambda spark, args: DirectionScoring(spark, args.output, _shape_model(args), args.since),
     "store-load": lambda spark, args: live_bars.StoreLoad(
         spark,
         args.output,
@@ -125,6 +126,11 @@ def preview(spark: SparkSession, args: Namespace) -> DataFrame:
     return spread_store.preview(public_feed.open_store(spark, args.output).read())
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Save a new version of the model that "live direction-scores" loads when it starts."""
+    train_shape_model(Landing(spark, args.data).bars(), _shape_model(args), args.before)
+
+
 def live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that arrive in the landing folder."""
     job = LIVE_JOBS[args.job](spark, args)
@@ -191,11 +197,14 @@ def build_parser() -> ArgumentParser:
     add("compact", compact, output)
     add("export", export, output)
     add("preview", preview, output)
+    training = add("train", train, data, output)
+    training.add_argument("--before", type=as_utc, default=HOLDOUT_START, help="learn from the bars before this time")
     streaming = add("live", live, data, output, listed)
     streaming.add_argument("job", choices=LIVE_JOBS)
     streaming.add_argument(
         "--every", help="keep running with this interval, such as '10 seconds'; default: catch up and stop"
     )
+    streaming.add_argument("--since", type=as_utc, default=HOLDOUT_START, help="direction-scores skips earlier bars")
     querying = add("query", query, data)
     querying.add_argument("name", choices=QUERIES, metavar="NAME")
     querying.add_argument("--output", help="the folder for the tables and models that the query keeps")
@@ -218,6 +227,10 @@ def _span(args: Namespace) -> TimeRange:
     return TimeRange(args.start, args.end)
 
 
+def _shape_model(args: Namespace) -> str:
+    return f"{args.output}/shape_model"
+
+
 def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_download_cache(spark, args.data) if args.cache else Landing(spark, args.data).downloads()
 

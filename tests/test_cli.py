@@ -5,7 +5,7 @@ import pytest
 from spreadloom.cli import main
 from spreadloom.menu import QUERIES
 from spreadloom.store.export import read_export
-from tests.support import land, millis, rows_of, secs, write_table
+from tests.support import at, land, millis, rows_of, secs, write_table
 
 
 @pytest.fixture
@@ -15,6 +15,7 @@ def data(tmp_path) -> str:
         tmp_path / "data",
         instruments=[("A", 1000.0)],
         public_bars=[(minute, "A", millis(minute), 1.0, 3.0, 1.0, 2.0, 9) for minute in range(3)],
+        downloads=[(1, "primary", "A", "2024-01", at(), f"datetime,bid,ask\n{millis()},1,1.75")],
         terminal_bars=[(1, "A", secs(), 1.0, 3.0, 1.0, 2.0, 9)],
     )
 
@@ -46,13 +47,28 @@ def test_an_adopted_store_wins_over_a_load_and_can_be_queried(spark, data, tmp_p
 
 @pytest.mark.parametrize(
     ("command", "shown"),
-    [(["terminal"], "250.0"), (["live", "minute-summary"], "0.25"), (["live", "spread-bars"], "2000.0")],
+    [
+        (["terminal"], "250.0"),
+        (["backfill", "--end", "2024-01-03", "--chunk-days", "1", "--max-chunks", "1"], "250.0"),
+        (["restate"], "inserted"),
+        (["archive"], "1.25"),
+        (["ingest", "primary"], "1.75"),
+        (["live", "minute-summary"], "0.25"),
+        (["live", "spread-bars"], "2000.0"),
+        (["live", "store-load"], "250.0"),
+    ],
 )
 def test_a_job_shows_its_result(spark, data, tmp_path, capsys, command, shown):
     main([*command, "--data", data, "--output", str(tmp_path / "out")], spark)
     assert shown in capsys.readouterr().out
 
 
+def test_a_trained_model_scores_the_live_feed(spark, data, tmp_path):
+    for command in (["train"], ["live", "direction-scores", "--since", "2024-01-01"]):
+        main([*command, "--data", data, "--output", f"{tmp_path}/out"], spark)
+    assert 0 < spark.read.parquet(f"{tmp_path}/out/predictions").first().prob_up < 0.5
+
+
 def test_appending_keeps_repeats_unless_only_a_seed_is_wanted(spark, data, tmp_path):
     for options in (["--if-absent"], [], ["--if-absent"]):
         main(["append", f"{data}/instruments.parquet", f"{tmp_path}/copy", *options], spark)

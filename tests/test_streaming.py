@@ -11,7 +11,7 @@ from spreadloom.sources.feeds import TERMINAL_BARS
 from spreadloom.sources.landing import Landing
 from spreadloom.store import tables
 from spreadloom.store.spread_store import SpreadStore
-from spreadloom.streaming.arrivals import read_arrivals, replay
+from spreadloom.streaming.arrivals import read_arrivals, replay, watch
 from spreadloom.streaming.bars import HourlyBars, LiveAverages, LiveSpreadBars, StoreLoad
 from spreadloom.streaming.jobs import LiveJob
 from spreadloom.streaming.scoring import DirectionScoring
@@ -69,6 +69,21 @@ def test_the_minute_summary_counts_late_ticks_once_even_after_a_failed_write(spa
     assert deliver(job, []) == [("A", at(), 1.5, 2.0, 0.5, 2), ("A", at(days=9), 1.0, 1.0, 0.0, 1)]
 
 
+def test_a_running_job_picks_up_a_feed_that_lands_after_its_start(spark, tmp_path):
+    job = MinuteSummary(spark, str(tmp_path / "out"))
+    query = job.start(watch(Landing(spark, str(tmp_path)), *job.feeds), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "upload/first.parquet", "terminal_ticks", [(1, "A", secs(), 1.0, 1.5)])
+        (tmp_path / "upload").rename(tmp_path / "terminal_ticks.parquet")
+        # The first wait can be ended by a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read()) == [("A", at(), 1.0, 1.5, 0.5, 1)]
+
+
 def test_a_spread_bar_is_published_at_once_and_revised_later(spark, tmp_path, instruments):
     job = LiveSpreadBars(spark, str(tmp_path), instruments)
     first = deliver(job, [(1, "A", millis(), 1.0, 3.0, 1.0, 2.0, None)], [tick(1, 60, 1.25)])
