@@ -63,6 +63,22 @@ def test_a_job_shows_its_result(spark, data, tmp_path, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_downloaded_files_can_be_landed_and_loaded(spark, tmp_path):
+    # Vendor files made up for the test.
+    files = {
+        "bars": f"DateTime,Open,High,Low,Close\n{millis()},1,3,1,2", "primary": f"datetime,bid,ask\n{millis()},1,2"
+    }
+    for feed, text in files.items():
+        month = tmp_path / f"cache/feed={feed}/symbol=A/file_month=2024-01"
+        month.mkdir(parents=True)
+        for name in ("first.csv", "again.csv"):
+            (month / name).write_text(text)
+    main(["land", "--cache", "--data", f"{tmp_path}/cache", "--output", f"{tmp_path}/market"], spark)
+    main(["load", "--data", f"{tmp_path}/market", "--output", f"{tmp_path}/market", "--instrument", "A=10"], spark)
+    exported = read_export(spark, f"{tmp_path}/market/export")
+    assert rows_of(exported) == [("A", "2024.01.01 00:00:00", 1.0, 3.0, 1.0, 2.0, 1, 10.0)]
+
+
 def test_a_trained_model_scores_the_live_feed(spark, data, tmp_path):
     for command in (["train"], ["live", "direction-scores", "--since", "2024-01-01"]):
         main([*command, "--data", data, "--output", f"{tmp_path}/out"], spark)
