@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 UNKNOWN = "unknown"
 NONE = "none"
@@ -148,5 +149,12 @@ def labelled_paragraphs(seed: int = 0) -> list[tuple[str, str]]:
         before, after = (chance.choice(["", "Copyright (c) 2020 the authors.", *_LOOK_ALIKES]) for _ in range(2))
         return f"{before} {text} {after}"
 
-    plain = framed + unnamed + whole * _VARIANTS + unrelated
+    # Long notices are often wrapped, so that a paragraph holds only a part of one.
+    parts = [(family, line) for family, text in whole for line in _distinctive_lines(family, text, whole)]
+    plain = framed + unnamed + parts + whole * _VARIANTS + unrelated
     return plain + [(family, amid(text)) for family, text in plain + whole * _VARIANTS]
+
+
+def _distinctive_lines(family: str, text: str, notices: list[tuple[str, str]]) -> list[str]:
+    lines = [line for width in (60, 70, 80, 100) for line in textwrap.wrap(text, width) if len(line) >= 50]
+    return [line for line in lines if not any(line in other for owner, other in notices if owner != family)]
