@@ -30,6 +30,8 @@ _COHORT_BYTES = 8 << 20
 _LAYOUT_LABELS, _LAYOUT_SLOTS = {"div", "td", "table"}, 8
 # Beyond so many kinds of children, the others are told apart by their tags alone.
 _MAX_KINDS = 64
+# A page with so much new prose, or with this share of it, is no copy of earlier ones.
+_NEW_CHARS, _NEW_SHARE = 300, 0.2
 _CONSTANT_SHARE = 0.9
 # Pages that must agree before text within the article is template: in a slot of its own, and among varying text.
 _MIN_WITNESSES, _MIN_WITNESSES_IN_PROSE = 2, 6
@@ -134,11 +136,15 @@ class _FittedPage:
             self._merge(child_slot, child, below)
 
     def testify(self, seen: set[str]) -> bool:
-        """Record the page's texts in their slots, unless it is all but a copy of the pages ``seen`` so far."""
+        """Record the page's texts in their slots, unless it is all but a copy of the pages ``seen`` so far.
+
+        An edited block mostly keeps its beginning or its end, so a block is new only if both are.
+        """
         prose = {text: len(text) - links for element, text, links in self.page.blocks if not self.furniture[element]}
-        if 5 * sum(chars for text, chars in prose.items() if text not in seen) < sum(prose.values()):
+        new_chars = sum(chars for text, chars in prose.items() if seen.isdisjoint(_ends(text)))
+        if new_chars < min(_NEW_SHARE * sum(prose.values()), _NEW_CHARS):
             return False
-        seen.update(prose)
+        seen.update(*map(_ends, prose))
         for slot in set(self.slots):
             slot.n_pages += 1
         for slot, text in {(self.slots[element], text) for element, text, _ in self.page.blocks}:
@@ -187,7 +193,8 @@ class _FittedPage:
             sharing = max(slot.pages_by_text[text], 1)
             if not self.furniture[element] and (sharing == 1 or sharing < _CONSTANT_SHARE * slot.n_pages):
                 tag = page.tag(element)
-                holds_blocks = element in containers or tag in ("article", "main") or (tag != "p" and n_blocks[element] > 1)
+                has_lines = tag != "p" and n_blocks[element] > 1
+                holds_blocks = has_lines or element in containers or tag in ("article", "main")
                 weights[element if holds_blocks else page.parents[element]] += (len(text) - links) / sharing
         return weights
 
@@ -203,6 +210,10 @@ class _FittedPage:
         return sharing < max(needed, _CONSTANT_SHARE * self.slots[page.parents[element]].n_pages)
 
 
+def _ends(text: str) -> tuple[str, str]:
+    return text[:24], text[-24:]
+
+
 def _outline(page: Page) -> Node:
     """The page's tree with repeated siblings, such as paragraphs, folded into one node."""
     nodes = [Node("body", elements=[0])]
