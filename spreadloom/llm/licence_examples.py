@@ -19,7 +19,7 @@ NAMES = {
     "mpl": ["Mozilla Public License, v. 2.0", "Mozilla Public License Version 1.1", "MPL 2.0"],
     "cc-by": ["CC BY 4.0", "CC BY 3.0", "Creative Commons Attribution 4.0 International License"],
     "cc-by-sa": ["CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "cc-by-nd": ["CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "cc-by-nd": ["CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives 4.0 License"],
     "cc-by-nc": [
         "CC BY-NC 4.0",
         "CC BY-NC-SA 3.0",

@@ -126,7 +126,8 @@ def with_licences(
                 similarity.alias("similarity"),
             )
 
-        shares = F.transform(wordings[guess["predicted"]], lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
+        known = wordings[guess["predicted"]]
+        shares = F.transform(known, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
         return F.when(guess["predicted"] != NONE, _let(F.zeroifnull(F.array_max(shares)), verdict))
 
     def notice(paragraph: Column, number: Column) -> Column:
@@ -169,7 +170,8 @@ def _constant(value: list | dict, ddl: str) -> Column:
 
 def _paragraphs(spark: SparkSession, labelled: list[tuple[str, str]]) -> DataFrame:
     rows = [{"family": family, "text": text} for family, text in labelled]
-    return spark.range(1, numPartitions=1).select(F.inline(_constant(rows, "array<struct<family string, text string>>")))
+    literal = _constant(rows, "array<struct<family string, text string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))
 
 
 def _calibrate(logits: np.ndarray, labels: np.ndarray, no_family: np.ndarray, error: float) -> tuple[float, float]:

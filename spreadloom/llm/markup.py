@@ -15,7 +15,9 @@ _INLINE = set(
 # Elements without content, and those that only frame the page.
 _IGNORED = set("area base body col embed head html img input link meta param source track wbr".split())
 # Elements whose content is never running text.
-_UNSHOWN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSHOWN = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # What a start tag ends if it is still open, looking no further up than the second set.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -79,7 +81,7 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any text as a browser would, closing what it leaves open and decoding character references."""
     builder = _PageBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     builder.close()
     builder.end_block()
     return builder.page

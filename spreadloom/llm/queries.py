@@ -1,8 +1,4 @@
-"""The text operators with their usual settings, on the tables of a corpus folder.
-
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id,
-text) and ``pages`` (page_id, url, html), each as ``<name>.parquet``.
-"""
+"""The text operators with their usual settings, as functions of a session and a corpus folder."""
 
 from __future__ import annotations
 
@@ -10,18 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.llm import decontamination, language, licences, mixing, quality, shards, simhash, substrings, wrappers
+from spreadloom.llm.corpus import corpus_table
 from spreadloom.llm.tokenizer import Tokenizer
 from spreadloom.session import scratch_folder
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table. Texts are long, so unless the session says otherwise they go to Python in batches of 4 MB."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, str(4 << 20))
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, and its length in code points."""

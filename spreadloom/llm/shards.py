@@ -92,7 +92,9 @@ def write_shards(
     with setting(spark, _FREE_SHUFFLES, "true"):
         packed = stored(_pack(docs, tokenizer, sequence_length, dtype, seed), "packed-sequences")
         slotted, total = _with_slots(packed, seed)
-        manifest = Manifest(total, sequence_length, sequences_per_shard, dtype, tokenizer.end_id, seed, tokenizer.digest)
+        manifest = Manifest(
+            total, sequence_length, sequences_per_shard, dtype, tokenizer.end_id, seed, tokenizer.digest
+        )
         for shards in np.array_split(np.arange(manifest.n_shards), waves):
             if len(shards):
                 _write_wave(slotted, range(shards[0], shards[-1] + 1), output, manifest)
@@ -211,8 +213,8 @@ def _write_files(
         unfinished, index = f"{root}/.{_shard_name(shard)}.{uuid.uuid4().hex}", []
         with files.open_output_stream(unfinished, buffer_size=1 << 20) as file:
             for row in members:
-                digest = hashlib.sha256(row["tokens"]).hexdigest()
-                index.append((row["slot"], shard, len(index) * manifest.stride, row["n_tokens"], row["doc_ids"], digest))
+                offset, digest = len(index) * manifest.stride, hashlib.sha256(row["tokens"]).hexdigest()
+                index.append((row["slot"], shard, offset, row["n_tokens"], row["doc_ids"], digest))
                 file.write(row["tokens"])
         files.move(unfinished, f"{root}/{_shard_name(shard)}")
         yield from _batches(iter(index), schema)

@@ -24,7 +24,9 @@ _PACKED = "minimiser long, n_salts long, doc_id long, key long, start long, text
 _COUNTED = "doc_id long, key long, start long, stop long, n long, window string"
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, minimiser_words: int = 8, bucket_words: int = 20_000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 35, minimiser_words: int = 8, bucket_words: int = 20_000
+) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text``, the remaining words joined by one space.
 
     A word is removed if it lies in ``window`` consecutive words that also start anywhere else, in the same text or
@@ -39,7 +41,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, minimiser_words: int = 8,
     return with_computed(joined, _cut_spans, "n_words long, n_removed long, kept_text string", own).drop(key, found)
 
 
-def repeated_spans(docs: DataFrame, window: int = 35, minimiser_words: int = 8, bucket_words: int = 20_000) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = 35, minimiser_words: int = 8, bucket_words: int = 20_000
+) -> DataFrame:
     """``doc_id``, ``key`` and the word range [``start``, ``stop``) of stretches of repeated windows. They may overlap.
 
     The minimisers are counted first, and a super-k-mer whose minimiser occurs once is never sent: in a corpus of
@@ -56,9 +60,9 @@ def repeated_spans(docs: DataFrame, window: int = 35, minimiser_words: int = 8,
     totals = uses.groupBy("minimiser").agg(F.sum("n").alias("n"), F.sum("n_words").alias("n_words"))
     shared = totals.where("n > 1").select("minimiser", F.ceil(F.col("n_words") / bucket_words).alias("n_salts"))
     suspects = uses.join(stored(shared, "shared-minimisers"), "minimiser")
-    wanted = stored(suspects.groupBy("key").agg(F.expr("collect_set(struct(minimiser, n_salts)) AS wanted")), "suspects")
+    wanted = suspects.groupBy("key").agg(F.expr("collect_set(struct(minimiser, n_salts)) AS wanted"))
 
-    packed = map_slices(keyed.join(wanted.hint("merge"), "key"), splitter.pack, _PACKED)
+    packed = map_slices(keyed.join(stored(wanted, "suspects").hint("merge"), "key"), splitter.pack, _PACKED)
     buckets = packed.repartition("minimiser", F.pmod(F.xxhash64("key", "start"), "n_salts"))
     count = partial(_count_buckets, window=window, schema=arrow_schema(_COUNTED))
     counted = buckets.sortWithinPartitions("minimiser").mapInArrow(count, _COUNTED)

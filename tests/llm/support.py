@@ -13,7 +13,7 @@ from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
 # Names of the operators' results and of their working columns.
-CLASHING = "_held _id _key _spans key n_words score rate fingerprint source_size licences n_tokens start slot tree".split()
+CLASHING = "_held _id _key _spans key n_words score rate fingerprint source_size licences n_tokens start tree".split()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (-2, ""),
         (-3, " \t\r\n\v\f"),
         (-4, "one"),
-        (-5, "Ünï cödé  😀\x00 \x1c İ <|endoftext|>"),
+        (-5, "Ünï\u00a0cödé\u2003 😀\x00 \x1c İ <|endoftext|>"),
         (-6, prose(200_000, seed=-6)),
         (None, prose(50, seed=-7)),
         (None, prose(50, seed=-8)),

@@ -40,7 +40,7 @@ def test_edited_copies_are_found_and_shared_phrases_are_not(spark):
         ITEM[:12],
         sorted(ITEM),
     ]
-    rows = [(doc_id, f"{prose(100, doc_id + 9)} {' '.join(words)} {prose(9, 0)}") for doc_id, words in enumerate(passages)]
+    rows = [(at, f"{prose(100, at + 9)} {' '.join(words)} {prose(9, 0)}") for at, words in enumerate(passages)]
     copies = decontamination.find_copies(documents(spark, rows), frame(spark, [(7, " ".join(ITEM))], ITEMS))
     assert rows_of(copies.drop("key")) == [
         (0, 7, 80, 1.0, 100, 140),
@@ -66,7 +66,8 @@ def test_odd_documents_and_items(spark):
     docs, benchmark = documents(spark, odd_rows()), documents(spark, items, ITEMS)
     flagged = decontamination.flag_contaminated(docs, benchmark)
     assert flagged.count() == len(odd_rows())
-    assert rows_of(flagged.where("contaminated").select("doc_id", "item_id")) == [(None, None), (-9, 6), (-9, 6), (-6, 5)]
+    found = flagged.where("contaminated").select("doc_id", "item_id")
+    assert rows_of(found) == [(None, None), (-9, 6), (-9, 6), (-6, 5)]
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == len(odd_rows()) - 4
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spreadloom.llm import queries
+from spreadloom.llm.corpus import corpus_table
 from spreadloom.llm.language import fit_language_filters, with_language
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import rows_of
@@ -57,6 +58,6 @@ def test_empty_tables(spark):
 
 def test_held_out_documents_are_identified(spark, sample_dir):
     held_out = queries.language_predictions(spark, sample_dir).where("held_out")
-    compared = held_out.join(queries.corpus_table(spark, sample_dir, "documents"), "doc_id")
+    compared = held_out.join(corpus_table(spark, sample_dir, "documents"), "doc_id")
     count, accuracy = compared.selectExpr("count(*)", "avg(int(lang_pred = lang))").first()
     assert count > 200 and accuracy > 0.98

@@ -31,7 +31,8 @@ UNSEEN = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_licence_model(spark, frame(spark, [("none", "an example"), (None, "x"), ("mit", None)], "family string, text string"))
+    more = [("none", "an example"), (None, "x"), ("mit", None)]
+    return fit_licence_model(spark, frame(spark, more, "family string, text string"))
 
 
 def test_unseen_wordings_get_their_family_and_look_alikes_none(spark, model):

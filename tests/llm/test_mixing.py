@@ -18,7 +18,7 @@ def usual_targets(docs):
 
 
 def test_weights_go_round_in_the_order_of_code_points_with_null_last(spark):
-    names = ["", "B", "a", "s10", "s2", "￿", "😀", None]
+    names = ["", "B", "a", "s10", "s2", "\uffff", "😀", None]
     sources = frame(spark, [(name, 1) for name in reversed(names)], "source string, source_size long")
     weights = dict(rows_of(mixing.with_cyclic_weights(sources).select("source", "weight")))
     assert [weights[name] for name in names] == [1, 2, 3, 1, 2, 3, 1, 2]
@@ -36,11 +36,13 @@ def test_each_source_comes_near_its_target_and_only_the_seed_changes_the_draw(sp
     docs = documents(spark, [(doc_id, "w " * (doc_id % 7), "aaabc"[doc_id % 5]) for doc_id in range(20_000)], SOURCED)
     targets = usual_targets(docs)
     mixed = mixing.mix(docs, targets)
-    assert dict(rows_of(mixing.source_sizes(mixed))) == pytest.approx(dict(rows_of(targets.select("source", "target"))), rel=0.04)
+    wanted = dict(rows_of(targets.select("source", "target")))
+    assert dict(rows_of(mixing.source_sizes(mixed))) == pytest.approx(wanted, rel=0.04)
     assert set(rows_of(mixing.with_copies(docs, targets).select("source", "copies"))) == {
         ("a", 0), ("a", 1), ("b", 1), ("b", 2), ("c", 2), ("c", 3)
     }
-    assert rows_of(mixed) == rows_of(mixing.mix(docs.repartition(7), targets)) != rows_of(mixing.mix(docs, targets, seed=1))
+    assert rows_of(mixed) == rows_of(mixing.mix(docs.repartition(7), targets))
+    assert rows_of(mixed) != rows_of(mixing.mix(docs, targets, seed=1))
 
 
 def test_odd_rows_are_sized_and_mixed_unchanged_without_python(spark, capsys):

@@ -7,7 +7,8 @@ from collections import Counter
 
 import numpy as np
 
-from spreadloom.llm import quality, queries
+from spreadloom.llm import quality
+from spreadloom.llm.corpus import corpus_table
 from spreadloom.llm.isolation import IsolationForest
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of
@@ -64,7 +65,7 @@ def test_the_labels_decide_whether_an_oddity_is_junk(spark):
 
 
 def test_verdicts_agree_with_labels_that_were_held_out(spark, sample_dir):
-    docs, labels = (queries.corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs, labels = (corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     judged = quality.assess(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept_share = dict(rows_of(judged.selectExpr("quality", "double(kept) AS kept").groupBy("quality").avg("kept")))
     assert kept_share[0] < 0.1 and kept_share[1] > 0.95

@@ -42,7 +42,8 @@ def test_undoing_the_permutation_gives_back_every_document(spark, tokenizer, tmp
     slots = shards.permute(np.arange(manifest.n_sequences), manifest.n_sequences, manifest.seed)
     stream = np.concatenate([sequences[slot][: index[slot][3]] for slot in slots])
     pieces = np.split(stream, np.flatnonzero(stream == tokenizer.end_id) + 1)[:-1]
-    assert Counter(tuple(piece[:-1]) for piece in pieces) == Counter(tuple(tokenizer.encode(text)) for _, text in rows if text)
+    encoded = Counter(tuple(tokenizer.encode(text)) for _, text in rows if text)
+    assert Counter(tuple(piece[:-1]) for piece in pieces) == encoded
     assert {doc_id for row in index for doc_id in row[4]} == {doc_id for doc_id, text in rows if text}
 
     for slot in (1, 999, 1000, 2345, len(sequences), len(sequences) + 5000):

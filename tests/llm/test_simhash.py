@@ -43,8 +43,8 @@ def test_the_trees_connect_what_all_pairs_would(spark, distance, shard_size):
         values.append(source.choice(values) ^ sum(1 << bit for bit in flips))
     values = np.array(sorted(set(values)), np.uint64).view(np.int64).tolist()
 
-    links = rows_of(spanning_links(frame(spark, zip(values), "fingerprint long"), distance, shard_size, sample_size=500))
-    assert groups(values, links) == groups(values, all_close_pairs(values, distance))
+    links = spanning_links(frame(spark, zip(values), "fingerprint long"), distance, shard_size, sample_size=500)
+    assert groups(values, rows_of(links)) == groups(values, all_close_pairs(values, distance))
 
 
 def test_the_bounds_prune_most_leaves():
@@ -70,7 +70,8 @@ def test_groups_match_brute_force_and_one_row_of_each_stays(spark):
     assert_same_rows(result, [(doc_id, prints[text], first_id(text)) for doc_id, text in rows])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [doc_id for (doc_id,) in rows_of(kept.select("doc_id"))] == [None, None, -9, -9, -6, -5, -4, -3, 0, 3, 4, 6, 7, 8]
+    kept_ids = [doc_id for (doc_id,) in rows_of(kept.select("doc_id"))]
+    assert kept_ids == [None, None, -9, -9, -6, -5, -4, -3, 0, 3, 4, 6, 7, 8]
 
 
 def test_an_empty_table_gives_no_rows(spark):

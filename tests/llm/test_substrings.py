@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from importlib.resources import files
 
+import duckdb
 import pytest
 
+from spreadloom.llm import queries
 from spreadloom.llm.substrings import remove_repeats
 from tests.llm.support import documents, odd_rows, prose, words_of
 from tests.support import as_if_large, assert_same_rows, session_setting
@@ -33,7 +36,9 @@ def test_passages_go_from_35_words_on_wherever_they_repeat(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)).select(*RESULT), brute_force(rows, 35))
 
 
-@pytest.mark.parametrize(("window", "minimiser_words", "bucket_words"), [(1, 1, 9), (9, 2, 10**6), (9, 3, 40), (12, 20, 1)])
+@pytest.mark.parametrize(
+    ("window", "minimiser_words", "bucket_words"), [(1, 1, 9), (9, 2, 10**6), (9, 3, 40), (12, 20, 1)]
+)
 def test_the_result_does_not_depend_on_minimisers_salts_or_batches(spark, window, minimiser_words, bucket_words):
     source = random.Random(window)
     rows = [(doc_id, " ".join(source.choices("abc", k=source.randrange(60)))) for doc_id in range(150)] + [(150, "d")]
@@ -42,5 +47,13 @@ def test_the_result_does_not_depend_on_minimisers_salts_or_batches(spark, window
         assert_same_rows(result.select(*RESULT), brute_force(rows, window))
 
 
+def test_the_query_matches_its_definition(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        definition = files("spreadloom.llm").joinpath("sql/repeated_passage_removal.sql").read_text()
+        expected = connection.sql(definition).to_arrow_table()
+    assert_same_rows(queries.repeated_passage_removal(spark, sample_dir), expected)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

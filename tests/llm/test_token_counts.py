@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, frame, rows_of
 
 EDIT_LOG = "doc_id long, edit_no long, start long, length long, replacement string"
 # Pieces whose tokens depend on their neighbours.
-PIECES = [" ", "  ", "\n", "\n\n", "\t", " ", "\x1c", "'", "s", "'ll", "the", "ing", "7", ".", ",", "/", "é", "漢", "。", "😀"]
+PIECES = [" ", "  ", "\n", "\n\n", "\t", "\u00a0", "\x1c", "'", "s", "'ll", "the", "ing", "7", ".", ",", "/"]
+PIECES += ["é", "漢", "。", "😀"]
 
 
 def test_counts_are_those_of_the_whole_texts(spark, tokenizer):
@@ -52,9 +53,11 @@ def test_odd_edits(spark, tokenizer):
     rows = [(1, None), (2, None), (3, "abc"), (3, "abc"), (4, "abc"), (5, "abc"), (None, "abc")]
     log = [(2, 0, 9, 9, "new"), *[(3, 0, None, None, "x")] * 2, (4, 0, -1, 99, None), (None, 0, 0, 1, "x")]
     log += [(5, 0, 1, -5, "2"), (5, 0, 0, 0, "1"), (6, 0, 0, 0, "x")]
-    edited = apply_edits(with_edits(with_token_trees(documents(spark, rows), tokenizer), frame(spark, log, EDIT_LOG)), tokenizer)
+    state = with_token_trees(documents(spark, rows), tokenizer)
+    edited = apply_edits(with_edits(state, frame(spark, log, EDIT_LOG)), tokenizer)
     texts = [(None, "abc"), (1, None), (2, "new"), (3, "xabc"), (3, "xabc"), (4, ""), (5, "12abc")]
-    assert rows_of(edited.select("doc_id", "text", "n_tokens")) == [(*row, tokenizer.count(row[1] or "")) for row in texts]
+    expected = [(doc_id, text, tokenizer.count(text or "")) for doc_id, text in texts]
+    assert rows_of(edited.select("doc_id", "text", "n_tokens")) == expected
 
 
 def test_a_tree_that_does_not_fit_its_text_is_refused(spark, tokenizer):

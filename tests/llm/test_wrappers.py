@@ -10,22 +10,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spreadloom.llm import queries
+from spreadloom.llm.corpus import corpus_table
 from spreadloom.llm.markup import parse_page
 from spreadloom.llm.wrappers import Node, extract_main_text, main_texts, match_trees
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
+SCRAPS = "<p> </p> <div> </div> <h1> <nav> <b> </b> <li> <td> <svg> <! &# x".split()
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{body}"
-    "<div class='ad'>{advert}</div><section id='comments'>{comments}</section></article></main><footer>{legal}</footer>",
+    "<div class='ad'>{advert}</div><section id='comments'>{comments}</section></article></main>"
+    "<footer>{legal}</footer>",
     "meaningless classes": "<div class='qa'>{menu}</div><div class='qb'>{advert}</div><div class='qc'><h1>{title}</h1>"
     "<div class='qd'>{body}<div class='qe'>Please subscribe!</div><ul>{teasers}</ul></div>"
     "<div class='qf'>{comments}</div></div><div class='qg'><p>{legal}</p></div>",
-    "bare divs": "<div>{menu}</div>{optional}<div><p>{legal}</p></div><div><h1>{title}</h1>{body}<p>Please subscribe!</p></div>"
-    "<div>{comments}</div>",
+    "bare divs": "<div>{menu}</div>{optional}<div><p>{legal}</p></div>"
+    "<div><h1>{title}</h1>{body}<p>Please subscribe!</p></div><div>{comments}</div>",
     "table": "<table><tr><td>{menu}<p>{legal}<td><h1>{title}</h1>{body}<td>{advert}</table>",
-    "wrapped": "<form><div class='page has-sidebar'><div><h1>{title}</h1>{body}</div><div class='sidebar'>{advert}</div></div></form>",
+    "wrapped": "<form><div class='page has-sidebar'><div><h1>{title}</h1>{body}</div>"
+    "<div class='sidebar'>{advert}</div></div></form>",
 }
 
 
@@ -78,9 +82,22 @@ def test_copies_of_a_page_do_not_make_its_article_constant():
     assert extracted(*[page.replace("Site", f"Visitor {number}") for number in range(20)]) == [article] * 20
 
 
+def test_edited_copies_of_a_page_keep_their_unchanged_blocks():
+    [page], [article] = site("semantic", 1)
+    word = article.split()[20]
+    edits = [f"edit{number}" for number in range(20)]
+    assert extracted(*[page.replace(word, edit) for edit in edits]) == [article.replace(word, edit) for edit in edits]
+
+
+def test_a_short_article_is_found_beside_far_longer_template_text():
+    pages, articles = site("table", 8)
+    assert extracted(*[f"{page}<div><p>{prose(3000, 1)}</p></div>" for page in pages]) == articles
+
+
 def test_a_page_without_an_article_is_empty():
     pages, articles = site("meaningless classes", 8)
-    assert extracted(*pages, re.sub("<h1>.*?<div class='qe'>", "<div class='qd'><div class='qe'>", pages[0])) == [*articles, ""]
+    emptied = re.sub("<h1>.*?<div class='qe'>", "<div class='qd'><div class='qe'>", pages[0])
+    assert extracted(*pages, emptied) == [*articles, ""]
 
 
 @pytest.mark.parametrize(
@@ -89,7 +106,7 @@ def test_a_page_without_an_article_is_empty():
         ("<p> a \n\t b&nbsp;&amp;&#x41;&eacute; <b>c</b>d<br>e<p>&lt;p&gt;", "a b &Aé cd\ne\n<p>"),
         ("<p>a<script>'</p>x'</script><!-- x --> b<style>x</style><span hidden>x</span><button>x</button>", "a b"),
         ("<p>a</p>b<ul><li>c<li>d</ul><table><tr><td>e<td>f</table>", "a\nb\nc\nd\ne\nf"),
-        ("<p>see <a href=x>this</a> for more</p><form>x</form><p>same<p>same</i></div>", "see this for more\nsame\nsame"),
+        ("<p>see <a href=x>this</a> too</p><form>x</form><p>same<p>same</i></div>", "see this too\nsame\nsame"),
         ("<p>a<![if x]> b <![? c]>", "a b"),
         ("<div>" * 5000 + "deep<script>x</script>", "deep"),
     ],
@@ -100,7 +117,7 @@ def test_blocks_are_decoded_and_kept_in_order(markup, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <h1> <nav> <b> </b> <li> <td> <svg> <! &# x".split())), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)), max_size=4))
 def test_any_markup_can_be_read(pieces):
     assert len(extracted(*map("".join, pieces))) == len(pieces)
 
@@ -124,7 +141,7 @@ def test_a_large_host_is_split_and_odd_pages_each_get_a_row(spark):
 
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     expected = []
-    for page_id, url, page in queries.corpus_table(spark, sample_dir, "pages").collect():
+    for page_id, url, page in corpus_table(spark, sample_dir, "pages").collect():
         blocks = re.split("</?(?:p|h1|br?)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((page_id, url, text, len(text)))
