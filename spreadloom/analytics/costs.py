@@ -21,7 +21,7 @@ from spreadloom.functions.times import (
     utc_hour,
     utc_month,
 )
-from spreadloom.operators.blocks import Series, bar_series, distinct_in_blocks, is_flooded, minute_series, split_evenly
+from spreadloom.operators.blocks import Series, bar_series, distinct_in_blocks, minute_series, split_flooded
 from spreadloom.operators.joins import join_contracts
 from spreadloom.operators.minutes import by_minute
 from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum, with_series_sum
@@ -128,8 +128,7 @@ def monthly_cost_percentiles(
 
     # Bands are about 0.4% wide, whatever the size and the sign of the costs.
     bands = Series(group, ("cost",), F.expr("floor(256 * signum(cost) * log1p(1e12 * abs(cost)))"))
-    if is_flooded(costs, bands):
-        costs, bands = split_evenly(costs, bands)
+    costs, bands = split_flooded(costs, bands)
     ranked = with_earlier_sum(costs, bands, below=F.col("count"))
     sized = with_series_sum(ranked, bands, "quotes", F.col("count"))
 

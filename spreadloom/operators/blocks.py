@@ -57,25 +57,49 @@ def minute_series() -> Series:
     return Series(BY_MINUTE, ("time", "seq"), F.lit(0))
 
 
+def arrival_series(rows: DataFrame) -> Series:
+    """Each symbol's rows in their order of arrival, in even stretches of ``seq``. A null one comes first."""
+    first, last = rows.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
+    width = max((last - first) // (16 * shuffle_partitions(rows.sparkSession)) + 1, _SMALL_BLOCK)
+    return Series(("symbol",), ("seq",), F.expr(f"seq div {width} - {first}L div {width}"))
+
+
 def distinct_in_blocks(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
     """Each row once, and the series cut so that no block is much more than a task's share.
 
-    Copies are neighbours once a block is sorted, so they are normally dropped in the shuffle that the
-    caller needs anyway. Only a flooded block is worth a shuffle to remove copies and one to split it.
+    Copies are neighbours once a block is sorted, so they are dropped in the shuffle that the caller needs anyway.
     """
-    if is_flooded(rows, series):
-        return split_evenly(rows.distinct(), series)
-    block = series.within_block()
-    repeats = [F.lag(name).over(block).eqNullSafe(F.col(name)) for name in rows.columns if name not in series.keys]
+    names = [name for name in rows.columns if name not in series.keys]
+    rows, series = split_flooded(rows, series, drop_copies=True)
+    repeats = [F.lag(name).over(series.within_block()).eqNullSafe(F.col(name)) for name in names]
     marked = series.with_block(rows).withColumn("_copy", reduce(and_, repeats))
-    return marked.where("NOT _copy").drop("_copy"), replace(series, block=F.col("_block"))
+    return marked.where("NOT _copy").drop("_copy", "_range"), replace(series, block=F.col("_block"))
+
+
+def split_flooded(rows: DataFrame, series: Series, drop_copies: bool = False) -> tuple[DataFrame, Series]:
+    """Cut the flooded blocks into even pieces. The rows of all other blocks are neither moved nor stored for it."""
+    calm, flooded = separate_flooded(rows, series)
+    if flooded is None:
+        return rows, series
+    pieces, _ = split_evenly(flooded.distinct() if drop_copies else flooded, series)
+    block = series.block.cast("long") * _n_ranges(rows) + F.col("_range")
+    return calm.withColumn("_range", F.lit(0)).unionByName(pieces), replace(series, block=block)
 
 
-def is_flooded(rows: DataFrame, series: Series) -> bool:
-    """Whether some block holds more than half of what one task should get. Only counts are shuffled to find out."""
-    sizes = series.with_block(rows).groupBy(series.block_key).count()
-    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "sum(count)").first()
-    return largest >= _SMALL_BLOCK and 2 * largest > total / shuffle_partitions(rows.sparkSession)
+def separate_flooded(rows: DataFrame, series: Series) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary blocks, and those of blocks with more than half of a task's share, if there are any.
+
+    Only counts are shuffled to find out. Fewer than two blocks per task can be flooded, so their list is broadcast.
+    """
+    blocked = series.with_block(rows)
+    sizes = materialize(blocked.groupBy(series.block_key).agg(F.count("*").alias("_size")))
+    largest, total = sizes.selectExpr("zeroifnull(max(_size))", "zeroifnull(sum(_size))").first()
+    limit = max(_SMALL_BLOCK, total / shuffle_partitions(rows.sparkSession) / 2)
+    if largest <= limit:
+        return rows, None
+    flooded = F.broadcast(sizes.where(F.col("_size") > limit))
+    calm, hot = (blocked.join(flooded, series.block_key, how) for how in ("left_anti", "left_semi"))
+    return calm.select(*rows.columns), hot.select(*rows.columns)
 
 
 def split_evenly(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
@@ -83,7 +107,7 @@ def split_evenly(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
 
     The result is materialised, because Spark may choose other borders each time that it computes them.
     """
-    ranged = rows.repartitionByRange(4 * shuffle_partitions(rows.sparkSession), *series.keys, *series.order)
+    ranged = rows.repartitionByRange(_n_ranges(rows), *series.keys, *series.order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id())), replace(series, block=F.col("_range"))
 
 
@@ -94,3 +118,7 @@ def join_block_summaries(rows: DataFrame, summaries: DataFrame, block_key: list[
     which then end up in the few tasks that hold the summaries.
     """
     return rows.join(summaries.hint("shuffle_hash"), block_key)
+
+
+def _n_ranges(rows: DataFrame) -> int:
+    return 4 * shuffle_partitions(rows.sparkSession)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import floor_minute
-from spreadloom.operators.blocks import distinct_in_blocks, minute_series
 from spreadloom.schemas import BY_MINUTE
 
 TICK_TOTALS = ("bid_sum", "bid_count", "ask_sum", "ask_count", "tick_count")
+_BUNDLE_TICKS = 1 << 16
 
 
 def by_minute(ticks: DataFrame, *more_keys: str) -> GroupedData:
@@ -51,8 +51,14 @@ def minute_summary(ticks: DataFrame) -> DataFrame:
 
 
 def distinct_by_minute(ticks: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregates per symbol and minute in which a tick that landed more than once counts once."""
-    once, _ = distinct_in_blocks(ticks.withColumn("minute", floor_minute("time")), minute_series())
+    """Aggregates per symbol and minute in which a tick that landed more than once counts once.
+
+    Ticks that arrived close together are gathered into a set, which drops copies before the shuffle. A ``seq`` names
+    one tick, so a set is bounded however flooded its minute is, and no scan has to look for floods first.
+    """
+    values = F.struct(*[name for name in ticks.columns if name != "symbol"])
+    bundles = by_minute(ticks.withColumn("_bundle", F.expr(f"seq div {_BUNDLE_TICKS}")), "_bundle")
+    once = bundles.agg(F.collect_set(values).alias("_ticks")).select(*BY_MINUTE, F.inline("_ticks"))
     return once.groupBy(BY_MINUTE).agg(*aggregates)
 
 

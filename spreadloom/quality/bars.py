@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import all_positive
-from spreadloom.functions.times import MILLISECOND, MINUTE, floor_minute, period_no, shift
-from spreadloom.operators.blocks import Series, bar_series, is_flooded, minute_series, split_evenly
+from spreadloom.functions.times import MILLISECOND, MINUTE, floor_minute, period_no, shift, time_from_epoch, utc_date
+from spreadloom.operators.blocks import Series, bar_series, minute_series, separate_flooded, split_evenly
+from spreadloom.operators.dedupe import keep_greatest
 from spreadloom.operators.joins import union_all
 from spreadloom.operators.minutes import by_minute
 from spreadloom.operators.ordered import with_earlier_max, with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES
-from spreadloom.session import materialize, run_together
+from spreadloom.session import materialize
 from spreadloom.store.datasets import set_aside
-from spreadloom.store.tables import by_symbol, publish
+from spreadloom.store.tables import Layout, Table
 
 
 def judge_bars(landed: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -42,13 +43,21 @@ def judge_bars(landed: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def validate_bars(landed: DataFrame, instruments: DataFrame, output: str) -> DataFrame:
-    """Write the good bars to ``<output>/clean_bars`` and the rest, with their verdict, to ``<output>/quarantine``."""
+    """Merge the good bars into ``<output>/clean_bars``, and add the rest with their verdict to ``<output>/quarantine``.
+
+    Of a minute's good bars from all runs, the last to arrive is the clean one and the others are quarantined as
+    'superseded'. Only the landing's days are rewritten. The verdicts returned are those within this landing.
+    """
+    spark = landed.sparkSession
     judged = materialize(judge_bars(landed, instruments))
-    run_together(
-        landed.sparkSession,
-        lambda: publish(judged.where("verdict = 'ok'").drop("verdict"), f"{output}/clean_bars", by_symbol("datetime")),
-        lambda: set_aside(judged.where("verdict != 'ok'"), f"{output}/quarantine"),
-    )
+    good = judged.where("verdict = 'ok'").drop("verdict")
+    day = F.coalesce(utc_date(time_from_epoch("datetime", MILLISECOND)).cast("string"), F.lit("-"))
+    clean = Table(spark, f"{output}/clean_bars", good.schema, Layout({"day": day}, ("symbol", "datetime")))
+    known = clean.read_near(good).unionByName(good)
+    latest = keep_greatest(known, ("symbol", "datetime"), ("seq",))
+    displaced = known.subtract(latest).withColumn("verdict", F.lit("superseded"))
+    set_aside(judged.where("verdict != 'ok'").unionByName(displaced).distinct(), f"{output}/quarantine")
+    clean.rewrite(latest)
     return judged.select("seq", "symbol", "verdict")
 
 
@@ -61,10 +70,10 @@ def version_history(bars: DataFrame) -> DataFrame:
     bar = F.struct(*PRICES, F.col("tick_volume").alias("vol")).alias("bar")
     rows = bars.select("symbol", floor_minute("time").alias("minute"), "time", "seq", bar)
     deliveries = minute_series()
-    if is_flooded(rows, deliveries):
-        versions = _versions_in_blocks(*split_evenly(rows, deliveries))
-    else:
-        versions = _versions_by_window(rows)
+    calm, flooded = separate_flooded(rows, deliveries)
+    versions = _versions_by_window(calm)
+    if flooded is not None:
+        versions = union_all([versions, _versions_in_blocks(*split_evenly(flooded, deliveries))])
     return versions.select(*MINUTE_KEY, "version_no", "seq", "bar.*", "replaced_by")
 
 

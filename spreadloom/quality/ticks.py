@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import is_finite
 from spreadloom.functions.times import MILLISECOND, MINUTE, utc_date
-from spreadloom.operators.blocks import Series, distinct_in_blocks, tick_series
+from spreadloom.operators.blocks import arrival_series, distinct_in_blocks, tick_series
 from spreadloom.operators.neighbours import filter_by_neighbours
 from spreadloom.operators.ordered import with_earlier_max
 from spreadloom.operators.runs import merge_runs
-from spreadloom.session import shuffle_partitions
 from spreadloom.sources.feeds import Feed
 
 QUOTE_GRADES = ("missing_side", "non_positive", "crossed", "locked", "good")
@@ -68,10 +67,7 @@ def stale_runs(quotes: DataFrame, shortest: int = 10) -> DataFrame:
 
 def lateness_report(ticks: DataFrame) -> DataFrame:
     """Per symbol and day, how far ticks arrived behind the newest time that their symbol had already sent."""
-    first, last = ticks.selectExpr("coalesce(min(seq), 0)", "coalesce(max(seq), 0)").first()
-    block_width = (last - first) // (16 * shuffle_partitions(ticks.sparkSession)) + 1
-    by_arrival = Series(("symbol",), ("seq",), F.expr(f"seq div {block_width}"))
-    once, arrivals = distinct_in_blocks(ticks.select("seq", "symbol", "time"), by_arrival)
+    once, arrivals = distinct_in_blocks(ticks.select("seq", "symbol", "time"), arrival_series(ticks))
     delays = with_earlier_max(once, arrivals, newest=F.col("time")).select(
         "symbol",
         utc_date("time").alias("tick_date"),
