@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,9 @@ from spreadloom.learning.direction import train_shape_model
 from spreadloom.learning.features import HOLDOUT_START
 from spreadloom.menu import QUERIES
 from spreadloom.plans import ingest, public_feed, terminal
-from spreadloom.ranges import DEFAULT_CHUNK_DAYS, DEFAULT_RANGE, TimeRange, as_utc
-from spreadloom.schemas import SPREAD_BAR_KEY
+from spreadloom.ranges import DEFAULT_CHUNK_DAYS, TimeRange, as_utc
 from spreadloom.session import build_session
-from spreadloom.sources.downloads import DOWNLOAD_FEEDS, read_download_cache
+from spreadloom.sources.downloads import DOWNLOAD_FEEDS, Downloads, read_download_cache
 from spreadloom.sources.feeds import TERMINAL_TICKS
 from spreadloom.sources.landing import Landing, instrument_table
 from spreadloom.store import datasets, spread_store
@@ -42,14 +42,14 @@ LIVE_JOBS: dict[str, Callable[[SparkSession, Namespace], LiveJob]] = {
         spark,
         args.output,
         public_feed.open_store(spark, args.output),
-        Landing(spark, args.data).rows(TERMINAL_TICKS),
+        lambda span: Landing(spark, args.data).rows(TERMINAL_TICKS, span),
         _instruments(spark, args),
     ),
 }
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the public feed's unseen spread bars to the store and refresh the export."""
+    """Add the public feed's unseen spread bars to the store and refresh their symbols' exports."""
     listed = _instruments(spark, args)
     return public_feed.incremental_load(spark, args.data, args.output, _span(args), listed, args.table).new_rows
 
@@ -65,9 +65,8 @@ def restate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_terminal(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace each symbol's dataset with the terminal's spread bars."""
-    listed = _instruments(spark, args)
-    result = terminal.run_terminal_job(spark, args.data, args.output, _span(args), listed, args.chunk_days, args.table)
-    return result.dataset
+    settings = _span(args), _instruments(spark, args), args.chunk_days, args.table, args.zone
+    return terminal.run_terminal_job(spark, args.data, args.output, *settings).dataset
 
 
 def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -79,7 +78,8 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn one feed's downloaded files into a typed table."""
-    return ingest.ingest_downloads(_downloads(spark, args), args.feed, args.output, _span(args)).read()
+    span = TimeRange(args.start or datetime.min, args.end or datetime.max) if args.start or args.end else None
+    return ingest.ingest_downloads(_downloads(spark, args), args.feed, args.output, span).read()
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -101,7 +101,10 @@ def append(spark: SparkSession, args: Namespace) -> DataFrame:
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Take over a store that was kept elsewhere: add the unseen keys of the landed stored_bars."""
     rows = spread_store.one_row_per_key(Landing(spark, args.data).stored_bars())
-    public_feed.open_store(spark, args.output).insert_new(rows, SPREAD_BAR_KEY)
+    exported = public_feed.open_export(spark, args.output)
+    exported.mark_due(rows)
+    exported.store.load(rows)
+    exported.store.sync_catalog()
 
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -156,8 +159,8 @@ def build_parser() -> ArgumentParser:
     data, output, span, listed, chunked, named, cached = (ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data", required=True, help="the landing folder")
     output.add_argument("--output", required=True, help="the folder that holds the job's tables and reports")
-    span.add_argument("--start", type=as_utc, default=DEFAULT_RANGE.start, help="ISO time, UTC unless it has an offset")
-    span.add_argument("--end", type=as_utc, default=DEFAULT_RANGE.end, help="the last instant that is included")
+    span.add_argument("--start", type=as_utc, required=True, help="ISO time, UTC unless it has an offset")
+    span.add_argument("--end", type=as_utc, required=True, help="the last instant that is included")
     listed.add_argument(
         "--instrument",
         type=_instrument,
@@ -181,11 +184,16 @@ def build_parser() -> ArgumentParser:
 
     add("load", load, data, output, span, listed, named)
     add("restate", restate, data, output, span, listed)
-    add("terminal", run_terminal, data, output, span, listed, chunked, named)
+    add("terminal", run_terminal, data, output, span, listed, chunked, named).add_argument(
+        "--zone", help="write the bars in the local time of a zone such as Europe/Berlin"
+    )
     add("backfill", backfill, data, output, span, listed, chunked).add_argument(
         "--max-chunks", type=int, help="stop after so many"
     )
-    add("ingest", ingest_files, data, output, span, cached).add_argument("feed", choices=DOWNLOAD_FEEDS)
+    ingesting = add("ingest", ingest_files, data, output, cached)
+    ingesting.add_argument("feed", choices=DOWNLOAD_FEEDS)
+    ingesting.add_argument("--start", type=as_utc, help="skip the files of earlier months; default: skip none")
+    ingesting.add_argument("--end", type=as_utc, help="skip the files of later months; default: skip none")
     add("land", land, data, output, cached)
     add("archive", archive, data, output)
     appending = add("append", append)
@@ -231,8 +239,8 @@ def _shape_model(args: Namespace) -> str:
     return f"{args.output}/shape_model"
 
 
-def _downloads(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_download_cache(spark, args.data) if args.cache else Landing(spark, args.data).downloads()
+def _downloads(spark: SparkSession, args: Namespace) -> Downloads:
+    return read_download_cache(spark, args.data) if args.cache else Downloads(Landing(spark, args.data).downloads())
 
 
 def _instruments(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from spreadloom.functions.times import utc_month
 from spreadloom.operators.blocks import Series
-from spreadloom.operators.joins import union_all
+from spreadloom.operators.joins import broadcast_if_small, union_all
 from spreadloom.operators.ordered import with_position
 from spreadloom.ranges import TimeRange
 from spreadloom.session import materialize, run_together
 from spreadloom.sources.downloads import (
     DOWNLOAD_FEEDS,
     FILE_STATES,
+    Downloads,
     good_lines,
     inspect_files,
     parse_lines,
@@ -27,17 +28,17 @@ from spreadloom.store.datasets import set_aside, write_report
 from spreadloom.store.tables import Table, by_symbol, by_symbol_and_month
 
 
-def ingest_downloads(downloads: DataFrame, feed_name: str, output: str, span: TimeRange | None = None) -> Table:
+def ingest_downloads(downloads: Downloads, feed_name: str, output: str, span: TimeRange | None = None) -> Table:
     """Add the lines of one feed's files, for the months that ``span`` touches, to ``<output>/<feed>``.
 
     A bad line or file never stops the job. Lines go to ``<output>/rejected_lines/<feed>`` and files to
     ``<output>/reports/unusable_files``. Lines that an earlier run ingested are not added again.
     """
-    spark = downloads.sparkSession
+    spark = downloads.files.sparkSession
     feed = DOWNLOAD_FEEDS[feed_name]
-    chosen = downloads.where(F.col("feed") == feed_name)
+    chosen = downloads.files.where(F.col("feed") == feed_name)
     files = inspect_files(chosen.where(F.col("file_month").between(*span.month_bounds())) if span else chosen)
-    lines = materialize(parse_lines(files, feed))
+    lines = materialize(parse_lines(files, feed, downloads.lines))
     rows = good_lines(lines)
     layout = by_symbol_and_month() if feed_name == "primary" else by_symbol("time")
     table = Table(spark, f"{output}/{feed_name}", rows.schema, layout)
@@ -60,27 +61,27 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     return months.selectExpr("*", "latest_usable_file IS NULL AS refetch")
 
 
-def land_downloads(downloads: DataFrame, folder: str) -> None:
+def land_downloads(downloads: Downloads, folder: str) -> None:
     """Write the three public feeds into a new landing folder, from each month's latest usable download.
 
     Taking one file per month keeps a file that was fetched twice from doubling the tick counts. ``seq``
     follows the months, and within a file its lines.
     """
     chosen = (
-        audit_downloads(downloads)
+        audit_downloads(downloads.files)
         .where("NOT refetch")
         .selectExpr("feed", "file_month", "latest_usable_file AS file_id")
     )
     by_month = Series(("feed",), ("file_id",), F.expr("try_cast(replace(file_month, '-') AS int)"))
-    numbered = materialize(with_position(chosen, by_month).select("file_id", "position"))
+    numbered = broadcast_if_small(with_position(chosen, by_month).select("file_id", "position"))
 
     def land(feed_name: str, feed: Feed) -> None:
-        files = downloads.where(F.col("feed") == feed_name).join(numbered, "file_id")
-        lines = parse_lines(inspect_files(files.withColumn("file_id", F.col("position"))), feed)
-        arrivals = good_lines(lines).selectExpr("*", "shiftleft(file_id, 32) + line_no AS seq")
+        files = downloads.files.where(F.col("feed") == feed_name).join(numbered, "file_id", "left_semi")
+        lines = good_lines(parse_lines(inspect_files(files), feed, downloads.lines)).join(numbered, "file_id")
+        arrivals = lines.selectExpr("*", "shiftleft(position, 32) + line_no AS seq")
         feed.as_landed(arrivals).write.parquet(f"{folder}/{feed.name}.parquet")
 
-    run_together(downloads.sparkSession, *[partial(land, *named) for named in DOWNLOAD_FEEDS.items()])
+    run_together(downloads.files.sparkSession, *[partial(land, *named) for named in DOWNLOAD_FEEDS.items()])
 
 
 def unified_ticks(landing: Landing) -> DataFrame:

@@ -19,13 +19,15 @@ from spreadloom.operators.minutes import minute_summary, minute_totals, with_mea
 from spreadloom.ranges import TimeRange
 from spreadloom.schemas import MINUTE_KEY, SPREAD_BAR_KEY, SPREAD_BARS
 from spreadloom.session import materialize, run_together
-from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, TICK_FEEDS
+from spreadloom.sources.feeds import PUBLIC_BARS, SECONDARY_TICKS, TICK_FEEDS
 from spreadloom.sources.landing import STORE_FOLDER, Instruments, Landing, instrument_table
 from spreadloom.store.catalog import register_table, table_name_for
 from spreadloom.store.datasets import set_aside, write_report
-from spreadloom.store.export import export_history, read_export
+from spreadloom.store.export import Export
 from spreadloom.store.spread_store import SpreadStore
 
+PUBLIC_SOURCES = ("primary", "secondary")
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -43,16 +45,31 @@ class TickScan:
     unreadable: DataFrame
 
 
-def tick_span(source: str, span: TimeRange) -> TimeRange:
+def tick_span(source: str, span: TimeRange | None) -> TimeRange | None:
     """The time whose ticks count for a range of bars. The primary vendor publishes whole months."""
-    return span.whole_months() if source == "primary" else span.whole_minutes()
+    return span and (span.whole_months() if source == "primary" else span.whole_minutes())
+
+
+def tick_summary(landing: Landing, source: str, span: TimeRange | None = None) -> DataFrame:
+    """One feed's minutes. Where its files have no volume, each tick counts as a volume of 1."""
+    feed = TICK_FEEDS[source]
+    return minute_summary(feed.standardize(landing.landed(feed, absent_volume=1.0), tick_span(source, span)))
+
 
+def summarize_tick_feeds(landing: Landing, output: str) -> DataFrame:
+    """The minutes of both public tick feeds, by ``feed``, whatever layout each of their files has."""
+    report_discarded(landing, output)
+    feeds = (tick_summary(landing, source).withColumn("feed", F.lit(source)) for source in PUBLIC_SOURCES)
+    return joins.union_all(feeds).select("feed", *MINUTE_KEY, "spread_tick", "tick_count", "tick_vol_sum")
 
-def primary_summary(landing: Landing, span: TimeRange) -> DataFrame:
-    return minute_summary(landing.rows(PRIMARY_TICKS, tick_span("primary", span)))
 
+def report_discarded(landing: Landing, output: str) -> None:
+    """List in ``<output>/reports/discarded_symbols`` the symbols of fallback files that have no quote columns."""
+    if (symbols := landing.discarded_symbols(SECONDARY_TICKS)) is not None:
+        write_report(symbols, f"{output}/reports/discarded_symbols")
 
-def scan_ticks(landing: Landing, span: TimeRange, sources: Sequence[str] = ("primary", "secondary")) -> TickScan:
+
+def scan_ticks(landing: Landing, span: TimeRange | None = None, sources: Sequence[str] = PUBLIC_SOURCES) -> TickScan:
     """Read the ticks, by far the largest input, once. Each unreadable one rides along as a group of its own."""
 
     def summarize(source: str) -> DataFrame:
@@ -68,18 +85,22 @@ def scan_ticks(landing: Landing, span: TimeRange, sources: Sequence[str] = ("pri
     )
 
 
-def spread_bars(bars: DataFrame, summaries: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One spread bar per listed symbol and minute, followed by its ``tick_source`` and ``is_proxy``.
+def with_serving_ticks(bars: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Each minute's bar beside the summary of the ``tick_source`` that serves its symbol, and its ``volume``.
 
     A symbol is served by one tick feed throughout: a hole in the primary takes the bar's range, never
     the secondary, so that a symbol's spreads stay comparable. ``summaries`` is read more than once.
     """
     sources = joins.broadcast_if_small(joins.tick_sources(summaries))
     serving = joins.tick_source_failover(summaries, sources).drop("tick_source")
-    matched = joins.join_bars_ticks(latest_per_minute(bars), serving, one_to_one=True)
-    priced = joins.join_contracts(matched, instruments).join(sources, "symbol", "left")
-    volume = volume_with_fallback(has_ticks=F.expr("tick_source IS NOT NULL"))
-    return joins.project_spread_bars(priced, volume, "tick_source", F.expr("spread_tick IS NULL AS is_proxy"))
+    matched = joins.join_bars_ticks(latest_per_minute(bars), serving, one_to_one=True).join(sources, "symbol", "left")
+    return matched.withColumn("volume", volume_with_fallback(has_ticks=F.expr("tick_source IS NOT NULL")))
+
+
+def spread_bars(bars: DataFrame, summaries: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One spread bar per listed symbol and minute, followed by its ``tick_source`` and ``is_proxy``."""
+    priced = joins.join_contracts(with_serving_ticks(bars, summaries), instruments)
+    return joins.project_spread_bars(priced, F.col("volume"), "tick_source", F.expr("spread_tick IS NULL AS is_proxy"))
 
 
 def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame) -> DataFrame:
@@ -102,6 +123,7 @@ def build_spread_bars(
     def read_ticks() -> DataFrame:
         ticks = scan_ticks(landing, span)
         set_aside(ticks.unreadable, f"{output}/unreadable/ticks")
+        report_discarded(landing, output)
         return ticks.minutes
 
     minutes, *_ = run_together(
@@ -118,38 +140,48 @@ def open_store(spark: SparkSession, output: str) -> SpreadStore:
     return SpreadStore(spark, f"{output}/{STORE_FOLDER}")
 
 
+def open_export(spark: SparkSession, output: str) -> Export:
+    """The sorted export that the jobs keep under ``output``."""
+    return Export(open_store(spark, output), f"{output}/export")
+
+
 def incremental_load(
     spark: SparkSession, data_dir: str, output: str, span: TimeRange, instruments: Instruments, table: str | None = None
 ) -> LoadResult:
-    """Add the range's unseen spread bars to the store and refresh ``<output>/export``.
+    """Add the range's unseen spread bars to the store and refresh their symbols in ``<output>/export``.
 
     Stored rows always win. Every step can be repeated, so a run that was stopped is simply started again.
-    The store is created if it is missing, and is registered in the catalog as ``table``.
+    The store is created if it is missing, and is registered in the catalog as ``table``. The first export holds all
+    symbols; later runs leave the files of symbols outside their batch alone.
     """
-    store, export = open_store(spark, output), f"{output}/export"
-
-    def compute_batch() -> DataFrame:
-        return materialize(build_spread_bars(spark, data_dir, output, span, instruments))
-
-    batch, _ = run_together(spark, compute_batch, store.repair)
+    export = open_export(spark, output)
+    store = export.store
+    batch, _ = run_together(spark, lambda: _due_batch(export, data_dir, output, span, instruments), store.repair)
     added = store.load(batch)
     run_together(
         spark,
-        lambda: export_history(store.bars(), export),
+        export.refresh,
         lambda: write_report(added, f"{output}/reports/new_rows"),
         lambda: register_table(store, table or table_name_for("spread_bars", store.path)),
     )
-    return LoadResult(added, read_export(spark, export))
+    return LoadResult(added, export.read())
 
 
 def restate(spark: SparkSession, data_dir: str, output: str, span: TimeRange, instruments: Instruments) -> DataFrame:
     """Let the range's spread bars replace the stored ones, after corrections or once ticks have arrived.
 
-    Returns the store with each row's ``action``: replaced, inserted or kept.
+    The export and the catalog table follow. Returns the store with each row's ``action``: replaced, inserted or kept.
     """
-    store = open_store(spark, output)
-    actions = store.upsert(materialize(build_spread_bars(spark, data_dir, output, span, instruments)))
-    return store.bars().join(actions, list(SPREAD_BAR_KEY), "left").fillna("kept", "action")
+    export = open_export(spark, output)
+    actions = export.store.upsert(_due_batch(export, data_dir, output, span, instruments))
+    export.refresh()
+    return export.store.bars().join(actions, list(SPREAD_BAR_KEY), "left").fillna("kept", "action")
+
+
+def _due_batch(export: Export, data_dir: str, output: str, span: TimeRange, instruments: Instruments) -> DataFrame:
+    batch = materialize(build_spread_bars(export.store.spark, data_dir, output, span, instruments))
+    export.mark_due(batch)
+    return batch
 
 
 def load_report(batch: DataFrame, stored: DataFrame, instruments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spreadloom.plans import ingest, public_feed, requests, terminal
 from spreadloom.ranges import DEFAULT_RANGE, TimeRange
 from spreadloom.session import scratch_folder
+from spreadloom.sources.downloads import Downloads
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS, TERMINAL_BARS, TERMINAL_TICKS
 from spreadloom.sources.landing import Landing
 from spreadloom.store.datasets import set_aside, write_report
@@ -58,7 +59,7 @@ def best_available_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def primary_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean quotes, spread, tick count and volume of the primary feed per symbol and minute."""
-    return public_feed.primary_summary(Landing(spark, data_dir), DEFAULT_RANGE)
+    return public_feed.tick_summary(Landing(spark, data_dir), "primary", DEFAULT_RANGE)
 
 
 def secondary_minute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,13 @@ def terminal_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return terminal.run_terminal_job(spark, data_dir, output, DEFAULT_RANGE, instruments).dataset
 
 
+def terminal_local_time_bars(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
+    """The terminal job's dataset in local time, with each bar's offset from UTC."""
+    instruments = Landing(spark, data_dir).instruments()
+    output = scratch_folder(spark, "terminal")
+    return terminal.run_terminal_job(spark, data_dir, output, DEFAULT_RANGE, instruments, zone=zone).dataset
+
+
 def terminal_day_rerun(spark: SparkSession, data_dir: str, day: TimeRange = RERUN_DAY) -> DataFrame:
     """Dataset and table, told apart by ``origin``, after one day is run over a copy of the store."""
     landing, output = Landing(spark, data_dir), scratch_folder(spark, "rerun")
@@ -132,7 +140,7 @@ def download_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def downloaded_spread_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread bars straight from the vendors' files, using each month's latest usable download."""
     landing, output = Landing(spark, data_dir), scratch_folder(spark, "downloaded")
-    ingest.land_downloads(landing.downloads(), f"{output}/landing")
+    ingest.land_downloads(Downloads(landing.downloads()), f"{output}/landing")
     return public_feed.build_spread_bars(spark, f"{output}/landing", output, DEFAULT_RANGE, landing.instruments())
 
 
@@ -142,5 +150,5 @@ def unify_tick_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed_name: str, span: TimeRange | None) -> DataFrame:
-    downloads = Landing(spark, data_dir).downloads()
+    downloads = Downloads(Landing(spark, data_dir).downloads())
     return ingest.ingest_downloads(downloads, feed_name, scratch_folder(spark, "ingest"), span).read()

@@ -1 +1 @@
-SELECT * FROM range_latest_bars
+SELECT * FROM latest_public_bars

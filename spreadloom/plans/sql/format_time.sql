@@ -1,3 +1,3 @@
 SELECT seq, symbol, strftime(time, '%Y.%m.%d %H:%M:%S') AS time
 FROM public_rows
-WHERE public_rows.time BETWEEN '2024-01-01' AND '2025-01-31'
+WHERE public_rows.time IS NOT NULL

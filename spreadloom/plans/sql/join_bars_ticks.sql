@@ -1,2 +1,2 @@
 SELECT minute, symbol, * EXCLUDE (symbol, minute, feed)
-FROM range_latest_bars LEFT JOIN (FROM tick_minutes WHERE feed = 'primary') USING (symbol, minute)
+FROM latest_public_bars LEFT JOIN (FROM tick_minutes WHERE feed = 'primary') USING (symbol, minute)

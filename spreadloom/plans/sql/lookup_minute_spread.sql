@@ -1,4 +1,3 @@
 SELECT minute, symbol, seq, time, open, high, low, close, tick_volume, spread_tick
 FROM (SELECT *, date_trunc('minute', time) AS minute FROM terminal_bar_rows)
 LEFT JOIN (FROM tick_minutes WHERE feed = 'terminal') USING (symbol, minute)
-WHERE time BETWEEN '2024-01-01' AND '2025-01-31'

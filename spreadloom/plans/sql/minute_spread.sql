@@ -1 +1 @@
-SELECT * EXCLUDE (feed) FROM range_tick_minutes WHERE feed = 'terminal'
+SELECT * EXCLUDE (feed) FROM tick_minutes WHERE feed = 'terminal'

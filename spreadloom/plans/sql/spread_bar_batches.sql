@@ -17,6 +17,12 @@ tick_sources AS (
     WHERE feed != 'terminal'
     GROUP BY symbol
 ),
+latest_public_bars AS (
+    SELECT *, date_trunc('minute', time) AS minute
+    FROM public_rows
+    WHERE time IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY symbol, minute ORDER BY time DESC, seq DESC) = 1
+),
 range_latest_bars AS (
     SELECT *, date_trunc('minute', time) AS minute
     FROM public_rows

@@ -3,4 +3,3 @@ SELECT seq, symbol, contract * spread_tick AS tick_spread, contract * (high - lo
 FROM (SELECT *, date_trunc('minute', time) AS minute FROM terminal_bar_rows)
 JOIN instruments USING (symbol)
 LEFT JOIN (FROM tick_minutes WHERE feed = 'terminal') USING (symbol, minute)
-WHERE time BETWEEN '2024-01-01' AND '2025-01-31'

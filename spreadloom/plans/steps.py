@@ -1,6 +1,7 @@
 """Each step of the two spread-bar jobs on its own, as a function of a session and a landing folder.
 
-When a stored bar looks wrong, these show what every stage made of the landed rows. The steps that write
+When a stored bar looks wrong, these show what every stage made of the landed rows. Only the scans, the
+filters and the steps of a load keep to the jobs' range; the others take every row. The steps that write
 do so in a new folder under ``spark.checkpoint.dir``.
 """
 
@@ -57,7 +58,9 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows that lie in the range, and so are the only ones that a load can meet."""
-    return Landing(spark, data_dir).stored_bars().where(DEFAULT_RANGE.contains(times.parse_store_time("time")))
+    # The text sorts in time order, and unlike its parsed value it can be compared in the Parquet scan.
+    near = Landing(spark, data_dir).stored_bars().where(F.col("time").between(*DEFAULT_RANGE.store_bounds()))
+    return near.where(DEFAULT_RANGE.contains(times.parse_store_time("time")))
 
 
 def filter_symbol_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +95,13 @@ def parse_time_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def floor_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute for which each primary tick counts."""
-    return scan_primary_ticks(spark, data_dir).select("seq", "time", times.floor_minute("time").alias("minute"))
+    ticks = Landing(spark, data_dir).rows(PRIMARY_TICKS)
+    return ticks.select("seq", "time", times.floor_minute("time").alias("minute"))
 
 
 def format_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key under which each public bar would be stored."""
-    return scan_public_bars(spark, data_dir).select("seq", "symbol", times.format_time("time").alias("time"))
+    return Landing(spark, data_dir).rows(PUBLIC_BARS).select("seq", "symbol", times.format_time("time").alias("time"))
 
 
 # From ticks and bars to spread bars
@@ -105,7 +109,7 @@ def format_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minute_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal's ticks as mean quotes, spread, tick count and volume per minute."""
-    return minute_summary(scan_terminal_ticks(spark, data_dir))
+    return minute_summary(Landing(spark, data_dir).rows(TERMINAL_TICKS))
 
 
 def symbols_with_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,25 +130,25 @@ def skip_without_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public bar that stands for each minute."""
-    return latest_per_minute(scan_public_bars(spark, data_dir))
+    return latest_per_minute(Landing(spark, data_dir).rows(PUBLIC_BARS))
 
 
 def join_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public bars of the listed symbols, with their contract sizes."""
-    return joins.join_contracts(scan_public_bars(spark, data_dir), Landing(spark, data_dir).instruments())
+    landing = Landing(spark, data_dir)
+    return joins.join_contracts(landing.rows(PUBLIC_BARS), landing.instruments())
 
 
 def join_bars_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each minute's public bar beside its primary tick summary, checked to match at most one to one."""
-    summary = public_feed.primary_summary(Landing(spark, data_dir), DEFAULT_RANGE)
+    summary = public_feed.tick_summary(Landing(spark, data_dir), "primary")
     return joins.join_bars_ticks(dedupe_keep_last(spark, data_dir), summary, one_to_one=True)
 
 
 def lookup_minute_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every terminal bar, repeats included, beside its minute's tick spread."""
-    return joins.join_bars_ticks(
-        scan_terminal_bars(spark, data_dir), terminal.minute_spreads(scan_terminal_ticks(spark, data_dir))
-    )
+    landing = Landing(spark, data_dir)
+    return joins.join_bars_ticks(landing.rows(TERMINAL_BARS), terminal.minute_spreads(landing.rows(TERMINAL_TICKS)))
 
 
 def spread_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +164,13 @@ def spread_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each public minute's own volume, its primary tick count and the volume that follows from them."""
-    volume = spreads.volume_with_fallback().alias("volume")
-    return join_bars_ticks(spark, data_dir).select(*MINUTE_KEY, "tick_volume", "tick_count", volume)
+    """Each public minute's own volume, its count in the serving tick feed, and the volume that is stored.
+
+    That is the first of the two that is present, and 0 for a symbol that has no ticks in either feed.
+    """
+    landing = Landing(spark, data_dir)
+    served = public_feed.with_serving_ticks(landing.rows(PUBLIC_BARS), public_feed.scan_ticks(landing).minutes)
+    return served.select(*MINUTE_KEY, "tick_volume", "tick_count", "volume")
 
 
 def safe_long_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,9 +222,10 @@ def insert_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overwrite_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the store in which every symbol with terminal spread bars has been replaced by those."""
-    landing, store = Landing(spark, data_dir), _store_copy(spark, data_dir)
-    store.overwrite(terminal.landed_spread_bars(landing, DEFAULT_RANGE, landing.instruments()))
-    return store.read()
+    landing, dataset = Landing(spark, data_dir), terminal.open_dataset(spark, scratch_folder(spark, "store"))
+    dataset.append(landing.stored_bars())
+    dataset.overwrite(terminal.landed_spread_bars(landing, DEFAULT_RANGE, landing.instruments()))
+    return dataset.read()
 
 
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:

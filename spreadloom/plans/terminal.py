@@ -38,15 +38,24 @@ def minute_spreads(ticks: DataFrame) -> DataFrame:
     return minute_summary(ticks).select(*MINUTE_KEY, "spread_tick")
 
 
-def spread_bars(bars: DataFrame, spreads: DataFrame, instruments: DataFrame) -> DataFrame:
-    """One spread bar for every bar of a listed symbol, given the :func:`minute_spreads` of the ticks."""
+def spread_bars(bars: DataFrame, spreads: DataFrame, instruments: DataFrame, zone: str | None = None) -> DataFrame:
+    """One spread bar for every bar of a listed symbol, given the :func:`minute_spreads` of the ticks.
+
+    With a ``zone``, ``time`` is the wall-clock time there. ``utc_offset_minutes`` then follows, and tells apart the
+    bars of the hour that repeats when summer time ends.
+    """
     priced = joins.join_contracts(joins.join_bars_ticks(bars, spreads), instruments)
-    return joins.project_spread_bars(priced, F.col("tick_volume"))
+    if zone is None:
+        return joins.project_spread_bars(priced, F.col("tick_volume"))
+    local = F.from_utc_timestamp("time", zone)
+    offset = ((F.unix_seconds(local) - F.unix_seconds("time")) / 60).cast("int")
+    shifted = priced.withColumns({"time": local, "utc_offset_minutes": offset})
+    return joins.project_spread_bars(shifted, F.col("tick_volume"), "utc_offset_minutes")
 
 
-def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame) -> DataFrame:
+def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame, zone: str | None = None) -> DataFrame:
     ticks = landing.rows(TERMINAL_TICKS, span.whole_minutes())
-    return spread_bars(landing.rows(TERMINAL_BARS, span), minute_spreads(ticks), instruments)
+    return spread_bars(landing.rows(TERMINAL_BARS, span), minute_spreads(ticks), instruments, zone)
 
 
 def empty_chunks(bars: DataFrame, span: TimeRange, instruments: DataFrame, chunk_days: int) -> DataFrame:
@@ -57,8 +66,12 @@ def empty_chunks(bars: DataFrame, span: TimeRange, instruments: DataFrame, chunk
     return chunks.join(filled, ["symbol", "chunk_start"], "left_anti")
 
 
-def open_dataset(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/terminal_spread_bars", SPREAD_BARS, by_symbol("time"))
+def open_dataset(spark: SparkSession, output: str, zone: str | None = None) -> Table:
+    """Each zone has a dataset of its own, so that symbols with different clocks never share one."""
+    if zone is None:
+        return Table(spark, f"{output}/terminal_spread_bars", SPREAD_BARS, by_symbol("time"))
+    path = f"{output}/terminal_spread_bars_{zone.replace('/', '_').replace(':', '')}"
+    return Table(spark, path, f"{SPREAD_BARS.toDDL()}, utc_offset_minutes int", by_symbol("time"))
 
 
 def ensure_snapshot(dataset: Table, table: str | None = None) -> DataFrame:
@@ -76,20 +89,22 @@ def run_terminal_job(
     instruments: Instruments,
     chunk_days: int = DEFAULT_CHUNK_DAYS,
     table: str | None = None,
+    zone: str | None = None,
 ) -> TerminalResult:
     """Replace the dataset of every listed symbol that has bars in the range; other symbols stay.
 
     All chunks are computed in one pass, so their length only decides how finely missing history is
     listed in ``<output>/reports/empty_chunks``. :class:`Backfill` works chunk by chunk.
+    With a ``zone`` such as Europe/Berlin the bars are written in its local time; the range stays in UTC.
     """
     if not span.chunks(chunk_days):
         raise ValueError("the range must end after it starts")
     landing = Landing(spark, data_dir)
     listed = instrument_table(spark, instruments)
-    dataset = open_dataset(spark, output)
+    dataset = open_dataset(spark, output, zone)
 
     def write_bars() -> DataFrame:
-        dataset.overwrite(landed_spread_bars(landing, span, listed))
+        dataset.overwrite(landed_spread_bars(landing, span, listed, zone))
         return ensure_snapshot(dataset, table)
 
     def report_gaps() -> None:
@@ -123,10 +138,10 @@ class Backfill:
         self, data_dir: str, instruments: Instruments, max_chunks: int | None = None, at_once: int = 4
     ) -> list[TimeRange]:
         """Write the pending chunks, oldest first and at most ``max_chunks`` of them, and return those written."""
-        self._claim_folder()
+        listed = instrument_table(self.spark, instruments)
+        self._claim_folder(listed)
         landing = Landing(self.spark, data_dir)
         bars, ticks = landing.landed(TERMINAL_BARS), landing.landed(TERMINAL_TICKS)
-        listed = instrument_table(self.spark, instruments)
 
         def write(chunk: TimeRange) -> None:
             spreads = minute_spreads(TERMINAL_TICKS.standardize(ticks, chunk.whole_minutes()))
@@ -156,12 +171,13 @@ class Backfill:
         chunk_start = F.to_timestamp("chunk", "yyyyMMdd'T'HHmmss.SSSSSSX")
         return totals.withColumn("chunk", chunk_start).withColumnRenamed("chunk", "chunk_start")
 
-    def _claim_folder(self) -> None:
-        """Chunks cut from another start or to another length would overlap those already written."""
-        plan = f"plan-{_stamp(self.span.start)}-{self.chunk_days}d"
+    def _claim_folder(self, instruments: DataFrame) -> None:
+        """Other chunks would overlap those already written, and other instruments would be missing from them."""
+        digest = instruments.selectExpr("hex(zeroifnull(bit_xor(xxhash64(symbol, double(contract)))))").first()[0]
+        plan = f"plan-{_stamp(self.span.start)}-{self.chunk_days}d-{digest}"
         others = [name for name in self.ledger.names() if name.startswith("plan-") and name != plan]
         if others:
-            raise ValueError(f"{self.ledger.path} belongs to a backfill with other chunks ({others[0]})")
+            raise ValueError(f"{self.ledger.path} belongs to a backfill with other chunks or instruments ({others[0]})")
         self.ledger.mark(plan)
 
 

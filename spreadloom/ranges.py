@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +23,21 @@ def as_utc(moment: datetime | str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def cover(spans: Iterable[tuple], most: int) -> list[tuple]:
+    """At most so many separate spans that hold all the given ones. Between numbers, the widest gaps stay open."""
+    apart: list[tuple] = []
+    for low, high in sorted(spans):
+        if apart and low <= apart[-1][1]:
+            low, high = apart[-1][0], max(apart.pop()[1], high)
+        apart.append((low, high))
+
+    def gap_before(at: int) -> int:
+        return 0 if isinstance(apart[at][0], str) else apart[at][0] - apart[at - 1][1]
+
+    cuts = sorted(heapq.nlargest(most - 1, range(1, len(apart)), key=gap_before))
+    return [(apart[first][0], apart[stop - 1][1]) for first, stop in pairwise([0, *cuts, len(apart)]) if apart]
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """All instants from ``start`` to ``end``, both included."""
@@ -42,6 +60,11 @@ class TimeRange:
         """The first and the last month that the range touches, as yyyy-MM."""
         return self.start.isoformat()[:7], self.end.isoformat()[:7]
 
+    def store_bounds(self) -> tuple[str, str]:
+        """The first and the last second that the range touches, as the store writes them."""
+        first, last = (moment.isoformat(" ")[:19].replace("-", ".") for moment in (self.start, self.end))
+        return first, last
+
     def whole_minutes(self) -> TimeRange:
         """The range widened to the minutes it touches, so that its last bar gets all its ticks."""
         first, last = (moment.replace(second=0, microsecond=0) for moment in (self.start, self.end))
@@ -62,6 +85,6 @@ class TimeRange:
         return [TimeRange(start, end) for start, end in zip(starts, ends)]
 
 
-# What the loads cover unless they are given another range.
+# The range of the ready-made queries that rehearse a load. Commands take theirs as an argument.
 DEFAULT_RANGE = TimeRange(datetime(2024, 1, 1), datetime(2025, 1, 31))
 DEFAULT_CHUNK_DAYS = 30

@@ -43,11 +43,15 @@ def resolve_time_column(names: Sequence[str], known: Iterable[str] = ("seq", "sy
     return "datetime" if "datetime" in names else next(name for name in names if name not in known)
 
 
+def has_quote_columns(feed: DataFrame) -> bool:
+    return {"bid", "ask"} <= set(feed.columns)
+
+
 def require_quote_columns(feed: DataFrame, schema: StructType) -> DataFrame:
     """Fit a fallback feed to ``schema``; one without ``bid`` and ``ask``, in lower case, gives no rows."""
-    places = {name: place for place, name in enumerate(feed.columns)}
-    if not {"bid", "ask"} <= places.keys():
+    if not has_quote_columns(feed):
         return empty_table(feed.sparkSession, schema)
+    places = {name: place for place, name in enumerate(feed.columns)}
     places["datetime"] = places[resolve_time_column(feed.columns)]
     return project_columns(_pick(feed, {name: places[name] for name in schema.names if name in places}), schema)
 

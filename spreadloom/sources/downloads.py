@@ -6,11 +6,16 @@ positions first, and its lines are then read by those positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import parse_number, safe_long
 from spreadloom.functions.times import parse_iso_time, period_start
+from spreadloom.operators.joins import broadcast_if_small
+from spreadloom.schemas import DOWNLOADS
+from spreadloom.session import materialize
 from spreadloom.sources.columns import with_column_once
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS, Feed
 
@@ -20,17 +25,57 @@ FILE_STATES = ("failed", "wrong_columns", "no_data", "usable")
 _BUNDLE_LINES = 1024
 
 
-def read_download_cache(spark: SparkSession, folder: str) -> DataFrame:
-    """A downloads table from files kept as ``feed=<feed>/symbol=<symbol>/file_month=<yyyy-MM>/<file>``."""
-    schema = "value string, feed string, symbol string, file_month string"
-    return spark.read.schema(schema).text(folder, wholetext=True).selectExpr(
-        "xxhash64(feed, symbol, file_month, _metadata.file_name, value) AS file_id",
-        "feed",
-        "symbol",
-        "file_month",
-        "_metadata.file_modification_time AS fetched_at",
-        "value AS csv_text",
+@dataclass(frozen=True)
+class Downloads:
+    """A table of downloaded ``files``.
+
+    Where their ``lines`` (``file_id``, ``index`` from 0, ``line``) are a table of their own, a file's ``csv_text`` is
+    only its head: the header and the first line with content, which are enough to judge it by.
+    """
+
+    files: DataFrame
+    lines: DataFrame | None = None
+
+
+def read_download_cache(spark: SparkSession, folder: str) -> Downloads:
+    """The files kept as ``feed=<feed>/symbol=<symbol>/file_month=<yyyy-MM>/<file>``.
+
+    They are read by line, so a file may have any size and many tasks share a large one. Each task numbers the lines
+    of its split, and one row per split tells where those numbers start in the file.
+    """
+    levels = "feed string, symbol string, file_month string"
+    by_split = ["path", "offset"]
+    raw = materialize(
+        spark.read.schema(f"value string, {levels}")
+        .text(folder)
+        .selectExpr(
+            "xxhash64(_metadata.file_path) AS path",
+            "_metadata.file_block_start AS offset",
+            "monotonically_increasing_id() AS place",
+            "value AS line",
+        )
     )
+    splits = raw.groupBy(by_split).agg(
+        F.expr("min(place) AS first_place"), F.expr("count(*) AS n"), F.expr("sum(hash(line)) AS digest")
+    )
+    in_file = Window.partitionBy("path")
+    first_index = F.sum("n").over(in_file.orderBy("offset")) - F.col("n")
+    splits = materialize(splits.withColumns({"first_index": first_index, "digest": F.sum("digest").over(in_file)}))
+
+    # Only this reader lists the empty files too. It opens none, as their content is not asked for.
+    listing = spark.read.format("binaryFile").schema(f"modificationTime timestamp, {levels}").load(folder)
+    dated = listing.withColumn("fetched_at", F.col("modificationTime"))
+    named = dated.selectExpr("*", "xxhash64(_metadata.file_path) AS path", "_metadata.file_name AS name")
+    files = named.join(splits.select("path", "digest").distinct(), "path", "left")
+    files = materialize(files.withColumn("file_id", F.xxhash64("feed", "symbol", "file_month", "name", "digest")))
+
+    located = raw.join(broadcast_if_small(splits.join(files.select("path", "file_id"), "path")), by_split)
+    lines = located.selectExpr("file_id", "first_index + place - first_place AS index", "line")
+    heads = lines.groupBy("file_id").agg(F.expr("min(if(index > 0 AND trim(line) != '', index, NULL)) AS first_data"))
+    head_lines = lines.join(broadcast_if_small(heads), "file_id").where("index = 0 OR index = first_data")
+    text = "array_join(array_sort(collect_list(struct(index, line))).line, '\\n') || '\\n' AS csv_text"
+    headed = files.join(head_lines.groupBy("file_id").agg(F.expr(text)), "file_id", "left")
+    return Downloads(materialize(headed.select(*DOWNLOADS.names)), lines)
 
 
 def inspect_files(downloads: DataFrame) -> DataFrame:
@@ -55,14 +100,14 @@ def inspect_files(downloads: DataFrame) -> DataFrame:
     return downloads.withColumn("header", F.split(F.trim(names), " *+, *+")).withColumn("state", state)
 
 
-def parse_lines(files: DataFrame, feed: Feed) -> DataFrame:
+def parse_lines(files: DataFrame, feed: Feed, all_lines: DataFrame | None = None) -> DataFrame:
     """One typed row per non-blank line below the header of each usable file of :func:`inspect_files`.
 
     A price that is no number becomes null. A line that cannot be used has a ``problem`` and keeps its
-    text as ``line``; both are null for a good one.
+    text as ``line``; both are null for a good one. ``all_lines`` are those of :class:`Downloads`, if it has any.
     """
     names = [*feed.prices, *filter(None, [feed.volume_column])]
-    lines = with_column_once(_split_lines(files, names), "fields", F.split("line", ","))
+    lines = with_column_once(_split_lines(files, names, all_lines), "fields", F.split("line", ","))
     lines = with_column_once(lines, "time", _parse_time(_field("datetime"), feed))
     problem = F.expr("CASE WHEN size(fields) != layout.width THEN 'field_count' WHEN time IS NULL THEN 'no_time' END")
     texts = lines.withColumns({"problem": problem} | {name: _field(name) for name in names})
@@ -84,7 +129,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("problem IS NOT NULL").select("file_id", "line_no", "symbol", "line", "problem")
 
 
-def _split_lines(files: DataFrame, names: list[str]) -> DataFrame:
+def _split_lines(files: DataFrame, names: list[str], all_lines: DataFrame | None) -> DataFrame:
     """Each line with its file's ``layout``. One file may hold most lines, so they are dealt out in bundles."""
     # Only the fallback vendor's files are usable without a "datetime"; their time then comes first.
     layout = F.struct(
@@ -92,13 +137,12 @@ def _split_lines(files: DataFrame, names: list[str]) -> DataFrame:
         F.coalesce(_position("datetime"), F.lit(0)).alias("datetime"),
         *[_position(name).alias(name) for name in names],
     )
-    return (
-        files.where("state = 'usable'")
-        .select("file_id", "symbol", "csv_text", layout.alias("layout"))
-        .select("file_id", "symbol", "layout", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line"))
-        .where("index > 0 AND trim(line) != ''")
-        .repartition("file_id", F.expr(f"index div {_BUNDLE_LINES}"))
-    )
+    usable = files.where("state = 'usable'").select("file_id", "symbol", "csv_text", layout.alias("layout"))
+    has_content = "index > 0 AND trim(line) != ''"
+    if all_lines is not None:
+        return all_lines.where(has_content).join(broadcast_if_small(usable.drop("csv_text")), "file_id")
+    lines = usable.select("*", F.posexplode(F.split("csv_text", r"\r?\n")).alias("index", "line")).drop("csv_text")
+    return lines.where(has_content).repartition("file_id", F.expr(f"index div {_BUNDLE_LINES}"))
 
 
 def _position(name: str) -> Column:

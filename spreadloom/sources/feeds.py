@@ -91,21 +91,29 @@ class Feed:
         named = rows.withColumnRenamed("tick_volume", self.volume_column) if self.has_bars else rows
         return project_columns(named.withColumn(self.time_column, time), self.schema)
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, absent_volume: float | None = None, first_seq: int = 0) -> DataFrame:
         """Fit rows with a vendor's own column names and types to the landed schema.
 
-        Volume and ``seq`` are optional. Without ``seq`` the order of the rows stands for it, which holds only
-        for as long as the files stay the same.
+        The time may be a timestamp, which is in UTC if it has no zone. Volume and ``seq`` are optional. Without
+        ``seq`` the order of the rows stands for it, which holds only for as long as the files stay the same.
         """
+        if rows.schema == self.schema:
+            return rows
         if "seq" not in {name.lower() for name in rows.columns}:
-            rows = rows.withColumn("seq", F.monotonically_increasing_id())
+            rows = rows.withColumn("seq", F.monotonically_increasing_id() + first_seq)
         if self.epoch_unit is None:
             return require_quote_columns(_timestamps_as_iso(rows), self.schema)
         named = normalize_columns(rows, self.schema.names)
-        missing = [name for name in ("symbol", self.time_column, *self.prices) if name not in named.columns]
+        types = dict(named.dtypes)
+        missing = [name for name in ("symbol", self.time_column, *self.prices) if name not in types]
         if missing:
             raise ValueError(f"{self.name} lacks the columns {', '.join(missing)}")
-        if self.has_bars and self.volume_column in named.columns:
+        if types[self.time_column].startswith("timestamp"):
+            instant = parse_iso_time(F.col(self.time_column).cast("string"))
+            named = _timestamps_as_iso(named).withColumn(self.time_column, period_no(instant, self.epoch_unit))
+        if self.volume_column and self.volume_column not in types:
+            named = named.withColumn(self.volume_column, F.lit(absent_volume))
+        elif self.has_bars and types[self.volume_column] != "bigint":
             volume = F.col(self.volume_column)
             named = named.withColumn(self.volume_column, F.when(volume.isNotNull(), safe_long(volume)))
         return project_columns(named, self.schema)

@@ -14,8 +14,9 @@ from spreadloom.functions.spreads import is_quote
 from spreadloom.operators.joins import broadcast_if_small, union_all
 from spreadloom.ranges import TimeRange
 from spreadloom.sources import series
-from spreadloom.sources.columns import empty_table, table_from_rows
+from spreadloom.sources.columns import empty_table, has_quote_columns, table_from_rows
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, Feed
+from spreadloom.sources.layouts import read_by_layout
 
 Instruments = DataFrame | Iterable[tuple[str, float]]
 
@@ -43,12 +44,14 @@ class Landing:
     """Reads ``<folder>/<table>.parquet``, and for feeds also ``<folder>/<table>.csv``.
 
     Either may be one file or a folder of files, with the symbol as a column or in ``symbol=`` folders.
+    A feed's Parquet files may each have their own column names, order and types.
     A feed or store that has not landed counts as empty; a corrupt file or another missing table raises.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self._scans: dict[Feed, list[DataFrame]] = {}
         if not self.folder.exists():
             raise FileNotFoundError(f"no landing folder at {folder}")
 
@@ -56,14 +59,16 @@ class Landing:
         """Where the feed's files are, if it has any."""
         return self._first_present(f"{feed.name}.parquet", f"{feed.name}.csv")
 
-    def landed(self, feed: Feed) -> DataFrame:
-        """The feed's rows as they landed, in its declared schema."""
-        location = self.location(feed)
-        if location is None:
-            return empty_table(self.spark, feed.schema)
-        if location.path.endswith(".parquet"):
-            return self._parquet(location, feed.schema)
-        return self._csv(feed, location)
+    def landed(self, feed: Feed, absent_volume: float | None = None) -> DataFrame:
+        """The feed's rows as they landed, in its declared schema. Files without a volume have ``absent_volume``."""
+        # The offset keeps the rows of different layouts apart where their order has to stand for seq.
+        parts = [feed.conform(part, absent_volume, first_seq=at << 54) for at, part in enumerate(self._layouts(feed))]
+        return union_all(parts or [empty_table(self.spark, feed.schema)])
+
+    def discarded_symbols(self, feed: Feed) -> DataFrame | None:
+        """The symbols of the fallback feed's files that lack ``bid`` or ``ask``; None if there is no such file."""
+        discarded = [part.select("symbol") for part in self._layouts(feed) if not has_quote_columns(part)]
+        return union_all(discarded).distinct() if discarded else None
 
     def rows(self, feed: Feed, span: TimeRange | None = None, keep_unreadable: bool = False) -> DataFrame:
         """The feed's standard bars or ticks, repeats and bad prices included."""
@@ -109,13 +114,20 @@ class Landing:
     def _parquet(self, location: Folder, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(location.path).select(*schema.names)
 
-    def _csv(self, feed: Feed, location: Folder) -> DataFrame:
+    def _layouts(self, feed: Feed) -> list[DataFrame]:
+        """The feed's files with their own columns, one scan per layout. They are listed at the first use."""
+        if feed not in self._scans:
+            location = self.location(feed)
+            if location is None:
+                return []
+            self._scans[feed] = read_by_layout(location) if location.path.endswith(".parquet") else self._csv(location)
+        return self._scans[feed]
+
+    def _csv(self, location: Folder) -> list[DataFrame]:
         """Files that share one header. Files with differing headers go through ``sources.downloads``."""
-        if not location.data_names():
-            return empty_table(self.spark, feed.schema)
-        names = self.spark.read.csv(location.path, **_CSV_OPTIONS).columns
+        names = self.spark.read.csv(location.path, **_CSV_OPTIONS).columns if location.data_names() else []
         if set(names) <= {"symbol"}:
-            return empty_table(self.spark, feed.schema)
+            return []
         # Declaring every column as text keeps a folder such as symbol=007 from being read as a number.
         as_text = ", ".join(f"`{name}` string" for name in names)
-        return feed.conform(self.spark.read.csv(location.path, schema=as_text, **_CSV_OPTIONS))
+        return [self.spark.read.csv(location.path, schema=as_text, **_CSV_OPTIONS)]

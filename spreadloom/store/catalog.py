@@ -17,10 +17,10 @@ def table_name_for(stem: str, path: str) -> str:
 
 
 def register_table(table: Table, name: str) -> None:
-    """Create the catalog table over the table's own files if it is missing, and add new partitions to it."""
+    """Create the catalog table over the table's own files if it is missing. Rewrites keep it up to date."""
     table.folder.create()
     _create(table.spark, name, table.schema, table.folder, list(table.layout.partitions))
-    table.spark.catalog.recoverPartitions(name)
+    table.sync_catalog(name)
 
 
 def create_table_from_dataset(dataset: Table, name: str, location: str) -> DataFrame:

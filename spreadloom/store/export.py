@@ -2,16 +2,78 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spreadloom.files import Folder
 from spreadloom.functions.symbols import symbol_folder
 from spreadloom.operators.joins import broadcast_if_small
 from spreadloom.schemas import SPREAD_BARS
 from spreadloom.store.datasets import read_files
-from spreadloom.store.spread_store import without_nan
+from spreadloom.store.spread_store import SpreadStore, without_nan
 from spreadloom.store.tables import overwrite_partitions
 
+_LEDGER = "_LEDGER"
+
+
+class Export:
+    """The export of a store at ``path``, which is brought up to date symbol by symbol.
+
+    A ledger holds a digest of the store files from which each symbol was exported, so a symbol is written again only
+    if they have changed. It also lists the symbols that are due, so a stop between a write to the store and the
+    export is made good by the next run. Without a readable ledger, as at first, all symbols are due.
+    """
+
+    def __init__(self, store: SpreadStore, path: str):
+        self.store = store
+        self.folder = Folder(store.spark, path)
+
+    def read(self) -> DataFrame:
+        return read_export(self.store.spark, self.folder.path)
+
+    def adopt(self, bars: DataFrame) -> None:
+        """Start from an export that was made elsewhere. A symbol stays as it is there until it is due."""
+        export_history(bars, self.folder.path)
+        self._write_ledger([], {})
+
+    def mark_due(self, rows: DataFrame) -> None:
+        """Note the symbols of ``rows``. Call it before they are written to the store."""
+        if ledger := self._read_ledger():
+            folders = {f"symbol_folder={name}" for (name,) in rows.select(symbol_folder()).distinct().collect()}
+            self._write_ledger(folders.union(ledger["due"]), ledger["digests"])
+
+    def refresh(self) -> None:
+        """Export the whole history of each due symbol, unless its export is up to date."""
+        folders = self.store.symbol_folders()
+        ledger = self._read_ledger() or {"due": folders, "digests": {}}
+        due = self._history(set(ledger["due"]).intersection(folders))
+        files = sorted(path.split("/")[-3:] for path in due.inputFiles())
+        digests = {
+            folder: hashlib.sha256(repr(list(own)).encode()).hexdigest()[:16]
+            for folder, own in groupby(files, key=lambda parts: parts[0])
+        }
+        stale = [folder for folder, digest in digests.items() if digest != ledger["digests"].get(folder)]
+        if stale:
+            export_history(due if len(stale) == len(digests) else self._history(stale), self.folder.path)
+        self._write_ledger([], ledger["digests"] | digests)
+
+    def _history(self, folders: Iterable[str]) -> DataFrame:
+        return read_files(self.store.spark, [f"{self.store.path}/{folder}" for folder in folders], SPREAD_BARS)
+
+    def _read_ledger(self) -> dict | None:
+        try:
+            return json.loads(self.folder.read_text(_LEDGER)) if (self.folder / _LEDGER).exists() else None
+        except json.JSONDecodeError:
+            return None
+
+    def _write_ledger(self, due: Iterable[str], digests: dict[str, str]) -> None:
+        self.folder.write_text(_LEDGER, json.dumps({"due": sorted(due), "digests": digests}))
+
 
 def export_history(bars: DataFrame, path: str) -> None:
     """Replace the export of every symbol in ``bars``, which should be read straight from files.

@@ -1,4 +1,4 @@
-"""The spread-bar store: eight columns, laid out by symbol, with one row per symbol and time."""
+"""The spread-bar store: eight columns, laid out by symbol and month, with one row per symbol and time."""
 
 from __future__ import annotations
 
@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.functions.numbers import nan_as_null
+from spreadloom.functions.symbols import symbol_folder
 from spreadloom.operators.dedupe import keep_greatest
-from spreadloom.operators.joins import count_new_rows, symbols_of
+from spreadloom.operators.joins import count_new_rows
 from spreadloom.operators.keys import broken_keys, require_unique_key
 from spreadloom.schemas import PRICES, SPREAD_BAR_KEY, SPREAD_BAR_VALUES, SPREAD_BARS
-from spreadloom.session import materialize
+from spreadloom.session import materialize, run_together
 from spreadloom.store.datasets import set_aside
-from spreadloom.store.tables import Table, by_symbol
+from spreadloom.store.tables import Layout, Table
 
 _MEASURED = (*PRICES, "spread")
+# The one partition of all rows without a time, until a repair sets them aside.
+_UNTIMED = "symbol_folder=-/month=-"
+_KEY_STATE = "_KEY_STATE"
 
 
 def without_nan(bars: DataFrame) -> DataFrame:
@@ -44,42 +48,63 @@ def preview(bars: DataFrame, rows: int = 20) -> DataFrame:
 
 
 class SpreadStore(Table):
-    """The store at ``path``. Rows without a time are moved to ``<path>_set_aside``."""
+    """The store at ``path``. Rows without a time are moved to ``<path>_set_aside``.
+
+    :meth:`load` and :meth:`upsert` keep the key unique and cost what their batch's symbols and months cost. Rows
+    that come in any other way are unchecked, which the store remembers until :meth:`repair` has seen to them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SPREAD_BARS, by_symbol("time"))
+        month = r"if(time RLIKE '^[0-9]{4}[.][0-9]{2}', replace(left(time, 7), '.', '-'), '-')"
+        levels = {"symbol_folder": F.when(F.isnull("time"), "-").otherwise(symbol_folder()), "month": F.expr(month)}
+        super().__init__(spark, path, SPREAD_BARS, Layout(levels, ("time",), small=True))
         self.set_aside_path = f"{self.path}_set_aside"
+        for first in self.folder.data_names()[:1]:
+            if not all(name.startswith("month=") for name in (self.folder / first).data_names()):
+                raise ValueError(f"{self.path} is not laid out by symbol and month; adopt it into a new folder")
 
     def bars(self) -> DataFrame:
-        """The stored rows that have a key.
-
-        Compaction drops the others, except for a symbol that has no other rows: folders are only ever
-        replaced, never deleted, and there is nothing to replace that symbol's with.
-        """
+        """The stored rows that have a key, which after a repair are all of them."""
         return self.read().where("time IS NOT NULL")
 
+    def symbol_folders(self) -> list[str]:
+        """The name of each stored symbol's folder."""
+        return [name for name in self.folder.data_names() if not _UNTIMED.startswith(f"{name}/")]
+
+    def append(self, rows: DataFrame, checked: bool = False) -> None:
+        if not checked:
+            self.folder.write_text(_KEY_STATE, "unchecked")
+        super().append(rows)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        self.folder.write_text(_KEY_STATE, "unchecked")
+        super().overwrite(rows)
+
     def load(self, batch: DataFrame) -> DataFrame:
         """Add the batch rows with unseen keys, and return ``new_rows`` for each of the batch's symbols.
 
         A batch with a null or repeated key is refused before anything is written. The batch is read
         several times, so materialise one that is costly to compute.
         """
-        require_unique_key(batch, SPREAD_BAR_KEY)
-        fresh = materialize(self.unseen(batch, SPREAD_BAR_KEY, along="time"))
-        self.append(fresh)
+        _, fresh = run_together(
+            self.spark,
+            lambda: require_unique_key(batch, SPREAD_BAR_KEY),
+            lambda: materialize(self.unseen(without_nan(batch), SPREAD_BAR_KEY, along="time")),
+        )
+        self.append(fresh, checked=True)
         return count_new_rows(batch, fresh)
 
     def upsert(self, batch: DataFrame) -> DataFrame:
         """Let batch rows replace the stored rows of their keys, and return each batch key's ``action``.
 
-        Only the batch's symbols are rewritten.
+        Only the months in which a symbol has batch rows are rewritten.
         """
         require_unique_key(batch, SPREAD_BAR_KEY)
         stored = self.read_near(batch)
         keys = list(SPREAD_BAR_KEY)
         known = stored.select(*keys).distinct().withColumn("action", F.lit("replaced"))
         actions = materialize(batch.select(*keys).join(known, keys, "left").fillna("inserted", "action"))
-        self.rewrite(stored.join(batch, keys, "left_anti").unionByName(batch))
+        self.rewrite(stored.join(batch, keys, "left_anti").unionByName(without_nan(batch)))
         return actions
 
     def compact(self) -> None:
@@ -88,14 +113,19 @@ class SpreadStore(Table):
         self._compact(self.read())
 
     def repair(self) -> None:
-        """Compact only the symbols that have a broken key or a NaN. A healthy store is only read."""
+        """Compact the partitions that have a broken key or a NaN. Without unchecked rows, nothing is even read."""
         self.recover()
+        if _KEY_STATE in self.folder.names() and self.folder.read_text(_KEY_STATE) == "checked":
+            return
         has_nan = " OR ".join(f"isnan({name})" for name in _MEASURED)
         keys = self.read().groupBy(*SPREAD_BAR_KEY).agg(F.expr(f"count(*) > 1 OR bool_or({has_nan}) AS damaged"))
-        damaged = materialize(symbols_of(keys.where("damaged OR time IS NULL")))
-        if not damaged.isEmpty():
-            self._compact(self.read_near(damaged))
+        if damaged := keys.where("damaged OR time IS NULL").select(self.layout.folder()).distinct().collect():
+            self._compact(self.read_partitions(folder for (folder,) in damaged))
+        else:
+            self.folder.write_text(_KEY_STATE, "checked")
 
     def _compact(self, stored: DataFrame) -> None:
-        set_aside(stored.where("time IS NULL"), self.set_aside_path)
-        self.rewrite(one_row_per_key(stored))
+        untimed = [_UNTIMED] if (self.folder / _UNTIMED).exists() else []
+        set_aside(self.read_partitions(untimed), self.set_aside_path)
+        self.rewrite(one_row_per_key(stored), emptied=untimed)
+        self.folder.write_text(_KEY_STATE, "checked")

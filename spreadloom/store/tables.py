@@ -6,9 +6,13 @@ Spark's dynamic partition overwrite, which touches just the partitions that get
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+import warnings
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,27 +20,37 @@ from pyspark.sql.types import StructType, TimestampType
 
 from spreadloom.files import Folder
 from spreadloom.functions.symbols import symbol_folder
-from spreadloom.functions.times import utc_date, utc_month
+from spreadloom.functions.times import HOUR, period_no, utc_date, utc_month
 from spreadloom.operators.joins import new_rows
+from spreadloom.ranges import cover
+from spreadloom.session import shuffle_partitions
 from spreadloom.sources.columns import empty_table
 from spreadloom.store.datasets import appender, read_dataset, read_files
 
-# Up to this many partitions are opened by name; more are picked by a join.
-MAX_NAMED_PARTITIONS = 10_000
+# A scan is given at most so many spans of the sort column. Beyond that, neighbouring spans are joined.
+MAX_SPANS = 32
 _STAGED = "_staged"
 _READY = "_READY"
+_EMPTIED = "_EMPTIED"
 _LAST_BATCH = "_LAST_BATCH"
+_CATALOG_NAMES = "_catalog_names"
 
 
 @dataclass(frozen=True)
 class Layout:
     """The folder levels of a table, as text expressions over its columns, and the order inside its files.
 
-    Without an order, rows are written as they come and need no shuffle.
+    Without an order, rows are written as they come and need no shuffle. Partitions that are ``small`` by their
+    nature are never split, and all tasks share the work of writing them.
     """
 
     partitions: dict[str, Column]
     order: tuple[str, ...]
+    small: bool = False
+
+    def folder(self) -> Column:
+        """The path of a row's partition below the table."""
+        return F.concat_ws("/", *[F.concat(F.lit(f"{level}="), value) for level, value in self.partitions.items()])
 
 
 def by_symbol(*order: str) -> Layout:
@@ -77,30 +91,43 @@ class Table:
         return self.read(symbol_folder=folder, **partitions)
 
     def read_near(self, rows: DataFrame, along: str | None = None) -> DataFrame:
-        """For the writer: the stored rows of the top-level partitions into which ``rows`` fall.
+        """For the writer: the stored rows of the partitions into which ``rows`` fall.
 
-        ``along`` names a column by which the files are about sorted. The result is then also limited to
-        the span that ``rows`` have in it, so that Parquet skips the rest of those partitions.
+        ``along`` names a column by which the files are about sorted. The result is then also limited to the spans
+        that ``rows`` have in it, so that Parquet skips the rest. A time has a span for each hour, so that one
+        late row does not bring in all that lies between it and the others.
         """
         self.recover()
-        existing = set(self.folder.data_names())
-        if not existing:
+        if not self.folder.data_names():
             return empty_table(self.spark, self.schema)
-        level, value = next(iter(self.layout.partitions.items()))
         # Python would get timestamps in machine time, which is ambiguous when summer time ends.
         is_time = along is not None and self.schema[along].dataType == TimestampType()
         place = F.unix_micros(along) if is_time else F.expr(along or "0")
-        spans = rows.groupBy(value.alias("_name")).agg(F.min(place).alias("_low"), F.max(place).alias("_high"))
-
-        named = spans.take(MAX_NAMED_PARTITIONS + 1)
-        if len(named) > MAX_NAMED_PARTITIONS:
-            return self.read().join(spans, value == F.col("_name"), "left_semi")
-        hits = [span for span in named if f"{level}={span['_name']}" in existing]
-        stored = read_files(self.spark, [f"{self.path}/{level}={span['_name']}" for span in hits], self.schema)
-        if along is None or not hits:
+        stretch = period_no(along, HOUR) if is_time else list(self.layout.partitions.values())[-1]
+        placed = rows.select(self.layout.folder(), stretch, place).toDF("folder", "stretch", "place")
+        groups = placed.groupingSets([["folder"], ["stretch"]], "folder", "stretch")
+        found = groups.agg(F.min("place").alias("low"), F.max("place").alias("high")).collect()
+
+        stored = self.read_partitions([row.folder for row in found if row.folder])
+        spans = cover([(row.low, row.high) for row in found if not row.folder and row.low is not None], MAX_SPANS)
+        if along is None or not spans:
             return stored
-        bounds = F.lit(min(span["_low"] for span in hits)), F.lit(max(span["_high"] for span in hits))
-        return stored.where(F.col(along).between(*(map(F.timestamp_micros, bounds) if is_time else bounds)))
+        bounds = [[F.timestamp_micros(F.lit(end)) if is_time else end for end in span] for span in spans]
+        return stored.where(reduce(or_, [F.col(along).between(*span) for span in bounds]))
+
+    def read_partitions(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of the partitions with these paths below the table. No other partition's files are opened."""
+        existing = set(self.folder.data_names())
+        wanted = [folder for folder in folders if folder.partition("/")[0] in existing]
+        tops = sorted({f"{self.path}/{folder.partition('/')[0]}" for folder in wanted})
+        levels = list(self.layout.partitions)
+        if not wanted or len(levels) == 1:
+            return read_files(self.spark, tops, self.schema)
+        schema = ", ".join([self.schema.toNullable().toDDL(), *[f"{level} string" for level in levels]])
+        path = " || '/' || ".join(f"'{level}=' || {level}" for level in levels)
+        names = ", ".join(f"'{folder}'" for folder in wanted)
+        below = self.spark.read.schema(schema).option("basePath", self.path).parquet(*tops)
+        return below.where(f"{path} IN ({names})").drop(*levels)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
@@ -110,38 +137,58 @@ class Table:
         """Replace the partitions into which ``rows`` fall, and leave all others as they are."""
         self.recover()
         overwrite_partitions(self._arranged(rows), self.path, *self.layout.partitions)
+        self.sync_catalog()
 
-    def rewrite(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def rewrite(self, rows: DataFrame, batch_id: int | None = None, emptied: Sequence[str] = ()) -> None:
         """Like :meth:`overwrite`, for rows computed from the table itself.
 
         An overwrite that is stopped between dropping a partition and moving its successor in would lose
         such rows for good. They are therefore staged first, and :meth:`recover` can finish the job.
-        A stream passes its ``batch_id``, which :meth:`has_batch` then knows.
+        ``emptied`` names partitions whose new content is no rows at all. A stream passes its ``batch_id``, which
+        :meth:`has_batch` then knows.
         """
+        self.recover()
         stage = self.folder / f"{_STAGED}/{uuid.uuid4().hex}"
         rows.select(*self.schema.names).write.parquet(stage.path)
         if batch_id is not None:
             stage.write_text(_LAST_BATCH, str(batch_id))
+        if emptied:
+            stage.write_text(_EMPTIED, "\n".join(emptied))
         stage.mark(_READY)
         self._publish(stage)
         # The one folder that the library ever deletes itself is this one, which it made just above.
         stage.file_system.delete(stage.location, True)
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run left half done. Every writer does this first; readers do not."""
+        """Finish a rewrite that an earlier run left half done. Every writer does this first; readers do not.
+
+        That run's stage is not this one's to delete, so a warning names it once it is no longer needed.
+        """
         staged = self.folder / _STAGED
         for name in staged.names():
             if _READY in (staged / name).names():
                 self._publish(staged / name)
+                warnings.warn(f"finished a stopped rewrite; {staged.path}/{name} can be deleted", stacklevel=2)
+
+    def sync_catalog(self, new_name: str | None = None) -> None:
+        """Show the table's present partitions and files to the catalog tables over it, of which it keeps a list."""
+        names = self.folder / _CATALOG_NAMES
+        if new_name:
+            names.mark(new_name)
+        for name in filter(self.spark.catalog.tableExists, names.names()):
+            self.spark.catalog.recoverPartitions(name)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already part of the table, as when it is replayed after a stop."""
         self.recover()
-        last = int(self.folder.read_text(_LAST_BATCH)) if _LAST_BATCH in self.folder.names() else -1
+        last = int(self.folder.read_text(_LAST_BATCH) or -1) if _LAST_BATCH in self.folder.names() else -1
         if last > batch_id:
             raise RuntimeError(f"{self.path} holds batch {last}, so a stream at batch {batch_id} has lost its progress")
         return last == batch_id
 
+    def confirm_batch(self, batch_id: int) -> None:
+        self.folder.write_text(_LAST_BATCH, str(batch_id))
+
     def unseen(self, rows: DataFrame, keys: Sequence[str], along: str | None = None) -> DataFrame:
         """The rows whose key is not stored. The key must determine ``along``, which may not be null."""
         return new_rows(rows, self.read_near(rows, along), keys)
@@ -156,14 +203,24 @@ class Table:
         placed = rows.select(*self.schema.names).withColumns(self.layout.partitions)
         if not self.layout.order:
             return placed
-        return placed.hint("rebalance", *names).sortWithinPartitions(*names, *self.layout.order)
+        if self.layout.small:
+            gathered = placed.repartition(shuffle_partitions(self.spark), *names)
+        else:
+            gathered = placed.hint("rebalance", *names)
+        return gathered.sortWithinPartitions(*names, *self.layout.order)
 
     def _publish(self, stage: Folder) -> None:
         staged = read_files(self.spark, [stage.path], self.schema)
         overwrite_partitions(self._arranged(staged), self.path, *self.layout.partitions)
-        if _LAST_BATCH in stage.names():
-            self.folder.write_text(_LAST_BATCH, stage.read_text(_LAST_BATCH))
+        notes = stage.names()
+        for partition in stage.read_text(_EMPTIED).splitlines() if _EMPTIED in notes else ():
+            if not re.fullmatch("/".join(rf"{level}=[\w-]+" for level in self.layout.partitions), partition):
+                raise ValueError(f"{partition!r} is no partition of {self.path}")
+            empty_table(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        if _LAST_BATCH in notes:
+            self.confirm_batch(int(stage.read_text(_LAST_BATCH)))
         stage.rename(_READY, "_PUBLISHED")
+        self.sync_catalog()
 
 
 def overwrite_partitions(rows: DataFrame, path: str, *partitions: str) -> None:

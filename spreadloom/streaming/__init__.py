@@ -2,5 +2,5 @@
 
 Market rows can arrive days late and must still count, so no job uses a watermark. To keep Spark's state
 store from growing for ever, it holds only state that is bounded per symbol. Everything else lives in
-tables laid out by day, of which a batch reads and rewrites just the days that it touches.
+tables laid out by day, of which a batch reads the hours that it touches and writes the rows that it changes.
 """

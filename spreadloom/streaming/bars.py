@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spreadloom.analytics.bars import merged_prices
 from spreadloom.functions.numbers import all_positive
 from spreadloom.functions.spreads import is_sound_bar, volume_with_fallback
-from spreadloom.functions.times import HOUR, floor_minute, floor_time
+from spreadloom.functions.times import HOUR, SECOND, WEEK, floor_minute, floor_time, period_no
 from spreadloom.operators import joins
+from spreadloom.operators.blocks import Series, arrival_series
 from spreadloom.operators.dedupe import keep_greatest, latest_per_minute
 from spreadloom.operators.minutes import TICK_TOTALS, minute_totals, with_mean_quotes
+from spreadloom.operators.ordered import with_earlier_max, with_position
+from spreadloom.operators.smoothing import Smoothing, smoothing_pages, with_smoothed
 from spreadloom.plans import terminal
+from spreadloom.ranges import EPOCH, TimeRange, cover
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES, SPREAD_BAR_KEY, SPREAD_BARS
 from spreadloom.session import materialize
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, TERMINAL_BARS
 from spreadloom.store.datasets import write_if_absent
+from spreadloom.store.revisions import RevisedTable
 from spreadloom.store.spread_store import SpreadStore
-from spreadloom.store.tables import Table, by_day, by_month, publish
+from spreadloom.store.tables import Layout, Table
 from spreadloom.streaming.jobs import LiveJob
 from spreadloom.streaming.ticks import TICK_TOTALS_SCHEMA
 
+# A batch of bars reads its ticks in at most so many stretches of time.
+_MAX_TICK_SPANS = 4
 _PRICES_SCHEMA = ", ".join(f"{price} double" for price in PRICES)
 _BAR_SCHEMA = f"time timestamp, seq long, {_PRICES_SCHEMA}, tick_volume long"
 
@@ -45,7 +49,7 @@ class LiveSpreadBars(LiveJob):
         super().__init__(spark, output)
         self.instruments = instruments
         schema = f"{SPREAD_BARS.toDDL()}, minute timestamp, bar struct<{_BAR_SCHEMA}>, {TICK_TOTALS_SCHEMA}"
-        self.table = Table(spark, f"{output}/spread_bars", schema, by_day("minute"))
+        self.table = RevisedTable(spark, f"{output}/spread_bars", schema, "minute")
 
     def writer(self, bars: DataFrame, ticks: DataFrame) -> DataStreamWriter:
         bar = F.struct("time", "seq", *PRICES, "tick_volume").alias("bar")
@@ -55,17 +59,18 @@ class LiveSpreadBars(LiveJob):
     def apply(self, arrived: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        rows = arrived.withColumn("minute", floor_minute("time"))
-        stored = self.table.read_near(rows).select(*MINUTE_KEY, "bar", *TICK_TOTALS)
+
+        def merged(*parts: DataFrame) -> DataFrame:
+            totals = [F.expr(f"sum({name}) AS {name}") for name in TICK_TOTALS]
+            return joins.union_all(parts).groupBy(BY_MINUTE).agg(F.expr("max(bar) AS bar"), *totals)
+
+        rows = joins.only_listed(arrived, self.instruments).withColumn("minute", floor_minute("time"))
         bars = rows.where("bar IS NOT NULL").select(*MINUTE_KEY, "bar")
-        minutes = (
-            joins.union_all([stored, bars, minute_totals(rows.where("bar IS NULL"))])
-            .groupBy(BY_MINUTE)
-            .agg(F.expr("max(bar) AS bar"), *[F.expr(f"sum({name}) AS {name}") for name in TICK_TOTALS])
-        )
+        touched = materialize(merged(bars, minute_totals(rows.where("bar IS NULL"))))
+        minutes = merged(self.table.before(batch_id, touched).select(*touched.columns), touched)
         priced = joins.join_contracts(with_mean_quotes(minutes), self.instruments).select("*", "bar.*")
         revised = joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS)
-        self.table.rewrite(revised, batch_id)
+        self.table.revise(revised, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().where("bar IS NOT NULL").select(*SPREAD_BARS.names)
@@ -74,30 +79,42 @@ class LiveSpreadBars(LiveJob):
 class StoreLoad(LiveJob):
     """Adds arriving terminal bars to a store. The first bar of a key wins and is never changed.
 
-    ``ticks`` are the terminal's standard ticks, which must be complete before their bars arrive. The rows
-    that each batch added are counted per symbol in ``<output>/reports/new_rows``.
+    ``ticks`` gives the terminal's standard ticks of a range, and is asked anew for every batch. A minute's ticks must
+    have landed before its bar. The rows that each batch added are counted per symbol in ``<output>/reports/new_rows``.
     """
 
     feeds = (TERMINAL_BARS,)
 
-    def __init__(self, spark: SparkSession, output: str, store: SpreadStore, ticks: DataFrame, instruments: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        store: SpreadStore,
+        ticks: Callable[[TimeRange], DataFrame],
+        instruments: DataFrame,
+    ):
         super().__init__(spark, output)
         self.store = store
+        self.ticks = ticks
         self.instruments = instruments
-        self.spreads = publish(terminal.minute_spreads(ticks), f"{output}/minute_spreads", by_month("minute"))
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return TERMINAL_BARS.standardize(bars).writeStream.foreachBatch(self.apply)
 
     def apply(self, bars: DataFrame, batch_id: int) -> None:
+        hours = bars.groupBy(period_no("time", HOUR)).agg(F.min(F.unix_seconds("time")), F.max(F.unix_seconds("time")))
+        spans = cover([hour[1:] for hour in hours.collect()], _MAX_TICK_SPANS)
+        if not spans:
+            return
+        ranges = [TimeRange(EPOCH + first * SECOND, EPOCH + last * SECOND).whole_minutes() for first, last in spans]
+        spreads = terminal.minute_spreads(joins.union_all(map(self.ticks, ranges)))
         first = keep_greatest(bars.withColumn("earliness", -F.col("seq")), SPREAD_BAR_KEY, ["earliness"])
-        spreads = self.spreads.read_near(bars.select(floor_minute("time").alias("minute")), along="minute")
         batch = materialize(terminal.spread_bars(first, spreads, self.instruments))
         fresh = self.store.unseen(batch, SPREAD_BAR_KEY, along="time")
         # Reported first and only once, since a replay would find the rows stored and count none.
         report = f"{self.output}/reports/new_rows/batch_id={batch_id}"
         write_if_absent(self.spark, joins.count_new_rows(batch, fresh), report)
-        self.store.append(fresh)
+        self.store.append(fresh, checked=True)
 
     def read(self) -> DataFrame:
         return self.store.read()
@@ -114,24 +131,25 @@ class HourlyBars(LiveJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.minutes = Table(spark, f"{output}/latest_bars", f"symbol string, {_BAR_SCHEMA}", by_day("time"))
-        schema = f"symbol string, hour_start timestamp, {_PRICES_SCHEMA}, bars long, tick_volume long, deleted boolean"
-        self.hours = Table(spark, f"{output}/hourly_bars", schema, by_day("hour_start"))
+        hour = "symbol string, hour_start timestamp"
+        schema = f"{hour}, minute timestamp, {_BAR_SCHEMA}"
+        self.minutes = RevisedTable(spark, f"{output}/latest_bars", schema, "hour_start", more_keys=["minute"])
+        schema = f"{hour}, {_PRICES_SCHEMA}, bars long, tick_volume long, deleted boolean"
+        self.hours = RevisedTable(spark, f"{output}/hourly_bars", schema, "hour_start")
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
         return PUBLIC_BARS.standardize(bars).writeStream.foreachBatch(self.apply)
 
     def apply(self, bars: DataFrame, batch_id: int) -> None:
-        if not self.minutes.has_batch(batch_id):
-            self.minutes.rewrite(latest_per_minute(self.minutes.read_near(bars).unionByName(bars)), batch_id)
-        sound = F.when(is_sound_bar(), F.struct("time", *PRICES, "tick_volume")).alias("bar")
-        minutes = self.minutes.read_near(bars).select("symbol", floor_time("time", HOUR).alias("hour_start"), sound)
-        hours = minutes.select("symbol", "hour_start", "bar.*").groupBy("symbol", "hour_start").agg(
-            *merged_prices("time"),
-            F.expr("count(time) AS bars"),
-            F.expr("coalesce(sum(tick_volume), 0) AS tick_volume"),
-        )
-        self.hours.overwrite(hours.selectExpr("*", "bars = 0 AS deleted"))
+        if self.hours.has_batch(batch_id):
+            return
+        arrived = bars.withColumns({"hour_start": floor_time("time", HOUR), "is_new": F.lit(True)})
+        latest = materialize(latest_per_minute(joins.union_all([self.minutes.before(batch_id, arrived), arrived])))
+        self.minutes.revise(latest.where("is_new"), batch_id)
+        sound = F.when(is_sound_bar(), F.struct("time", *PRICES, "tick_volume"))
+        hours = latest.withColumn("bar", sound).select("symbol", "hour_start", "bar.*").groupBy("symbol", "hour_start")
+        totals = F.expr("count(time) AS bars"), F.expr("coalesce(sum(tick_volume), 0) AS tick_volume")
+        self.hours.revise(hours.agg(*merged_prices("time"), *totals).selectExpr("*", "bars = 0 AS deleted"), batch_id)
 
     def read(self) -> DataFrame:
         return self.hours.read().where("NOT deleted").drop("deleted")
@@ -140,61 +158,41 @@ class HourlyBars(LiveJob):
 class LiveAverages(LiveJob):
     """Appends exponential averages of the close for every terminal bar that moves its symbol's time on.
 
-    Repeats, corrections and late bars are passed over, so a written row never changes. Spark's state
-    holds each symbol's last time and averages.
+    Repeats, corrections and late bars are passed over, so a written row never changes. ``<output>/state`` holds each
+    symbol's last row. A batch is worked through in blocks, so no task gets all bars of a symbol.
     """
 
     feeds = (TERMINAL_BARS,)
 
     def __init__(self, spark: SparkSession, output: str, periods: Sequence[int] = (12, 26)):
         super().__init__(spark, output)
-        self.periods = {f"ema_{count}": count for count in periods}
-        self.averages_schema = ", ".join(f"{name} double" for name in self.periods)
+        self.smoothings = {f"ema_{count}": Smoothing.exponential(f"ema_{count}", count) for count in periods}
+        averages = ", ".join(f"{name} double" for name in self.smoothings)
+        schema = f"symbol string, time timestamp, seq long, close double, {averages}"
+        self.state = Table(spark, f"{output}/state", schema, Layout({"edition": F.lit("current")}, ("symbol",)))
+        by_batch = Layout({"batch": F.col("batch_id").cast("string")}, ())
+        self.averages = Table(spark, f"{output}/averages", f"{schema}, batch_id long", by_batch)
 
     def writer(self, bars: DataFrame) -> DataStreamWriter:
-        periods = self.periods
-        closes = TERMINAL_BARS.standardize(bars).where(all_positive("close"))
-        averages = (
-            closes.selectExpr("symbol", "unix_seconds(time) AS time", "seq", "close")
-            .groupBy("symbol")
-            .applyInPandasWithState(
-                lambda _, batches, state: _advance_averages(batches, state, periods),
-                f"symbol string, time long, seq long, close double, {self.averages_schema}",
-                f"time long, {self.averages_schema}",
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
-        return (
-            averages.withColumn("time", F.timestamp_seconds("time"))
-            .writeStream.format("parquet")
-            .option("path", f"{self.output}/averages")
-        )
+        closes = TERMINAL_BARS.standardize(bars).where(all_positive("close")).select("symbol", "time", "seq", "close")
+        return closes.writeStream.foreachBatch(self.apply)
+
+    def apply(self, closes: DataFrame, batch_id: int) -> None:
+        if self.state.has_batch(batch_id):
+            return
+        # A symbol's state goes first, with a null seq. An average starts at its first value, and so carries on from it.
+        state = self.state.read()
+        arrived = closes.withColumns(dict.fromkeys(self.smoothings, F.col("close")))
+        known = state.withColumn("seq", F.lit(None).cast("long")).unionByName(arrived)
+        compared = with_earlier_max(known, arrival_series(closes), newest=F.col("time"))
+        accepted = materialize(compared.where("newest IS NULL OR time > newest").drop("newest"))
+
+        pages = smoothing_pages(*self.smoothings.values())
+        numbered = with_position(accepted, Series(("symbol",), ("time",), period_no("time", WEEK)))
+        smoothed = with_smoothed(pages.assign(numbered), pages, **self.smoothings).where("seq IS NOT NULL")
+        self.averages.overwrite(smoothed.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        written = self.averages.read(batch=batch_id).drop("batch_id")
+        self.state.rewrite(keep_greatest(state.union(written), ["symbol"], ["time"]), batch_id)
 
     def read(self) -> DataFrame:
-        schema = f"symbol string, time timestamp, seq long, close double, {self.averages_schema}"
-        return self.spark.read.schema(schema).parquet(f"{self.output}/averages")
-
-
-def _advance_averages(
-    batches: Iterator[pd.DataFrame], state: GroupState, periods: dict[str, int]
-) -> Iterator[pd.DataFrame]:
-    """Carry one symbol's averages through its bars of one batch."""
-    last_time, *averages = state.get if state.exists else (-math.inf,)
-    accepted = None
-    for batch in batches:
-        # Bars come in no order, but one that is overtaken once stays so. Only the others are held in memory.
-        bars = pd.concat([accepted, batch]).sort_values("seq", ignore_index=True)
-        overtaken = bars["time"] <= bars["time"].cummax().shift()
-        accepted = bars[(bars["time"] > last_time) & ~overtaken]
-    if accepted is None or accepted.empty:
-        return
-
-    closes = accepted["close"].to_list()
-    starts = averages or [closes[0]] * len(periods)
-    smoothed = {
-        name: pd.Series([start, *closes]).ewm(span=count, adjust=False).mean().to_list()[1:]
-        for (name, count), start in zip(periods.items(), starts)
-    }
-    state.update((int(accepted["time"].iloc[-1]), *[values[-1] for values in smoothed.values()]))
-    yield accepted.assign(**smoothed)
+        return self.averages.read().drop("batch_id")

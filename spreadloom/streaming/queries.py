@@ -39,7 +39,7 @@ def stream_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, output = Landing(spark, data_dir), scratch_folder(spark, "live-load")
     store = open_store(spark, output)
     store.append(landing.stored_bars())
-    job = StoreLoad(spark, output, store, landing.rows(TERMINAL_TICKS), landing.instruments())
+    job = StoreLoad(spark, output, store, partial(landing.rows, TERMINAL_TICKS), landing.instruments())
     return _over_history(job, data_dir).exceptAll(landing.stored_bars())
 
 

@@ -18,6 +18,7 @@ from spreadloom.schemas import MINUTE_KEY
 from spreadloom.session import materialize, run_together
 from spreadloom.sources.feeds import PRIMARY_TICKS, TERMINAL_TICKS, TICK_FEEDS
 from spreadloom.store.datasets import write_if_absent
+from spreadloom.store.revisions import RevisedTable
 from spreadloom.store.tables import Layout, Table, by_day
 from spreadloom.streaming.jobs import LiveJob, SeenTicks
 
@@ -33,7 +34,7 @@ class MinuteSummary(LiveJob):
         super().__init__(spark, output)
         means = "avg_bid double, avg_ask double, spread_tick double"
         schema = f"symbol string, minute timestamp, {means}, {TICK_TOTALS_SCHEMA}"
-        self.table = Table(spark, f"{output}/minute_summary", schema, by_day("minute"))
+        self.table = RevisedTable(spark, f"{output}/minute_summary", schema, "minute")
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
         return TERMINAL_TICKS.standardize(ticks).writeStream.foreachBatch(self.apply)
@@ -41,10 +42,10 @@ class MinuteSummary(LiveJob):
     def apply(self, ticks: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
             return
-        arrived = minute_totals(ticks)
-        known = union_all([self.table.read_near(arrived), arrived])
+        arrived = materialize(minute_totals(ticks))
+        known = union_all([self.table.before(batch_id, arrived), arrived])
         totals = known.groupBy(*MINUTE_KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in TICK_TOTALS])
-        self.table.rewrite(with_mean_quotes(totals), batch_id)
+        self.table.revise(with_mean_quotes(totals), batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*MINUTE_KEY, "avg_bid", "avg_ask", "spread_tick", "tick_count")
@@ -146,13 +147,9 @@ class SpreadAlerts(LiveJob):
         self.is_alarming = f"quotes >= {fewest_quotes} AND sum_bps / quotes > {limit_bps}D"
         self.seen = SeenTicks(spark, f"{output}/seen")
         shared = "symbol string, period_start timestamp, quotes long"
-        layout = by_day("period_start")
-        self.periods = Table(
-            spark, f"{output}/periods", f"{shared}, sum_bps double, max_bps double, raised boolean", layout
-        )
-        self.alerts = Table(
-            spark, f"{output}/alerts", f"{shared}, mean_bps double, max_bps double, withdrawn boolean", layout
-        )
+        totals, alerts = "sum_bps double, max_bps double, raised boolean", "mean_bps double, max_bps double"
+        self.periods = RevisedTable(spark, f"{output}/periods", f"{shared}, {totals}", "period_start")
+        self.alerts = RevisedTable(spark, f"{output}/alerts", f"{shared}, {alerts}, withdrawn boolean", "period_start")
 
     def writer(self, ticks: DataFrame) -> DataStreamWriter:
         quotes = PRIMARY_TICKS.standardize(ticks).where(is_quote())
@@ -160,6 +157,8 @@ class SpreadAlerts(LiveJob):
         return widths.writeStream.foreachBatch(self.apply)
 
     def apply(self, quotes: DataFrame, batch_id: int) -> None:
+        if self.alerts.has_batch(batch_id):
+            return
         minutes = by_minute(self.seen.admit(quotes, batch_id)).agg(
             F.expr("count(*) AS quotes"), F.expr("sum(width) AS sum_bps"), F.expr("max(width) AS max_bps")
         )
@@ -168,11 +167,11 @@ class SpreadAlerts(LiveJob):
             .selectExpr("*", f"explode(sequence(0, {self.minutes - 1})) AS back", "false AS raised")
             .withColumn("period_start", shift("minute", -MINUTE, F.col("back")))
         )
-        if not self.periods.has_batch(batch_id):
-            self.periods.rewrite(self._totals(union_all([self.periods.read_near(arrived), arrived])), batch_id)
-        raised = self.periods.read_near(arrived).where("raised")
+        periods = materialize(self._totals(union_all([self.periods.before(batch_id, arrived), arrived])))
+        self.periods.revise(periods, batch_id)
+        raised = periods.where("raised")
         alerts = raised.selectExpr("*", "sum_bps / quotes AS mean_bps", f"NOT ({self.is_alarming}) AS withdrawn")
-        self.alerts.overwrite(alerts)
+        self.alerts.revise(alerts, batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("NOT withdrawn").drop("withdrawn")

@@ -60,6 +60,11 @@ def land(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Each Parquet file below the folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame that, unlike one made from Python rows, needs no Python worker to be read."""
     struct = spark.createDataFrame([], schema).schema

@@ -7,6 +7,8 @@ from spreadloom.menu import QUERIES
 from spreadloom.store.export import read_export
 from tests.support import at, land, millis, rows_of, secs, write_table
 
+SPAN = ["--start", "2024-01-01", "--end", "2024-01-03"]
+
 
 @pytest.fixture
 def data(tmp_path) -> str:
@@ -15,7 +17,7 @@ def data(tmp_path) -> str:
         tmp_path / "data",
         instruments=[("A", 1000.0)],
         public_bars=[(minute, "A", millis(minute), 1.0, 3.0, 1.0, 2.0, 9) for minute in range(3)],
-        downloads=[(1, "primary", "A", "2024-01", at(), f"datetime,bid,ask\n{millis()},1,1.75")],
+        downloads=[(1, "primary", "A", "1999-01", at(), f"datetime,bid,ask\n{millis()},1,1.75")],
         terminal_bars=[(1, "A", secs(), 1.0, 3.0, 1.0, 2.0, 9)],
     )
 
@@ -25,6 +27,13 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+@pytest.mark.parametrize("command", ["load", "restate", "terminal", "backfill"])
+def test_no_command_assumes_a_range(capsys, command):
+    with pytest.raises(SystemExit):
+        main([command, "--data", "in", "--output", "out"])
+    assert "--start, --end" in capsys.readouterr().err
+
+
 def test_a_load_takes_its_range_and_instruments_from_the_arguments(spark, data, tmp_path):
     output = ["--output", str(tmp_path / "out")]
     span = ["--start", "2024-01-01T01:01+01:00", "--end", "2024-01-01 00:01"]
@@ -40,7 +49,7 @@ def test_an_adopted_store_wins_over_a_load_and_can_be_queried(spark, data, tmp_p
     old = ("A", "2024.01.01 00:00:00", 5.0, 5.0, 5.0, 5.0, 5, 5.0)
     output = ["--output", f"{tmp_path}/out"]
     main(["adopt", "--data", land(tmp_path / "old", stored_bars=[old, old]), *output], spark)
-    main(["load", "--data", data, *output], spark)
+    main(["load", "--data", data, *output, *SPAN], spark)
     main(["query", "preview_store", "--data", f"{tmp_path}/out", "--save", f"{tmp_path}/preview"], spark)
     assert [row[-1] for row in rows_of(spark.read.parquet(f"{tmp_path}/preview"))] == [5.0, 2000.0, 2000.0]
 
@@ -48,11 +57,13 @@ def test_an_adopted_store_wins_over_a_load_and_can_be_queried(spark, data, tmp_p
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
-        (["terminal"], "250.0"),
-        (["backfill", "--end", "2024-01-03", "--chunk-days", "1", "--max-chunks", "1"], "250.0"),
-        (["restate"], "inserted"),
+        (["terminal", *SPAN], "250.0"),
+        (["terminal", *SPAN, "--zone", "Asia/Kolkata"], "05:30:00"),
+        (["backfill", *SPAN, "--chunk-days", "1", "--max-chunks", "1"], "250.0"),
+        (["restate", *SPAN], "inserted"),
         (["archive"], "1.25"),
         (["ingest", "primary"], "1.75"),
+        (["ingest", "primary", "--end", "2000-01-01"], "1.75"),
         (["live", "minute-summary"], "0.25"),
         (["live", "spread-bars"], "2000.0"),
         (["live", "store-load"], "250.0"),
@@ -74,7 +85,8 @@ def test_downloaded_files_can_be_landed_and_loaded(spark, tmp_path):
         for name in ("first.csv", "again.csv"):
             (month / name).write_text(text)
     main(["land", "--cache", "--data", f"{tmp_path}/cache", "--output", f"{tmp_path}/market"], spark)
-    main(["load", "--data", f"{tmp_path}/market", "--output", f"{tmp_path}/market", "--instrument", "A=10"], spark)
+    folders = ["--data", f"{tmp_path}/market", "--output", f"{tmp_path}/market"]
+    main(["load", *folders, *SPAN, "--instrument", "A=10"], spark)
     exported = read_export(spark, f"{tmp_path}/market/export")
     assert rows_of(exported) == [("A", "2024.01.01 00:00:00", 1.0, 3.0, 1.0, 2.0, 1, 10.0)]
 

@@ -32,6 +32,12 @@ def test_the_range_reaches_the_scan_and_ticks_are_reduced_before_their_only_shuf
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
+def test_the_stores_text_time_is_bounded_in_the_scan(spark, sample_dir, capsys):
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        plan = final_plan(QUERIES["filter_time_range"](spark, sample_dir), capsys)
+    assert "GreaterThanOrEqual(time,2024.01.01 00:00:00), LessThanOrEqual(time,2025.01.31 00:00:00)" in plan
+
+
 def test_bars_and_tick_minutes_join_without_a_shuffle_of_their_own(spark, sample_dir, capsys):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plan = final_plan(QUERIES["join_bars_ticks"](spark, sample_dir), capsys)
@@ -54,7 +60,7 @@ def test_a_lookup_table_is_broadcast_only_up_to_its_limit(spark, monkeypatch, ca
 
 
 @pytest.mark.parametrize("name", ["tick_count_bars", "tick_spikes", "max_drawdown", "moving_average_bands"])
-def test_ordered_queries_scan_once_and_stay_in_the_jvm(spark, sample_dir, capsys, name):
+def test_the_final_plan_of_an_ordered_query_has_one_scan_and_stays_in_the_jvm(spark, sample_dir, capsys, name):
     plan = final_plan(QUERIES[name](spark, sample_dir), capsys)
     assert plan.count("FileScan") == 1
     assert not re.search("Python|Pandas|SinglePartition|Cartesian|NestedLoop|BroadcastExchange", plan)

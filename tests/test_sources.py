@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from spreadloom.plans.ingest import archive_ticks, ingest_downloads
+from spreadloom.plans import public_feed
+from spreadloom.plans.ingest import archive_ticks, audit_downloads, ingest_downloads
 from spreadloom.plans.queries import downloaded_spread_bars
+from spreadloom.ranges import TimeRange
+from spreadloom.sources import layouts
 from spreadloom.sources.downloads import read_download_cache
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, SECONDARY_TICKS, TERMINAL_BARS
 from spreadloom.sources.landing import Landing, instrument_table
-from tests.support import NAN, at, frame, land, millis, rows_of, secs
+from tests.support import NAN, at, frame, land, millis, rows_of, secs, session_setting
 
 
 def put(path: Path, text: str) -> None:
@@ -67,6 +73,63 @@ def test_the_fallback_feeds_time_is_its_first_column_unless_one_is_named_datetim
     assert times("datetime timestamp, Bid double, Ask double, symbol string", (at(1), 1.0, 2.0, "A")) == []
 
 
+def put_parquet(path: Path, **columns: list) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), path)
+
+
+@pytest.mark.parametrize(
+    ("columns", "volume_and_spread"),
+    [
+        ({"bid": [1.0], "ask": [2.0], "datetime": [at()]}, (7, 1.0)),
+        ({"bid": [1.0], "ask": [2.0], "datetime": [at().replace(tzinfo=None)]}, (7, 1.0)),
+        ({"stamp": [str(at())], "ask": [2], "bid": [1]}, (7, 1.0)),
+        ({"datetime": [str(at())], "Bid": [1.0], "Ask": [2.0]}, (0, 3.0)),
+        ({"datetime": [str(at())]}, (0, 3.0)),
+    ],
+)
+def test_a_parquet_fallback_feed_follows_the_layout_rules(spark, tmp_path, columns, volume_and_spread):
+    data = land(tmp_path / "data", public_bars=[(1, "A", millis(), 1.0, 4.0, 1.0, 2.0, 7)])
+    put_parquet(tmp_path / "data/secondary_ticks.parquet", **columns, symbol=["A"])
+    bars = public_feed.build_spread_bars(spark, data, str(tmp_path), TimeRange(at(), at(9)), [("A", 1)])
+    assert rows_of(bars.select("tick_volume", "spread")) == [volume_and_spread]
+
+
+@pytest.mark.parametrize("few_files", [16, 1], ids=["one by one", "in tasks"])
+def test_each_parquet_file_is_read_by_its_own_layout(spark, tmp_path, monkeypatch, few_files):
+    monkeypatch.setattr(layouts, "FEW_FILES", few_files)
+    primary, secondary = tmp_path / "primary_ticks.parquet", tmp_path / "secondary_ticks.parquet"
+    put_parquet(primary / "symbol=007/a.parquet", DateTime=[millis()], Bid=[1.0], Ask=[2.0], Vol=[2.5])
+    put_parquet(primary / "symbol=007/b.parquet", datetime=[at(1)], bid=[1.0], ask=[3.0], vol=[NAN])
+    put_parquet(primary / "symbol=a %2F[b]/a.parquet", ASK=[2.0, 4.0], BID=[1.0, 1.0], DATETIME=[millis()] * 2)
+    put_parquet(secondary / "symbol=C/a.parquet", stamp=[str(at(2))], ask=[1.5], bid=[1.0])
+    put_parquet(secondary / "symbol=D/a.parquet", datetime=[str(at())], Bid=[1.0], Ask=[2.0])
+
+    assert rows_of(public_feed.summarize_tick_feeds(Landing(spark, str(tmp_path)), str(tmp_path))) == [
+        ("primary", "007", at(0), 1.0, 1, 2.5),
+        ("primary", "007", at(1), 2.0, 1, 0.0),
+        ("primary", "a /[b]", at(0), 2.0, 2, 2.0),
+        ("secondary", "C", at(2), 0.5, 1, 1.0),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/discarded_symbols").select("symbol")) == [("D",)]
+
+
+def test_a_large_cached_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, tmp_path):
+    month, output = tmp_path / "cache/feed=primary/symbol=A/file_month=2024-01", str(tmp_path / "out")
+    lines = ["" if line_no % 7 == 2 else f"{millis(line_no)},{line_no},1" for line_no in range(2, 2000)]
+    put(month / "large.csv", "\r\n".join(["datetime,bid,ask", *lines]))
+    put(month / "empty.csv", "")
+    put(month / "header.csv", "datetime,bid,ask\n \n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        cache = read_download_cache(spark, str(tmp_path / "cache"))
+    assert cache.lines.select(F.spark_partition_id()).distinct().count() > 5
+    assert rows_of(audit_downloads(cache.files).select("failed", "no_data", "usable")) == [(1, 1, 1)]
+
+    ingest_downloads(cache, "primary", output)
+    table = ingest_downloads(read_download_cache(spark, str(tmp_path / "cache")), "primary", output)
+    assert rows_of(table.read().select("line_no", "bid")) == [(no, no) for no in range(2, 2000) if no % 7 != 2]
+
+
 def test_instruments_can_be_given_as_pairs_but_not_twice(spark):
     assert rows_of(instrument_table(spark, [("A", 100), ("B", 0.5)])) == [("A", 100.0), ("B", 0.5)]
     with pytest.raises(ValueError, match="twice"):

@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 
 from spreadloom.operators.joins import join_bars_ticks
-from spreadloom.plans import public_feed, terminal
+from spreadloom.plans import public_feed, steps, terminal
 from spreadloom.ranges import TimeRange
+from spreadloom.schemas import SPREAD_BARS
+from spreadloom.store.export import Export
 from spreadloom.store.spread_store import SpreadStore
-from tests.support import at, frame, land, millis, rows_of, secs, write_table
+from tests.support import at, files_under, frame, land, millis, rows_of, secs, write_table
 
 SPAN = TimeRange(at(), at(days=3))
 INSTRUMENTS = [(symbol, 100) for symbol in "ABCD"]
@@ -88,8 +90,8 @@ def test_loading_twice_equals_loading_once(spark, data, tmp_path):
 def test_a_load_that_stops_half_way_through_its_append_can_be_started_again(spark, data, tmp_path, monkeypatch):
     append = SpreadStore.append
 
-    def append_some(store, rows):
-        append(store, rows.where("symbol = 'B' OR tick_volume = 7"))
+    def append_some(store, rows, checked):
+        append(store, rows.where("symbol = 'B' OR tick_volume = 7"), checked)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -98,6 +100,52 @@ def test_a_load_that_stops_half_way_through_its_append_can_be_started_again(spar
     assert rows_of(public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS).export) == EXPECTED
 
 
+def test_the_volume_step_agrees_with_the_job_for_fallback_symbols_and_those_without_ticks(spark, data):
+    assert rows_of(steps.volume_with_fallback(spark, data).where("symbol != 'a'")) == [
+        ("A", at(0), 7, 2, 7),
+        ("A", at(1), None, 2, 2),
+        ("A", at(2), 0, 1, 0),
+        ("A", at(3), None, None, 0),
+        ("B", at(0), None, 1, 1),
+        ("C", at(0), 9, None, 0),
+    ]
+
+
+def test_a_load_without_new_rows_changes_no_file_and_does_not_read_the_whole_store(spark, data, tmp_path, monkeypatch):
+    def written() -> dict:
+        return files_under(tmp_path / "spread_bars") | files_under(tmp_path / "export")
+
+    public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:2])
+    before = written()
+    monkeypatch.setattr(SpreadStore, "read", None)
+    public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:2])
+    assert written() == before
+    assert rows_of(public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[1:]).export) == EXPECTED
+    assert before.items() < written().items()
+
+
+def test_a_stop_before_the_export_is_made_good_by_a_load_of_other_symbols(spark, data, tmp_path, monkeypatch):
+    public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:1])
+    with monkeypatch.context() as patch:
+        patch.setattr(Export, "refresh", lambda _: None)
+        public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[1:2])
+    assert rows_of(public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[2:]).export) == EXPECTED
+
+
+def test_restating_rewrites_one_month_and_store_export_and_catalog_agree(spark, data, tmp_path):
+    export = public_feed.open_export(spark, str(tmp_path))
+    february = ("A", "2024.02.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 2.0)
+    export.store.append(frame(spark, [(*EXPECTED[0][:-1], 2.0), february], SPREAD_BARS.simpleString()))
+    public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:1], table="restated_bars")
+    assert spark.table("restated_bars").count() == 5
+    untouched = files_under(tmp_path / "spread_bars/symbol_folder=A/month=2024-02")
+
+    public_feed.restate(spark, data, str(tmp_path), SPAN, INSTRUMENTS)
+    for rows in (export.store.read(), export.read(), spark.table("restated_bars").select(*SPREAD_BARS.names)):
+        assert rows_of(rows) == sorted([*EXPECTED, february])
+    assert untouched and untouched.items() <= files_under(tmp_path).items()
+
+
 def test_a_one_to_one_join_fails_if_either_side_repeats_a_minute(spark):
     once, twice = (frame(spark, [("A", at())] * copies, "symbol string, minute timestamp") for copies in (1, 2))
     assert join_bars_ticks(twice, once).count() == 2
@@ -122,6 +170,20 @@ def test_the_terminal_job_gives_the_same_bars_for_any_chunk_length(spark, data,
     assert rows_of(report.select("symbol")) == [("B",)] * chunks_without_b
 
 
+def test_local_time_keeps_apart_the_hour_that_repeats(spark, tmp_path):
+    night = [secs(minutes, days=300) for minutes in (30, 90)]
+    data = land(
+        tmp_path / "data",
+        terminal_bars=[(time, "A", time, 1.0, 3.0, 1.0, 2.0, 9) for time in night],
+        terminal_ticks=[(1, "A", night[1], 1.0, 1.5)],
+    )
+    span = TimeRange(at(), at(days=365))
+    result = terminal.run_terminal_job(spark, data, str(tmp_path), span, INSTRUMENTS, zone="Europe/Berlin")
+    assert rows_of(result.dataset.select("time", "utc_offset_minutes", "spread")) == [
+        ("2024.10.27 02:30:00", 60, 50.0), ("2024.10.27 02:30:00", 120, 200.0)
+    ]
+
+
 def test_the_terminal_job_refuses_chunks_without_length(spark, data, tmp_path):
     with pytest.raises(ValueError, match="chunk length"):
         terminal.run_terminal_job(spark, data, str(tmp_path), SPAN, INSTRUMENTS, chunk_days=0)
@@ -139,3 +201,32 @@ def test_a_backfill_skips_finished_chunks_and_redoes_a_half_written_one(spark, d
     assert finished <= set(Path(tmp_path).rglob("*.parquet"))
     with pytest.raises(ValueError, match="other chunks"):
         terminal.Backfill(spark, str(tmp_path), SPAN, 2).run(data, INSTRUMENTS)
+    with pytest.raises(ValueError, match="instruments"):
+        resumed.run(data, [*INSTRUMENTS, ("E", 1)])
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        steps.floor_minute,
+        steps.format_time,
+        steps.minute_spread,
+        steps.dedupe_keep_last,
+        steps.join_contracts,
+        steps.join_bars_ticks,
+        steps.lookup_minute_spread,
+        steps.spread_with_fallback,
+        steps.volume_with_fallback,
+    ],
+)
+def test_a_step_takes_rows_of_any_year(spark, tmp_path, step):
+    days = (-4000, 0, 4000)
+    data = land(
+        tmp_path,
+        instruments=[("A", 1.0)],
+        public_bars=[(day, "A", millis(days=day), 1.0, 1.0, 1.0, 1.0, 1) for day in days],
+        primary_ticks=[(day, "A", millis(days=day), 1.0, 2.0, 1.0) for day in days],
+        terminal_bars=[(day, "A", secs(days=day), 1.0, 1.0, 1.0, 1.0, 1) for day in days],
+        terminal_ticks=[(day, "A", secs(days=day), 1.0, 2.0) for day in days],
+    )
+    assert step(spark, data).dropna().count() == 3

@@ -10,17 +10,14 @@ from spreadloom.operators.keys import BrokenKeyError
 from spreadloom.schemas import SPREAD_BARS
 from spreadloom.store import catalog, datasets, export, spread_store, tables
 from spreadloom.store.spread_store import SpreadStore
-from tests.support import NAN, as_if_large, frame, rows_of, write_table
+from tests.support import NAN, as_if_large, at, files_under, frame, rows_of, write_table
 
 SCHEMA = SPREAD_BARS.simpleString()
 
 
-def bar(symbol: str, minute: int | None, spread: float | None = 1.0) -> tuple:
-    return symbol, None if minute is None else f"2024.01.01 00:{minute:02d}:00", 1.0, 1.0, 1.0, 1.0, 1, spread
-
-
-def files_under(folder) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+def bar(symbol: str, minute: int | None, spread: float | None = 1.0, month: int = 1) -> tuple:
+    time = None if minute is None else f"2024.{month:02d}.01 00:{minute:02d}:00"
+    return symbol, time, 1.0, 1.0, 1.0, 1.0, 1, spread
 
 
 @pytest.fixture
@@ -79,9 +76,11 @@ def test_compaction_loses_nothing_when_stopped_at_the_worst_moment(spark, store,
         patch.setattr(tables, "overwrite_partitions", stop_after_dropping_a_partition)
         store.compact()
 
+    with pytest.warns(UserWarning, match="_staged/.* can be deleted"):
+        SpreadStore(spark, store.path).compact()
     for _ in range(2):
         SpreadStore(spark, store.path).compact()
-        assert rows_of(store.bars()) == [bar("A", 0, 2.0), bar("B", 0)]
+        assert rows_of(store.read()) == [bar("A", 0, 2.0), bar("B", 0)]
         assert rows_of(spark.read.parquet(store.set_aside_path)) == [bar("A", None), bar("C", None)]
 
     store.load(frame(spark, [bar("A", 1)], SCHEMA))
@@ -105,12 +104,52 @@ def test_repair_rewrites_only_damaged_symbols(spark, store):
     assert healthy.items() <= files_under(store.path).items()
 
 
-@pytest.mark.parametrize("named_at_most", [10, 1])
-def test_only_the_partitions_of_a_batch_are_read(spark, store, monkeypatch, named_at_most):
-    monkeypatch.setattr(tables, "MAX_NAMED_PARTITIONS", named_at_most)
-    store.append(frame(spark, [bar(symbol, 0) for symbol in "ABC"], SCHEMA))
-    batch = frame(spark, [bar(symbol, 5) for symbol in "ABD"], SCHEMA)
-    assert rows_of(store.read_near(batch)) == [bar("A", 0), bar("B", 0)]
+@pytest.mark.parametrize("spans_at_most", [10, 1])
+def test_only_the_partitions_of_a_batch_are_read(spark, store, monkeypatch, spans_at_most):
+    monkeypatch.setattr(tables, "MAX_SPANS", spans_at_most)
+    store.append(frame(spark, [bar(symbol, 0, month=month) for symbol in "ABC" for month in (1, 2, 3)], SCHEMA))
+    # A file that the batch does not need is made unreadable, so that opening it would fail.
+    for folder in ("symbol_folder=A/month=2024-02", "symbol_folder=C"):
+        for file in files_under(f"{store.path}/{folder}"):
+            file.write_text("not Parquet")
+    batch = frame(spark, [bar("A", 5), bar("B", 5), bar("D", 5), bar("A", 0, month=3)], SCHEMA)
+    assert rows_of(store.read_near(batch)) == [bar("A", 0), bar("A", 0, month=3), bar("B", 0)]
+    assert rows_of(store.read_near(batch, along="time")) == [bar("A", 0, month=3)]
+
+
+def test_a_late_row_does_not_bring_in_the_hours_between(spark, tmp_path):
+    schema = "symbol string, time timestamp"
+    table = tables.Table(spark, str(tmp_path), schema, tables.by_day("time"))
+    table.append(frame(spark, [("A", at(60 * hour)) for hour in range(48)], schema))
+    arrived = [("A", at(60)), ("A", at(60 * 30)), ("A", at(60 * 47))]
+    assert rows_of(table.read_near(frame(spark, arrived, schema), along="time")) == arrived
+
+
+def test_a_symbol_without_any_time_leaves_the_table_and_its_catalog_entry(spark, store):
+    store.append(frame(spark, [bar("A", 0), bar("A", 0), bar("C", None)], SCHEMA))
+    catalog.register_table(store, "compacted_bars")
+    assert spark.table("compacted_bars").count() == 3
+    store.compact()
+    assert rows_of(spark.table("compacted_bars").select(*SPREAD_BARS.names)) == [bar("A", 0)]
+    assert spread_store.check_keys(store.read(), strict=True).count() == 0
+
+
+def test_keys_are_checked_again_only_after_unchecked_rows(spark, store, monkeypatch):
+    store.append(frame(spark, [bar("A", 0)], SCHEMA))
+    store.repair()
+    store.load(frame(spark, [bar("A", 1, NAN)], SCHEMA))
+    with monkeypatch.context() as patch:
+        patch.delattr(tables.Table, "read")
+        store.repair()
+    store.append(frame(spark, [bar("A", 0)], SCHEMA))
+    store.repair()
+    assert rows_of(store.read()) == [bar("A", 0), bar("A", 1, None)]
+
+
+def test_a_store_without_month_folders_is_refused(spark, tmp_path):
+    write_table(tmp_path / "symbol_folder=A/part-0.parquet", "stored_bars", [bar("A", 0)])
+    with pytest.raises(ValueError, match="adopt"):
+        SpreadStore(spark, str(tmp_path))
 
 
 def test_an_export_in_many_files_is_in_order_by_name_and_replaces_the_last(spark, store, tmp_path):

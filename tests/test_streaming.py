@@ -4,19 +4,32 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from spreadloom.learning.direction import train_shape_model
-from spreadloom.sources.feeds import TERMINAL_BARS
+from spreadloom.sources.feeds import TERMINAL_BARS, TERMINAL_TICKS
 from spreadloom.sources.landing import Landing
-from spreadloom.store import tables
+from spreadloom.store import revisions, tables
 from spreadloom.store.spread_store import SpreadStore
 from spreadloom.streaming.arrivals import read_arrivals, replay, watch
 from spreadloom.streaming.bars import HourlyBars, LiveAverages, LiveSpreadBars, StoreLoad
 from spreadloom.streaming.jobs import LiveJob
 from spreadloom.streaming.scoring import DirectionScoring
 from spreadloom.streaming.ticks import MinuteSummary, QuoteBoard, QuoteSessions, SpreadAlerts, TickArchive
-from tests.support import NAN, QUOTES, assert_same_rows, at, frame, millis, rows_of, secs, write_table
+from tests.support import (
+    NAN,
+    as_if_large,
+    assert_same_rows,
+    at,
+    files_under,
+    frame,
+    millis,
+    rows_of,
+    secs,
+    write_table,
+)
 
 
 def deliver(job: LiveJob, *rows_per_feed: list[tuple]) -> list[tuple]:
@@ -54,21 +67,53 @@ def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, awkward_dir
     assert sum(batches, []) == rows_of(landing.landed(TERMINAL_BARS).select("seq"))
 
 
-def test_the_minute_summary_counts_late_ticks_once_even_after_a_failed_write(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("fold_every", [revisions.FOLD_EVERY, 1])
+def test_the_minute_summary_counts_late_ticks_once_even_after_a_failed_write(spark, tmp_path, monkeypatch, fold_every):
+    monkeypatch.setattr(revisions, "FOLD_EVERY", fold_every)
     job = MinuteSummary(spark, str(tmp_path))
     assert deliver(job, [(1, "A", secs(), 1.0, NAN)]) == [("A", at(), 1.0, None, None, 1)]
-    overwrite = tables.overwrite_partitions
+    append = tables.Table.append
 
     def write_and_stop(*arguments):
-        overwrite(*arguments)
+        append(*arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
-        patch.setattr(tables, "overwrite_partitions", write_and_stop)
+        patch.setattr(tables.Table, "append", write_and_stop)
         deliver(job, [(2, "A", secs(0, 59), 2.0, 2.0), (3, "A", secs(days=9), 1.0, 1.0)])
     assert deliver(job, []) == [("A", at(), 1.5, 2.0, 0.5, 2), ("A", at(days=9), 1.0, 1.0, 0.0, 1)]
 
 
+def test_outdated_rows_are_folded_away(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "FOLD_EVERY", 4)
+    job = MinuteSummary(spark, str(tmp_path))
+    for seq in range(4):
+        assert deliver(job, [(seq, "A", secs(), 1.0, 2.0)]) == [("A", at(), 1.0, 2.0, 1.0, seq + 1)]
+    assert job.table.log.read().count() == 2 and len(files_under(job.table.log.path)) == 1
+
+
+@pytest.mark.parametrize(
+    ("kind", "rows_written"), [(MinuteSummary, 1), (LiveSpreadBars, 1), (HourlyBars, 2), (SpreadAlerts, 11)]
+)
+def test_one_row_into_a_full_day_writes_only_what_it_changes(spark, tmp_path, instruments, kind, rows_written):
+    def delivery(seq: int) -> list[tuple]:
+        minute = seq % 1440
+        rows = {
+            "terminal_ticks": (seq, "A", secs(minute), 1.0, 2.0),
+            "primary_ticks": tick(seq, 60 * minute),
+            "public_bars": flat_bar(seq, millis(minute), 1.0),
+        }
+        return [rows[feed.name] for feed in kind.feeds]
+
+    job = kind(spark, str(tmp_path), instruments) if kind is LiveSpreadBars else kind(spark, str(tmp_path))
+    deliver(job, *zip(*map(delivery, range(1440))))
+    before = files_under(tmp_path)
+    deliver(job, *zip(delivery(2000)))
+    new = [file for file in files_under(tmp_path).keys() - before.keys() if file.name.startswith("part-")]
+    assert sum(pq.read_metadata(file).num_rows for file in new) == rows_written
+    assert before.items() <= files_under(tmp_path).items()
+
+
 def test_a_running_job_picks_up_a_feed_that_lands_after_its_start(spark, tmp_path):
     job = MinuteSummary(spark, str(tmp_path / "out"))
     query = job.start(watch(Landing(spark, str(tmp_path)), *job.feeds), every="100 milliseconds")
@@ -98,8 +143,12 @@ def test_a_spread_bar_is_published_at_once_and_revised_later(spark, tmp_path, in
 
 
 def test_the_store_load_keeps_the_first_bar_of_a_key_and_reports_each_batch(spark, tmp_path, instruments):
-    ticks = frame(spark, [(1, "A", at(), 1.0, 1.5)], QUOTES)
+    def ticks(span):
+        return Landing(spark, str(tmp_path)).rows(TERMINAL_TICKS, span)
+
     job = StoreLoad(spark, str(tmp_path), SpreadStore(spark, str(tmp_path / "store")), ticks, instruments)
+    # The tick lands only after the job was set up.
+    write_table(tmp_path / "terminal_ticks.parquet", "terminal_ticks", [(1, "A", secs(0, 59), 1.0, 1.5)])
     deliver(job, [flat_bar(2, secs(), 2.0), flat_bar(1, secs(), 1.0)])
     assert deliver(job, [flat_bar(3, secs(), 3.0)]) == [("A", "2024.01.01 00:00:00", 1.0, 1.0, 1.0, 1.0, 1, 50.0)]
     report = spark.read.parquet(f"{tmp_path}/reports/new_rows")
@@ -151,6 +200,14 @@ def test_averages_carry_over_a_restart_and_pass_over_late_bars(spark, tmp_path):
     assert result == [("A", at(1), 1, 2.0, 2.0), ("A", at(2), 3, 4.0, 3.0), ("A", at(3), 6, 5.0, 4.0)]
 
 
+def test_one_symbols_batch_is_averaged_by_many_tasks(spark, tmp_path):
+    job, closes = LiveAverages(spark, str(tmp_path), periods=[12]), [1.0 + seq % 97 for seq in range(40_000)]
+    with as_if_large(spark):
+        result = deliver(job, [flat_bar(seq, secs(seq), close) for seq, close in enumerate(closes)])
+    assert [row[-1] for row in result] == pytest.approx(pd.Series(closes).ewm(span=12, adjust=False).mean().to_list())
+    assert max(pq.read_metadata(file).num_rows for file in files_under(job.averages.path)) < 20_000
+
+
 def test_streamed_scores_equal_those_of_the_saved_model(spark, awkward_dir, tmp_path):
     train_shape_model(Landing(spark, awkward_dir).bars(), str(tmp_path / "model"), at(days=300))
     job = DirectionScoring(spark, str(tmp_path), str(tmp_path / "model"), since=at(1))
