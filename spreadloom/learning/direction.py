@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +24,8 @@ BAR_INPUTS = (*SHAPE_INPUTS, *TREND_INPUTS)
 _DOUBT = 1e-6
 # Precision of the normal prior on each weight: it takes a good many examples to move one far from zero.
 _PRIOR_PRECISION = 25.0
+# A fit ends on the tolerance. The cap only stops one that would never get there, and such a fit is reported.
+UNTIL_CONVERGED = {"tol": 1e-4, "maxIter": 1000}
 
 
 def direction_examples(bars: DataFrame, inputs: Sequence[str] = BAR_INPUTS) -> DataFrame:
@@ -39,12 +42,27 @@ def fit_classifier(examples: DataFrame, inputs: Sequence[str], classifier: Estim
     if classifier is None:
         # The inputs share one scale. Standardising them would exempt a rare one, such as is_flat, from the penalty.
         penalty = _PRIOR_PRECISION / (examples.count() + 2)
-        classifier = LogisticRegression(regParam=penalty, standardization=False, maxIter=20, tol=1e-4)
+        classifier = LogisticRegression(regParam=penalty, standardization=False, **UNTIL_CONVERGED)
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(*["0D"] * len(inputs), "int(id)")
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="features"), classifier.copy({classifier.labelCol: "up"})
     ]
-    return Pipeline(stages=stages).fit(examples.select(*inputs, "up").union(prior))
+    model = Pipeline(stages=stages).fit(examples.select(*inputs, "up").union(prior))
+    if not has_converged(model):
+        warnings.warn(f"{type(classifier).__name__} reached its iteration cap before its tolerance", stacklevel=2)
+    return model
+
+
+def has_converged(model: PipelineModel) -> bool:
+    """Whether a model that was just fitted stopped short of its iteration cap, if it has one."""
+    classifier = model.stages[-1]
+    return not classifier.hasParam("maxIter") or _iterations(classifier) < classifier.getMaxIter()
+
+
+def _iterations(classifier: Model) -> int:
+    # The perceptron offers its summary as a method, and the other classifiers as a property.
+    summary = classifier.summary
+    return (summary() if callable(summary) else summary).totalIterations
 
 
 def with_prob_up(model: PipelineModel, rows: DataFrame) -> DataFrame:

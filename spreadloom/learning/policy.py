@@ -8,6 +8,7 @@ a band of positions: trade into the band if the position is outside it, else lea
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 import numpy as np
@@ -33,15 +34,15 @@ STATE_BORDERS = {
 }
 STATES = int(np.prod([len(borders) + 1 for borders in STATE_BORDERS.values()]))
 POSITIONS = np.array([-1, 0, 1])
+LARGEST_MOVE = 6.0
 
 # A symbol's own history of a state is blended with this many bars' worth of the whole market's.
 _MARKET_BARS = 500
 # The market's mean move is in turn shrunk as if this many more bars had not moved at all.
 _SCEPTICISM_BARS = 50
 _DISCOUNT = 0.9
-_SWEEPS = 100
-# Larger moves, in volatilities, are taken for bad prints when learning. Results count them in full.
-_LARGEST_MOVE = 6
+# Each sweep shrinks the error by the discount, so these leave less than a double can show.
+_SWEEPS = math.ceil(math.log(1e-16, _DISCOUNT))
 _TOTALS = ("bars", "move", "toll")
 
 
@@ -71,8 +72,12 @@ def market_states(spread_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
-def learn_policy(history: DataFrame) -> DataFrame:
-    """The band from ``lowest`` to ``highest`` position per symbol and state; a null symbol has the market's."""
+def learn_policy(history: DataFrame, largest_move: float = LARGEST_MOVE) -> DataFrame:
+    """The band from ``lowest`` to ``highest`` position per symbol and state; a null symbol has the market's.
+
+    A move counts as at most ``largest_move`` volatilities, so that a bad print does not look like an opportunity;
+    infinity turns that off. Trading costs always count in full.
+    """
     pages = Pages("minute_no", after=1)
     followed = pages.own(pages.split(history).withColumn("next_state", pages.value_at("state", 1)))
     step = ["state", "next_state"]
@@ -81,8 +86,8 @@ def learn_policy(history: DataFrame) -> DataFrame:
         .groupingSets([["symbol", *step], step], "symbol", *step)
         .agg(
             F.expr("count(*) AS bars"),
-            F.expr(f"sum(greatest(-{_LARGEST_MOVE}, least({_LARGEST_MOVE}, move))) AS move"),
-            F.expr(f"sum(least({_LARGEST_MOVE}, toll)) AS toll"),
+            F.sum(F.greatest(F.lit(-largest_move), F.least(F.lit(largest_move), "move"))).alias("move"),
+            F.expr("sum(toll) AS toll"),
         )
     )
     # At most STATES squared rows, however much history there is.
@@ -146,16 +151,21 @@ def load_policy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trade_decisions(
-    spread_bars: DataFrame, instruments: DataFrame, output: str, holdout_start: datetime = HOLDOUT_START
+    spread_bars: DataFrame,
+    instruments: DataFrame,
+    output: str,
+    holdout_start: datetime = HOLDOUT_START,
+    largest_move: float = LARGEST_MOVE,
 ) -> DataFrame:
     """Learn a policy from the bars before ``holdout_start`` and trade the later ones by it.
 
     The policy is saved in ``<output>/model`` and each symbol's result in ``<output>/reports/holdout``.
+    ``largest_move`` is that of :func:`learn_policy`; the results count every move in full.
     """
     spark = spread_bars.sparkSession
     history, held_out = split_at(materialize(market_states(spread_bars, instruments)), holdout_start)
     with new_version(spark, f"{output}/model") as version:
-        learn_policy(history).write.parquet(f"{version.path}/bands")
+        learn_policy(history, largest_move).write.parquet(f"{version.path}/bands")
     decisions = materialize(follow_policy(held_out, load_policy(spark, f"{output}/model")))
     results = decisions.groupBy("symbol").agg(
         F.expr("count(*) AS bars"),

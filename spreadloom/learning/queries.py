@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadloom.learning import direction, features, policy, regimes, regression, retraining, search
+from spreadloom.learning import direction, drift, features, policy, regimes, regression, retraining, search
 from spreadloom.schemas import MINUTE_KEY
 from spreadloom.session import scratch_folder
 from spreadloom.sources.landing import Landing
@@ -23,6 +23,11 @@ def direction_features(spark: SparkSession, data_dir: str, output: str | None =
     return publish(rows, path, by_month("minute")).read()
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the direction model's features lies, week by week, from its last four weeks."""
+    return drift.feature_drift(features.with_features(Landing(spark, data_dir).bars()))
+
+
 def direction_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each held-out bar, the predicted chance that the next minute closes higher."""
     return direction.train_and_score(Landing(spark, data_dir).bars(), output or scratch_folder(spark, "direction"))

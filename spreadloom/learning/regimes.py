@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import warnings
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
@@ -50,10 +51,12 @@ class RegimeModel:
         points = hours.select(array_to_vector(scaled).alias("features"))
 
         def cluster(seed: int) -> KMeansModel:
-            return KMeans(k=regimes, seed=seed, maxIter=100, tol=0.005).fit(points)
+            return KMeans(k=regimes, seed=seed, maxIter=1000, tol=0.005).fit(points)
 
         runs = run_together(hours.sparkSession, *[partial(cluster, seed) for seed in range(starts)])
         best = min(runs, key=lambda run: run.summary.trainingCost)
+        if best.summary.numIter >= best.getMaxIter():
+            warnings.warn("the regimes reached their iteration cap before their tolerance", stacklevel=2)
         model = cls(*scaling, [centre.tolist() for centre in best.clusterCenters()])
         calmest_first = model.with_regime(hours).groupBy("regime").avg("volatility").orderBy("avg(volatility)")
         return replace(model, centres=[model.centres[row.regime] for row in calmest_first.take(regimes)])

@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import MINUTE, period_no
-from spreadloom.learning.direction import BAR_INPUTS, fit_classifier, score_metrics, with_prob_up
+from spreadloom.learning.direction import (
+    BAR_INPUTS,
+    UNTIL_CONVERGED,
+    fit_classifier,
+    has_converged,
+    score_metrics,
+    with_prob_up,
+)
 from spreadloom.learning.features import HOLDOUT_START, split_at, with_formulas, with_model_inputs
 from spreadloom.learning.registry import save_pipeline
 from spreadloom.operators.pages import Pages
@@ -37,7 +44,7 @@ RESERVOIR_INPUTS = tuple(f"neuron_{index}" for index in range(16))
 _SEED = 7
 
 LEADERBOARD = (
-    "place int, family string, settings string, folds int, log_loss double, accuracy double, "
+    "place int, family string, settings string, folds int, log_loss double, accuracy double, converged boolean, "
     "kept boolean, holdout_examples long, holdout_log_loss double, holdout_accuracy double"
 )
 
@@ -56,23 +63,24 @@ class Candidate:
 
 
 class Trial(NamedTuple):
-    """A candidate and its mean results over the folds."""
+    """A candidate and its mean results over the folds, and whether all its fits converged."""
 
     candidate: Candidate
     log_loss: float
     accuracy: float
+    converged: bool
 
 
-_LINEAR = {"maxIter": 20, "tol": 1e-4}
 _FOREST = {"numTrees": 16, "minInstancesPerNode": 20, "seed": _SEED}
-_NETWORK = {"layers": [len(SEQUENCE_INPUTS), 6, 2], "maxIter": 15, "blockSize": 1024, "seed": _SEED}
+# The network has no penalty, so a finer tolerance would only let it learn noise.
+_NETWORK = {"layers": [len(SEQUENCE_INPUTS), 6, 2], "blockSize": 1024, "seed": _SEED, **UNTIL_CONVERGED, "tol": 2e-3}
 CANDIDATES = (
-    Candidate("logistic", LogisticRegression, {"regParam": 0.001, **_LINEAR}),
-    Candidate("logistic", LogisticRegression, {"regParam": 0.1, **_LINEAR}),
+    Candidate("logistic", LogisticRegression, {"regParam": 0.001, **UNTIL_CONVERGED}),
+    Candidate("logistic", LogisticRegression, {"regParam": 0.1, **UNTIL_CONVERGED}),
     Candidate("forest", RandomForestClassifier, {"maxDepth": 3, **_FOREST}),
     Candidate("forest", RandomForestClassifier, {"maxDepth": 5, **_FOREST}),
     Candidate("time_delay_network", MultilayerPerceptronClassifier, _NETWORK, SEQUENCE_INPUTS),
-    Candidate("echo_state_network", LogisticRegression, {"regParam": 0.01, **_LINEAR}, RESERVOIR_INPUTS),
+    Candidate("echo_state_network", LogisticRegression, {"regParam": 0.01, **UNTIL_CONVERGED}, RESERVOIR_INPUTS),
 )
 
 
@@ -123,8 +131,10 @@ def search_models(
         return spark.createDataFrame([], LEADERBOARD)
 
     def validate(candidate: Candidate) -> Trial:
-        scores = [score_metrics(with_prob_up(candidate.fit(training), later)).first() for training, later in splits]
-        return Trial(candidate, fmean(row.log_loss for row in scores), fmean(row.accuracy for row in scores))
+        models = [candidate.fit(training) for training, _ in splits]
+        scores = [score_metrics(with_prob_up(model, later)).first() for model, (_, later) in zip(models, splits)]
+        means = fmean(row.log_loss for row in scores), fmean(row.accuracy for row in scores)
+        return Trial(candidate, *means, all(map(has_converged, models)))
 
     trials = run_together(spark, *[partial(validate, candidate) for candidate in candidates], at_once=6)
     trials.sort(key=lambda trial: trial.log_loss)

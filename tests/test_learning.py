@@ -9,10 +9,11 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.learning import direction, policy, queries, regimes, regression, retraining, search
+from spreadloom.learning import direction, drift, policy, queries, regimes, regression, retraining, search
 from spreadloom.learning.features import HOLDOUT_START
 from spreadloom.learning.registry import latest_version, load_pipeline, new_version
 from spreadloom.sources.landing import Landing
@@ -129,6 +130,45 @@ def test_the_search_keeps_the_model_that_validates_best(spark, tmp_path):
     assert board.holdout_log_loss.iloc[0] < 0.62
 
 
+def test_the_searched_models_converge_and_the_kept_one_beats_a_coin_on_later_bars(spark, sample_dir):
+    board = pandas_of(queries.direction_model_search(spark, sample_dir))
+    assert board.converged.all()
+    assert board[board.kept].holdout_log_loss.item() < math.log(2)
+
+
+def test_a_fit_that_reaches_its_cap_is_reported(spark):
+    examples = direction.direction_examples(frame(spark, trending_bars(200), BARS))
+    with pytest.warns(UserWarning, match="iteration cap"):
+        direction.fit_classifier(examples, direction.BAR_INPUTS, LogisticRegression(maxIter=1))
+
+
+def test_the_policy_does_better_on_later_bars_than_following_every_bar(spark, sample_dir):
+    decisions = pandas_of(queries.trade_decision_policy(spark, sample_dir))
+    landing = Landing(spark, sample_dir)
+    states = policy.market_states(landing.spread_bars(), landing.instruments())
+    rows = decisions.merge(pandas_of(states)).merge(pandas_of(landing.spread_bars())).sort_values(["symbol", "minute"])
+    side = np.sign(rows.close - rows.open)
+    rival = (side * rows.gain).fillna(0) - rows.fee * (side - side.shift().mask(rows.follows_break, 0)).abs()
+    assert len(rows) == len(decisions) > 0 and decisions.minute.min() >= HOLDOUT_START
+    assert (rows.net.groupby(rows.symbol).sum() >= rival.groupby(rows.symbol).sum()).mean() > 0.8
+
+
+@pytest.mark.parametrize("market", ["sample_dir", "awkward_dir"])
+def test_drift_is_close_to_the_exact_distance_between_the_distributions(spark, request, market):
+    data_dir = request.getfixturevalue(market)
+    rows = pandas_of(queries.direction_features(spark, data_dir))
+    weeks = list(rows.groupby((rows.minute - pd.to_timedelta(rows.minute.dt.weekday, "D")).dt.date))
+    report = {row[:2]: row[2:] for row in rows_of(queries.feature_drift_report(spark, data_dir))}
+    assert len(report) == (len(weeks) - 1) * len(drift.MONITORED_FEATURES)
+    for index, (week_start, week) in list(enumerate(weeks))[1:]:
+        history = pd.concat(earlier for _, earlier in weeks[max(index - 4, 0) : index])
+        for name in drift.MONITORED_FEATURES:
+            sides = [np.sort(side[name].dropna()) for side in (week, history)]
+            shares = [np.searchsorted(side, np.concatenate(sides), "right") / len(side) for side in sides if len(side)]
+            exact = pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.002) if len(shares) == 2 else None
+            assert report[week_start, name] == (*map(len, sides), exact)
+
+
 def test_folds_validate_only_on_later_minutes(spark):
     examples = frame(spark, [(at(minute),) for minute in range(400)], "minute timestamp")
     folds = [[[row[0] for row in rows_of(part)] for part in fold] for fold in search.time_folds(examples, 3)]
