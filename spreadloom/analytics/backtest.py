@@ -1,17 +1,22 @@
-"""What moving-average crossovers would have earned once the stored spread is paid."""
+"""What trading rules would have earned once the spread is paid, trade by trade and in one account."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadloom.operators.blocks import bar_series
-from spreadloom.operators.joins import join_contracts, only_listed, symbols_of
+from spreadloom.analytics.currencies import ACCOUNT_CURRENCY
+from spreadloom.functions.symbols import is_currency_pair, quote_currency
+from spreadloom.functions.times import MINUTE, shift, utc_date
+from spreadloom.operators.blocks import bar_series, distinct_in_blocks, tick_series
+from spreadloom.operators.joins import join_contracts, only_listed, symbols_of, union_all
+from spreadloom.operators.minutes import by_minute
 from spreadloom.operators.ordered import with_earlier_max, with_position
 from spreadloom.operators.pages import Pages, with_moving_means
+from spreadloom.operators.passage import first_passage
 from spreadloom.session import materialize
 
 # A setting is the number of bars in the fast and in the slow average.
@@ -62,6 +67,73 @@ def parameter_sweep(
     )
 
 
+def stop_target_trades(
+    signals: DataFrame, quotes: DataFrame, instruments: DataFrame, band: tuple[float, float] = (0.999, 1.001)
+) -> DataFrame:
+    """Replay each listed symbol's signals (``symbol``, ``minute``, ``side``) with a stop-loss and a take-profit order.
+
+    A trade enters at the first quote of the next minute, or is 'unfilled'. It exits at the first later quote whose
+    price reaches either multiple in ``band`` of the entry price, which is its 'target' or its 'stop', or stays
+    'open'. A long trade buys at the ask and sells at the bid, a short one the reverse. A repeated quote counts once.
+    """
+    listed = only_listed(quotes.select("symbol", "time", "seq", "bid", "ask"), instruments)
+    numbered = materialize(with_position(*distinct_in_blocks(listed, tick_series())).drop("_block"))
+    quote = F.struct("position", "seq", "bid", "ask")
+    openings = by_minute(numbered).agg(F.min(quote).alias("entry")).withColumn("minute", shift("minute", -MINUTE))
+    entries = materialize(
+        join_contracts(signals, instruments)
+        .join(openings, ["minute", "symbol"], "left")
+        .select("symbol", "minute", "side", "contract", "entry")
+        .withColumn("entry_price", F.expr("if(side = 1, entry.ask, entry.bid)"))
+    )
+    searches = entries.where("entry IS NOT NULL").withColumns(
+        {
+            "position": F.expr("entry.position + 1"),
+            "watches": F.expr("if(side = 1, 'bid', 'ask')"),
+            "lower": F.col("entry_price") * band[0],
+            "upper": F.col("entry_price") * band[1],
+        }
+    )
+    passages = first_passage(numbered.select("symbol", "position", "bid", "ask"), searches)
+    exits = passages.join(numbered.select("symbol", "position", quote.alias("exit")), ["position", "symbol"])
+    trades = union_all([exits, passages.where("position IS NULL"), entries.where("entry IS NULL")])
+    return trades.withColumn("exit_price", F.expr("if(side = 1, exit.bid, exit.ask)")).selectExpr(
+        "symbol",
+        "minute",
+        "side",
+        """CASE WHEN entry IS NULL THEN 'unfilled' WHEN exit IS NULL THEN 'open'
+                WHEN side * (exit_price - entry_price) > 0 THEN 'target' ELSE 'stop' END AS outcome""",
+        "entry.seq AS entry_seq",
+        "entry_price",
+        "exit.seq AS exit_seq",
+        "exit_price",
+        "side * contract * (exit_price - entry_price) AS net",
+    )
+
+
+def equity_curve(trades: DataFrame, rates: DataFrame, account_currency: str = ACCOUNT_CURRENCY) -> DataFrame:
+    """The daily profit, equity and drawdown of one account that makes the trades of all currency pairs.
+
+    A trade is booked on the day of its exit, at the latest of the daily ``rates`` that its quote currency has by
+    then. One without any is counted as ``unconverted``. The windows see one row per day, however many trades it has.
+    """
+    booked = trades.where(is_currency_pair()).groupBy(
+        quote_currency().alias("currency"), utc_date("exit_minute").alias("booking_date")
+    )
+    totals = booked.agg(F.expr("count(*) AS trades"), F.expr("sum(net) AS net"))
+    both = union_all([totals, rates.selectExpr("currency", "bar_date AS booking_date", "rate")])
+    latest = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency").orderBy("booking_date"))
+    rated = both.withColumn("rate", F.when(F.col("currency") == account_currency, 1.0).otherwise(latest))
+    days = rated.where("trades IS NOT NULL").groupBy("booking_date").agg(
+        F.expr("sum(trades) AS trades"),
+        F.expr("sum(if(rate IS NULL, trades, 0)) AS unconverted"),
+        F.expr("zeroifnull(sum(net * rate)) AS profit"),
+    )
+    so_far = Window.orderBy("booking_date")
+    curve = days.withColumn("equity", F.sum("profit").over(so_far))
+    return curve.withColumn("drawdown", F.greatest(F.max("equity").over(so_far), F.lit(0.0)) - F.col("equity"))
+
+
 def _signal(fast: int, slow: int) -> str:
     ratio = f"mean_{fast} / mean_{slow}"
     return f"CASE WHEN {ratio} > {LONG_ABOVE}D THEN 1 WHEN {ratio} < {SHORT_BELOW}D THEN -1 END"

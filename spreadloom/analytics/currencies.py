@@ -6,6 +6,8 @@ large as the list of pairs, whatever the amount of history, and each day is solv
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -72,19 +74,19 @@ def conversion_rates(bars: DataFrame, account_currency: str = ACCOUNT_CURRENCY)
     """Each currency's daily value in the account currency, through the shortest chain of that day's pairs."""
 
     def breadth_first(day: pd.DataFrame) -> pd.DataFrame:
-        links = sorted(zip(day["symbol"], day["base"], day["quote"], day["close"]))
-        rates, found = {account_currency: 1.0}, []
-        for hops in range(1, len(links) + 1):
-            reached = {}
-            for symbol, base, quote, close in links:
-                if quote in rates and base not in rates:
-                    reached.setdefault(base, (symbol, rates[quote] * close))
-                elif base in rates and quote not in rates:
-                    reached.setdefault(quote, (symbol, rates[base] / close))
-            if not reached:
-                break
-            rates |= {currency: rate for currency, (_, rate) in reached.items()}
-            found += [(day["bar_date"].iloc[0], currency, hops, *route) for currency, route in reached.items()]
+        links = defaultdict(list)
+        for symbol, base, quote, close in zip(day["symbol"], day["base"], day["quote"], day["close"]):
+            links[quote].append((symbol, base, close, 1.0))
+            links[base].append((symbol, quote, 1.0, close))
+        known, frontier, hops, found = {account_currency}, {account_currency: 1.0}, 0, []
+        while frontier:
+            routes = sorted((*link, rate) for currency, rate in frontier.items() for link in links[currency])
+            frontier, hops = {}, hops + 1
+            for symbol, currency, times, over, rate in routes:
+                if currency not in known:
+                    known.add(currency)
+                    frontier[currency] = rate * times / over
+                    found.append((day["bar_date"].iloc[0], currency, hops, symbol, frontier[currency]))
         return pd.DataFrame(found, columns=["bar_date", "currency", "hops", "via_symbol", "rate"])
 
     schema = "bar_date date, currency string, hops int, via_symbol string, rate double"
@@ -154,10 +156,13 @@ def _solve_differences(base: np.ndarray, quote: np.ndarray, move: np.ndarray, gr
     residual = direction = net(move)
     error = residual @ residual
     good_enough = 1e-26 * error
-    while error > good_enough:
+    # Without rounding, as many steps as there are currencies would do.
+    for _ in range(20 * size + 100):
+        if error <= good_enough:
+            return strength
         effect = net(direction[base] - direction[quote]) + np.bincount(group, direction, size)[group]
         step = error / (direction @ effect)
         strength, residual = strength + step * direction, residual - step * effect
         previous, error = error, residual @ residual
         direction = residual + error / previous * direction
-    return strength
+    raise ArithmeticError(f"the strengths of {size} currencies did not converge")

@@ -1,8 +1,8 @@
-"""Exact nearest-neighbour search among short price patterns.
+"""Nearest-neighbour search among short price patterns.
 
-Patterns are sorted into the cells of a grid that gets finer as history grows. A probe first looks at
-its own cell and its own symbol, which shows how far away its neighbours can be at most. It is then joined
-with just the cells that reach into that distance.
+Patterns are sorted into the cells of a grid that gets finer as history grows. A probe first looks at its own
+cell, and then widens its reach in steps. Each step shows better how far away its neighbours can be at most, and
+no cell beyond that is opened.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from spreadloom.operators.ordered import with_position
 from spreadloom.operators.pages import Pages
 from spreadloom.session import materialize, run_together, shuffle_partitions
 
-CELL_PATTERNS = 128
+CELL_PATTERNS = 8
+# The share of the squared distance that is still in doubt to which each step reaches.
+_STEPS = (0.0, 0.125, 1.0)
 _QUANTILES = 120
 
 
@@ -83,9 +85,12 @@ def price_patterns(bars: DataFrame, length: int) -> DataFrame:
 
 
 def similar_patterns(
-    bars: DataFrame, length: int = 8, matches: int = 10, cell_patterns: int = CELL_PATTERNS
+    bars: DataFrame, length: int = 8, matches: int = 10, cell_patterns: int = CELL_PATTERNS, slack: float = 1.1
 ) -> DataFrame:
-    """For each symbol's latest pattern, the nearest patterns of any symbol that ended before it began."""
+    """For each symbol's latest pattern, the nearest patterns of any symbol that ended before it began.
+
+    The distance at each ``place`` is at most ``slack`` times the least possible one. A slack of 1 makes it exact.
+    """
     coordinates = [f"x{axis}" for axis in range(length)]
     patterns = materialize(price_patterns(bars, length))
     grid = Grid.fit(patterns, length, cell_patterns)
@@ -100,25 +105,33 @@ def similar_patterns(
         bars.sparkSession, lambda: materialize(history), lambda: broadcast_if_small(latest)
     )
 
+    cells = materialize(candidates.groupBy("cell").agg(F.min("match_minute").alias("earliest")))
+
+    # The oldest patterns serve every probe that any pattern serves, so they give all probes a first, finite bound.
+    oldest = candidates.orderBy("match_minute", "match_symbol").limit(matches).selectExpr("*", "cell AS home")
+    homes = F.array(*[F.lit(cell).cast("long") for cell in {row.cell for row in oldest.collect()}]).cast("array<long>")
+    pairs = probes.drop("cell").withColumn("home", F.explode(homes)).join(F.broadcast(oldest), "home")
+    best = _nearest(measure(pairs, length), matches)
+
+    for share in _STEPS:
+        best = materialize(best)
+        bounds = best.where(f"place = {matches}").select("symbol", (F.col("squared") * share / slack**2).alias("reach"))
+        bounded = probes.drop("cell").join(bounds, "symbol")
+        # The optimiser cannot see how many cells a probe turns into, so it must not take this side for small.
+        spread_out = bounded.repartition(shuffle_partitions(bars.sparkSession), "symbol")
+        opened = grid.cells_in_reach(spread_out).hint("merge").join(cells, "cell").where("earliest < first_minute")
+        found = measure(opened.hint("merge").join(candidates, "cell"), length)
+        best = _nearest(best.drop("place").union(_nearest(found, matches).drop("place")).distinct(), matches)
+    return best.selectExpr("symbol", "place", "match_symbol", "match_minute", "sqrt(squared) AS distance")
+
+
+def measure(pairs: DataFrame, length: int) -> DataFrame:
+    """The ``squared`` distance of those pairs of a probe and a pattern in which the pattern is early enough."""
     squared = " + ".join(f"(x{axis} - p{axis}) * (x{axis} - p{axis})" for axis in range(length))
+    early = pairs.where("match_minute < first_minute")
+    return early.selectExpr("symbol", "match_symbol", "match_minute", f"{squared} AS squared")
 
-    def measured(pairs: DataFrame) -> DataFrame:
-        return pairs.where("match_minute < first_minute").selectExpr(
-            "symbol", "match_symbol", "match_minute", f"{squared} AS squared"
-        )
-
-    def nearest(distances: DataFrame) -> DataFrame:
-        ranking = Window.partitionBy("symbol").orderBy("squared", "match_minute", "match_symbol")
-        return distances.withColumn("place", F.row_number().over(ranking)).where(f"place <= {matches}")
-
-    same_cell = measured(probes.join(candidates, "cell").where("symbol != match_symbol"))
-    same_symbol = measured(probes.join(candidates, F.expr("symbol = match_symbol")))
-    bounds = nearest(same_cell.union(same_symbol)).where(f"place = {matches}").selectExpr("symbol", "squared AS reach")
-    bounded = probes.drop("cell").join(bounds, "symbol", "left").fillna(math.inf, "reach")
-
-    # The optimiser cannot see how many cells a probe turns into, so it must not take this side for small.
-    spread_out = bounded.repartition(shuffle_partitions(bars.sparkSession), "symbol")
-    pairs = grid.cells_in_reach(spread_out).hint("merge").join(candidates, "cell").where(f"{squared} <= reach")
-    return nearest(measured(pairs)).selectExpr(
-        "symbol", "place", "match_symbol", "match_minute", "sqrt(squared) AS distance"
-    )
+
+def _nearest(distances: DataFrame, matches: int) -> DataFrame:
+    ranking = Window.partitionBy("symbol").orderBy("squared", "match_minute", "match_symbol")
+    return distances.withColumn("place", F.row_number().over(ranking)).where(f"place <= {matches}")

@@ -153,6 +153,18 @@ def crossover_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.parameter_sweep(landing.spread_bars(), landing.instruments())
 
 
+def stop_target_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel breakout replayed against the ticks, with a stop and a target 0.1% from the entry."""
+    landing = Landing(spark, data_dir)
+    breakouts = indicators.stochastic_channel(landing.bars()).selectExpr("symbol", "minute", "breakout AS side")
+    return backtest.stop_target_trades(breakouts.where("side != 0"), landing.quotes(), landing.instruments())
+
+
+def account_equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily profit, equity and drawdown of all pairs' crossover trades, in the account currency."""
+    return backtest.equity_curve(crossover_trades(spark, data_dir), currency_conversion_rates(spark, data_dir))
+
+
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of one-minute returns of every two symbols with 30 minutes in common."""
     return correlation.return_correlation(Landing(spark, data_dir).bars())

@@ -54,11 +54,11 @@ def test_correlations_do_not_depend_on_the_tile_size(spark, awkward_dir):
     assert_same_rows(result, run_sql(definition_of(queries.return_correlation), awkward_dir))
 
 
-@pytest.mark.parametrize("cell_patterns", [patterns.CELL_PATTERNS, 1])
-def test_similar_patterns_are_the_true_nearest(spark, market, cell_patterns):
+@pytest.mark.parametrize(("cell_patterns", "slack"), [(128, 1), (1, 1), (patterns.CELL_PATTERNS, 1.1)])
+def test_similar_patterns_are_the_true_nearest_up_to_the_slack(spark, market, cell_patterns, slack):
     found = defaultdict(list)
     for symbol, _, *match in rows_of(
-        patterns.similar_patterns(Landing(spark, market).bars(), cell_patterns=cell_patterns)
+        patterns.similar_patterns(Landing(spark, market).bars(), cell_patterns=cell_patterns, slack=slack)
     ):
         found[symbol].append(match)
 
@@ -72,12 +72,32 @@ def test_similar_patterns_are_the_true_nearest(spark, market, cell_patterns):
     assert found.keys() <= probes.keys()
     for symbol, (begins, probe) in probes.items():
         distances = {key: math.dist(probe, shape) for key, shape in shapes.items() if key[1] < begins}
-        assert [match[2] for match in found[symbol]] == pytest.approx(sorted(distances.values())[:10])
+        for match, least in zip(found[symbol], sorted(distances.values())[:10], strict=True):
+            assert least - 1e-9 <= match[2] <= slack * least + 1e-9
         assert [match[2] for match in found[symbol]] == pytest.approx(
             [distances.pop((match[0], match[1])) for match in found[symbol]]
         )
 
 
+def test_a_probe_is_compared_with_a_small_part_of_history(spark, monkeypatch):
+    compared, measure = [], patterns.measure
+
+    def counting(pairs, length):
+        compared.append(pairs.count())
+        return measure(pairs, length)
+
+    monkeypatch.setattr(patterns, "measure", counting)
+    # The last symbol's only bars are the very first of history, so it has fewer than ten candidates.
+    bars = spark.range(50_000).selectExpr(
+        "string(if(id < 9, 20, id % 20)) AS symbol",
+        "timestamp_seconds(60 * id) AS minute",
+        "1D AS open",
+        "1 + rand(1) AS close",
+    )
+    assert patterns.similar_patterns(bars).count() == 200
+    assert sum(compared) < 0.05 * 21 * 50_000
+
+
 def test_currency_strength_is_the_least_squares_solution(spark, market):
     days = defaultdict(lambda: defaultdict(list))
     for symbol, bars in bars_by_symbol(spark, market).items():

@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import SECOND
+from spreadloom.operators import blocks as block_cutting
 from spreadloom.operators.asof import asof_join
-from spreadloom.operators.blocks import Series, distinct_in_blocks, is_flooded, tick_series
+from spreadloom.operators.blocks import Series, distinct_in_blocks, separate_flooded, tick_series
 from spreadloom.operators.components import connected_components
 from spreadloom.operators.dedupe import keep_greatest
 from spreadloom.operators.neighbours import filter_by_neighbours
 from spreadloom.operators.ordered import with_earlier_max, with_earlier_sum, with_position
 from spreadloom.operators.pages import Pages, with_moving_means
+from spreadloom.operators.passage import first_passage
 from spreadloom.operators.runs import merge_intervals, merge_runs
 from spreadloom.operators.smoothing import Smoothing, smoothing_pages, with_smoothed
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -61,7 +63,39 @@ def test_a_burst_within_one_instant_is_split_into_even_blocks(spark):
     blocks = rows_of(series.with_block(rows).groupBy("_block").agg(F.min("seq"), F.max("seq"), F.count("*")))
     assert max(block[3] for block in blocks) < 6000 and sum(block[3] for block in blocks) == 60_000
     assert all(earlier[2] < later[1] for earlier, later in zip(blocks, blocks[1:]))
-    assert not is_flooded(ticks.withColumn("time", F.timestamp_seconds("seq")), tick_series())
+    assert separate_flooded(ticks.withColumn("time", F.timestamp_seconds("seq")), tick_series())[1] is None
+
+
+def test_a_flooded_hour_costs_the_other_hours_no_shuffle(spark, monkeypatch):
+    moved, split_evenly = [], block_cutting.split_evenly
+
+    def counting(rows, series):
+        moved.append(rows.count())
+        return split_evenly(rows, series)
+
+    monkeypatch.setattr(block_cutting, "split_evenly", counting)
+    second = "CASE WHEN id < 18000 THEN 10 * id WHEN id < 38000 THEN 180000 ELSE 10 * id END"
+    ticks = spark.range(60_000).selectExpr("'A' AS symbol", f"timestamp_seconds({second}) AS time", "id AS seq")
+    numbered = with_position(*distinct_in_blocks(ticks.union(ticks), tick_series()))
+    assert numbered.selectExpr("count(*)", "count_if(position = seq)").first() == (60_000, 60_000)
+    assert moved == [20_000]
+
+
+@pytest.mark.parametrize("page_rows", [8, 1000])
+def test_the_first_passage_is_found_however_far_away_it_is(spark, page_rows):
+    source = random.Random(3)
+    values = [(source.gauss(0, 1), source.gauss(0, 2)) for _ in range(256)]
+    reaches = [float(reach) for reach in range(8)] * 20
+    asked = [("A", source.randrange(257), source.choice("xy"), -reach, reach) for reach in reaches]
+
+    def answer(start: int, name: str, reach: float) -> int | None:
+        return next((place for place in range(start, 256) if abs(values[place]["xy".index(name)]) >= reach), None)
+
+    rows = [("A", position, *pair) for position, pair in enumerate(values)]
+    series = frame(spark, rows, "symbol string, position long, x double, y double")
+    searches = frame(spark, asked, "symbol string, position long, watches string, lower double, upper double")
+    expected = [("A", answer(start, name, upper), name, lower, upper) for _, start, name, lower, upper in asked]
+    assert_same_rows(first_passage(series, searches, page_rows), expected)
 
 
 def test_neighbours_are_seen_across_short_and_empty_blocks(spark):
