@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.frames import bounded_sample, join_documents, row_key, stored, with_computed
+from spreadloom.llm.frames import bounded_sample, stored, with_computed
 from spreadloom.llm.isolation import IsolationForest
 from spreadloom.llm.words import Words, byte_lengths, pair_ranks, running_total, window_ranks
+from spreadloom.operators.joins import MAX_BROADCAST_ROWS
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -61,19 +62,24 @@ class QualityModel:
 
 
 def assess(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> DataFrame:
-    """Per input row: ``doc_id``, ``key``, the statistics, ``base_failed``, ``anomaly_score`` and ``kept``.
+    """Per input row: ``doc_id``, the statistics, ``base_failed``, ``anomaly_score`` and ``kept``.
 
     ``labels`` gives some ``doc_id`` a ``quality`` of 1 (good) or 0. A null or empty text has all statistics 0 and
     fails the base rules. Repeated rows are each returned, with the same verdict.
     """
-    keyed = docs.select("doc_id", row_key().alias("key"), "text")
-    statistics = stored(with_statistics(keyed).drop("text"), "rule-statistics")
+    statistics = stored(with_statistics(docs.select("doc_id", "text")).drop("text"), "rule-statistics")
     return with_verdict(statistics, fit_quality_model(statistics, labels, sample_size))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> DataFrame:
-    """The rows of ``docs`` that :func:`assess` keeps."""
-    return join_documents(docs, assess(docs, labels, sample_size).where("NOT kept"), "left_anti")
+    """The rows of ``docs`` that :func:`assess` keeps. Each is judged where it is read, so no text is shuffled."""
+    examples = docs.select("doc_id", "text")
+    # With more labels than this, the fit picks out the labelled rows after all have been reduced to statistics.
+    if labels.count() <= MAX_BROADCAST_ROWS:
+        examples = examples.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    model = fit_quality_model(with_statistics(examples), labels, sample_size)
+    whole_rows = docs.select(F.struct("*").alias("row"), "text")
+    return with_verdict(with_statistics(whole_rows), model).where("kept").select("row.*")
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
