@@ -225,7 +225,8 @@ def _shard_name(shard: int) -> str:
 
 
 def _open(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder, safe=":/@"))
+    """PyArrow wants a URI escaped, and has its own name for Hadoop's s3a."""
+    return FileSystem.from_uri(folder if folder.startswith("/") else quote(folder.replace("s3a://", "s3://"), ":/@"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
