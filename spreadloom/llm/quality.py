@@ -68,16 +68,12 @@ def assess(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> Dat
     fails the base rules. Repeated rows are each returned, with the same verdict.
     """
     statistics = stored(with_statistics(docs.select("doc_id", "text")).drop("text"), "rule-statistics")
-    return with_verdict(statistics, fit_quality_model(statistics, labels, sample_size))
+    return with_verdict(statistics, _fit(statistics, statistics, labels, sample_size))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> DataFrame:
     """The rows of ``docs`` that :func:`assess` keeps. Each is judged where it is read, so no text is shuffled."""
-    examples = docs.select("doc_id", "text")
-    # With more labels than this, the fit picks out the labelled rows after all have been reduced to statistics.
-    if labels.count() <= MAX_BROADCAST_ROWS:
-        examples = examples.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
-    model = fit_quality_model(with_statistics(examples), labels, sample_size)
+    model = fit_quality_model(docs, labels, sample_size)
     whole_rows = docs.select(F.struct("*").alias("row"), "text")
     return with_verdict(with_statistics(whole_rows), model).where("kept").select("row.*")
 
@@ -91,18 +87,17 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     return with_computed(docs, _statistics, ", ".join(f"{name} long" for name in STATISTICS))
 
 
-def fit_quality_model(statistics: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_size: int = 20_000) -> QualityModel:
     """Grow the forest on at most ``sample_size`` good rows, and set the threshold from all labelled rows.
 
     Only rows that pass the base rules take part. Null labels are ignored, and of conflicting ones the worse counts.
     With too few good rows the forest is grown on all rows instead, and with too few of those there is none.
     """
-    passing = statistics.where(~_base_failed()).select("doc_id", _shares().alias("shares"))
-    verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("min(quality) > 0 AS good"))
-    labelled = stored(passing.join(verdicts, "doc_id"), "labelled-statistics")
-    if forest := _grow_forest(labelled.where("good"), sample_size):
-        return QualityModel(forest, _best_threshold(labelled, forest))
-    return QualityModel(_grow_forest(passing, sample_size), _UNCALIBRATED_THRESHOLD)
+    everything = examples = docs.select("doc_id", "text")
+    # With more labels, the labelled rows are picked out after all rows have been reduced to their statistics.
+    if labels.count() <= MAX_BROADCAST_ROWS:
+        examples = everything.join(F.broadcast(labels.select("doc_id")), "doc_id", "left_semi")
+    return _fit(with_statistics(examples), with_statistics(everything), labels, sample_size)
 
 
 def with_verdict(statistics: DataFrame, model: QualityModel) -> DataFrame:
@@ -112,6 +107,19 @@ def with_verdict(statistics: DataFrame, model: QualityModel) -> DataFrame:
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < model.threshold))
 
 
+def _fit(examples: DataFrame, everything: DataFrame, labels: DataFrame, sample_size: int) -> QualityModel:
+    """``examples`` holds the statistics of at least the labelled rows, and ``everything`` those of all rows."""
+
+    def passing(statistics: DataFrame) -> DataFrame:
+        return statistics.where(~_base_failed()).select("doc_id", _shares().alias("shares"))
+
+    verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("min(quality) > 0 AS good"))
+    labelled = stored(passing(examples).join(verdicts, "doc_id"), "labelled-statistics")
+    if forest := _grow_forest(labelled.where("good"), sample_size):
+        return QualityModel(forest, _best_threshold(labelled, forest))
+    return QualityModel(_grow_forest(passing(everything), sample_size), _UNCALIBRATED_THRESHOLD)
+
+
 def _base_failed() -> Column:
     return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
 
