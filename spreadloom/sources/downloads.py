@@ -41,7 +41,8 @@ def read_download_cache(spark: SparkSession, folder: str) -> Downloads:
     """The files kept as ``feed=<feed>/symbol=<symbol>/file_month=<yyyy-MM>/<file>``.
 
     They are read by line, so a file may have any size and many tasks share a large one. Each task numbers the lines
-    of its split, and one row per split tells where those numbers start in the file.
+    of its split, and one row per split tells where those numbers start in the file. Spark does not list files of
+    length 0, so they count as never fetched.
     """
     levels = "feed string, symbol string, file_month string"
     by_split = ["path", "offset"]
@@ -62,10 +63,16 @@ def read_download_cache(spark: SparkSession, folder: str) -> Downloads:
     first_index = F.sum("n").over(in_file.orderBy("offset")) - F.col("n")
     splits = materialize(splits.withColumns({"first_index": first_index, "digest": F.sum("digest").over(in_file)}))
 
-    # Only this reader lists the empty files too. It opens none, as their content is not asked for.
-    listing = spark.read.format("binaryFile").schema(f"modificationTime timestamp, {levels}").load(folder)
-    dated = listing.withColumn("fetched_at", F.col("modificationTime"))
-    named = dated.selectExpr("*", "xxhash64(_metadata.file_path) AS path", "_metadata.file_name AS name")
+    # This reader lists the files without opening them, as long as their content is not asked for.
+    described = f"path string, modificationTime timestamp, length long, content binary, {levels}"
+    named = spark.read.load(folder, "binaryFile", described).selectExpr(
+        "feed",
+        "symbol",
+        "file_month",
+        "modificationTime AS fetched_at",
+        "xxhash64(_metadata.file_path) AS path",
+        "_metadata.file_name AS name",
+    )
     files = named.join(splits.select("path", "digest").distinct(), "path", "left")
     files = materialize(files.withColumn("file_id", F.xxhash64("feed", "symbol", "file_month", "name", "digest")))
 

@@ -118,12 +118,12 @@ def test_a_large_cached_file_is_read_by_many_tasks_and_keeps_its_line_numbers(sp
     month, output = tmp_path / "cache/feed=primary/symbol=A/file_month=2024-01", str(tmp_path / "out")
     lines = ["" if line_no % 7 == 2 else f"{millis(line_no)},{line_no},1" for line_no in range(2, 2000)]
     put(month / "large.csv", "\r\n".join(["datetime,bid,ask", *lines]))
-    put(month / "empty.csv", "")
+    put(month / "blank.csv", "\n")
     put(month / "header.csv", "datetime,bid,ask\n \n")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
         cache = read_download_cache(spark, str(tmp_path / "cache"))
     assert cache.lines.select(F.spark_partition_id()).distinct().count() > 5
-    assert rows_of(audit_downloads(cache.files).select("failed", "no_data", "usable")) == [(1, 1, 1)]
+    assert rows_of(audit_downloads(cache.files).select("wrong_columns", "no_data", "usable")) == [(1, 1, 1)]
 
     ingest_downloads(cache, "primary", output)
     table = ingest_downloads(read_download_cache(spark, str(tmp_path / "cache")), "primary", output)
