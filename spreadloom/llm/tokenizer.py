@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,8 +15,11 @@ import tiktoken
 from pyspark.sql import SparkSession
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
-# How GPT-2 cuts text into pre-tokens. No token reaches across two of them.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How GPT-2 cuts text into pre-tokens, which no token reaches across. Its rule that a run of white space leaves its
+# last character to what follows is applied beforehand: as a look-ahead it would make the whole pattern backtrack.
+_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_WHITE_PAIR = re.compile(f"[{_WHITE}][{_WHITE}][^{_WHITE}]")
 _MAX_FILE_BYTES = 32 << 20
 
 
@@ -40,10 +45,17 @@ class Tokenizer:
     def _encoding(self) -> tiktoken.Encoding:
         fields = self._ranks.value.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        return tiktoken.Encoding(self.digest, pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token, tiktoken would stop at every character to look for one.
+        special = {"<|endoftext|>": self.end_id}
+        return tiktoken.Encoding(self.digest, pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, disallowed_special=())
+        return np.concatenate([self._encoding.encode_to_numpy(piece, disallowed_special=()) for piece in _pieces(text)])
 
     def count(self, text: str) -> int:
-        return len(self._encoding.encode_ordinary(text))
+        return sum(len(self._encoding.encode_ordinary(piece)) for piece in _pieces(text))
+
+
+def _pieces(text: str) -> list[str]:
+    cuts = [pair.start() + 1 for pair in _WHITE_PAIR.finditer(text)]
+    return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])] if cuts else [text]
