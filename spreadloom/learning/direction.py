@@ -33,8 +33,10 @@ def direction_examples(bars: DataFrame, inputs: Sequence[str] = BAR_INPUTS) -> D
     return with_model_inputs(bars).where("up IS NOT NULL").select(*MINUTE_KEY, *inputs, "up")
 
 
-def fit_classifier(examples: DataFrame, inputs: Sequence[str], classifier: Estimator | None = None) -> PipelineModel:
-    """Fit a classifier, by default a logistic regression.
+def fit_classifier(
+    examples: DataFrame, inputs: Sequence[str], classifier: Estimator | None = None, to_convergence: bool = True
+) -> PipelineModel:
+    """Fit a classifier, by default a logistic regression, and warn if it was meant to converge and did not.
 
     One neutral example of each class is added as a prior, so that an empty or one-sided history still
     gives a model, and a cautious one.
@@ -48,7 +50,7 @@ def fit_classifier(examples: DataFrame, inputs: Sequence[str], classifier: Estim
         VectorAssembler(inputCols=list(inputs), outputCol="features"), classifier.copy({classifier.labelCol: "up"})
     ]
     model = Pipeline(stages=stages).fit(examples.select(*inputs, "up").union(prior))
-    if not has_converged(model):
+    if to_convergence and not has_converged(model):
         warnings.warn(f"{type(classifier).__name__} reached its iteration cap before its tolerance", stacklevel=2)
     return model
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -42,6 +43,7 @@ SEQUENCE_INPUTS = tuple(
 )
 RESERVOIR_INPUTS = tuple(f"neuron_{index}" for index in range(16))
 _SEED = 7
+_FIRST_ITERATIONS = 4
 
 LEADERBOARD = (
     "place int, family string, settings string, folds int, log_loss double, accuracy double, converged boolean, "
@@ -58,8 +60,27 @@ class Candidate:
     settings: dict
     inputs: tuple[str, ...] = BAR_INPUTS
 
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        return fit_classifier(examples, self.inputs, self.classifier(**self.settings))
+    def fit(self, examples: DataFrame) -> tuple[PipelineModel, bool]:
+        """The model, and whether its fit ended on the tolerance and not at the cap."""
+        model = fit_classifier(examples, self.inputs, self.classifier(**self.settings))
+        return model, has_converged(model)
+
+
+class EarlyStopping(Candidate):
+    """For a family without a penalty, which would learn noise if its training loss were left to converge."""
+
+    def fit(self, examples: DataFrame) -> tuple[PipelineModel, bool]:
+        """Train for twice as long each time, until the loss on a fifth of the examples gains less than ``tol``."""
+        is_spare = F.pmod(F.xxhash64(*MINUTE_KEY), F.lit(5)) == 0
+        best, least, iterations = None, math.inf, _FIRST_ITERATIONS
+        while iterations <= self.settings["maxIter"]:
+            classifier = self.classifier(**self.settings | {"maxIter": iterations})
+            model = fit_classifier(examples.where(~is_spare), self.inputs, classifier, to_convergence=False)
+            loss = score_metrics(with_prob_up(model, examples.where(is_spare))).first().log_loss or 0.0
+            if loss > least - self.settings["tol"]:
+                return best, True
+            best, least, iterations = model, loss, 2 * iterations
+        return best, False
 
 
 class Trial(NamedTuple):
@@ -72,14 +93,13 @@ class Trial(NamedTuple):
 
 
 _FOREST = {"numTrees": 16, "minInstancesPerNode": 20, "seed": _SEED}
-# The network has no penalty, so a finer tolerance would only let it learn noise.
-_NETWORK = {"layers": [len(SEQUENCE_INPUTS), 6, 2], "blockSize": 1024, "seed": _SEED, **UNTIL_CONVERGED, "tol": 2e-3}
+_NETWORK = {"layers": [len(SEQUENCE_INPUTS), 6, 2], "blockSize": 1024, "seed": _SEED, **UNTIL_CONVERGED}
 CANDIDATES = (
     Candidate("logistic", LogisticRegression, {"regParam": 0.001, **UNTIL_CONVERGED}),
     Candidate("logistic", LogisticRegression, {"regParam": 0.1, **UNTIL_CONVERGED}),
     Candidate("forest", RandomForestClassifier, {"maxDepth": 3, **_FOREST}),
     Candidate("forest", RandomForestClassifier, {"maxDepth": 5, **_FOREST}),
-    Candidate("time_delay_network", MultilayerPerceptronClassifier, _NETWORK, SEQUENCE_INPUTS),
+    EarlyStopping("time_delay_network", MultilayerPerceptronClassifier, _NETWORK, SEQUENCE_INPUTS),
     Candidate("echo_state_network", LogisticRegression, {"regParam": 0.01, **UNTIL_CONVERGED}, RESERVOIR_INPUTS),
 )
 
@@ -131,15 +151,16 @@ def search_models(
         return spark.createDataFrame([], LEADERBOARD)
 
     def validate(candidate: Candidate) -> Trial:
-        models = [candidate.fit(training) for training, _ in splits]
+        models, converged = zip(*[candidate.fit(training) for training, _ in splits])
         scores = [score_metrics(with_prob_up(model, later)).first() for model, (_, later) in zip(models, splits)]
         means = fmean(row.log_loss for row in scores), fmean(row.accuracy for row in scores)
-        return Trial(candidate, *means, all(map(has_converged, models)))
+        return Trial(candidate, *means, all(converged))
 
     trials = run_together(spark, *[partial(validate, candidate) for candidate in candidates], at_once=6)
     trials.sort(key=lambda trial: trial.log_loss)
 
-    best = trials[0].candidate.fit(history)
+    best, converged = trials[0].candidate.fit(history)
+    trials[0] = trials[0]._replace(converged=trials[0].converged and converged)
     save_pipeline(spark, best, f"{output}/model")
     holdout = score_metrics(with_prob_up(best, held_out)).first()
 

@@ -142,7 +142,7 @@ def test_a_fit_that_reaches_its_cap_is_reported(spark):
         direction.fit_classifier(examples, direction.BAR_INPUTS, LogisticRegression(maxIter=1))
 
 
-def test_the_policy_does_better_on_later_bars_than_following_every_bar(spark, sample_dir):
+def test_the_policy_does_better_on_later_bars_than_staying_out_or_following_every_bar(spark, sample_dir):
     decisions = pandas_of(queries.trade_decision_policy(spark, sample_dir))
     landing = Landing(spark, sample_dir)
     states = policy.market_states(landing.spread_bars(), landing.instruments())
@@ -150,7 +150,9 @@ def test_the_policy_does_better_on_later_bars_than_following_every_bar(spark, sa
     side = np.sign(rows.close - rows.open)
     rival = (side * rows.gain).fillna(0) - rows.fee * (side - side.shift().mask(rows.follows_break, 0)).abs()
     assert len(rows) == len(decisions) > 0 and decisions.minute.min() >= HOLDOUT_START
-    assert (rows.net.groupby(rows.symbol).sum() >= rival.groupby(rows.symbol).sum()).mean() > 0.8
+    # In units of each bar's volatility, so that symbols of any price and contract size add up.
+    per_money = rows.toll / rows.fee
+    assert (rows.net * per_money).sum() > max((rival * per_money).sum(), 0)
 
 
 @pytest.mark.parametrize("market", ["sample_dir", "awkward_dir"])
