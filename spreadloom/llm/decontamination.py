@@ -160,14 +160,20 @@ def _align_candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame, s
 
 
 def _hash_filter(rows: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for tasks that passes all of the column's hashes and few others."""
+    """A blocked Bloom filter for tasks, which passes all of the column's hashes and hardly any others."""
     n_cells = min(16 << rows.count().bit_length(), _MAX_FILTER_CELLS)
-    cell = F.shiftright(column, 6).bitwiseAND(n_cells - 1).alias("cell")
-    filled = rows.groupBy(cell).agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits")).toArrow()
+    shifts = (32, 40, 48, 56)
+    own_bits = " | ".join(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))" for shift in shifts)
+    filled = rows.groupBy(F.col(column).bitwiseAND(n_cells - 1)).agg(F.expr(f"bit_or({own_bits})")).toArrow()
     cells = np.zeros(n_cells, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    cells[filled[0].to_numpy()] = filled[1].to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast(cells)
-    return lambda hashes: shared.value[hashes >> 6 & n_cells - 1] >> (hashes & 63) & 1 > 0
+
+    def passes(hashes: np.ndarray) -> np.ndarray:
+        bits = shared.value[hashes & n_cells - 1]
+        return np.bitwise_and.reduce([bits >> (hashes >> shift & 63) for shift in shifts]) & 1 > 0
+
+    return passes
 
 
 def _plain_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
