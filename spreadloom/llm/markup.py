@@ -81,8 +81,11 @@ class Page:
 def parse_page(html: str) -> Page:
     """Read any text as a browser would, closing what it leaves open and decoding character references."""
     builder = _PageBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
-    builder.close()
+    # Python refuses to read a number of thousands of digits, which stands for the replacement character.
+    builder.feed(re.sub(r"&#\d{100,};?", "\ufffd", html.removeprefix("\ufeff")))
+    # A tag or comment that never ends takes the rest of the page. Closing would search that rest again at every "<".
+    if not re.match("<[a-zA-Z!/?]", builder.rawdata):
+        builder.close()
     builder.end_block()
     return builder.page
 

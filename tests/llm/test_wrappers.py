@@ -116,6 +116,15 @@ def test_blocks_are_decoded_and_kept_in_order(markup, text):
     assert extracted(f"<nav>menu</nav><article>{markup}</article>") == [text]
 
 
+@pytest.mark.parametrize(
+    ("rest", "text"),
+    [("<a " * 50_000, "a"), ("<!--" * 50_000, "a"), (" < 3 &amp", "a < 3 &"), (f"&#{'9' * 5000};", "a\ufffd")],
+    ids=["tag", "comment", "text", "number"],
+)
+def test_a_page_that_never_ends_properly_is_read_in_one_pass(rest, text):
+    assert extracted(f"<p>a{rest}") == [text]
+
+
 @settings(deadline=None)
 @given(st.lists(st.lists(st.sampled_from(SCRAPS)), max_size=4))
 def test_any_markup_can_be_read(pieces):
