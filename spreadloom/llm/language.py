@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 GRAM_LENGTHS = (1, 3, 4)
 MAX_LANGUAGES = 256
 _PROBES = 3
+_GRAMS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,10 @@ class LanguageFilters:
     cells: np.ndarray
     false_positive_rates: np.ndarray
 
+    def masks(self, grams: np.ndarray) -> np.ndarray:
+        """For each hashed n-gram, a row with the bits of the languages that may have it."""
+        return np.bitwise_and.reduce(self.cells.take(_probes(grams, len(self.cells)), axis=0))
+
 
 def fit_language_filters(
     labelled: DataFrame, n_cells: int = 1 << 21, min_share: float = 2e-6, min_ratio: float = 0.2
@@ -120,7 +125,7 @@ def _count_grams(rows: pa.RecordBatch, languages: list[str]) -> dict[str, np.nda
 def _predict(texts: pa.Array, filters: LanguageFilters) -> dict[str, np.ndarray]:
     words = Words.of(texts)
     hashes, owners = _grams(words.vocabulary)
-    masks = np.bitwise_and.reduce(filters.cells.take(_probes(hashes, len(filters.cells)), axis=0))
+    masks = np.concatenate([filters.masks(part) for part in np.array_split(hashes, len(hashes) // _GRAMS_AT_ONCE + 1)])
 
     def per_text(gram_owners: np.ndarray) -> np.ndarray:
         return words.sums(np.bincount(gram_owners, minlength=len(words.vocabulary))[words.ids])

@@ -17,7 +17,7 @@ def usual_targets(docs):
     return mixing.with_targets(mixing.with_cyclic_weights(mixing.source_sizes(docs)))
 
 
-def test_weights_go_round_in_the_order_of_code_points_with_null_last(spark):
+def test_weights_repeat_in_the_order_of_code_points_with_null_last(spark):
     names = ["", "B", "a", "s10", "s2", "\uffff", "😀", None]
     sources = frame(spark, [(name, 1) for name in reversed(names)], "source string, source_size long")
     weights = dict(rows_of(mixing.with_cyclic_weights(sources).select("source", "weight")))
