@@ -34,6 +34,8 @@ _FURNITURE_WORDS = set(
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Class names that start like this say what an element has or is about, and not what it is.
+_QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 # Deeper elements are merged into their ancestor; their text is kept.
 _MAX_DEPTH = 120
 
@@ -62,7 +64,7 @@ class Page:
     def furniture(self) -> list[bool]:
         """Whether each element lies in one that is declared to be a menu, an advert or the like.
 
-        A form or a class name is not believed if it wraps the article, as ``<div class="has-sidebar">`` does.
+        A form or a class name is not believed if it wraps the article, as ``<div class="sidebar-left">`` does.
         """
         chars = [0] * len(self.parents)
         for element, text, _ in self.blocks:
@@ -175,6 +177,7 @@ def _describe(tag: str, attributes: dict[str, str]) -> tuple[str, int]:
         return label, FURNITURE
     # The id of a heading is usually made from its words.
     declared = attributes.get("class", "").split() if tag in HEADINGS else names
+    declared = [name for name in declared if not name.startswith(_QUALIFIERS)]
     words = (word.lower() for name in declared for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name))
     return label, SUSPECT if tag == "form" or not _FURNITURE_WORDS.isdisjoint(words) else PLAIN
 

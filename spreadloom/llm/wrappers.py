@@ -36,6 +36,10 @@ _CONSTANT_SHARE = 0.9
 # Pages that must agree before text within the article is template: in a slot of its own, and among varying text.
 _MIN_WITNESSES, _MIN_WITNESSES_IN_PROSE = 2, 6
 _MAX_LINK_SHARE = 0.7
+# A box with one text per page, of which this share was on an earlier page too, is filled from a stock of notices.
+_ROTATING_SHARE = 0.25
+# Elements that hold a part of an article, never all of it.
+_PARTS = set("blockquote dd dl figure li ol p pre section table tbody tr ul".split())
 
 
 def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
@@ -87,8 +91,10 @@ class Node:
     elements: list[int] = field(default_factory=list)
     n_pages: int = 0
     pages_by_text: Counter[str] = field(default_factory=Counter)
+    n_blocks: int = 0
     chars: int = 0
     link_chars: int = 0
+    repeated_chars: int = 0
     varying_prose: float = 0.0
 
 
@@ -148,8 +154,10 @@ class _FittedPage:
         for slot in set(self.slots):
             slot.n_pages += 1
         for slot, text in {(self.slots[element], text) for element, text, _ in self.page.blocks}:
+            slot.repeated_chars += len(text) * (text in slot.pages_by_text)
             slot.pages_by_text[text] += 1
         for element, text, links in self.page.blocks:
+            self.slots[element].n_blocks += 1
             self.slots[element].chars += len(text)
             self.slots[element].link_chars += links
         return True
@@ -163,18 +171,8 @@ class _FittedPage:
             slot.varying_prose += weight / slot.n_pages
 
     def article(self) -> str:
-        page, own = self.page, self._varying_prose()
-        weights = [slot.varying_prose if slot.n_pages else own[element] for element, slot in enumerate(self.slots)]
-        core = max((element for element in range(len(weights)) if not self.furniture[element]), key=weights.__getitem__)
-        if not weights[core]:
-            return ""
-        enclosing = [element for element in page.lineage(core) if page.tag(element) == "article"]
-        region = self.slots[enclosing[0] if enclosing else core]
-        within = [slot is region for slot in self.slots]
-        for element, parent in enumerate(page.parents):
-            within[element] |= within[parent]
-
-        content = [(element, text) for element, text, _ in page.blocks if self._is_content(element, text)]
+        page, within = self.page, self._region()
+        content = [(element, text) for element, text, _ in page.blocks if self._is_content(element, text, within)]
         inside = [at for at, (element, _) in enumerate(content) if within[element]]
         if not inside:
             return ""
@@ -183,6 +181,21 @@ class _FittedPage:
         lead = range(headlines[-1], inside[0]) if headlines else ()
         return "\n".join(content[at][1] for at in (*lead, *inside))
 
+    def _region(self) -> list[bool]:
+        """Whether each element lies in the container in which the host's pages have the most varying prose."""
+        page, own = self.page, self._varying_prose()
+        weights = [slot.varying_prose if slot.n_pages else own[element] for element, slot in enumerate(self.slots)]
+        core = max((element for element in range(len(weights)) if not self.furniture[element]), key=weights.__getitem__)
+        articles = (element for element in page.lineage(core) if page.tag(element) == "article")
+        wholes = (element for element in page.lineage(core) if page.tag(element) not in _PARTS)
+        container = next(articles, next(wholes))
+        # A section that stands directly in the body is the whole article and no part of one.
+        region = self.slots[core if container == 0 and page.tag(core) == "section" else container]
+        within = [slot is region and weights[core] > 0 for slot in self.slots]
+        for element, parent in enumerate(page.parents):
+            within[element] |= within[parent]
+        return within
+
     def _varying_prose(self) -> Counter[int]:
         """For each container, the characters outside links in its blocks. Text that pages share counts less."""
         page, weights = self.page, Counter()
@@ -198,16 +211,20 @@ class _FittedPage:
                 weights[element if holds_blocks else page.parents[element]] += (len(text) - links) / sharing
         return weights
 
-    def _is_content(self, element: int, text: str) -> bool:
-        page, slot = self.page, self.slots[element]
-        tag, sharing = page.tag(element), slot.pages_by_text[text]
-        in_article = tag in HEADINGS and any(page.tag(outer) in ("article", "main") for outer in page.lineage(element))
-        if self.furniture[element] and not (tag == "h1" and in_article):
+    def _is_content(self, element: int, text: str, within: list[bool]) -> bool:
+        page, slot, tag = self.page, self.slots[element], self.page.tag(element)
+        heads_article = tag in HEADINGS and (
+            (within[element] and not within[0]) or any(page.tag(outer) == "main" for outer in page.lineage(element))
+        )
+        if self.furniture[element] and not (tag == "h1" and heads_article):
             return False
         if tag not in HEADINGS and slot.link_chars > _MAX_LINK_SHARE * slot.chars:
             return False
-        needed = _MIN_WITNESSES_IN_PROSE if in_article or len(slot.pages_by_text) > 1 else _MIN_WITNESSES
-        return sharing < max(needed, _CONSTANT_SHARE * self.slots[page.parents[element]].n_pages)
+        is_box = (tag == "div" or (tag == "p" and slot.label != tag)) and slot.n_blocks <= slot.n_pages
+        if is_box and slot.n_pages >= _MIN_WITNESSES_IN_PROSE and slot.repeated_chars > _ROTATING_SHARE * slot.chars:
+            return False
+        needed = _MIN_WITNESSES_IN_PROSE if heads_article or len(slot.pages_by_text) > 1 else _MIN_WITNESSES
+        return slot.pages_by_text[text] < max(needed, _CONSTANT_SHARE * self.slots[page.parents[element]].n_pages)
 
 
 def _ends(text: str) -> tuple[str, str]:

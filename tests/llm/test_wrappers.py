@@ -27,8 +27,10 @@ LAYOUTS = {
     "<div class='qf'>{comments}</div></div><div class='qg'><p>{legal}</p></div>",
     "bare divs": "<div>{menu}</div>{optional}<div><p>{legal}</p></div>"
     "<div><h1>{title}</h1>{body}<p>Please subscribe!</p></div><div>{comments}</div>",
+    "rotating notice": "<div class='has-comments'><div class='entry-header'><h1>{title}</h1></div>{body}"
+    "<div class='qx'>{notice}</div></div><footer>{legal}</footer>",
     "table": "<table><tr><td>{menu}<p>{legal}<td><h1>{title}</h1>{body}<td>{advert}</table>",
-    "wrapped": "<form><div class='page has-sidebar'><div><h1>{title}</h1>{body}</div>"
+    "wrapped": "<form><div class='page sidebar-left'><div><h1>{title}</h1>{body}</div>"
     "<div class='sidebar'>{advert}</div></div></form>",
 }
 
@@ -44,6 +46,7 @@ def site(layout: str, n_pages: int) -> tuple[list[str], list[str]]:
             "menu": "<ul><li><a href='/'>Home</a><li><a href='/about'>About</a></ul>",
             "optional": "<div><span>Sale today</span></div>" * (number % 2),
             "advert": prose(12, -number - 1),
+            "notice": prose(12, -50 - number % 3),
             "legal": prose(150, -99),
             "teasers": "".join(f"<li><a href='/{at}'>{prose(6, 100 * number + 50 + at)}</a>" for at in range(4)),
             "comments": "".join(f"<div class='zz'><p>{prose(20, 100 * number + 70 + at)}</p></div>" for at in range(9)),
@@ -72,6 +75,13 @@ def test_the_article_is_told_from_the_template_and_from_other_varying_text(layou
     assert extracted(*pages) == articles
 
 
+@pytest.mark.parametrize("part", ["<ul><li>{}</ul>", "<section><p>{}</section>", "<table><tr><td>{}</table>"])
+def test_the_longest_part_of_an_article_is_not_taken_for_all_of_it(part):
+    long = prose(200, 1)
+    page = f"<div>notice</div><div><p>first</p>{part.format(long)}<p>last</p></div>"
+    assert extracted(page) == [f"first\n{long}\nlast"]
+
+
 def test_only_other_pages_show_that_unmarked_text_is_template():
     pages, articles = site("bare divs", 8)
     assert extracted(*pages)[0] == articles[0] != extracted(pages[0])[0]
