@@ -9,7 +9,7 @@ from spreadloom.functions.times import floor_minute
 from spreadloom.schemas import BY_MINUTE
 
 TICK_TOTALS = ("bid_sum", "bid_count", "ask_sum", "ask_count", "tick_count")
-_BUNDLE_TICKS = 1 << 16
+_BUNDLE_TICKS = 1 << 18
 
 
 def by_minute(ticks: DataFrame, *more_keys: str) -> GroupedData:
