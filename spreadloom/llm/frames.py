@@ -23,9 +23,9 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     ends = np.cumsum(byte_lengths(texts) + _ROW_BYTES, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadloom.files import Folder
-from spreadloom.llm.frames import arrow_schema, setting, stored
+from spreadloom.llm.frames import arrow_schema, setting, slices, stored
 from spreadloom.llm.tokenizer import Tokenizer
 from spreadloom.llm.words import running_total, scramble
 from spreadloom.session import shuffle_partitions
@@ -38,6 +38,8 @@ _FEISTEL_STEPS = 8
 # Documents are packed in streams of about this much text. Their number is bounded, as each has an offset to share.
 _STREAM_BYTES = 2 << 20
 _MAX_STREAMS = 1 << 18
+# So much text is encoded at once. The more it is, the more of its words are repeats.
+_ENCODED_BYTES = 6 << 20
 _PACKED = "stream long, sequence_no long, n_tokens long, doc_ids array<long>, tokens binary"
 _INDEX = "slot long, shard long, byte_offset long, n_tokens long, doc_ids array<long>, sha256 string"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -152,9 +154,13 @@ def _pack(docs: DataFrame, tokenizer: Tokenizer, length: int, dtype: str, seed:
     ordered = streams.withColumn("copy_no", copy_no).sortWithinPartitions("stream", "copy_no", "draw")
     schema = arrow_schema(_PACKED)
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"], _ENCODED_BYTES)):
+            yield from zip(rows["stream"].to_pylist(), rows["doc_id"].to_pylist(), tokenizer.encode_all(rows["text"]))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stream_no, members in groupby(_rows(batches), itemgetter("stream")):
-            encoded = ((row["doc_id"], tokenizer.encode(row["text"])) for row in members)
+        for stream_no, members in groupby(encode(batches), itemgetter(0)):
+            encoded = (member[1:] for member in members)
             sequences = enumerate(_cut_sequences(encoded, np.full(length, tokenizer.end_id, dtype)))
             yield from _batches(((stream_no, sequence_no, *sequence) for sequence_no, sequence in sequences), schema)
 

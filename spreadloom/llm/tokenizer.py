@@ -7,19 +7,26 @@ import hashlib
 import os
 import re
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import SparkSession
 
+from spreadloom.llm.words import Words, byte_lengths, ranges, running_total
+
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # How GPT-2 cuts text into pre-tokens, which no token reaches across. Its rule that a run of white space leaves its
 # last character to what follows is applied beforehand: as a look-ahead it would make the whole pattern backtrack.
 _PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WHITE_PAIR = re.compile(f"[{_WHITE}][{_WHITE}][^{_WHITE}]")
+_MAY_START_WHITE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+# Stands between words that are encoded together. No word holds it, since a word ends before such a space.
+_SEPARATOR = "< >"
+_WHITE_PAIR_IN_WORD = re.compile(f"[{_WHITE}][{_WHITE}](?!{_SEPARATOR})[^{_WHITE}]")
 _MAX_FILE_BYTES = 32 << 20
 
 
@@ -45,17 +52,40 @@ class Tokenizer:
     def _encoding(self) -> tiktoken.Encoding:
         fields = self._ranks.value.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
-        # Without any special token, tiktoken would stop at every character to look for one.
-        special = {"<|endoftext|>": self.end_id}
+        special = {_SEPARATOR: self.end_id}
         return tiktoken.Encoding(self.digest, pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.concatenate([self._encoding.encode_to_numpy(piece, disallowed_special=()) for piece in _pieces(text)])
+    def encode(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, _pieces(text, _WHITE_PAIR))))
 
     def count(self, text: str) -> int:
-        return sum(len(self._encoding.encode_ordinary(piece)) for piece in _pieces(text))
+        return sum(map(len, map(self._encoding.encode_ordinary, _pieces(text, _WHITE_PAIR))))
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids that :meth:`encode` gives for each text, with every distinct word among them encoded only once."""
+        words = _spaced_words(texts)
+        joined = _SEPARATOR.join([*words.vocabulary.to_numpy(zero_copy_only=False), ""])
+        pieces = _pieces(joined, _WHITE_PAIR_IN_WORD)
+        ids = np.concatenate([self._encoding.encode_to_numpy(piece, allowed_special="all") for piece in pieces])
+        ends = np.flatnonzero(ids == self.end_id)
+        lengths = (np.diff(ends, prepend=-1) - 1)[words.ids]
+        tokens = ids[ranges(ends[words.ids] - lengths, lengths)]
+        return [tokens[start:stop] for start, stop in pairwise(running_total(lengths)[words.bounds])]
 
 
-def _pieces(text: str) -> list[str]:
-    cuts = [pair.start() + 1 for pair in _WHITE_PAIR.finditer(text)]
+def _pieces(text: str, white_pair: re.Pattern) -> list[str]:
+    cuts = [pair.start() + 1 for pair in white_pair.finditer(text)]
     return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])] if cuts else [text]
+
+
+def _spaced_words(texts: pa.Array) -> Words:
+    """Cut before each space that something other than white space follows. A pre-token always starts there."""
+    bounds = running_total(byte_lengths(texts))
+    buffer = pa.concat_arrays([texts.cast(pa.string()).fill_null("")]).buffers()[2]
+    data = np.frombuffer(buffer, np.uint8, bounds[-1])
+    is_cut = np.append(data == ord(" "), True)
+    is_cut[:-2] &= ~_MAY_START_WHITE[data[1:]]
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return Words(pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer), np.searchsorted(cuts, bounds))

@@ -4,6 +4,7 @@ import base64
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from spreadloom.llm.tokenizer import DEFAULT_RANKS
 
 GPT2_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPACES = [chr(point) for point in range(0x3001) if chr(point).isspace()] + ["\u180e", "\u200b", "\ufeff"]
-COMMON = [" ", "\n", "a", "'s", "1", ".", "<|endoftext|>"]
+COMMON = [" ", "\n", "a", "'s", "1", ".", "<|endoftext|>", "<", ">", "< >"]
 PIECES = st.sampled_from(COMMON) | st.sampled_from(SPACES) | st.text(max_size=2)
 
 
@@ -24,14 +25,19 @@ def plain() -> tiktoken.Encoding:
     return tiktoken.Encoding("plain", pat_str=GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def assert_published_ids(tokenizer, plain, texts: list[str | None]) -> None:
+    expected = [plain.encode_ordinary(text or "") for text in texts]
+    assert [tokenizer.encode(text or "") for text in texts] == expected
+    assert [tokenizer.count(text or "") for text in texts] == list(map(len, expected))
+    assert [ids.tolist() for ids in tokenizer.encode_all(pa.array(["skipped", *texts])[1:])] == expected
+
+
 @settings(max_examples=500, deadline=None)
-@given(st.lists(PIECES, min_size=0, max_size=40).map("".join))
-def test_the_ids_are_those_of_the_published_pattern(tokenizer, plain, text):
-    expected = plain.encode_ordinary(text)
-    assert tokenizer.encode(text).tolist() == expected and tokenizer.count(text) == len(expected)
+@given(st.lists(st.none() | st.lists(PIECES, max_size=30).map("".join), max_size=4))
+def test_the_ids_are_those_of_the_published_pattern(tokenizer, plain, texts):
+    assert_published_ids(tokenizer, plain, texts)
 
 
-@pytest.mark.parametrize("shape", ["a\n\n{}b", "a\n\n\n{} b", "a {}  {}\n\n"])
+@pytest.mark.parametrize("shape", ["a\n\n{}b", "a\n\n\n{} b", "a {}  {}\n\n", "a\n\n {} ", "{} {} {}"])
 def test_every_kind_of_space_is_cut_as_the_published_pattern_cuts_it(tokenizer, plain, shape):
-    for text in (shape.replace("{}", space) for space in SPACES):
-        assert tokenizer.encode(text).tolist() == plain.encode_ordinary(text)
+    assert_published_ids(tokenizer, plain, [shape.replace("{}", space) for space in SPACES])
