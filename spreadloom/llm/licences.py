@@ -24,6 +24,8 @@ from spreadloom.session import materialize
 _MAX_ITERATIONS = 1000
 # One example in so many is held out of the fit for the calibration.
 _HELD_OUT = 4
+# What a family needs to be reported at all when its templates hardly resemble the paragraph.
+_LONE_PROBABILITY = 0.9
 
 
 @dataclass(frozen=True)
@@ -94,7 +96,8 @@ def with_licences(
 
     A notice has its ``paragraph_no``, the ``predicted`` class and its ``probability``, the ``similarity`` to that
     family's best template (the share of the template's n-grams that the paragraph has), and the verdict ``family``.
-    That is the prediction if it is probable enough and the template confirms it, and otherwise ``unknown``.
+    That is the prediction if it is probable enough and the template confirms it, and otherwise ``unknown``. A
+    doubtful family with under half of ``min_similarity`` is taken for prose that shares a few common words.
     ``separator`` is the pattern between paragraphs. A null or empty text has two empty lists.
     """
     weights = _constant(model.buckets, "array<map<string, array<double>>>")
@@ -118,13 +121,15 @@ def with_licences(
     def confirm(number: Column, grams: Column, guess: Column) -> Column:
         def verdict(similarity: Column) -> Column:
             sure = (guess["probability"] >= model.min_probability) & (similarity >= min_similarity)
-            return F.struct(
+            has_grounds = (guess["probability"] >= _LONE_PROBABILITY) | (similarity >= min_similarity / 2)
+            found = F.struct(
                 number.alias("paragraph_no"),
                 F.when(sure, guess["predicted"]).otherwise(UNKNOWN).alias("family"),
                 guess["predicted"].alias("predicted"),
                 guess["probability"].alias("probability"),
                 similarity.alias("similarity"),
             )
+            return F.when(has_grounds | (guess["predicted"] == UNKNOWN), found)
 
         known = wordings[guess["predicted"]]
         shares = F.transform(known, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))

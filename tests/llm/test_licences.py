@@ -54,6 +54,12 @@ def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     assert (strict.predicted, strict.family, lenient.family) == ("mit", "unknown", "mit")
 
 
+def test_only_the_sample_documents_with_a_licence_line_get_a_notice(spark, model, sample_dir):
+    scanned = with_licences(spark.read.parquet(f"{sample_dir}/documents.parquet"), model)
+    found = scanned.selectExpr("text RLIKE 'License|rights reserved'", "size(licences) > 0")
+    assert rows_of(found.distinct()) == [(False, False), (True, True)]
+
+
 def test_odd_rows_have_no_licence_and_the_scan_needs_neither_python_nor_a_shuffle(spark, model, capsys):
     scanned = with_licences(documents(spark, odd_rows()).checkpoint(), model)
     assert rows_of(scanned.select("licences", "notices")) == [([], [])] * len(odd_rows())
