@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spreadloom.operators.skew import salted_join
 from spreadloom.session import materialize
 
 
@@ -27,8 +28,8 @@ def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours on to its least one."""
-    handed = edges.join(_lowest_neighbours(edges, "root"), "root", "left")
+    """Hand each node's greater neighbours on to its least one. A root may have a whole component as neighbours."""
+    handed = salted_join(edges, _lowest_neighbours(edges, "root"), "root", "left")
     return handed.selectExpr("node", "coalesce(lowest, root) AS root").distinct()
 
 
