@@ -14,6 +14,7 @@ from spreadloom.llm.frames import join_documents, row_key, stored, with_computed
 from spreadloom.llm.vantage import spanning_links
 from spreadloom.llm.words import Words, hash_strings, ranges
 from spreadloom.operators.components import connected_components
+from spreadloom.operators.skew import salted_join
 
 SHINGLE_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 18
@@ -33,7 +34,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, 0 like any other, and no link is missed.
     ``component_id`` is the least ``doc_id`` that links lead to; it is null only if all of them are. ``is_first``
-    marks that document and its repeated rows. Copies are searched as one fingerprint, however many there are.
+    marks that document and its repeated rows. Copies are searched as one fingerprint, however many there are, and
+    the members of a large group learn its id in many tasks.
     """
     keyed = docs.select("doc_id", row_key().alias("key"), "text")
     prints = stored(with_fingerprint(keyed, shingle_words).drop("text"), "fingerprints")
@@ -43,9 +45,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     links = stored(spanning_links(distinct, max_distance), "fingerprint-links")
     roots = connected_components(links, "one", "other").withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")), "group-firsts")
-    groups = stored(rooted.drop("first").join(firsts, "root").drop("root"), "fingerprint-groups")
-    return prints.join(groups, "fingerprint").selectExpr(
+    rooted = stored(rooted, "rooted-fingerprints")
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    groups = stored(salted_join(rooted.drop("first"), firsts, "root").drop("root"), "fingerprint-groups")
+    return salted_join(prints, groups, "fingerprint").selectExpr(
         "doc_id",
         "key",
         "fingerprint",

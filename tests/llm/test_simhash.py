@@ -74,5 +74,11 @@ def test_groups_match_brute_force_and_one_row_of_each_stays(spark):
     assert kept_ids == [None, None, -9, -9, -6, -5, -4, -3, 0, 3, 4, 6, 7, 8]
 
 
+def test_a_group_that_is_dealt_out_to_many_tasks_keeps_one_id(spark):
+    rows = [(doc_id, prose(12, doc_id if doc_id % 3 == 0 else 1)) for doc_id in range(4500)]
+    result = simhash.near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    assert rows_of(result) == [(doc_id, doc_id if doc_id % 3 == 0 else 1) for doc_id in range(4500)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
