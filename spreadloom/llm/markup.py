@@ -34,6 +34,8 @@ _FURNITURE_WORDS = set(
     "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# The headings by which pages announce a box of comments or teasers.
+_BOX_TITLE = re.compile(r"[\d\W]*((reader )?(comments?|replies|responses)|related( articles| posts| stories)?)[\d\W]*")
 # Class names that start like this say what an element has or is about, and not what it is.
 _QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 # Deeper elements are merged into their ancestor; their text is kept.
@@ -64,7 +66,7 @@ class Page:
     def furniture(self) -> list[bool]:
         """Whether each element lies in one that is declared to be a menu, an advert or the like.
 
-        A form or a class name is not believed if it wraps the article, as ``<div class="sidebar-left">`` does.
+        A form, a class name or a title is not believed if it wraps the article, as ``<div class="sidebar-left">`` does.
         """
         chars = [0] * len(self.parents)
         for element, text, _ in self.blocks:
@@ -73,12 +75,24 @@ class Page:
         for element in range(len(chars) - 1, 0, -1):
             chars[self.parents[element]] += chars[element]
             holds_main[self.parents[element]] |= holds_main[element]
-        inside = [False] * len(chars)
+        inside, announced = [False] * len(chars), self._announced_boxes()
         for element, (parent, hint) in enumerate(zip(self.parents, self.hints)):
             wraps_article = holds_main[element] and 2 * chars[element] > chars[0]
-            inside[element] = inside[parent] or hint == FURNITURE or (hint == SUSPECT and not wraps_article)
+            is_suspect = hint == SUSPECT or element in announced
+            inside[element] = inside[parent] or hint == FURNITURE or (is_suspect and not wraps_article)
         return inside
 
+    def _announced_boxes(self) -> set[int]:
+        """Elements that open with a heading like "3 comments". With paragraphs of its own, one is a section instead."""
+        boxes = {
+            element - 1
+            for element, text, _ in self.blocks
+            if self.parents[element] == element - 1 > 0
+            and self.tag(element) in HEADINGS - {"h1"}
+            and _BOX_TITLE.fullmatch(text.lower())
+        }
+        return boxes and boxes - {self.parents[element] for element, _, _ in self.blocks if self.tag(element) == "p"}
+
 
 def parse_page(html: str) -> Page:
     """Read any text as a browser would, closing what it leaves open and decoding character references."""

@@ -171,41 +171,72 @@ class _FittedPage:
             slot.varying_prose += weight / slot.n_pages
 
     def article(self) -> str:
-        page, within = self.page, self._region()
+        page, prose = self.page, self._varying_prose()
+        container = self._container(prose)
+        if container is None:
+            return ""
+        headline = self._headline_beside(container)
+        within = self._region(container, headline, prose)
         content = [(element, text) for element, text, _ in page.blocks if self._is_content(element, text, within)]
         inside = [at for at, (element, _) in enumerate(content) if within[element]]
         if not inside:
             return ""
         # The headline and a lead often stand just before the element that holds the body.
         headlines = [at for at in range(inside[-1] + 1) if page.tag(content[at][0]) == "h1"]
+        headlines = headlines or [at for at in range(inside[0]) if content[at][0] == headline]
         lead = range(headlines[-1], inside[0]) if headlines else ()
         return "\n".join(content[at][1] for at in (*lead, *inside))
 
-    def _region(self) -> list[bool]:
-        """Whether each element lies in the container in which the host's pages have the most varying prose."""
-        page, own = self.page, self._varying_prose()
-        weights = [slot.varying_prose if slot.n_pages else own[element] for element, slot in enumerate(self.slots)]
+    def _container(self, prose: Counter[int]) -> int | None:
+        """The element in whose slot the host's pages have the most varying prose, if they have any."""
+        page = self.page
+        weights = [slot.varying_prose if slot.n_pages else prose[element] for element, slot in enumerate(self.slots)]
         core = max((element for element in range(len(weights)) if not self.furniture[element]), key=weights.__getitem__)
+        if not weights[core]:
+            return None
         articles = (element for element in page.lineage(core) if page.tag(element) == "article")
         wholes = (element for element in page.lineage(core) if page.tag(element) not in _PARTS)
         container = next(articles, next(wholes))
         # A section that stands directly in the body is the whole article and no part of one.
-        region = self.slots[core if container == 0 and page.tag(core) == "section" else container]
-        within = [slot is region and weights[core] > 0 for slot in self.slots]
+        return core if container == 0 and page.tag(core) == "section" else container
+
+    def _headline_beside(self, container: int) -> int | None:
+        """The varying heading that stands before the container in a common box, and outranks all others there."""
+        page, box = self.page, self.page.parents[container]
+        headings = [
+            element
+            for element, text, _ in page.blocks
+            if box and page.tag(element) in HEADINGS and self._varies(element, text) and box in page.lineage(element)
+        ]
+        top = min(headings, key=page.tag, default=container)
+        # A heading in a wrapper of its own may be the site's name, unless other pages have shown it to vary.
+        is_title = page.tag(top) == "h1" and self.slots[top].n_pages >= _MIN_WITNESSES
+        return top if top < container and (page.parents[top] == box or is_title) else None
+
+    def _region(self, container: int, headline: int | None, prose: Counter[int]) -> list[bool]:
+        """Whether each element lies in the container's slot, or in a sibling of its kind under the same headline."""
+        page, region = self.page, {self.slots[container]}
+        if headline is not None and page.tag(container) == "div":
+            kind = page.parents[container], page.labels[container]
+            parts = (part for part in +prose if part > headline and (page.parents[part], page.labels[part]) == kind)
+            region.update(self.slots[part] for part in parts)
+        within = [slot in region for slot in self.slots]
         for element, parent in enumerate(page.parents):
             within[element] |= within[parent]
         return within
 
+    def _varies(self, element: int, text: str) -> bool:
+        slot = self.slots[element]
+        return slot.pages_by_text[text] < max(_MIN_WITNESSES, _CONSTANT_SHARE * slot.n_pages)
+
     def _varying_prose(self) -> Counter[int]:
         """For each container, the characters outside links in its blocks. Text that pages share counts less."""
         page, weights = self.page, Counter()
         containers = set(page.parents)
         n_blocks = Counter(element for element, _, _ in page.blocks)
         for element, text, links in page.blocks:
-            slot = self.slots[element]
-            sharing = max(slot.pages_by_text[text], 1)
-            if not self.furniture[element] and (sharing == 1 or sharing < _CONSTANT_SHARE * slot.n_pages):
-                tag = page.tag(element)
+            if not self.furniture[element] and self._varies(element, text):
+                tag, sharing = page.tag(element), max(self.slots[element].pages_by_text[text], 1)
                 has_lines = tag != "p" and n_blocks[element] > 1
                 holds_blocks = has_lines or element in containers or tag in ("article", "main")
                 weights[element if holds_blocks else page.parents[element]] += (len(text) - links) / sharing
@@ -216,7 +247,9 @@ class _FittedPage:
         heads_article = tag in HEADINGS and (
             (within[element] and not within[0]) or any(page.tag(outer) == "main" for outer in page.lineage(element))
         )
-        if self.furniture[element] and not (tag == "h1" and heads_article):
+        parent = page.parents[element]
+        in_own_header = page.tag(parent) == "header" and not self.furniture[page.parents[parent]]
+        if self.furniture[element] and not (heads_article and (tag == "h1" or in_own_header)):
             return False
         if tag not in HEADINGS and slot.link_chars > _MAX_LINK_SHARE * slot.chars:
             return False
@@ -224,7 +257,7 @@ class _FittedPage:
         if is_box and slot.n_pages >= _MIN_WITNESSES_IN_PROSE and slot.repeated_chars > _ROTATING_SHARE * slot.chars:
             return False
         needed = _MIN_WITNESSES_IN_PROSE if heads_article or len(slot.pages_by_text) > 1 else _MIN_WITNESSES
-        return slot.pages_by_text[text] < max(needed, _CONSTANT_SHARE * self.slots[page.parents[element]].n_pages)
+        return slot.pages_by_text[text] < max(needed, _CONSTANT_SHARE * self.slots[parent].n_pages)
 
 
 def _ends(text: str) -> tuple[str, str]:

@@ -32,6 +32,13 @@ LAYOUTS = {
     "table": "<table><tr><td>{menu}<p>{legal}<td><h1>{title}</h1>{body}<td>{advert}</table>",
     "wrapped": "<form><div class='page sidebar-left'><div><h1>{title}</h1>{body}</div>"
     "<div class='sidebar'>{advert}</div></div></form>",
+    "a div per paragraph": "<div>{menu}</div><div><h1>{title}</h1>{boxed_body}<div>{advert}</div><div>{comments}</div>"
+    "</div><div><p>{advert}</p></div>",
+    "a div per block": "<div><div><p>{advert}</p></div><div><h1>{title}</h1></div>{boxed_body}</div>",
+    "lesser headline": "<div><h1>Site</h1></div><div class='qa'><h2>{title}</h2><div class='qb'>{body}</div></div>",
+    "site name beside the article": "<div><h1>Site</h1><div><h2>{title}</h2>{body}</div><div><p>{advert}</div></div>",
+    "announced comments": "<article><header><h2>{title}</h2></header>{body}"
+    "<section class='qa'><h3>Comments (9)</h3>{comments}</section></article>",
 }
 
 
@@ -43,6 +50,7 @@ def site(layout: str, n_pages: int) -> tuple[list[str], list[str]]:
         parts = {
             "title": title,
             "body": "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            "boxed_body": "".join(f"<div><p>{paragraph}</p></div>" for paragraph in paragraphs),
             "menu": "<ul><li><a href='/'>Home</a><li><a href='/about'>About</a></ul>",
             "optional": "<div><span>Sale today</span></div>" * (number % 2),
             "advert": prose(12, -number - 1),
@@ -82,6 +90,17 @@ def test_the_longest_part_of_an_article_is_not_taken_for_all_of_it(part):
     assert extracted(page) == [f"first\n{long}\nlast"]
 
 
+def test_a_section_about_comments_is_part_of_the_article():
+    page = "<article><p>Syntax.</p><section><h2>Comments</h2><p>They start with a hash.</p></section></article>"
+    assert extracted(page) == ["Syntax.\nComments\nThey start with a hash."]
+
+
+def test_an_article_that_an_advert_cuts_in_two_stays_whole():
+    first, second = prose(80, 1), prose(20, 2)
+    page = f"<main><h1>Title</h1><div><p>{first}</div><div class='ad'>Buy</div><div><h2>More</h2><p>{second}</div>"
+    assert extracted(page) == [f"Title\n{first}\nMore\n{second}"]
+
+
 def test_only_other_pages_show_that_unmarked_text_is_template():
     pages, articles = site("bare divs", 8)
     assert extracted(*pages)[0] == articles[0] != extracted(pages[0])[0]
