@@ -26,6 +26,8 @@ _MAX_ITERATIONS = 1000
 _HELD_OUT = 4
 # What a family needs to be reported at all when its templates hardly resemble the paragraph.
 _LONE_PROBABILITY = 0.9
+# The full stop in "v. 2.0" ends no sentence. Quotes or the frame of a comment may follow one that does.
+_SENTENCE_END = r"[.!?](?<!\b[vV]\.)[^\p{L}\p{N}.!?,;]*+$"
 
 
 @dataclass(frozen=True)
@@ -99,6 +101,9 @@ def with_licences(
     That is the prediction if it is probable enough and the template confirms it, and otherwise ``unknown``. A
     doubtful family with under half of ``min_similarity`` is taken for prose that shares a few common words.
     ``separator`` is the pattern between paragraphs. A null or empty text has two empty lists.
+
+    In hard-wrapped text these paragraphs are mere lines, so all that a sentence runs through are also judged as one.
+    Their notice has the number of the first, and replaces the unconfirmed guesses at single ones of them.
     """
     weights = _constant(model.buckets, "array<map<string, array<double>>>")
     wordings = _constant(model.wordings, "map<string, array<array<string>>>")
@@ -118,12 +123,13 @@ def with_licences(
 
         return F.aggregate(grams, F.lit(model.intercepts), add, most_probable)
 
-    def confirm(number: Column, grams: Column, guess: Column) -> Column:
+    def confirm(span: Column, grams: Column, guess: Column) -> Column:
         def verdict(similarity: Column) -> Column:
             sure = (guess["probability"] >= model.min_probability) & (similarity >= min_similarity)
             has_grounds = (guess["probability"] >= _LONE_PROBABILITY) | (similarity >= min_similarity / 2)
             found = F.struct(
-                number.alias("paragraph_no"),
+                span["first"].alias("paragraph_no"),
+                span["last"].alias("last"),
                 F.when(sure, guess["predicted"]).otherwise(UNKNOWN).alias("family"),
                 guess["predicted"].alias("predicted"),
                 guess["probability"].alias("probability"),
@@ -135,19 +141,65 @@ def with_licences(
         shares = F.transform(known, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own))
         return F.when(guess["predicted"] != NONE, _let(F.zeroifnull(F.array_max(shares)), verdict))
 
-    def notice(paragraph: Column, number: Column) -> Column:
+    def notice(lines: Column, span: Column) -> Column:
         def judge(grams: Column) -> Column:
-            return _let(classify(grams), lambda guess: confirm(number, grams, guess))
+            return _let(classify(grams), lambda guess: confirm(span, grams, guess))
 
+        paragraph = F.array_join(F.transform(F.sequence(span["first"], span["last"]), lambda at: lines[at]), " ")
         return _let(_grams(paragraph, lambda gram: weights_of(gram).isNotNull()), judge)
 
+    def scan(lines: Column) -> Column:
+        def notices(spans: Column) -> Column:
+            judged = F.array_compact(F.transform(spans, lambda span: notice(lines, span)))
+            return _let(judged, lambda found: _without_fragments(found, min_similarity))
+
+        return F.flatten(F.transform(_wrapped_spans(lines), notices))
+
     def summary(notices: Column) -> Column:
         return F.struct(F.array_sort(F.array_distinct(notices["family"])).alias("licences"), notices.alias("notices"))
 
-    found = F.array_compact(F.transform(F.split(F.coalesce("text", F.lit("")), separator), notice))
+    found = _let(F.split(F.coalesce("text", F.lit("")), separator), scan)
     return with_fields(docs, _let(found, summary), ["licences", "notices"])
 
 
+def _wrapped_spans(lines: Column) -> Column:
+    """For each run of lines up to a sentence's end or a line without words: the span of all, and that of each."""
+
+    def is_blank(at: Column) -> Column:
+        return ~F.coalesce(F.get(lines, at), F.lit("")).rlike(r"[\p{L}\p{N}]")
+
+    def ends_run(at: Column) -> Column:
+        return is_blank(at) | is_blank(at + 1) | lines[at].rlike(_SENTENCE_END)
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    def spans(first: Column, last: Column) -> Column:
+        each = F.transform(F.sequence(first, last), lambda at: span(at, at))
+        return F.when(first == last, each).otherwise(F.concat(F.array(span(first, last)), each))
+
+    def runs(ends: Column) -> Column:
+        return F.transform(ends, lambda last, number: spans(F.coalesce(F.get(ends, number - 1) + 1, F.lit(0)), last))
+
+    return _let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), ends_run), runs)
+
+
+def _without_fragments(notices: Column, min_similarity: float) -> Column:
+    """The notices of one run of lines, each told once. That of the whole run comes first, if there is one."""
+    whole = F.get(notices, 0)
+
+    def is_line(notice: Column) -> Column:
+        return notice["paragraph_no"] == notice["last"]
+
+    def stands(notice: Column) -> Column:
+        told = F.exists(notices, lambda line: is_line(line) & whole["family"].isin(line["family"], F.lit(UNKNOWN)))
+        is_clear = (notice["probability"] >= _LONE_PROBABILITY) | (notice["similarity"] >= min_similarity)
+        is_guess = (notice["family"] == UNKNOWN) & ~((notice["predicted"] == UNKNOWN) & is_clear)
+        return ~F.when(is_line(notice), is_guess & ~is_line(whole) & (whole["family"] != UNKNOWN)).otherwise(told)
+
+    return F.transform(F.filter(notices, stands), lambda notice: notice.dropFields("last"))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Name a value within an expression. Spark would otherwise compute it again at every use inside a lambda."""
     return F.transform(F.array(value), lambda named: use(named))[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import textwrap
 
 import pytest
 
@@ -27,6 +28,23 @@ UNSEEN = {
     "Two Apache helicopters flew over the harbour.": [],
     "You need a fishing license for the lake, and all boats must be reserved.": [],
 }
+# Unlike the others, these are the licences' published words.
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    "option) any later version."
+)
+PUBLISHED = {
+    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met:",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+    'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "gpl": GNU_HEADER.format(""),
+    "lgpl": GNU_HEADER.format("Lesser "),
+    "agpl": GNU_HEADER.format("Affero "),
+}
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +66,23 @@ def test_every_paragraph_of_a_long_text_is_scanned(spark, model):
     assert all(notice.probability > 0.9 and notice.similarity == 1 for notice in row.notices)
 
 
+def test_a_hard_wrapped_licence_keeps_its_family(spark, model):
+    expected = {
+        newline.join(textwrap.wrap(text, width)): [family]
+        for family, text in PUBLISHED.items()
+        for width in (25, 40, 60, 70, 80)
+        for newline in ("\n", "\r\n", "\n * ")
+    }
+    scanned = with_licences(documents(spark, enumerate(expected)), model)
+    assert dict(scanned.select("text", "licences").collect()) == expected
+
+
+def test_wrapped_licences_that_follow_each_other_get_one_notice_each(spark, model):
+    lines = ["All rights reserved.", *textwrap.wrap(PUBLISHED["gpl"], 70), *textwrap.wrap(PUBLISHED["bsd"], 70)]
+    [row] = with_licences(documents(spark, [(1, "\n".join(lines))]), model).collect()
+    assert [notice[:2] for notice in row.notices] == [(0, "proprietary"), (1, "gpl"), (5, "bsd")]
+
+
 def test_a_prediction_that_no_template_confirms_is_unknown(spark, model):
     docs = documents(spark, [(1, "Permission is hereby granted, free of charge, to any person obtaining a copy")])
     [strict], [lenient] = (with_licences(docs, model, min_similarity).first().notices for min_similarity in (0.75, 0.4))
