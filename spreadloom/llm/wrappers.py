@@ -4,28 +4,39 @@ The pages of a host are aligned with one growing tree by simple tree matching (Y
 slot, whose text is the same from page to page is template; slots whose text varies are content. Rotating adverts,
 teasers and reader comments vary too, so the article is the part of the tree where varying prose gathers, less what
 the markup declares to be something else.
+
+Only a cohort of pages is aligned at a time. So that a text is constant wherever its other pages fall, texts are also
+counted over the whole host and over each of its layouts, by the labels on the way to their element.
 """
 
 from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spreadloom.llm.frames import arrow_schema, with_computed
+from spreadloom.llm.frames import arrow_schema, setting, stored, with_computed
 from spreadloom.llm.markup import HEADINGS, Page, parse_page
 from spreadloom.operators.joins import broadcast_if_small
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]+)"
 _EXTRACTED = "page_id long, url string, text string"
-# A cohort ends early when its parsed pages reach this size, which bounds a task's memory.
+_DIGEST = "layout long, headline long, keys array<long>, prose array<struct<head long, tail long, chars long>>"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Parsed pages of this size are aligned at a time, which bounds a task's memory. Each part has the whole host's counts.
 _COHORT_BYTES = 8 << 20
+# Layouts are told apart by their boxes down to this depth. Deeper ones mostly belong to the article.
+_LAYOUT_DEPTH = 3
 # Siblings with one label are repeats of one slot, except for the first few of those that mostly serve layout.
 _LAYOUT_LABELS, _LAYOUT_SLOTS = {"div", "td", "table"}, 8
 # Beyond so many kinds of children, the others are told apart by their tags alone.
@@ -49,32 +60,48 @@ def extract_main_text(pages: DataFrame, cohort_size: int = 64) -> DataFrame:
     article, gives an empty text. A page without a host, or alone on its host, is judged by its own structure. Copies
     of a page are each returned but count as one, so they do not make an article look constant.
 
-    Pages are parsed where they are read, and only their compressed trees are shuffled. A host's pages are dealt into
-    cohorts of about ``cohort_size`` that each induce the template, so no host is too large and every page takes part.
+    Pages are parsed twice where they are read: for hashes of their texts, which are counted over the whole host, and
+    for compressed trees. Only these are shuffled. The pages of a host's layout are dealt into cohorts of about
+    ``cohort_size`` that are each aligned, so no host is too large and every page takes part.
     """
     host = F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit(""))
     hosted = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), F.col("html").alias("text"))
-    sizes = hosted.groupBy("host").agg(F.ceil(F.count("*") / cohort_size).alias("n_cohorts"))
-    parsed = with_computed(hosted, _parse, "tree binary").drop("text")
-    draw = F.xxhash64("page_id", "url", "tree")
-    cohort = F.when(F.isnull("host"), draw).otherwise(F.pmod(draw, F.coalesce("n_cohorts", F.lit(1))))
-    dealt = parsed.join(broadcast_if_small(sizes.where("n_cohorts > 1")), "host", "left").select(
-        F.xxhash64("host", cohort).alias("cohort"), draw.alias("draw"), "page_id", "url", "tree"
-    )
+    draw = F.xxhash64("page_id", "url", "text")
+    hosted = hosted.withColumns({"draw": draw, "site": F.when(F.isnull("host"), draw).otherwise(F.xxhash64("host"))})
+
+    digests = with_computed(hosted.where("host IS NOT NULL"), _digest, _DIGEST, "site")
+    # The order of the draws, in which repeated rows too have a turn each.
+    turn = F.expr("shiftleft(shiftright(draw, 32), 32) | (xxhash64(monotonically_increasing_id()) & 4294967295)")
+    digests = digests.withColumn("turn", turn).drop("page_id", "url", "host", "text")
+    with setting(pages.sparkSession, _FREE_SHUFFLES, "true"):
+        digests = _with_witnesses(stored(digests, "page-digests"))
+        groups = broadcast_if_small(_layout_groups(digests, cohort_size))
+        tallies = _tallies(_with_cohorts(digests, groups))
+
+    parsed = with_computed(hosted, _parse, "layout long, tree binary", "site").drop("text")
+    dealt = _with_cohorts(parsed, groups).select("cohort", "draw", "site", "page_id", "url", "tree")
     schema = arrow_schema(_EXTRACTED)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _cohorts(row for batch in batches for row in batch.to_pylist()):
-            texts = main_texts([row["page"] for row in rows])
+        for rows, counted in _cohorts(row for batch in batches for row in batch.to_pylist()):
+            texts = main_texts([row["page"] for row in rows], counted, rows[0]["site"])
             yield pa.RecordBatch.from_pylist([row | {"text": text} for row, text in zip(rows, texts)], schema)
 
-    return dealt.repartition("cohort").sortWithinPartitions("cohort", "draw").mapInArrow(extract, _EXTRACTED)
+    # Tallies have no draw, so they come before their cohort's pages.
+    together = dealt.unionByName(tallies, allowMissingColumns=True)
+    return together.repartition("cohort").sortWithinPartitions("cohort", "draw").mapInArrow(extract, _EXTRACTED)
+
 
+def main_texts(pages: list[Page], tallies: Mapping[int, Tally] | None = None, site: int = 0) -> list[str]:
+    """Induce the template of some pages of one host, and return the article of each.
 
-def main_texts(pages: list[Page]) -> list[str]:
-    """Induce the template of some pages of one host, and return the article of each."""
-    template = Node("body")
-    fitted = [_FittedPage(page, template) for page in pages]
+    ``tallies`` tell of all pages of the host, by keys that derive from its hash ``site``.
+    """
+    template, tallies = Node("body"), tallies or {}
+    # A few pages that agree say little if their layout has others.
+    is_whole = tallies.get(site, Tally()).in_group <= len(pages)
+    quorum = _MIN_WITNESSES if is_whole else _MIN_WITNESSES_IN_PROSE
+    fitted = [_FittedPage(page, template, tallies, site, quorum) for page in pages]
     seen: set[str] = set()
     witnesses = [page for page in fitted if page.testify(seen)]
     for page in witnesses:
@@ -82,6 +109,13 @@ def main_texts(pages: list[Page]) -> list[str]:
     return [page.article() for page in fitted]
 
 
+class Tally(NamedTuple):
+    """How many pages, copies aside, have a path or a text at a path: on the host, and in the page's layout group."""
+
+    on_host: int = 0
+    in_group: int = 0
+
+
 @dataclass(eq=False)
 class Node:
     """A node of one page's outline, with the ``elements`` that it stands for, or a slot of the template."""
@@ -121,8 +155,11 @@ def match_trees(one: Node, other: Node) -> tuple[int, tuple]:
 class _FittedPage:
     """A page whose elements each have a slot in the template."""
 
-    def __init__(self, page: Page, template: Node):
-        self.page = page
+    def __init__(self, page: Page, template: Node, tallies: Mapping[int, Tally], site: int, quorum: int):
+        self.page, self.tallies, self.quorum = page, tallies, quorum
+        self.paths = _paths(page, site)
+        keys = {(element, text): _hash(text, self.paths[element]) for element, text, _ in page.blocks}
+        self.recurring = {block: tallies[key] for block, key in keys.items() if key in tallies}
         self.furniture = page.furniture()
         self.slots = [template] * len(page.parents)
         outline = _outline(page)
@@ -226,8 +263,16 @@ class _FittedPage:
         return within
 
     def _varies(self, element: int, text: str) -> bool:
-        slot = self.slots[element]
-        return slot.pages_by_text[text] < max(_MIN_WITNESSES, _CONSTANT_SHARE * slot.n_pages)
+        return not self._is_constant(element, text, _MIN_WITNESSES, element)
+
+    def _is_constant(self, element: int, text: str, needed: int, among: int) -> bool:
+        """Whether nearly all pages with the element ``among`` have the text: on the host, in the layout or the slot."""
+        if (element, text) in self.recurring:
+            counts = zip(self.recurring[element, text], self.tallies.get(self.paths[among], Tally()))
+            if any(n_texts >= max(needed, _CONSTANT_SHARE * n_pages) for n_texts, n_pages in counts):
+                return True
+        in_slot = self.slots[element].pages_by_text[text]
+        return in_slot >= max(needed, self.quorum, _CONSTANT_SHARE * self.slots[among].n_pages)
 
     def _varying_prose(self) -> Counter[int]:
         """For each container, the characters outside links in its blocks. Text that pages share counts less."""
@@ -236,7 +281,8 @@ class _FittedPage:
         n_blocks = Counter(element for element, _, _ in page.blocks)
         for element, text, links in page.blocks:
             if not self.furniture[element] and self._varies(element, text):
-                tag, sharing = page.tag(element), max(self.slots[element].pages_by_text[text], 1)
+                on_host = self.recurring.get((element, text), Tally()).on_host
+                tag, sharing = page.tag(element), max(self.slots[element].pages_by_text[text], on_host, 1)
                 has_lines = tag != "p" and n_blocks[element] > 1
                 holds_blocks = has_lines or element in containers or tag in ("article", "main")
                 weights[element if holds_blocks else page.parents[element]] += (len(text) - links) / sharing
@@ -257,7 +303,7 @@ class _FittedPage:
         if is_box and slot.n_pages >= _MIN_WITNESSES_IN_PROSE and slot.repeated_chars > _ROTATING_SHARE * slot.chars:
             return False
         needed = _MIN_WITNESSES_IN_PROSE if heads_article or len(slot.pages_by_text) > 1 else _MIN_WITNESSES
-        return slot.pages_by_text[text] < max(needed, _CONSTANT_SHARE * self.slots[parent].n_pages)
+        return not self._is_constant(element, text, needed, parent)
 
 
 def _ends(text: str) -> tuple[str, str]:
@@ -283,21 +329,116 @@ def _outline(page: Page) -> Node:
     return nodes[0]
 
 
-def _parse(htmls: pa.Array) -> dict[str, list[bytes]]:
-    compressor = zstandard.ZstdCompressor(level=1)
-    trees = (json.dumps(vars(parse_page(html or "")), ensure_ascii=False) for html in htmls.to_pylist())
-    return {"tree": [compressor.compress(tree.encode()) for tree in trees]}
+def _hash(text: str, seed: int) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed % 2**64) - 2**63
 
 
-def _cohorts(rows: Iterable[dict]) -> Iterator[list[dict]]:
+def _paths(page: Page, site: int) -> list[int]:
+    """For each element, a hash of the labels that lead to it, which is the same in every cohort."""
+    paths = [site]
+    for parent, label in zip(page.parents[1:], page.labels[1:]):
+        paths.append(_hash(f" {label}", paths[parent]))
+    return paths
+
+
+def _layout(page: Page, paths: list[int]) -> int:
+    """A hash of the page's outer boxes, whatever paragraphs and lists they hold."""
+    depths, boxes = [0], Counter()
+    for parent, label, path in zip(page.parents[1:], page.labels[1:], paths[1:]):
+        depths.append(depths[parent] + 1)
+        if depths[-1] <= _LAYOUT_DEPTH and label not in _PARTS and label not in HEADINGS:
+            boxes[path] = min(boxes[path] + 1, _LAYOUT_SLOTS if label in _LAYOUT_LABELS and not parent else 1)
+    return _hash(str(sorted(boxes.items())), paths[0])
+
+
+def _digest(htmls: pa.Array, sites: pa.Array) -> dict[str, list]:
+    """Hashes of each page's layout, its headline, its paths and texts (``keys``), and the ends of its prose."""
+    digests: dict[str, list] = {"layout": [], "headline": [], "keys": [], "prose": []}
+    for html, site in zip(htmls.to_pylist(), sites.to_pylist()):
+        page = parse_page(html or "")
+        paths, furniture = _paths(page, site), page.furniture()
+        keys, prose, titles = {site}, {}, []
+        for element, text, links in page.blocks:
+            if not furniture[element] or page.tag(element) in HEADINGS:
+                keys.update((_hash(text, paths[element]), paths[element], paths[page.parents[element]]))
+            if not furniture[element]:
+                prose[text] = len(text) - links
+            if page.tag(element) == "h1" or (page.tag(element) == "h2" and not furniture[element]):
+                titles.append(text)
+        digests["layout"].append(_layout(page, paths))
+        digests["headline"].append(_hash("\n".join(titles) or next(iter(prose), ""), site))
+        digests["keys"].append(list(keys))
+        digests["prose"].append([(*(_hash(end, site) for end in _ends(text)), n) for text, n in prose.items()])
+    return digests
+
+
+def _parse(htmls: pa.Array, sites: pa.Array) -> dict[str, list]:
+    compressor = zstandard.ZstdCompressor(level=1)
+    layouts, trees = [], []
+    for html, site in zip(htmls.to_pylist(), sites.to_pylist()):
+        page = parse_page(html or "")
+        layouts.append(_layout(page, _paths(page, site)))
+        trees.append(compressor.compress(json.dumps(vars(page), ensure_ascii=False).encode()))
+    return {"layout": layouts, "tree": trees}
+
+
+def _with_witnesses(digests: DataFrame) -> DataFrame:
+    """Add whether each page is a ``witness``, and not all but a copy of its host's pages that have an earlier turn."""
+    total = F.expr("aggregate(prose.chars, 0L, (total, chars) -> total + chars)")
+    blocks = digests.withColumn("total", total).select("turn", "total", F.posexplode("prose"))
+    ends = blocks.selectExpr("turn", "total", "pos", "col.chars", "explode(array(col.head, col.tail)) AS edge")
+    shared = ends.groupBy("edge").agg(F.min("turn").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    old = ends.join(broadcast_if_small(shared.drop("n")), "edge").where("earliest < turn")
+    old = old.drop("edge", "earliest").distinct().groupBy("turn", "total").agg(F.sum("chars").alias("old"))
+    copies = old.where(F.col("total") - F.col("old") < F.least(_NEW_SHARE * F.col("total"), F.lit(_NEW_CHARS)))
+    marked = digests.join(broadcast_if_small(copies.selectExpr("turn", "false AS witness")), "turn", "left")
+    return marked.fillna(True, "witness").drop("prose")
+
+
+def _layout_groups(digests: DataFrame, cohort_size: int) -> DataFrame:
+    """The ``group`` of each ``layout`` and the group's ``n_cohorts``, unless it is the host's main group and has one.
+
+    A layout with too few different articles to show its template joins the one that has most, in the main group.
+    """
+    n_articles = F.count_distinct(F.when(F.col("witness"), F.col("headline"))).alias("n_articles")
+    layouts = stored(digests.groupBy("site", "layout").agg(F.count("*").alias("n_pages"), n_articles), "layouts")
+    mains = layouts.groupBy("site").agg(F.max(F.struct("n_articles", "layout"))["layout"].alias("main"))
+    is_apart = (F.col("n_articles") >= _MIN_WITNESSES_IN_PROSE) & (F.col("layout") != F.col("main"))
+    group = F.when(is_apart, F.col("layout")).otherwise(F.col("site"))
+    grouped = layouts.join(broadcast_if_small(mains), "site").withColumn("group", group)
+    sizes = grouped.groupBy("site", "group").agg(F.ceil(F.sum("n_pages") / cohort_size).alias("n_cohorts"))
+    sizes = sizes.where((F.col("n_cohorts") > 1) | (F.col("group") != F.col("site"))).drop("site")
+    return grouped.join(broadcast_if_small(sizes), "group").select("layout", "group", "n_cohorts")
+
+
+def _with_cohorts(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = rows.join(groups, "layout", "left").withColumn("group", F.coalesce("group", "site"))
+    return grouped.withColumn("cohort", F.xxhash64("group", F.pmod("draw", F.coalesce("n_cohorts", F.lit(1)))))
+
+
+def _tallies(digests: DataFrame) -> DataFrame:
+    """For each ``cohort``, the ``tally`` over all cohorts of each ``key`` that its pages have and that recurs."""
+    keys = digests.select("group", "cohort", "witness", F.explode("keys").alias("key"))
+    recurring = keys.where("witness").groupBy("key").agg(F.count("*").alias("on_host")).where("on_host > 1")
+    used = keys.join(broadcast_if_small(recurring), "key").groupBy("group", "cohort", "key", "on_host")
+    used = stored(used.agg(F.count_if("witness").alias("n")), "cohort-keys")
+    totals = used.groupBy("group", "key").agg(F.sum("n").alias("in_group"))
+    tallied = used.join(broadcast_if_small(totals), ["group", "key"])
+    return tallied.select("cohort", "key", F.struct(*Tally._fields).alias("tally"))
+
+
+def _cohorts(rows: Iterable[dict]) -> Iterator[tuple[list[dict], dict[int, Tally]]]:
     decompressor = zstandard.ZstdDecompressor()
-    members, size = [], 0
-    for row in rows:
-        if members and (row["cohort"] != members[0]["cohort"] or size > _COHORT_BYTES):
-            yield members
-            members, size = [], 0
-        tree = decompressor.decompress(row.pop("tree"))
-        members.append(row | {"page": Page(**json.loads(tree))})
-        size += len(tree) + 1024
-    if members:
-        yield members
+    for _, cohort in groupby(rows, itemgetter("cohort")):
+        members, size, tallies = [], 0, {}
+        for row in cohort:
+            if row["tally"]:
+                tallies[row["key"]] = Tally(**row["tally"])
+                continue
+            if size > _COHORT_BYTES:
+                yield members, tallies
+                members, size = [], 0
+            tree = decompressor.decompress(row.pop("tree"))
+            members.append(row | {"page": Page(**json.loads(tree))})
+            size += len(tree) + 1024
+        yield members, tallies

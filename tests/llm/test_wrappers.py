@@ -177,6 +177,23 @@ def test_a_large_host_is_split_and_odd_pages_each_get_a_row(spark):
     assert extract_main_text(documents(spark, [], PAGES)).collect() == []
 
 
+@pytest.mark.parametrize("cohort_size", [1, 16])
+def test_a_rare_layout_of_a_large_host_loses_its_template_in_cohorts_of_any_size(spark, cohort_size):
+    common, rare = list(zip(*site("meaningless classes", 200))), list(zip(*site("bare divs", 208)))[200:]
+    rows = [(at, f"http://big.example.org/{at}", *pair) for at, pair in enumerate(common + rare)]
+    rows += [(at, f"http://copies.example.org/{at}", *next(zip(*site("semantic", 1)))) for at in range(40)] * 2
+    result = extract_main_text(documents(spark, [row[:3] for row in rows], PAGES), cohort_size)
+    assert_same_rows(result, [(page_id, url, text) for page_id, url, _, text in rows])
+
+
+def test_pages_too_long_to_be_aligned_together_lose_their_template(spark):
+    pages, articles = site("bare divs", 7)
+    legal = f"<div><p>{prose(100, -7) * 4500}</p></div>"
+    rows = [(at, "http://long.example.org", page + legal) for at, page in enumerate(pages)]
+    result = extract_main_text(documents(spark, rows, PAGES))
+    assert_same_rows(result.selectExpr("page_id", "left(text, 2000)"), list(enumerate(articles)))
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     expected = []
     for page_id, url, page in corpus_table(spark, sample_dir, "pages").collect():
