@@ -47,7 +47,7 @@ _CONSTANT_SHARE = 0.9
 # Pages that must agree before text within the article is template: in a slot of its own, and among varying text.
 _MIN_WITNESSES, _MIN_WITNESSES_IN_PROSE = 2, 6
 _MAX_LINK_SHARE = 0.7
-# A box with one text per page, of which this share was on an earlier page too, is filled from a stock of notices.
+# A box with one text per page, of which this share stood under another article too, draws on a stock of notices.
 _ROTATING_SHARE = 0.25
 # Elements that hold a part of an article, never all of it.
 _PARTS = set("blockquote dd dl figure li ol p pre section table tbody tr ul".split())
@@ -106,7 +106,8 @@ def main_texts(pages: list[Page], tallies: Mapping[int, Tally] | None = None, si
     witnesses = [page for page in fitted if page.testify(seen)]
     for page in witnesses:
         page.weigh()
-    return [page.article() for page in fitted]
+    _find_stocks(witnesses)
+    return ["\n".join(text for _, text in page.article()) for page in fitted]
 
 
 class Tally(NamedTuple):
@@ -114,6 +115,7 @@ class Tally(NamedTuple):
 
     on_host: int = 0
     in_group: int = 0
+    headlines_differ: bool = False
 
 
 @dataclass(eq=False)
@@ -129,6 +131,7 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     repeated_chars: int = 0
+    stock: set[str] = field(default_factory=set)
     varying_prose: float = 0.0
 
 
@@ -207,22 +210,28 @@ class _FittedPage:
         for slot, weight in heaviest.items():
             slot.varying_prose += weight / slot.n_pages
 
-    def article(self) -> str:
+    def article(self) -> list[tuple[int, str]]:
         page, prose = self.page, self._varying_prose()
         container = self._container(prose)
         if container is None:
-            return ""
+            return []
         headline = self._headline_beside(container)
         within = self._region(container, headline, prose)
         content = [(element, text) for element, text, _ in page.blocks if self._is_content(element, text, within)]
         inside = [at for at, (element, _) in enumerate(content) if within[element]]
         if not inside:
-            return ""
+            return []
         # The headline and a lead often stand just before the element that holds the body.
         headlines = [at for at in range(inside[-1] + 1) if page.tag(content[at][0]) == "h1"]
         headlines = headlines or [at for at in range(inside[0]) if content[at][0] == headline]
         lead = range(headlines[-1], inside[0]) if headlines else ()
-        return "\n".join(content[at][1] for at in (*lead, *inside))
+        return [content[at] for at in (*lead, *inside)]
+
+    def may_rotate(self, element: int) -> bool:
+        """Whether the element is a box with one text per page, much of which repeats."""
+        slot, tag = self.slots[element], self.page.tag(element)
+        is_box = (tag == "div" or (tag == "p" and slot.label != tag)) and slot.n_blocks <= slot.n_pages
+        return is_box and slot.n_pages >= _MIN_WITNESSES_IN_PROSE and slot.repeated_chars > _ROTATING_SHARE * slot.chars
 
     def _container(self, prose: Counter[int]) -> int | None:
         """The element in whose slot the host's pages have the most varying prose, if they have any."""
@@ -268,7 +277,7 @@ class _FittedPage:
     def _is_constant(self, element: int, text: str, needed: int, among: int) -> bool:
         """Whether nearly all pages with the element ``among`` have the text: on the host, in the layout or the slot."""
         if (element, text) in self.recurring:
-            counts = zip(self.recurring[element, text], self.tallies.get(self.paths[among], Tally()))
+            counts = zip(self.recurring[element, text][:2], self.tallies.get(self.paths[among], Tally()))
             if any(n_texts >= max(needed, _CONSTANT_SHARE * n_pages) for n_texts, n_pages in counts):
                 return True
         in_slot = self.slots[element].pages_by_text[text]
@@ -299,13 +308,37 @@ class _FittedPage:
             return False
         if tag not in HEADINGS and slot.link_chars > _MAX_LINK_SHARE * slot.chars:
             return False
-        is_box = (tag == "div" or (tag == "p" and slot.label != tag)) and slot.n_blocks <= slot.n_pages
-        if is_box and slot.n_pages >= _MIN_WITNESSES_IN_PROSE and slot.repeated_chars > _ROTATING_SHARE * slot.chars:
+        if text in slot.stock or (slot.stock and self.recurring.get((element, text), Tally()).headlines_differ):
             return False
         needed = _MIN_WITNESSES_IN_PROSE if heads_article or len(slot.pages_by_text) > 1 else _MIN_WITNESSES
         return not self._is_constant(element, text, needed, parent)
 
 
+def _find_stocks(witnesses: list[_FittedPage]) -> None:
+    """Give each slot of rotating notices the texts that recur in it under different articles.
+
+    Copies that differ in their comments repeat a lead or a body too. They are known by opening alike, or by having
+    much other text in common.
+    """
+    company: dict[tuple[Node, str], set[str]] = {}
+    repeats: dict[Node, list[str]] = {}
+    for page in witnesses:
+        if not any(page.may_rotate(element) for element, _, _ in page.page.blocks if not page.furniture[element]):
+            continue
+        blocks = page.article()
+        opening = next((text for element, text in blocks if not page.may_rotate(element)), None)
+        for slot, text in {(page.slots[element], text) for element, text in blocks if page.may_rotate(element)}:
+            others = {other for _, other in blocks} - {text}
+            earlier = company.setdefault((slot, text), set())
+            is_new = sum(map(len, others & earlier)) < min(sum(map(len, others)) / 2, _NEW_CHARS)
+            if earlier and is_new and opening not in earlier:
+                repeats.setdefault(slot, []).append(text)
+            earlier |= others
+    for slot, texts in repeats.items():
+        if sum(map(len, texts)) > _ROTATING_SHARE * slot.chars:
+            slot.stock = set(texts)
+
+
 def _ends(text: str) -> tuple[str, str]:
     return text[:24], text[-24:]
 
@@ -418,11 +451,14 @@ def _with_cohorts(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _tallies(digests: DataFrame) -> DataFrame:
     """For each ``cohort``, the ``tally`` over all cohorts of each ``key`` that its pages have and that recurs."""
-    keys = digests.select("group", "cohort", "witness", F.explode("keys").alias("key"))
+    keys = digests.select("group", "cohort", "witness", "headline", F.explode("keys").alias("key"))
     recurring = keys.where("witness").groupBy("key").agg(F.count("*").alias("on_host")).where("on_host > 1")
     used = keys.join(broadcast_if_small(recurring), "key").groupBy("group", "cohort", "key", "on_host")
-    used = stored(used.agg(F.count_if("witness").alias("n")), "cohort-keys")
-    totals = used.groupBy("group", "key").agg(F.sum("n").alias("in_group"))
+    headline = F.when(F.col("witness"), F.col("headline"))
+    used = used.agg(F.count_if("witness").alias("n"), F.min(headline).alias("low"), F.max(headline).alias("high"))
+    used = stored(used, "cohort-keys")
+    differ = F.expr("coalesce(min(low) < max(high), false) AS headlines_differ")
+    totals = used.groupBy("group", "key").agg(F.sum("n").alias("in_group"), differ)
     tallied = used.join(broadcast_if_small(totals), ["group", "key"])
     return tallied.select("cohort", "key", F.struct(*Tally._fields).alias("tally"))
 

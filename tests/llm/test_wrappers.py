@@ -118,6 +118,25 @@ def test_edited_copies_of_a_page_keep_their_unchanged_blocks():
     assert extracted(*[page.replace(word, edit) for edit in edits]) == [article.replace(word, edit) for edit in edits]
 
 
+@pytest.mark.parametrize("markup", ["<p class='lead'>{}</p><p>{}</p>", "<p>{}</p><div>{}</div>"])
+def test_copies_with_their_own_comments_do_not_turn_a_lead_or_a_body_into_a_notice(markup):
+    pages, articles = [], []
+    for number in range(63):
+        story = number if number % 3 else 0
+        title, *body = prose(5, 10 * story), prose(30, 10 * story + 1), prose(150, 10 * story + 2)
+        comments = f"<div class='qa'><p>{prose(70, -number - 1)}</p></div>"
+        pages.append(f"<article><h1>{title}</h1>{markup.format(*body)}</article>{comments}")
+        articles.append("\n".join([title, *body]))
+    assert extracted(*pages) == articles
+
+
+def test_a_text_seen_once_stays_in_a_box_of_rotating_notices():
+    pages, articles = site("rotating notice", 12)
+    own = prose(12, -77)
+    pages[0] = pages[0].replace(prose(12, -50), own)
+    assert extracted(*pages) == [f"{articles[0]}\n{own}", *articles[1:]]
+
+
 def test_a_short_article_is_found_beside_far_longer_template_text():
     pages, articles = site("table", 8)
     assert extracted(*[f"{page}<div><p>{prose(3000, 1)}</p></div>" for page in pages]) == articles
