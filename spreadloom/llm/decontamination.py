@@ -23,6 +23,7 @@ from spreadloom.operators.joins import broadcast_if_small
 MATCH, MISMATCH, GAP = 2, -1, -1
 # A filter of benchmark hashes never takes more than 32 MB. A fuller one lets more rows on to the exact join.
 _MAX_FILTER_CELLS = 1 << 22
+_PASSAGES = "doc_id long, key long, offset long, words array<long>, hits array<struct<pos long, gram long>>"
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,10 @@ class Sensitivity:
     sure_words: int = 25
     # It also reaches the score of so many verbatim words. Shorter items must be verbatim.
     min_words: int = 8
+    # So many verbatim words in a row are a copy whatever the item's length, if none lies in a boilerplate phrase.
+    run_words: int = 13
+    # Such a phrase has this many words, and stands in more than max_items_per_seed items.
+    phrase_words: int = 8
 
 
 def find_copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
@@ -49,22 +54,25 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity
     Columns: ``doc_id``, ``key``, ``item_id``, the Smith-Waterman ``score``, its share ``similarity`` of a verbatim
     copy's, and the document's word range [``start``, ``stop``). Items with the same words count as one, under their
     least id. Null texts and items that are shorter than a seed match nothing. Repeated rows are reported once.
+    A word-for-word excerpt of ``run_words`` is a copy too, however small a share of its item it is.
 
     The texts are read twice and never shuffled; only passages around seeds are, and equal ones are aligned once.
     """
     width = sensitivity.seed_words
-    coded = with_computed(
-        benchmark.select("item_id", "text"), partial(_code_items, width=width), "words array<long>, grams array<long>"
-    )
-    distinct = coded.where("size(grams) > 0").groupBy("words", "grams").agg(F.min("item_id").alias("item_id"))
+    widths = {"grams": width, "phrases": sensitivity.phrase_words, "excerpts": sensitivity.run_words}
+    ddl = ", ".join(f"{name} array<long>" for name in ("words", *widths))
+    coded = with_computed(benchmark.select("item_id", "text"), partial(_code_items, widths=widths), ddl)
+    distinct = coded.where("size(grams) > 0").groupBy("words", *widths).agg(F.min("item_id").alias("item_id"))
     items = stored(distinct.selectExpr("*", "xxhash64(words) AS item", "size(words) AS length"), "benchmark-items")
-    seeds = stored(_rare_seeds(docs, items, sensitivity), "seeds")
+    seeds = _rare_seeds(docs, items, sensitivity).withColumn("is_excerpt", F.lit(False))
+    seeds = stored(seeds.unionByName(_excerpts(items, sensitivity).withColumn("is_excerpt", F.lit(True))), "seeds")
 
     # Gaps cost half of what a match earns, so a copy is at most twice as long as its item.
     margin = 2 * (items.agg(F.max("length")).first()[0] or 0)
-    cut = partial(_cut_passages, width=width, margin=margin, may_be_seed=_hash_filter(seeds, "gram"))
+    may_be_seed = _hash_filter(seeds, "gram")
+    cut = partial(_cut_passages, widths=(width, sensitivity.run_words), margin=margin, may_be_seed=may_be_seed)
     keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
-    passages = map_slices(keyed, cut, "doc_id long, key long, offset long, words array<long>, hits map<long, long>")
+    passages = map_slices(keyed, cut, _PASSAGES)
     passages = stored(passages.withColumn("passage", F.xxhash64("words")), "seeded-passages")
 
     copies = stored(_align_candidates(passages, seeds, items, sensitivity), "aligned-passages")
@@ -135,14 +143,28 @@ def _rare_seeds(docs: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
     return ranked.where(rare | (F.col("rank") <= sensitivity.min_seeds)).select("gram", "item", "length")
 
 
+def _excerpts(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """``gram``, ``item`` and ``length`` for the runs of words that touch no boilerplate. They need no rare word."""
+    placed = items.select("item", "length", F.posexplode(F.arrays_zip("phrases", "excerpts")))
+    placed = placed.selectExpr("item", "length", "pos", "col.phrases AS phrase", "col.excerpts AS gram")
+    uses = placed.select("phrase", "item").distinct().groupBy("phrase").count()
+    common = broadcast_if_small(uses.where(F.col("count") > sensitivity.max_items_per_seed))
+    in_item = Window.partitionBy("item").orderBy("pos")
+    touching = F.count("count").over(in_item.rowsBetween(1 - sensitivity.phrase_words, sensitivity.run_words - 1))
+    marked = placed.join(common, "phrase", "left").withColumn("n_common", touching)
+    return marked.where("gram IS NOT NULL AND n_common = 0").select("gram", "item", "length").distinct()
+
+
 def _align_candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Align each distinct passage with each item that it shares a seed with, around those seeds."""
-    hits = passages.select("passage", F.explode("hits").alias("pos", "gram")).join(broadcast_if_small(seeds), "gram")
+    hits = passages.select("passage", F.inline("hits")).join(broadcast_if_small(seeds), "gram")
     candidates = hits.groupBy("passage", "item").agg(
-        F.expr("int(greatest(min(pos - 2 * length), 0)) AS low"), F.expr("int(max(pos + 2 * length)) AS high")
+        F.expr("int(greatest(min(pos - 2 * length), 0)) AS low"),
+        F.expr("int(max(pos + 2 * length)) AS high"),
+        F.expr("bool_or(is_excerpt) AS has_excerpt"),
     )
     around = candidates.join(passages.select("passage", "words").distinct(), "passage").selectExpr(
-        "passage", "item", "low", "slice(words, low + 1, high - low) AS around"
+        "passage", "item", "low", "has_excerpt", "slice(words, low + 1, high - low) AS around"
     )
 
     def align(item_words: pa.Array, passage_words: pa.Array) -> pa.Array:
@@ -154,7 +176,8 @@ def _align_candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame, s
     aligned = with_fields(around.join(items, "item"), alignment, ["score", "start", "stop"])
     length = F.col("length")
     needed = F.least(length * sensitivity.min_similarity, F.lit(sensitivity.sure_words))
-    copies = aligned.where(F.col("score") >= MATCH * F.greatest(needed, F.least(length, F.lit(sensitivity.min_words))))
+    is_close = F.col("score") >= MATCH * F.greatest(needed, F.least(length, F.lit(sensitivity.min_words)))
+    copies = aligned.where(is_close | F.col("has_excerpt"))
     similarity = f"score / ({MATCH} * length) AS similarity"
     return copies.selectExpr("passage", "item_id", "score", similarity, "low + start AS start", "low + stop AS stop")
 
@@ -189,13 +212,13 @@ def _grams(words: Words, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np
     return starts, window_hashes(hashes.view(np.uint64), width).view(np.int64)[starts]
 
 
-def _code_items(texts: pa.Array, width: int) -> dict[str, pa.Array]:
+def _code_items(texts: pa.Array, widths: dict[str, int]) -> dict[str, pa.Array]:
     words, hashes = _plain_words(texts)
-    starts, grams = _grams(words, hashes, width)
-    return {
-        "words": pa.ListArray.from_arrays(words.bounds, hashes),
-        "grams": pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), grams),
-    }
+    coded = {"words": pa.ListArray.from_arrays(words.bounds, hashes)}
+    for name, width in widths.items():
+        starts, grams = _grams(words, hashes, width)
+        coded[name] = pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), grams)
+    return coded
 
 
 def _count_words(rows: pa.RecordBatch, may_be_wanted: Callable) -> dict[str, np.ndarray]:
@@ -205,21 +228,24 @@ def _count_words(rows: pa.RecordBatch, may_be_wanted: Callable) -> dict[str, np.
     return {"word": words, "n": counts}
 
 
-def _cut_passages(rows: pa.RecordBatch, width: int, margin: int, may_be_seed: Callable) -> dict:
-    """The stretches within ``margin`` words of a seed, each with its ``hits`` from position to n-gram."""
+def _cut_passages(rows: pa.RecordBatch, widths: tuple[int, ...], margin: int, may_be_seed: Callable) -> dict:
+    """The stretches within ``margin`` words of a seed, each with its ``hits``: a position and an n-gram."""
     words, hashes = _plain_words(rows["text"])
-    starts, grams = _grams(words, hashes, width)
-    is_hit = may_be_seed(grams)
-    hits, owners = starts[is_hit], words.owners[starts[is_hit]]
+    starts, grams = map(np.concatenate, zip(*(_grams(words, hashes, width) for width in widths)))
+    found = np.flatnonzero(may_be_seed(grams))
+    found = found[np.argsort(starts[found], kind="stable")]
+    hits, owners = starts[found], words.owners[starts[found]]
     lows, highs = np.maximum(hits - margin, words.bounds[owners]), np.minimum(hits + margin, words.bounds[owners + 1])
     near = np.flatnonzero(words.covered(lows, highs))
     first, last = runs(near - np.arange(len(near)), words.owners[near])
     begins, owners = near[first], words.owners[near[first]]
     hit_bounds = np.append(np.searchsorted(hits, begins), len(hits))
+    positions = hits - np.repeat(begins, np.diff(hit_bounds))
+    placed = pa.StructArray.from_arrays([positions, grams[found]], ["pos", "gram"])
     return {
         "doc_id": rows["doc_id"].take(owners),
         "key": rows["key"].take(owners),
         "offset": begins - words.bounds[owners],
         "words": pa.ListArray.from_arrays(running_total(last - first + 1), hashes[near]),
-        "hits": pa.MapArray.from_arrays(hit_bounds, hits - np.repeat(begins, np.diff(hit_bounds)), grams[is_hit]),
+        "hits": pa.ListArray.from_arrays(hit_bounds, placed),
     }

@@ -60,6 +60,18 @@ def test_an_item_in_a_third_of_all_documents_keeps_its_seeds_and_boilerplate_fla
     ]
 
 
+def test_a_verbatim_excerpt_is_a_copy_whatever_the_length_of_its_item_unless_it_is_boilerplate(spark):
+    prompt, everyday = prose(15, -1), prose(13, -2).split()
+    items = [(item_id, f"{prompt} {prose(60, item_id)}") for item_id in range(30)]
+    items.append((30, f"{prose(30, 30)} {' '.join(everyday)} {prose(30, 31)}"))
+    own = prose(60, 4).split()
+    passages = [own[20:33], own[:24], everyday, own[20:32], [prompt, own[0]], sorted(everyday * 3000)]
+    rows = [(at, f"{prose(10, -at - 9)} {' '.join(words)} {prose(9, -3)}") for at, words in enumerate(passages)]
+    copies = decontamination.find_copies(documents(spark, rows), frame(spark, items, ITEMS))
+    found = copies.select("doc_id", "item_id", "start", "stop")
+    assert rows_of(found) == [(0, 4, 10, 23), (1, 4, 10, 34), (2, 30, 10, 23)]
+
+
 def test_odd_documents_and_items(spark):
     end_of_long_text = " ".join(dict(odd_rows())[-6].split()[-30:])
     items = [(1, None), (2, ""), (3, "one"), (None, prose(50, -7)), (5, end_of_long_text), *[(6, prose(50, -9))] * 2]
