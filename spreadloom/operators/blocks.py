@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spreadloom.functions.times import HOUR, WEEK, period_no
@@ -91,16 +91,16 @@ def separate_flooded(rows: DataFrame, series: Series) -> tuple[DataFrame, DataFr
 
     Only counts are shuffled to find out. Fewer than two blocks per task can be flooded, so their list is broadcast.
     """
-    spark, blocked, counted = rows.sparkSession, series.with_block(rows), Observation()
+    spark, blocked = rows.sparkSession, series.with_block(rows)
     most = 2 * shuffle_partitions(spark)
     sizes = blocked.groupBy(series.block_key).agg(F.count("*").alias("_size"))
-    large = sizes.observe(counted, F.sum("_size").alias("total")).where(F.col("_size") > _SMALL_BLOCK)
-    largest = large.orderBy(F.desc("_size")).limit(most).toArrow()
-    if len(largest):
-        largest = largest.filter(largest["_size"].to_numpy() > counted.get["total"] / most)
-    if not len(largest):
+    largest = sizes.where(F.col("_size") > _SMALL_BLOCK).orderBy(F.desc("_size")).limit(most)
+    # Not an Observation: after one, Spark 4.1 cannot serialise the session, and so no model just fitted in it.
+    totals = sizes.agg(F.sum("_size").alias("_total"))
+    found = totals.join(largest, F.col("_size") > F.col("_total") / most).toArrow()
+    if not len(found):
         return rows, None
-    flooded = F.broadcast(spark.createDataFrame(largest))
+    flooded = F.broadcast(spark.createDataFrame(found))
     calm, hot = (blocked.join(flooded, series.block_key, how) for how in ("left_anti", "left_semi"))
     return calm.select(*rows.columns), hot.select(*rows.columns)
 

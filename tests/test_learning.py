@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spreadloom.learning import direction, drift, policy, queries, regimes, regression, retraining, search
 from spreadloom.learning.features import HOLDOUT_START
 from spreadloom.learning.registry import latest_version, load_pipeline, new_version
+from spreadloom.operators.blocks import bar_series, separate_flooded
 from spreadloom.sources.landing import Landing
 from spreadloom.streaming.queries import stream_direction_scoring
 from tests.support import BARS, assert_same_rows, at, frame, rows_of
@@ -80,6 +81,13 @@ def test_a_classifier_without_history_knows_nothing(spark, tmp_path):
     assert [row[-1] for row in rows_of(scored)] == pytest.approx([0.5] * 8)
 
 
+def test_a_classifier_scores_in_a_session_that_has_looked_for_flooded_blocks(spark, tmp_path):
+    history = frame(spark.newSession(), trending_bars(200), BARS)
+    separate_flooded(history, bar_series())
+    scored = pandas_of(direction.train_and_score(history, str(tmp_path), holdout_start=at(150)))
+    assert len(scored) == 49 and scored.prob_up.between(0, 1, inclusive="neither").all()
+
+
 @pytest.mark.parametrize(("inputs", "label"), [(search.search_inputs, "up"), (regression.range_examples, "next_range")])
 def test_no_input_depends_on_a_later_bar(spark, inputs, label):
     early, everything = (inputs(frame(spark, trending_bars(minutes), BARS)).drop(label) for minutes in (520, 700))
