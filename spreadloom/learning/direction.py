@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadloom.learning.features import HOLDOUT_START, SHAPE_INPUTS, TREND_INPUTS, split_at, with_model_inputs
@@ -69,7 +69,20 @@ def _iterations(classifier: Model) -> int:
 
 def with_prob_up(model: PipelineModel, rows: DataFrame) -> DataFrame:
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, uncertain(probability).alias("prob_up"))
+    scored = _without_summary(rows.sparkSession, model).transform(rows)
+    return scored.select(*rows.columns, uncertain(probability).alias("prob_up"))
+
+
+def _without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """A copy of the model that can be sent to tasks from any session.
+
+    A training summary holds its session, which Spark 4.1 cannot serialise once it has seen an ``Observation``.
+    """
+    bare = model.copy()
+    for stage in bare.stages:
+        if getattr(stage, "hasSummary", False):
+            stage._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return bare
 
 
 def uncertain(probability: Column) -> Column:

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spreadloom.learning import direction, drift, policy, queries, regimes, regression, retraining, search
@@ -86,6 +86,8 @@ def test_a_classifier_scores_in_a_session_that_has_looked_for_flooded_blocks(spa
     separate_flooded(history, bar_series())
     scored = pandas_of(direction.train_and_score(history, str(tmp_path), holdout_start=at(150)))
     assert len(scored) == 49 and scored.prob_up.between(0, 1, inclusive="neither").all()
+    examples = direction.direction_examples(history)
+    assert len(direction.fit_classifier(examples, direction.BAR_INPUTS).transform(examples).collect()) == 198
 
 
 @pytest.mark.parametrize(("inputs", "label"), [(search.search_inputs, "up"), (regression.range_examples, "next_range")])
@@ -144,6 +146,14 @@ def test_the_searched_models_converge_and_the_kept_one_beats_a_coin_on_later_bar
     assert board[board.kept].holdout_log_loss.item() < math.log(2)
 
 
+def test_models_are_searched_in_a_session_whose_user_observes_metrics(spark, tmp_path):
+    history = frame(spark.newSession(), trending_bars(300), BARS)
+    history.observe(Observation(), F.count("*")).collect()
+    board = pandas_of(search.search_models(history, str(tmp_path), at(250), search.CANDIDATES[1:3], folds=1))
+    assert sorted(board.family) == ["forest", "logistic"] and board.log_loss.notna().all()
+    assert board[board.kept].holdout_examples.item() == 49
+
+
 def test_a_fit_that_reaches_its_cap_is_reported(spark):
     examples = direction.direction_examples(frame(spark, trending_bars(200), BARS))
     with pytest.warns(UserWarning, match="iteration cap"):
