@@ -128,7 +128,7 @@ def monthly_cost_percentiles(
 
     # Bands are about 0.4% wide, whatever the size and the sign of the costs.
     bands = Series(group, ("cost",), F.expr("floor(256 * signum(cost) * log1p(1e12 * abs(cost)))"))
-    costs, bands = split_flooded(costs, bands)
+    costs, bands, _ = split_flooded(costs, bands)
     ranked = with_earlier_sum(costs, bands, below=F.col("count"))
     sized = with_series_sum(ranked, bands, "quotes", F.col("count"))
 

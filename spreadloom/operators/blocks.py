@@ -6,6 +6,7 @@ work on blocks instead, and pass only a few rows per block on to a second, much
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -20,6 +21,8 @@ from spreadloom.session import materialize, shuffle_partitions
 
 # A block of fewer rows than this is never worth splitting.
 _SMALL_BLOCK = 2000
+# About how many rows one task sorts, however long the series are.
+_TASK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -70,24 +73,27 @@ def distinct_in_blocks(rows: DataFrame, series: Series) -> tuple[DataFrame, Seri
     Copies are neighbours once a block is sorted, so they are dropped in the shuffle that the caller needs anyway.
     """
     names = [name for name in rows.columns if name not in series.keys]
-    rows, series = split_flooded(rows, series, drop_copies=True)
+    rows, series, total = split_flooded(rows, series, drop_copies=True)
     repeats = [F.lag(name).over(series.within_block()).eqNullSafe(F.col(name)) for name in names]
-    marked = series.with_block(rows).withColumn("_copy", reduce(and_, repeats))
+    marked = _deal_blocks(rows, series, total).withColumn("_copy", reduce(and_, repeats))
     return marked.where("NOT _copy").drop("_copy", "_range"), replace(series, block=F.col("_block"))
 
 
-def split_flooded(rows: DataFrame, series: Series, drop_copies: bool = False) -> tuple[DataFrame, Series]:
-    """Cut the flooded blocks into even pieces. The rows of all other blocks are neither moved nor stored for it."""
-    calm, flooded = separate_flooded(rows, series)
+def split_flooded(rows: DataFrame, series: Series, drop_copies: bool = False) -> tuple[DataFrame, Series, int]:
+    """Cut the flooded blocks into even pieces, and tell how many rows came in.
+
+    The rows of all other blocks are neither moved nor stored for it.
+    """
+    calm, flooded, total = separate_flooded(rows, series)
     if flooded is None:
-        return rows, series
+        return rows, series, total
     pieces, _ = split_evenly(flooded.distinct() if drop_copies else flooded, series)
     block = series.block.cast("long") * _n_ranges(rows) + F.col("_range")
-    return calm.withColumn("_range", F.lit(0)).unionByName(pieces), replace(series, block=block)
+    return calm.withColumn("_range", F.lit(0)).unionByName(pieces), replace(series, block=block), total
 
 
-def separate_flooded(rows: DataFrame, series: Series) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary blocks, and those of blocks with more than half of a task's share, if there are any.
+def separate_flooded(rows: DataFrame, series: Series) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of ordinary blocks, those of blocks with over half of a task's share, if any, and the count of all.
 
     Only counts are shuffled to find out. Fewer than two blocks per task can be flooded, so their list is broadcast.
     """
@@ -96,13 +102,14 @@ def separate_flooded(rows: DataFrame, series: Series) -> tuple[DataFrame, DataFr
     sizes = blocked.groupBy(series.block_key).agg(F.count("*").alias("_size"))
     largest = sizes.where(F.col("_size") > _SMALL_BLOCK).orderBy(F.desc("_size")).limit(most)
     # Not an Observation: after one, Spark 4.1 cannot serialise the session, and so no model just fitted in it.
-    totals = sizes.agg(F.sum("_size").alias("_total"))
-    found = totals.join(largest, F.col("_size") > F.col("_total") / most).toArrow()
-    if not len(found):
-        return rows, None
+    totals = sizes.agg(F.expr("coalesce(sum(_size), 0) AS _total"))
+    found = totals.join(largest, F.col("_size") > F.col("_total") / most, "left").toArrow()
+    total = found["_total"][0].as_py()
+    if found["_size"].null_count:
+        return rows, None, total
     flooded = F.broadcast(spark.createDataFrame(found))
     calm, hot = (blocked.join(flooded, series.block_key, how) for how in ("left_anti", "left_semi"))
-    return calm.select(*rows.columns), hot.select(*rows.columns)
+    return calm.select(*rows.columns), hot.select(*rows.columns), total
 
 
 def split_evenly(rows: DataFrame, series: Series) -> tuple[DataFrame, Series]:
@@ -123,5 +130,19 @@ def join_block_summaries(rows: DataFrame, summaries: DataFrame, block_key: list[
     return rows.join(summaries.hint("shuffle_hash"), block_key)
 
 
+def _deal_blocks(rows: DataFrame, series: Series, total: int) -> DataFrame:
+    """The rows with their block, in as many tasks as their ``total`` calls for.
+
+    Spark sizes tasks by compressed bytes, which lets millions of ticks into each. Small inputs are left to it.
+    """
+    spark, blocked, tasks = rows.sparkSession, series.with_block(rows), math.ceil(total / _TASK_ROWS)
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return blocked
+    # Spark drops a key that it knows to be constant from a window but not from this shuffle, and would shuffle again.
+    key = F.inline(F.array(F.struct(*series.block_key)))
+    keyed = blocked.select(*blocked.drop(*series.block_key).columns, key)
+    return keyed.select(*blocked.columns).repartition(tasks, *series.block_key)
+
+
 def _n_ranges(rows: DataFrame) -> int:
     return 4 * shuffle_partitions(rows.sparkSession)

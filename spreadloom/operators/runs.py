@@ -25,7 +25,7 @@ def merge_runs(
     A run has its first row's order columns and the ``measures``. These are aggregates named after the
     columns they read, so that a run looks like a row and can be merged again: runs are found inside each
     block, and only each block's first and last go on to be joined across the borders. ``keep`` filters
-    finished runs.
+    finished runs; most of those that are a single row meet it as they are, and take no room in an aggregate.
     """
     keep = F.lit(True) if keep is None else keep
 
@@ -35,7 +35,9 @@ def merge_runs(
         marked = pieces.withColumns({"_opens": opens, "_last": F.lead(F.lit(True)).over(window).isNull()})
         so_far = window.rowsBetween(Window.unboundedPreceding, 0)
         numbered = marked.withColumn("_run", F.count_if("_opens").over(so_far))
-        return numbered.groupBy(*series.keys, *scope, "_run").agg(
+        alone = F.expr("_opens AND _run > 1") & F.lead("_opens", 1, False).over(window)
+        needed = numbered.withColumn("_alone", alone).where(~F.col("_alone") | keep)
+        return needed.groupBy(*series.keys, *scope, "_run").agg(
             *[F.expr(f"max(if(_opens, {name}, NULL)) AS {name}") for name in series.order],
             *measures,
             F.expr("bool_or(_last) AS _last"),

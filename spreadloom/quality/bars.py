@@ -70,7 +70,7 @@ def version_history(bars: DataFrame) -> DataFrame:
     bar = F.struct(*PRICES, F.col("tick_volume").alias("vol")).alias("bar")
     rows = bars.select("symbol", floor_minute("time").alias("minute"), "time", "seq", bar)
     deliveries = minute_series()
-    calm, flooded = separate_flooded(rows, deliveries)
+    calm, flooded, _ = separate_flooded(rows, deliveries)
     versions = _versions_by_window(calm)
     if flooded is not None:
         versions = union_all([versions, _versions_in_blocks(*split_evenly(flooded, deliveries))])

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadloom.menu import QUERIES
-from spreadloom.operators import joins
-from spreadloom.operators.blocks import bar_series
+from spreadloom.operators import blocks, joins
+from spreadloom.operators.blocks import Series, bar_series, distinct_in_blocks, tick_series
 from spreadloom.operators.ordered import with_position
+from spreadloom.operators.runs import merge_runs
 from spreadloom.session import scratch_folder, shared_folder
-from tests.support import as_if_large, session_setting
+from spreadloom.sources.landing import Landing
+from tests.support import as_if_large, assert_same_rows, rows_of, session_setting
 
 
 def final_plan(rows: DataFrame, capsys) -> str:
@@ -75,6 +77,43 @@ def test_one_symbols_bars_are_numbered_by_many_tasks(spark):
     assert max(task[2] for task in tasks) == 599_999
 
 
+def test_more_ticks_make_more_tasks_and_not_larger_ones(spark, capsys):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.shuffle.partitions", "1")
+    ticks = narrow.range(1_200_000).selectExpr("'A' AS symbol", "timestamp_seconds(id) AS time", "id AS seq")
+    once, _ = distinct_in_blocks(ticks, tick_series())
+    tasks = once.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in tasks.collect()]
+    assert max(sizes) < 600_000 and sum(sizes) == 1_200_000
+    assert final_plan(tasks, capsys).count("Exchange hashpartitioning(_block") == 1
+
+
+@pytest.mark.parametrize("name", ["stale_quote_runs", "tick_count_bars", "time_weighted_spread"])
+def test_smaller_tasks_change_no_row_and_add_no_shuffle(spark, awkward_dir, monkeypatch, capsys, name):
+    usual = QUERIES[name](spark, awkward_dir)
+    monkeypatch.setattr(blocks, "_TASK_ROWS", Landing(spark, awkward_dir).quotes().count() // 10)
+    dealt = QUERIES[name](spark, awkward_dir)
+    plan = final_plan(dealt, capsys)
+    assert "REPARTITION_BY_NUM" in plan
+    assert plan.count(" Exchange") == final_plan(usual, capsys).count(" Exchange")
+    assert_same_rows(dealt, usual)
+
+
+def test_unwanted_runs_of_one_row_inside_a_block_are_never_aggregated(spark):
+    rows = spark.range(300).selectExpr(
+        "'A' AS symbol", "id AS step", "if(id BETWEEN 99 AND 101, 99, id) AS value", "if(id = 50, 3L, 1L) AS length"
+    )
+    guarded = "if(step IN (0, 50, 99, 100, 101, 199, 200, 299), length, raise_error('aggregated'))"
+    runs = merge_runs(
+        rows,
+        Series(("symbol",), ("step",), F.expr("step div 100")),
+        lambda window: F.lag("value").over(window) == F.col("value"),
+        [F.expr("max(value) AS value"), F.expr(f"sum({guarded}) AS length")],
+        F.col("length") >= 3,
+    )
+    assert rows_of(runs) == [("A", 50, 50, 3), ("A", 99, 99, 3)]
+
+
 def test_scratch_folders_are_new_and_lie_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
