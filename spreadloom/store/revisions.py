@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spreadloom.operators.dedupe import keep_greatest
@@ -25,16 +25,28 @@ class RevisedTable:
         self.period = period
         self.keys = (period, "symbol", *more_keys)
 
-    def read(self) -> DataFrame:
-        return self._latest(self.log.read()).drop("batch_id")
+    def read(self, *columns: str) -> DataFrame:
+        """Each key's latest row, or only these ``columns`` of it. Spark cannot leave the others out afterwards."""
+        wanted = columns or [name for name in self.log.schema.names if name != "batch_id"]
+        needed = [name for name in self.log.schema.names if name in (*wanted, *self.keys, "batch_id")]
+        return self._latest(self.log.read().select(*needed)).select(*wanted)
 
     def has_batch(self, batch_id: int) -> bool:
         return self.log.has_batch(batch_id)
 
     def before(self, batch_id: int, touched: DataFrame) -> DataFrame:
-        """What earlier batches left for the symbols and periods of ``touched``."""
-        near = self.log.read_near(touched, along=self.period).where(F.col("batch_id") < batch_id)
-        return self._latest(near.join(touched, [self.period, "symbol"], "left_semi")).drop("batch_id")
+        """What earlier batches left for the symbols and periods of ``touched``.
+
+        Periods after the last stored day, which are most of a backlog, are not looked up.
+        """
+        self.log.recover()
+        keys, last_day = [self.period, "symbol"], max(self.log.folder.data_names(), default="")
+        wanted = touched.select(keys).where(self.log.layout.folder() <= last_day)
+        near = self.log.read_near(wanted, along=self.period).where(F.col("batch_id") < batch_id)
+        # A key may come in masses. Unlike distinct(), a rank thins it out without adding a hash table to the join.
+        rank = F.row_number().over(Window.partitionBy(keys).orderBy(self.period))
+        once = wanted.withColumn("rank", rank).where("rank = 1")
+        return self._latest(near.join(once, keys, "left_semi")).drop("batch_id")
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         """Let ``rows``, one per key, stand for their keys from now on."""

@@ -21,7 +21,7 @@ from spreadloom.operators.smoothing import Smoothing, smoothing_pages, with_smoo
 from spreadloom.plans import terminal
 from spreadloom.ranges import EPOCH, TimeRange, cover
 from spreadloom.schemas import BY_MINUTE, MINUTE_KEY, PRICES, SPREAD_BAR_KEY, SPREAD_BARS
-from spreadloom.session import materialize
+from spreadloom.session import materialize, read_once
 from spreadloom.sources.feeds import PRIMARY_TICKS, PUBLIC_BARS, TERMINAL_BARS
 from spreadloom.store.datasets import write_if_absent
 from spreadloom.store.revisions import RevisedTable
@@ -65,15 +65,17 @@ class LiveSpreadBars(LiveJob):
             return joins.union_all(parts).groupBy(BY_MINUTE).agg(F.expr("max(bar) AS bar"), *totals)
 
         rows = joins.only_listed(arrived, self.instruments).withColumn("minute", floor_minute("time"))
-        bars = rows.where("bar IS NOT NULL").select(*MINUTE_KEY, "bar")
-        touched = materialize(merged(bars, minute_totals(rows.where("bar IS NULL"))))
-        minutes = merged(self.table.before(batch_id, touched).select(*touched.columns), touched)
-        priced = joins.join_contracts(with_mean_quotes(minutes), self.instruments).select("*", "bar.*")
-        revised = joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS)
-        self.table.revise(revised, batch_id)
+        with read_once(rows):
+            bars = rows.where("bar IS NOT NULL").select(*MINUTE_KEY, "bar")
+            ticks = materialize(minute_totals(rows.where("bar IS NULL")).select(*MINUTE_KEY, *TICK_TOTALS))
+            touched = joins.union_all([bars, ticks])
+            minutes = merged(self.table.before(batch_id, touched).select(*touched.columns), touched)
+            priced = joins.join_contracts(with_mean_quotes(minutes), self.instruments).select("*", "bar.*")
+            revised = joins.project_spread_bars(priced, volume_with_fallback(), "minute", "bar", *TICK_TOTALS)
+            self.table.revise(revised, batch_id)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("bar IS NOT NULL").select(*SPREAD_BARS.names)
+        return self.table.read(*SPREAD_BARS.names).where("time IS NOT NULL")
 
 
 class StoreLoad(LiveJob):

@@ -14,9 +14,11 @@ from spreadloom.operators import blocks, joins
 from spreadloom.operators.blocks import Series, bar_series, distinct_in_blocks, tick_series
 from spreadloom.operators.ordered import with_position
 from spreadloom.operators.runs import merge_runs
-from spreadloom.session import scratch_folder, shared_folder
+from spreadloom.session import read_once, scratch_folder, shared_folder
 from spreadloom.sources.landing import Landing
-from tests.support import as_if_large, assert_same_rows, rows_of, session_setting
+from spreadloom.store.revisions import RevisedTable
+from spreadloom.streaming.bars import LiveSpreadBars
+from tests.support import as_if_large, assert_same_rows, at, frame, rows_of, session_setting
 
 
 def final_plan(rows: DataFrame, capsys) -> str:
@@ -114,6 +116,34 @@ def test_unwanted_runs_of_one_row_inside_a_block_are_never_aggregated(spark):
     assert rows_of(runs) == [("A", 50, 50, 3), ("A", 99, 99, 3)]
 
 
+def test_reading_live_spread_bars_leaves_what_they_were_made_from_in_the_files(spark, tmp_path, capsys):
+    job = LiveSpreadBars(spark, str(tmp_path), frame(spark, [], "symbol string, contract double"))
+    job.table.log.folder.create()
+    with session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
+        job.read().explain()
+    (scanned,) = re.findall("ReadSchema: (.*)", capsys.readouterr().out)
+    assert "spread:" in scanned and not re.search("bar:|_sum:|_count:", scanned)
+
+
+def test_earlier_rows_are_found_once_up_to_the_end_of_the_last_stored_day(spark, tmp_path, capsys):
+    schema = "symbol string, minute timestamp"
+    table, stored = RevisedTable(spark, str(tmp_path), schema, "minute"), [("A", at()), ("A", at(1439, days=1))]
+    touched = frame(spark, [*stored * 50, ("A", at(days=2)), (None, at()), ("A", None)], schema)
+    assert rows_of(table.before(0, touched)) == []
+    table.revise(frame(spark, [*stored, ("B", at()), (None, at())], schema), 0)
+    assert rows_of(table.before(1, touched).select("symbol", "minute")) == stored
+    # Repeated keys are thinned out before their shuffle.
+    assert re.search("WindowGroupLimit.*Partial", final_plan(table.before(1, touched), capsys))
+
+
+def test_rows_that_are_read_once_take_no_memory_and_are_let_go_even_after_a_failure(spark):
+    rows = spark.range(17)
+    with pytest.raises(InterruptedError), read_once(rows):
+        assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
+        raise InterruptedError
+    assert not rows.storageLevel.useDisk
+
+
 def test_scratch_folders_are_new_and_lie_in_the_sessions_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 import pandas as pd
@@ -19,6 +20,7 @@ from spreadloom.streaming.jobs import LiveJob
 from spreadloom.streaming.scoring import DirectionScoring
 from spreadloom.streaming.ticks import MinuteSummary, QuoteBoard, QuoteSessions, SpreadAlerts, TickArchive
 from tests.support import (
+    INF,
     NAN,
     as_if_large,
     assert_same_rows,
@@ -45,6 +47,19 @@ def deliver(job: LiveJob, *rows_per_feed: list[tuple]) -> list[tuple]:
     return rows_of(job.catch_up(*[read_arrivals(job.spark, feed, str(output / feed.name)) for feed in job.feeds]))
 
 
+def rows_read_per_batch(job: LiveJob, *deliveries: list[list[tuple]]) -> list[int]:
+    """Land each delivery, a file per feed, as a batch. Spark counts a batch's rows again for every scan of them."""
+    output, counts = Path(job.output), []
+    for number, rows_per_feed in enumerate(deliveries):
+        for feed, rows in zip(job.feeds, rows_per_feed, strict=True):
+            write_table(output / feed.name / f"{number}.parquet", feed.name, rows)
+        writer = job.writer(*[read_arrivals(job.spark, feed, str(output / feed.name)) for feed in job.feeds])
+        query = writer.trigger(availableNow=True).start(checkpointLocation=str(output / "progress"))
+        query.awaitTermination()
+        counts.append(sum(progress.numInputRows for progress in query.recentProgress))
+    return counts
+
+
 def tick(seq: int, seconds: float, ask: float = 1.001) -> tuple:
     return seq, "A", millis(0, seconds), 1.0, ask, None
 
@@ -142,6 +157,32 @@ def test_a_spread_bar_is_published_at_once_and_revised_later(spark, tmp_path, in
     ]
 
 
+def test_live_spread_bars_read_each_bar_and_tick_once(spark, tmp_path, instruments):
+    deliveries = [[[flat_bar(seq, millis(), 1.0)], [tick(seq, 0), tick(seq + 1, 1)]] for seq in (1, 3)]
+    assert rows_read_per_batch(LiveSpreadBars(spark, str(tmp_path), instruments), *deliveries) == [3, 3]
+
+
+def test_odd_bars_are_published_as_they_came_and_never_count_as_ticks(spark, tmp_path, instruments):
+    job = LiveSpreadBars(spark, str(tmp_path), instruments)
+    assert deliver(job, [], []) == []
+    # These broken rows are made up for the test.
+    bars = [flat_bar(1, millis(), price, None) for price in (1.0, 2.0, 2.0)] + [flat_bar(None, millis(), 9.0)]
+    bars += [flat_bar(2, millis(1), NAN, None), flat_bar(3, millis(2), -0.0), flat_bar(4, millis(3), INF)]
+    bars += [flat_bar(5, millis(4), 0.1 + 0.2), flat_bar(6, None, 1.0), (7, None, millis(), 1.0, 1.0, 1.0, 1.0, 1)]
+    ticks = [tick(1, 0, 1.5)] * 2 + [(2, "A", millis(), None, NAN, None), (3, None, millis(), 1.0, 9.0, None)]
+    published = deliver(job, bars, [*ticks, (4, "A", None, 1.0, 9.0, None), tick(5, 600)])
+    assert published == [
+        ("A", "2024.01.01 00:00:00", *[2.0] * 4, 3, 50.0),
+        ("A", "2024.01.01 00:01:00", *[None] * 4, 0, None),
+        ("A", "2024.01.01 00:02:00", *[-0.0] * 4, 1, 0.0),
+        ("A", "2024.01.01 00:03:00", *[INF] * 4, 1, None),
+        ("A", "2024.01.01 00:04:00", *[0.1 + 0.2] * 4, 1, 0.0),
+    ]
+    assert math.copysign(1, published[2][2]) == -1
+    assert job.table.read().where("tick_count IS NULL").count() == 4
+    assert deliver(job, [], []) == published
+
+
 def test_the_store_load_keeps_the_first_bar_of_a_key_and_reports_each_batch(spark, tmp_path, instruments):
     def ticks(span):
         return Landing(spark, str(tmp_path)).rows(TERMINAL_TICKS, span)
