@@ -69,6 +69,11 @@ def report_discarded(landing: Landing, output: str) -> None:
         write_report(symbols, f"{output}/reports/discarded_symbols")
 
 
+def report_skipped(instruments: DataFrame, bars: DataFrame, output: str) -> None:
+    """List in ``<output>/reports/skipped_symbols`` the instruments that have no row in ``bars``."""
+    write_report(joins.symbols_without_bars(instruments, bars), f"{output}/reports/skipped_symbols")
+
+
 def scan_ticks(landing: Landing, span: TimeRange | None = None, sources: Sequence[str] = PUBLIC_SOURCES) -> TickScan:
     """Read the ticks, by far the largest input, once. Each unreadable one rides along as a group of its own."""
 
@@ -109,12 +114,13 @@ def landed_spread_bars(landing: Landing, span: TimeRange, instruments: DataFrame
 
 
 def build_spread_bars(
-    spark: SparkSession, data_dir: str, output: str, span: TimeRange, instruments: Instruments
+    spark: SparkSession, data_dir: str, output: str, span: TimeRange, instruments: Instruments, skipped: bool = True
 ) -> DataFrame:
     """Compute the range's spread bars without storing them.
 
     Rows without a readable time go to ``<output>/unreadable``, and the listed symbols that are skipped
-    for lack of bars to ``<output>/reports/skipped_symbols``.
+    for lack of bars to ``<output>/reports/skipped_symbols``. That report takes a scan of the bars, which a caller
+    that writes it from the result saves with ``skipped=False``.
     """
     landing = Landing(spark, data_dir)
     listed = instrument_table(spark, instruments)
@@ -126,12 +132,10 @@ def build_spread_bars(
         report_discarded(landing, output)
         return ticks.minutes
 
-    minutes, *_ = run_together(
-        spark,
-        read_ticks,
-        lambda: set_aside(landing.unreadable(PUBLIC_BARS), f"{output}/unreadable/bars"),
-        lambda: write_report(joins.symbols_without_bars(listed, bars), f"{output}/reports/skipped_symbols"),
-    )
+    scans = [read_ticks, lambda: set_aside(landing.unreadable(PUBLIC_BARS), f"{output}/unreadable/bars")]
+    if skipped:
+        scans.append(lambda: report_skipped(listed, bars, output))
+    minutes, *_ = run_together(spark, *scans)
     return spread_bars(bars, minutes, listed).select(*SPREAD_BARS.names)
 
 
@@ -179,8 +183,12 @@ def restate(spark: SparkSession, data_dir: str, output: str, span: TimeRange, in
 
 
 def _due_batch(export: Export, data_dir: str, output: str, span: TimeRange, instruments: Instruments) -> DataFrame:
-    batch = materialize(build_spread_bars(export.store.spark, data_dir, output, span, instruments))
-    export.mark_due(batch)
+    """The range's spread bars. Their symbols are due for export, and the other listed ones are reported as skipped."""
+    spark = export.store.spark
+    listed = instrument_table(spark, instruments)
+    batch = materialize(build_spread_bars(spark, data_dir, output, span, listed, skipped=False))
+    symbols = materialize(joins.symbols_of(batch))
+    run_together(spark, lambda: export.mark_due(symbols), lambda: report_skipped(listed, symbols, output))
     return batch
 
 

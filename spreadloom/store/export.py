@@ -14,6 +14,7 @@ from spreadloom.files import Folder
 from spreadloom.functions.symbols import symbol_folder
 from spreadloom.operators.joins import broadcast_if_small
 from spreadloom.schemas import SPREAD_BARS
+from spreadloom.session import read_once, shuffle_partitions
 from spreadloom.store.datasets import read_files
 from spreadloom.store.spread_store import SpreadStore, without_nan
 from spreadloom.store.tables import overwrite_partitions
@@ -59,7 +60,11 @@ class Export:
         }
         stale = [folder for folder, digest in digests.items() if digest != ledger["digests"].get(folder)]
         if stale:
-            export_history(due if len(stale) == len(digests) else self._history(stale), self.folder.path)
+            stored = due if len(stale) == len(digests) else self._history(stale)
+            # Range partitioning samples its input first, which would open the store's many small files twice.
+            history = stored.coalesce(shuffle_partitions(self.store.spark))
+            with read_once(history):
+                export_history(history, self.folder.path)
         self._write_ledger([], ledger["digests"] | digests)
 
     def _history(self, folders: Iterable[str]) -> DataFrame:

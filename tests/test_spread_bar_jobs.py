@@ -5,11 +5,16 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark import Accumulator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spreadloom.operators.joins import join_bars_ticks
 from spreadloom.plans import public_feed, steps, terminal
 from spreadloom.ranges import TimeRange
 from spreadloom.schemas import SPREAD_BARS
+from spreadloom.sources.feeds import PUBLIC_BARS
+from spreadloom.sources.landing import Landing
 from spreadloom.store.export import Export
 from spreadloom.store.spread_store import SpreadStore
 from tests.support import at, files_under, frame, land, millis, rows_of, secs, write_table
@@ -124,6 +129,51 @@ def test_a_load_without_new_rows_changes_no_file_and_does_not_read_the_whole_sto
     assert before.items() < written().items()
 
 
+def counted(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to ``reads`` whenever it is read."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
+def test_a_load_reads_the_ranges_bars_once_for_its_batch_and_its_report(spark, data, tmp_path, monkeypatch):
+    reads, rows = spark.sparkContext.accumulator(0), Landing.rows
+
+    def counted_rows(landing, feed, span=None, **options):
+        found = rows(landing, feed, span, **options)
+        return counted(found, reads) if feed is PUBLIC_BARS and span else found
+
+    monkeypatch.setattr(Landing, "rows", counted_rows)
+    assert rows_of(public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS).export) == EXPECTED
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/skipped_symbols").select("symbol")) == [("D",)]
+    assert reads.value == 8
+
+
+def test_a_refresh_reads_the_stored_history_once(spark, tmp_path, monkeypatch):
+    reads, history = spark.sparkContext.accumulator(0), Export._history
+    monkeypatch.setattr(Export, "_history", lambda *arguments: counted(history(*arguments), reads))
+    export = public_feed.open_export(spark, str(tmp_path))
+    export.store.append(frame(spark, EXPECTED * 2, SPREAD_BARS.simpleString()))
+    export.refresh()
+    assert rows_of(export.read()) == rows_of(EXPECTED * 2)
+    assert reads.value == 2 * len(EXPECTED)
+
+
+@pytest.mark.parametrize(("span", "loaded"), [(SPAN, ["A"]), (TimeRange(at(days=20), at(days=21)), [])])
+def test_a_load_reports_as_skipped_just_the_symbols_without_a_timed_bar_in_its_range(spark, tmp_path, span, loaded):
+    # These broken rows are made up for the test.
+    times = [("A", millis()), ("A", millis()), ("B", None), ("C", millis(days=9)), (None, millis()), ("E", millis())]
+    odd = land(tmp_path / "data", public_bars=[(1, *bar, *[None] * 5) for bar in times])
+    listed = [*INSTRUMENTS, (None, 100)]
+    result = public_feed.incremental_load(spark, odd, str(tmp_path), span, iter(listed))
+    assert rows_of(result.export.select("symbol")) == [(symbol,) for symbol in loaded]
+    skipped = spark.read.parquet(f"{tmp_path}/reports/skipped_symbols").select("symbol")
+    assert rows_of(skipped) == rows_of((symbol,) for symbol, _ in listed if symbol not in loaded)
+
+
 def test_a_stop_before_the_export_is_made_good_by_a_load_of_other_symbols(spark, data, tmp_path, monkeypatch):
     public_feed.incremental_load(spark, data, str(tmp_path), SPAN, INSTRUMENTS[:1])
     with monkeypatch.context() as patch:
