stream_spread_alerts: read quotes and work out periods once

Symptom: Spread alerts read each batch of ticks up to three times and spent a quarter of their CPU listing the periods to look up.
Evidence: On 3.5 million ticks the query read 16,512,544 rows; the lookup of seen ticks, their log and the minute totals each scanned the batch, and the period's start was computed anew for every bound of the lookup's time filter.
Fix: The three passes share one scan, kept on the executors' disks until the minute totals are made, and each minute is expanded straight into its period starts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 866 -> 780 s, shuffle 3.85 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.56 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3941 -> 2797 s, shuffle 24.03 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 18.89 -> 20.90 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 930 -> 728 s, shuffle 3.85 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.56 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -15,7 +15,7 @@ from spreadloom.operators.joins import union_all
 from spreadloom.operators.minutes import TICK_TOTALS, by_minute, minute_totals, with_mean_quotes
 from spreadloom.operators.runs import merge_runs
 from spreadloom.schemas import MINUTE_KEY
-from spreadloom.session import materialize, run_together
+from spreadloom.session import materialize, read_once, run_together
 from spreadloom.sources.feeds import PRIMARY_TICKS, TERMINAL_TICKS, TICK_FEEDS
 from spreadloom.store.datasets import write_if_absent
 from spreadloom.store.revisions import RevisedTable
@@ -159,14 +159,12 @@ class SpreadAlerts(LiveJob):
     def apply(self, quotes: DataFrame, batch_id: int) -> None:
         if self.alerts.has_batch(batch_id):
             return
-        minutes = by_minute(self.seen.admit(quotes, batch_id)).agg(
-            F.expr("count(*) AS quotes"), F.expr("sum(width) AS sum_bps"), F.expr("max(width) AS max_bps")
-        )
-        arrived = (
-            materialize(minutes)
-            .selectExpr("*", f"explode(sequence(0, {self.minutes - 1})) AS back", "false AS raised")
-            .withColumn("period_start", shift("minute", -MINUTE, F.col("back")))
-        )
+        totals = F.expr("count(*) AS quotes"), F.expr("sum(width) AS sum_bps"), F.expr("max(width) AS max_bps")
+        with read_once(quotes):
+            minutes = materialize(by_minute(self.seen.admit(quotes, batch_id)).agg(*totals))
+        # A start worked out after the explode would be worked out again for every bound of the lookup's time filter.
+        starts = F.sequence(shift("minute", -MINUTE, self.minutes - 1), "minute", F.lit(MINUTE))
+        arrived = minutes.select("*", F.explode(starts).alias("period_start"), F.lit(False).alias("raised"))
         periods = materialize(self._totals(union_all([self.periods.before(batch_id, arrived), arrived])))
         self.periods.revise(periods, batch_id)
         raised = periods.where("raised")

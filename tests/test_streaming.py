@@ -228,6 +228,26 @@ def test_later_quotes_withdraw_an_alert_and_repeats_do_not_count(spark, tmp_path
     assert job.alerts.read().where("withdrawn").count() == 5
 
 
+def test_spread_alerts_read_each_quote_once(spark, tmp_path):
+    deliveries = [[[tick(seq, seq) for seq in range(first, first + 5)]] for first in (0, 3)]
+    job = SpreadAlerts(spark, str(tmp_path))
+    assert rows_read_per_batch(job, *deliveries) == [5, 5]
+    assert rows_of(job.read().select("quotes")) == [(8,)] * 5
+
+
+def test_alert_periods_run_through_a_clock_change_and_count_only_usable_quotes(spark, tmp_path):
+    job = SpreadAlerts(spark, str(tmp_path), minutes=3, fewest_quotes=1)
+    assert deliver(job, []) == []
+    # The session's summer time ends at minute 270 of this day. The broken rows are made up for the test.
+    time = millis(271, 30, days=307)
+    quotes = [(seq, "A", time, 1.0, 1.5, None) for seq in (1, 1, None)] + [(2, None, time, 1.0, 2.0, None)]
+    broken = [(3, "A", None, 1.0, 2.0, None), (4, "A", time, None, 2.0, None), (5, "A", time, 1.0, NAN, None)]
+    starts = [at(minute, days=307) for minute in (269, 270, 271)]
+    expected = [(None, start, 1, 1e4, 1e4) for start in starts] + [("A", start, 2, 5e3, 5e3) for start in starts]
+    assert deliver(job, quotes + broken) == expected
+    assert deliver(job, quotes[:1]) == expected
+
+
 def test_a_late_tick_unites_two_sessions(spark, tmp_path):
     job = QuoteSessions(spark, str(tmp_path))
     assert len(deliver(job, [tick(1, -120), tick(2, 120), tick(3, 240.001)])) == 3
